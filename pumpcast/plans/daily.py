@@ -79,12 +79,12 @@ def summarize_tables(warehouse: Warehouse) -> DataFrame:
     return union_all(_summary(name, rows, failed[name]) for name, rows in tables.items())
 
 
-def _summary(name: str, rows: DataFrame, failed_checks: int) -> DataFrame:
-    (day,) = set(DATE_COLUMNS) & set(rows.columns)
+def _summary(table_name: str, rows: DataFrame, failed_checks: int) -> DataFrame:
+    day = next((name for name in DATE_COLUMNS if name in rows.columns), F.lit(None).cast("date"))
     has_locations = "location_key" in rows.columns
     locations = F.count_distinct("location_key") if has_locations else F.lit(None).cast("bigint")
     return rows.agg(
-        F.lit(name).alias("table_name"),
+        F.lit(table_name).alias("table_name"),
         F.count("*").alias("row_count"),
         locations.alias("location_count"),
         F.min(day).alias("first_date"),

@@ -7,7 +7,8 @@ WITH parsed AS (
            regexp_extract(ingested_at,
                '^ *(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:[0-5]\d(?:\.\d{1,6})?)'
                || '(Z|[+-]\d\d:\d\d)? *$', ['clock', 'zone']) AS stamp,
-           try_cast(stamp.clock || coalesce(nullif(stamp.zone, ''), 'Z') AS TIMESTAMPTZ) AS instant
+           try_cast(stamp['clock'] || coalesce(nullif(stamp['zone'], ''), 'Z') AS TIMESTAMPTZ)
+               AS instant
     FROM weather_text_load)
 SELECT row_id, day AS date, location_key, numbers[1] AS latitude, numbers[2] AS longitude,
        numbers[3] AS temp_max, numbers[4] AS temp_min, numbers[5] AS precip_sum, source,
