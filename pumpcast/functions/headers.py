@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pumpcast.functions.conditions import all_of, any_of
 from pumpcast.functions.text import fold
 
 # A header lies within this many rows from the top of its sheet.
 HEADER_DEPTH = 120
 
-# A header row names the state (by either word), the product and the municipality.
-HEADER_WORDS = ("estado|uf", "produto", "municip")
+# A header row names the state, by either word, the product and the municipality.
+HEADER_WORDS = [("estado", "uf"), ("produto",), ("municip",)]
 
 # For each field, the word sets that mark its header cell, best first.
 COLUMN_RULES = {
@@ -25,19 +26,15 @@ COLUMN_RULES = {
 REQUIRED_COLUMNS = ("state_pos", "municipality_pos", "product_pos", "price_pos")
 
 
-def _mentions(text: Column, words: Sequence[str]) -> Column:
-    """Whether all words occur, in any order. One pattern, so that `text` is computed once."""
-    return F.regexp_like(text, F.lit(r"(?s)\A" + "".join(f"(?=.*(?:{word}))" for word in words)))
-
-
 def has_header_words(folded_text: Column) -> Column:
     """Whether folded text holds the words of a header, even inside longer words."""
-    return _mentions(folded_text, HEADER_WORDS)
+    return all_of(any_of(map(folded_text.contains, choices)) for choices in HEADER_WORDS)
 
 
 def is_header_like(cells: Column) -> Column:
     """Whether a row's cells between them hold the words of a header. A title can qualify."""
-    return has_header_words(fold(F.concat_ws("|", cells)))
+    # Passing the text through a one-element array folds it once, not once per word.
+    return F.exists(F.array(fold(F.concat_ws("|", cells))), has_header_words)
 
 
 def first_header(rows: Column) -> Column:
@@ -55,7 +52,7 @@ def column_position(folded_cells: Column, rules: Sequence[Sequence[str]]) -> Col
     """The position, from 0, of the leftmost cell that meets the first rule that any cell meets."""
 
     def leftmost(words: Sequence[str]) -> Column:
-        meets = F.transform(folded_cells, lambda cell: _mentions(cell, words))
+        meets = F.transform(folded_cells, lambda cell: all_of(map(cell.contains, words)))
         return F.nullifzero(F.array_position(meets, True))
 
     return (F.coalesce(*map(leftmost, rules)) - 1).cast("int")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pumpcast.functions.parsing import parse_iso_date
+
 # How the publisher links to a weekly summary, and how it writes the week into the file's name.
 WORKBOOK_LINK = r'(?iu)href="([^"]*resumo_semanal_lpc_[^"]*\.xlsx)"'
 DATED_NAME = r"resumo_semanal_lpc_\d{4}-\d{2}-\d{2}_(\d{4}-\d{2}-\d{2})\.xlsx"
@@ -18,12 +20,17 @@ def absolutize(link: Column, origin: str) -> Column:
     return F.when(link.startswith("http"), link).otherwise(F.concat(F.lit(origin), link))
 
 
+def filename_week_end(url: Column) -> Column:
+    """The last day of the week that a url names; null if it names none or an impossible one."""
+    return parse_iso_date(F.regexp_extract(url, DATED_NAME, 1))
+
+
 def workbook_links(html: Column, origin: str) -> Column:
-    """A page's distinct absolute workbook urls, in the order in which they first appear."""
-    return F.array_distinct(F.transform(extract_links(html), lambda link: absolutize(link, origin)))
+    """A page's distinct absolute links as `(link_pos, url, week_end)`, by first appearance."""
 
+    def describe(url: Column, position: Column) -> Column:
+        week_end = filename_week_end(url)
+        return F.struct(position.alias("link_pos"), url.alias("url"), week_end.alias("week_end"))
 
-def filename_week_end(url: Column) -> Column:
-    """The last day of the week that a url names; null if it names none or an impossible one."""
-    day = F.nullif(F.regexp_extract(url, DATED_NAME, 1), F.lit("")).try_cast("date")
-    return F.when(F.year(day) > 0, day)
+    urls = F.transform(extract_links(html), lambda link: absolutize(link, origin))
+    return F.transform(F.array_distinct(urls), describe)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Spark's `trim` and `\s` miss tabs or no-break spaces. No white space lies beyond U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+WHITE_SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
 # Spark has no function for Unicode normal forms, but it ships ICU for its collations.
 ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
@@ -23,8 +24,8 @@ def _combining_marks() -> str:
     for _, run in groupby(enumerate(points), key=lambda pair: pair[1] - pair[0]):
         members = [point for _, point in run]
         ranges.append(rf"\x{{{members[0]:x}}}-\x{{{members[-1]:x}}}")
-    # The two quick tests in front spare ordinary letters the long list of ranges.
-    return rf"[[^\x00-\xff]&&\p{{M}}&&[{''.join(ranges)}]]"
+    # The quick test in front spares Latin letters the long list of ranges.
+    return rf"[[^\x00-\u02ff]&&[{''.join(ranges)}]]"
 
 
 def trim_space(text: Column) -> Column:
@@ -45,7 +46,7 @@ def fold(text: Column) -> Column:
 
 def normalize_text(text: Column) -> Column:
     """Trim, fold and collapse white space, so that spellings of one name compare equal."""
-    return F.regexp_replace(fold(trim_space(text)), f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(fold(trim_space(text)), WHITE_SPACE_RUN, " ")
 
 
 def row_text(cells: Column) -> Column:

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.functions.conditions import all_labels
 from pumpcast.functions.parsing import parse_decimal, parse_instant, parse_iso_date
 
 TEXT_PARSERS = {"date": parse_iso_date, "double": parse_decimal, "timestamp": parse_instant}
@@ -43,8 +42,8 @@ def try_cast_to_schema(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame
     """
     conversions = _conversions(rows, columns)
     typed = {name: F.col(f"typed_{name}") for name in conversions}
-    bad = all_labels({name: F.isnotnull(name) & F.isnull(value) for name, value in typed.items()})
+    bad = [F.when(F.isnotnull(name) & F.isnull(value), name) for name, value in typed.items()]
     return rows.withColumns({f"typed_{name}": value for name, value in conversions.items()}).select(
         *[typed[name].alias(name) if name in typed else name for name in rows.columns],
-        F.nullif(F.array_join(bad, ","), F.lit("")).alias("bad_columns"),
+        F.nullif(F.concat_ws(",", *bad), F.lit("")).alias("bad_columns"),
     )

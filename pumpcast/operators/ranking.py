@@ -35,6 +35,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
     return first_per_key(rows, keys, greatest_first(recency))
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """`latest_per_key` for rows that are ranked by all of their other columns.
+
+    Being an aggregate, it shrinks to a plain `distinct` for a reader that needs only the keys.
+    """
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("best"))
+    return best.select(*keys, "best.*").select(*rows.columns)
+
+
 def all_lowest_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """All rows of each key that share its lowest value of `column`. Aggregate before this."""
     rank = F.rank().over(Window.partitionBy(*keys).orderBy(column))

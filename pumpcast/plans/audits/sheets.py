@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import any_of, first_label, present
-from pumpcast.functions.headers import HEADER_DEPTH
 from pumpcast.functions.links import filename_week_end
 from pumpcast.functions.statuses import OK
 from pumpcast.functions.text import normalize_text, row_text
 from pumpcast.operators.joins import lookup_join
-from pumpcast.plans.prices.archive import SHEET, listed_towns, price_records, sheet_layouts
-from pumpcast.plans.prices.sheets import TOWN
+from pumpcast.plans.prices.archive import SHEET, find_headers, listed_towns, read_price_records
+from pumpcast.plans.prices.sheets import TOWN, with_layout
 from pumpcast.settings import DEFAULT_RUN_DAY
 from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
@@ -81,8 +80,7 @@ def unmatched_towns(records: DataFrame, locations: DataFrame) -> DataFrame:
 
 def layout_usage(rows: DataFrame) -> DataFrame:
     """Per normalised header row, the sheets and weeks that use it and how many are usable."""
-    headed = sheet_layouts(rows.where(F.col("row_idx") < HEADER_DEPTH)).where(present("header_row"))
-    sheets = headed.select(
+    sheets = with_layout(find_headers(rows)).select(
         "url",
         "verdict",
         row_text(F.col("header.cells")).alias("layout"),
@@ -105,13 +103,12 @@ def price_row_losses(
     target: str | None = None,
 ) -> DataFrame:
     """Account for the sheet rows that the price parser drops silently, by sheet and reason."""
-    records = price_records(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS), run_day)
-    return account_for_rows(Warehouse(spark, target), records)
+    return account_for_rows(Warehouse(spark, target), read_price_records(spark, data_dir, run_day))
 
 
 def unmatched_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towns whose archived prices reach no location, and the location probably meant."""
-    records = price_records(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS))
+    records = read_price_records(spark, data_dir)
     return unmatched_towns(records, read_table(spark, data_dir, LOCATIONS))
 
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.functions.conditions import all_labels, present
+from pumpcast.functions.conditions import all_labels, any_of, present
 from pumpcast.operators.history import version_history
 from pumpcast.operators.series import find_gaps
 from pumpcast.plans.star.facts import read_weather_facts
@@ -53,7 +53,8 @@ def broken_rules(facts: DataFrame) -> DataFrame:
         "min_above_max": F.col("temp_min") > F.col("temp_max"),
         "negative_rain": F.col("precip_sum") < 0,
     }
-    return facts.select(*WEATHER.keys, F.explode(all_labels(rules)).alias("rule"), *MEASURES)
+    broken = facts.where(any_of(rules.values()))
+    return broken.select(*WEATHER.keys, F.explode(all_labels(rules)).alias("rule"), *MEASURES)
 
 
 def weather_freshness(

@@ -43,29 +43,37 @@ def _standardized(feature: str, mean: float, scale: float) -> Column:
     return F.round((F.col(feature) - mean) / scale, DECIMALS) if scale else F.lit(0.0)
 
 
-def learn_zones(warehouse: Warehouse, profiles: DataFrame, zones: int = ZONES) -> None:
-    """Cluster profiles by k-means and store the centres, numbered from the coolest.
-
-    The points are laid out by their keys, so the seeded start, and with it the result, does not
-    depend on how the input happened to be split.
-    """
-    count, means, spreads = profiles.agg(
-        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
+def _scaling(profiles: DataFrame) -> list[tuple[str, float, float]]:
+    """Each feature with its mean and scale across locations."""
+    means, spreads = profiles.agg(
+        F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
-    rows = []
-    if count:
-        scales = [spread if spread > 10**-DECIMALS else 0.0 for spread in spreads]
-        scaling = list(zip(FEATURES, means, scales))
-        point = array_to_vector(F.array(*[_standardized(*feature) for feature in scaling]))
-        points = (
-            profiles.repartition(count // POINTS_PER_TASK + 1, "location_key")
-            .sortWithinPartitions("location_key")
-            .select(point.alias("features"))
-        )
-        model = KMeans(k=zones, seed=1, initSteps=5, maxIter=100, tol=1e-3).fit(points)
-        for zone, centre in enumerate(sorted(map(tuple, model.clusterCenters()))):
-            for position, (feature, mean, scale) in zip(centre, scaling):
-                rows.append((zone, feature, float(position), mean, scale))
+    scales = [spread if (spread or 0) > 10**-DECIMALS else 0.0 for spread in spreads]
+    return list(zip(FEATURES, means, scales))
+
+
+def _cluster_centres(profiles: DataFrame, features: list[Column], zones: int) -> list[list[float]]:
+    """K-means over points laid out by key, so that the input's splits cannot affect its start."""
+    points = (
+        profiles.repartition(profiles.count() // POINTS_PER_TASK + 1, "location_key")
+        .sortWithinPartitions("location_key")
+        .select(array_to_vector(F.array(*features)).alias("features"))
+    )
+    model = KMeans(k=zones, seed=1, initSteps=5, maxIter=100, tol=1e-3).fit(points)
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
+def learn_zones(warehouse: Warehouse, profiles: DataFrame, zones: int = ZONES) -> None:
+    """Cluster standardised profiles, and store the centres, from the coolest, with the scaling."""
+    scaling = _scaling(profiles)
+    centres = [[0.0] * len(FEATURES)]
+    if any(scale for _, _, scale in scaling):
+        centres = _cluster_centres(profiles, [_standardized(*each) for each in scaling], zones)
+    rows = [
+        (zone, feature, position, mean, scale)
+        for zone, centre in enumerate(centres)
+        for position, (feature, mean, scale) in zip(centre, scaling)
+    ]
     warehouse.replace(ZONE_CENTRES, literal_table(warehouse.spark, ZONE_CENTRES, rows))
 
 

@@ -30,23 +30,39 @@ from pumpcast.tables import ARCHIVE_SHEET_ROWS, LOCATIONS, Table
 
 log = logging.getLogger(__name__)
 
-SHEET = ("url", "sheet_idx")
+SHEET = ["url", "sheet_idx"]
 
 WORKBOOKS_WITHOUT_PRICES = Table("archive_workbooks_without_prices", {"url": "string"})
 
 
+def find_headers(rows: DataFrame) -> DataFrame:
+    """For each sheet that has one, the `header`: the first of its top rows that looks like one."""
+    top_rows = rows.where(F.col("row_idx") < HEADER_DEPTH)
+    candidates = top_rows.where(is_header_like(F.col("cells")))
+    return candidates.groupBy(*SHEET).agg(F.min(F.struct("row_idx", "cells")).alias("header"))
+
+
 def sheet_layouts(rows: DataFrame) -> DataFrame:
-    """One row per sheet, with its layout. Only the first row that looks like a header is tried."""
-    qualifies = (F.col("row_idx") < HEADER_DEPTH) & is_header_like(F.col("cells"))
-    marked = rows.select(*SHEET, F.when(qualifies, F.struct("row_idx", "cells")).alias("header"))
-    return with_layout(marked.groupBy(*SHEET).agg(F.min("header").alias("header")))
+    """One row per sheet, with its layout. If its header lacks a column, no other row is tried."""
+    return with_layout(rows.select(*SHEET).distinct().join(find_headers(rows), SHEET, "left"))
 
 
-def price_records(rows: DataFrame, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
-    """Every row below the header of a usable sheet, typed, whether or not it holds a price."""
-    usable = sheet_layouts(rows.where(F.col("row_idx") < HEADER_DEPTH)).where(F.col("verdict") == OK)
-    laid_out = lookup_join(rows, usable.select(*SHEET, "header_row", *COLUMN_RULES), SHEET)
-    return with_record(laid_out.where("row_idx > header_row"), run_day)
+def price_records(rows: DataFrame, scratch: Scratch, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Every row below the header of a usable sheet, typed, whether or not it holds a price.
+
+    The layouts are saved before they are joined back. While they are small the cells are then not
+    shuffled at all, and beyond that a very long sheet can be split over tasks.
+    """
+    usable = with_layout(find_headers(rows)).where(F.col("verdict") == OK)
+    layouts = scratch.save(usable.select(*SHEET, "header_row", *COLUMN_RULES))
+    return with_record(rows.join(layouts, SHEET).where("row_idx > header_row"), run_day)
+
+
+def read_price_records(
+    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY
+) -> DataFrame:
+    """The price records of a folder's archive."""
+    return price_records(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS), Scratch(spark), run_day)
 
 
 def listed_towns(locations: DataFrame) -> DataFrame:
@@ -106,7 +122,7 @@ def extract_price_records(
     spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY
 ) -> DataFrame:
     """The rows of all usable archived sheets as one typed table."""
-    records = price_records(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS), run_day)
+    records = read_price_records(spark, data_dir, run_day)
     return records.select(*ARCHIVE_SHEET_ROWS.keys, *TOWN, "product_label", "date", "price")
 
 
@@ -119,9 +135,9 @@ def archive_weekly_prices(
     target: str | None = None,
 ) -> DataFrame:
     """One town's weekly price history. The workbooks that add nothing to it are stored as a list."""
-    rows = read_table(spark, data_dir, ARCHIVE_SHEET_ROWS)
-    history = Scratch(spark).save(town_history(price_records(rows, run_day), town))
-    silent = rows.select("url").distinct().join(history.select("url").distinct(), "url", "left_anti")
+    history = Scratch(spark).save(town_history(read_price_records(spark, data_dir, run_day), town))
+    workbooks = read_table(spark, data_dir, ARCHIVE_SHEET_ROWS).select("url").distinct()
+    silent = workbooks.join(history.select("url").distinct(), "url", "left_anti")
     listed = Warehouse(spark, target).replace(WORKBOOKS_WITHOUT_PRICES, silent)
     log.info("%d archived workbooks have no price for %s", listed.count(), town.location_key)
     return with_price_labels(history)
@@ -131,6 +147,6 @@ def weekly_prices_all_cities(
     spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY
 ) -> DataFrame:
     """The weekly price history of every listed location, from the archive."""
-    records = price_records(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS), run_day)
+    records = read_price_records(spark, data_dir, run_day)
     history = listed_history(records, read_table(spark, data_dir, LOCATIONS))
     return history.select("url", "location_key", "date", "product", "price", "row_count")

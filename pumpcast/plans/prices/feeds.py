@@ -40,15 +40,8 @@ class PriceRun:
 
 
 def page_links(origin: str) -> Column:
-    """The workbook urls of a row of listing pages. A failed fetch has none."""
-    return F.coalesce(workbook_links(F.when(call_succeeded(), F.col("html")), origin), F.array())
-
-
-def explode_links(rows: DataFrame) -> DataFrame:
-    """One row per url in `links`, with its `link_pos` and the `week_end` that its name gives."""
-    links = rows.select("*", F.posexplode_outer("links").alias("link_pos", "url")).drop("links")
-    # With a plain `posexplode`, Spark would scan each page twice more to filter out empty lists.
-    return links.where("url IS NOT NULL").withColumn("week_end", filename_week_end(F.col("url")))
+    """The workbook links of a row of listing pages; null for a failed fetch."""
+    return workbook_links(F.when(call_succeeded(), F.col("html")), origin)
 
 
 def with_cutoff(feeds: DataFrame, state: DataFrame, run: PriceRun) -> DataFrame:
@@ -65,20 +58,17 @@ def with_links(feeds: DataFrame, pages: DataFrame, origin: str) -> DataFrame:
     """
     snapshots = latest_per_key(pages, ["url"], ["fetched_at", "page_id"])
     current = snapshots.select(F.col("url").alias("page_url"), page_links(origin).alias("links"))
-    current = current.withColumns(
-        {"link_count": F.array_size("links").cast("bigint"), "links": F.slice("links", 1, MAX_LINKS)}
+    current = current.select(
+        "page_url",
+        F.array_size("links").cast("bigint").alias("link_count"),
+        F.slice("links", 1, MAX_LINKS).alias("links"),
     )
     return lookup_join(feeds, current, ["page_url"], "left").fillna(0, ["link_count"])
 
 
-def is_new(week_end: Column, cutoff: Column) -> Column:
-    """Whether a link is worth downloading. One whose name gives no week always is."""
-    return F.isnull(week_end) | (week_end > cutoff)
-
-
-def new_links(feeds: DataFrame) -> DataFrame:
-    """Of feeds with a cutoff and links, one row per link that the cutoff does not cover."""
-    return explode_links(feeds).where(is_new(F.col("week_end"), F.col("cutoff")))
+def new_links(cutoff: Column) -> Column:
+    """Those of a row's `links` that a cutoff does not cover. One without a week is always new."""
+    return F.filter("links", lambda link: F.isnull(link.week_end) | (link.week_end > cutoff))
 
 
 def discover_workbook_links(
@@ -86,7 +76,7 @@ def discover_workbook_links(
 ) -> DataFrame:
     """The workbook links of every listing page: absolute, without repeats and in page order."""
     pages = read_table(spark, data_dir, LISTING_PAGES)
-    return explode_links(pages.select("page_id", page_links(site_origin).alias("links")))
+    return pages.select("page_id", F.inline(page_links(site_origin)))
 
 
 def resolve_feed_cutoffs(
@@ -116,4 +106,4 @@ def select_new_workbooks(
     feeds = read_table(spark, data_dir, PRICE_FEEDS)
     feeds = with_cutoff(feeds, read_table(spark, data_dir, INGESTION_STATE), run)
     feeds = with_links(feeds, read_table(spark, data_dir, LISTING_PAGES), site_origin)
-    return new_links(feeds).select("entity", "link_pos", "url", "week_end", "cutoff")
+    return feeds.select("entity", F.inline(new_links(F.col("cutoff"))), "cutoff")

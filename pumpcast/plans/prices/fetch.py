@@ -42,7 +42,8 @@ def fetch_prices(
     html = F.make_valid_utf8(F.col("content").cast("string"))
     pages = land_answers(warehouse, LISTING_PAGES, answers.withColumn("html", html), run.run_time)
 
-    wanted = new_links(with_links(furthest_behind, pages, run.site_origin)).select("url").distinct()
+    linked = with_links(furthest_behind, pages, run.site_origin)
+    wanted = linked.select(F.inline(new_links(F.col("cutoff")))).select("url").distinct()
     landed = warehouse.read(PRICE_FILES).where(
         call_succeeded() & within_utc_days(F.col("fetched_at"), run.run_day, run.run_day)
     )

@@ -22,7 +22,7 @@ from pumpcast.plans.upserts import BatchSummary, stage_and_merge, upsert_batch
 from pumpcast.settings import DEFAULT_RUN_DAY, LOOKBACK_WEEKS
 from pumpcast.sources.parquet import read_table
 from pumpcast.sources.warehouse import Warehouse
-from pumpcast.tables import INGESTION_STATE, PRICE_FEEDS, PRICES, PRICES_STAGING
+from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, PRICE_FEEDS, PRICES, PRICES_STAGING
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +39,12 @@ def stage_main_feed(warehouse: Warehouse, run: PriceRun) -> None:
     """
     fixed = {"source": MAIN_SOURCE, **asdict(RIO_DE_JANEIRO)}
     feed = warehouse.read(PRICE_FEEDS).where(F.col("entity") == MAIN_ENTITY)
+    settings = feed.first()
+    if settings is None:
+        raise RunRefused(f"{PRICE_FEEDS.name} has no feed {MAIN_ENTITY}")
     feed = feed.withColumns({name: F.lit(value) for name, value in fixed.items()})
-    stage_prices(warehouse, feed, run, ONE_FILE, require_links=True)
+    pages = warehouse.read(LISTING_PAGES).where(F.col("url") == settings.page_url)
+    stage_prices(warehouse, feed, pages, run, ONE_FILE, require_links=True)
     log.info(
         "%(entity)s: %(link_count)d links, cutoff %(cutoff)s, %(rows_loaded)d rows, %(outcome)s",
         warehouse.read(FEED_LOADS).first().asDict(),
@@ -70,7 +74,7 @@ def load_main_feed(warehouse: Warehouse, run: PriceRun) -> BatchSummary:
 
 def load_all_feeds(warehouse: Warehouse, run: PriceRun, policy: Policy = ONE_FILE) -> BatchSummary:
     """Load every feed by the given policy. One feed's failure affects no other."""
-    stage_prices(warehouse, warehouse.read(PRICE_FEEDS), run, policy)
+    stage_prices(warehouse, warehouse.read(PRICE_FEEDS), warehouse.read(LISTING_PAGES), run, policy)
     return publish_staged_prices(warehouse, run)
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.operators.ranking import first_per_key
-from pumpcast.plans.prices.feeds import explode_links, is_new, new_links
+from pumpcast.plans.prices.feeds import new_links
 
 
 class Policy(NamedTuple):
-    """The links of a feed that have to be parsed, and the choice among those that give prices."""
+    """The choice among the links that give prices, and whether it also needs the covered ones."""
 
-    candidates: Callable[[DataFrame], DataFrame]
     choose: Callable[[DataFrame], DataFrame]
+    looks_behind_cutoff: bool = False
 
 
 def first_loadable(links: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def until_settled(links: DataFrame) -> DataFrame:
 
     def add_run(runs: Column, _: Column) -> Column:
         cutoff = F.coalesce(F.try_element_at(runs, F.lit(-1))["new_watermark"], F.col("cutoff"))
-        link = F.get(F.filter("links", lambda link: is_new(link["week_end"], cutoff)), 0)
+        link = F.get(new_links(cutoff), 0)
         run = F.struct(
             link["link_pos"].alias("link_pos"),
             link["new_watermark"].alias("new_watermark"),
@@ -62,6 +62,6 @@ def until_settled(links: DataFrame) -> DataFrame:
     return chosen.withColumn("precedence", -F.col("run_no"))
 
 
-ONE_FILE = Policy(new_links, first_loadable)
-BACKFILL = Policy(new_links, every_loadable)
-CATCH_UP = Policy(explode_links, until_settled)
+ONE_FILE = Policy(first_loadable)
+BACKFILL = Policy(every_loadable)
+CATCH_UP = Policy(until_settled, looks_behind_cutoff=True)

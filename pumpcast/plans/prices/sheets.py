@@ -16,6 +16,7 @@ from pumpcast.functions.parsing import parse_decimal, parse_sheet_date
 from pumpcast.functions.products import classify_product
 from pumpcast.functions.statuses import OK
 from pumpcast.functions.text import clean_label, fold, trim_space
+from pumpcast.operators.projection import with_costly_columns
 
 # What every loaded price is labelled with.
 PRICE_LABELS = {"currency": "BRL", "unit": "R$/litro", "source": "anp_resumo_semanal_lpc"}
@@ -47,7 +48,8 @@ def with_layout(sheets: DataFrame) -> DataFrame:
     names = F.col("names")
     positions = {field: column_position(names, rules) for field, rules in COLUMN_RULES.items()}
     faults = {"no_header": F.isnull("header_row"), "missing_column": ~present(*REQUIRED_COLUMNS)}
-    return folded.withColumns(positions).withColumn("verdict", first_label(faults, OK)).drop("names")
+    located = with_costly_columns(folded, positions).drop("names")
+    return located.withColumn("verdict", first_label(faults, OK))
 
 
 def with_record(rows: DataFrame, run_day: date) -> DataFrame:
@@ -65,15 +67,16 @@ def with_record(rows: DataFrame, run_day: date) -> DataFrame:
         "state": clean_label(cell("state_pos")),
         "municipality": clean_label(cell("municipality_pos")),
         "product_label": clean_label(cell("product_pos")),
-        "date": trim_space(cell(date_position)),
-        "price": trim_space(cell("price_pos")),
+        "date_text": trim_space(cell(date_position)),
+        "price_text": trim_space(cell("price_pos")),
     }
+    written_date = parse_sheet_date(F.col("date_text"))
     values = {
         "product": classify_product(F.col("product_label")),
-        "date": F.when(F.isnull(date_position), run_day).otherwise(parse_sheet_date(F.col("date"))),
-        "price": parse_decimal(F.col("price")),
+        "date": F.when(F.isnull(date_position), run_day).otherwise(written_date),
+        "price": parse_decimal(F.col("price_text")),
     }
-    return rows.withColumns(texts).withColumns(values)
+    return with_costly_columns(with_costly_columns(rows, texts), values)
 
 
 def is_priced() -> Column:

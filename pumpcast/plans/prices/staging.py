@@ -10,26 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import first_label
-from pumpcast.functions.links import filename_week_end
 from pumpcast.functions.statuses import OK
 from pumpcast.operators.checks import require_rows
 from pumpcast.operators.joins import lookup_join
 from pumpcast.operators.ranking import first_per_key, latest_per_key
-from pumpcast.plans.prices.downloads import parse_downloads, parsed_prices
-from pumpcast.plans.prices.feeds import PriceRun, is_new, with_cutoff, with_links
+from pumpcast.plans.prices.downloads import FILE, parse_downloads, parsed_prices
+from pumpcast.plans.prices.feeds import PriceRun, new_links, with_cutoff, with_links
 from pumpcast.plans.prices.policies import Policy
 from pumpcast.plans.prices.sheets import TOWN
 from pumpcast.session import run_together
 from pumpcast.sources.scratch import Scratch
 from pumpcast.sources.warehouse import Warehouse
-from pumpcast.tables import (
-    INGESTION_STATE,
-    LISTING_PAGES,
-    PRICE_FILES,
-    PRICES,
-    PRICES_STAGING,
-    Table,
-)
+from pumpcast.tables import INGESTION_STATE, PRICE_FILES, PRICES, PRICES_STAGING, Table
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +57,8 @@ def last_downloads(files: DataFrame, links: DataFrame, scratch: Scratch) -> Data
     The ids are chosen from the narrow columns alone. As they grow with time, their range then
     prunes the old part of the log, and a url that was fetched very often moves no bytes.
     """
-    stamps = files.select("url", "fetched_at", "file_id")
-    last = latest_per_key(stamps, ["url"], ["fetched_at", "file_id"])
-    wanted = scratch.save(last.join(links.select("url").distinct(), "url").select("file_id"))
+    stamps = lookup_join(files.select(*FILE), links.select("url").distinct(), ["url"])
+    wanted = scratch.save(latest_per_key(stamps, ["url"], ["fetched_at", "file_id"])[["file_id"]])
     lowest, highest = wanted.agg(F.min("file_id"), F.max("file_id")).first()
     return files.where(F.col("file_id").between(lowest, highest)).join(wanted, "file_id", "left_semi")
 
@@ -106,11 +97,10 @@ def price_batch(chosen: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def feed_loads(feeds: DataFrame, chosen: DataFrame) -> DataFrame:
     """Per feed, the links that it loads, or the `outcome` that says why there are none."""
-    has_new = F.exists("links", lambda url: is_new(filename_week_end(url), F.col("cutoff")))
     outcomes = {
         LOADED: F.isnotnull("url"),
         "no_links": F.col("link_count") == 0,
-        "nothing_loadable": has_new,
+        "nothing_loadable": F.array_size(new_links(F.col("cutoff"))) > 0,
     }
     loads = chosen.withColumnRenamed("cutoff", "run_cutoff").select(
         "entity", "run_no", "run_cutoff", "url", "rows_loaded", "mean_price", "new_watermark"
@@ -126,6 +116,7 @@ def feed_loads(feeds: DataFrame, chosen: DataFrame) -> DataFrame:
 def stage_prices(
     warehouse: Warehouse,
     feeds: DataFrame,
+    pages: DataFrame,
     run: PriceRun,
     policy: Policy,
     require_links: bool = False,
@@ -137,13 +128,17 @@ def stage_prices(
     Raises:
         RunRefused: No feed's page has a link, and `require_links` is on. Nothing is written.
     """
+    feeds = with_cutoff(feeds, warehouse.read(INGESTION_STATE), run)
+    feeds = with_links(feeds, pages, run.site_origin)
+    if not policy.looks_behind_cutoff:
+        feeds = feeds.withColumn("links", new_links(F.col("cutoff")))
+
     with Scratch(warehouse.spark) as scratch:
-        feeds = with_cutoff(feeds, warehouse.read(INGESTION_STATE), run)
-        feeds = scratch.save(with_links(feeds, warehouse.read(LISTING_PAGES), run.site_origin))
+        feeds = scratch.save(feeds)
         if require_links:
             require_rows(feeds.where("link_count > 0"), "the listing page has no workbook link")
 
-        links = policy.candidates(feeds)
+        links = feeds.select("entity", *TOWN, "location_key", "cutoff", F.inline("links"))
         downloads = last_downloads(warehouse.read(PRICE_FILES), links, scratch)
         parsed = scratch.save(parse_downloads(downloads, run.run_day))
         tried = try_links(links, parsed)

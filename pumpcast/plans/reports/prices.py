@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.functions.dates import DAYS_PER_WEEK
+from pumpcast.functions.dates import DAYS_PER_WEEK, week_end
 from pumpcast.functions.products import ETHANOL, GASOLINE
 from pumpcast.operators.joins import as_of_join
 from pumpcast.operators.median import median_summary
@@ -34,17 +34,26 @@ def fuel_price_ratios(prices: DataFrame, locations: DataFrame) -> DataFrame:
 def prices_with_week_weather(prices: DataFrame, facts: DataFrame) -> DataFrame:
     """Each price with its location's weather on that date and the six days before.
 
-    A price is spread over the days of its week, which turns the range join into an equi-join on
-    the key by which the facts are partitioned already.
+    Those days lie in one or two calendar weeks. Joining on the week turns the range into an
+    equi-join, in which a price meets at most fourteen facts.
     """
-    days_before = F.explode(F.lit(list(range(DAYS_PER_WEEK)))).alias("days_before")
-    price_days = prices.select("*", days_before).withColumn("day", F.date_sub("date", "days_before"))
-    observed = facts.withColumnRenamed("date", "day").withColumn("is_observed", F.lit(True))
+    first_day = F.date_sub("date", DAYS_PER_WEEK - 1)
+    weeks = F.array_distinct(F.array(week_end(first_day), week_end("date")))
+    days = facts.select(
+        F.col("location_key").alias("place"),
+        week_end("date").alias("day_week"),
+        F.col("date").alias("day"),
+        *MEASURES,
+    )
+    in_period = F.expr("place = location_key AND day_week = week") & F.col("day").between(
+        first_day, F.col("date")
+    )
     return (
-        price_days.join(observed, ["day", "location_key"], "left")
+        prices.withColumn("week", F.explode(weeks))
+        .join(days, in_period, "left")
         .groupBy(*PRICES.keys, "price")
         .agg(
-            F.count("is_observed").alias("weather_days"),
+            F.count("day").alias("weather_days"),
             F.avg("temp_max").alias("mean_temp_max"),
             F.avg("temp_min").alias("mean_temp_min"),
             F.sum("precip_sum").alias("precip_total"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import present
 from pumpcast.operators.casting import cast_to_schema
-from pumpcast.operators.ranking import latest_per_key
+from pumpcast.operators.ranking import greatest_per_key, latest_per_key
 from pumpcast.sources.parquet import read_table
 from pumpcast.tables import MEASURES, PRICES, WEATHER
 
@@ -19,7 +19,7 @@ WET_DAY_MM = 1.0
 
 def silver_weather(bronze: DataFrame) -> DataFrame:
     """Typed weather with one whole row per day and location. Null keys stay, for the checks."""
-    return latest_per_key(cast_to_schema(bronze, WEATHER.columns), WEATHER.keys, SILVER_RECENCY)
+    return greatest_per_key(cast_to_schema(bronze, WEATHER.columns), WEATHER.keys, SILVER_RECENCY)
 
 
 def weather_facts(bronze: DataFrame) -> DataFrame:

@@ -80,7 +80,10 @@ def price_fact(prices: DataFrame) -> DataFrame:
 
 
 def publish_silver(bronze: DataFrame) -> DataFrame:
-    """Publish silver weather as a named view of the session, recomputed whenever it is read."""
+    """Publish silver weather as a named view of the session, recomputed whenever it is read.
+
+    A view keeps the list of files it was made from, so jobs that rewrite bronze publish it anew.
+    """
     silver = silver_weather(bronze)
     silver.createOrReplaceTempView(SILVER_WEATHER.name)
     return silver

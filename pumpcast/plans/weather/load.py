@@ -15,6 +15,7 @@ from pumpcast.functions.conditions import present
 from pumpcast.functions.dates import utc_day, within_utc_days
 from pumpcast.operators.checks import forbid_rows
 from pumpcast.operators.ranking import latest_per_key
+from pumpcast.plans.star.models import publish_silver
 from pumpcast.plans.upserts import BatchSummary, upsert_batch
 from pumpcast.plans.weather.requests import geocoded_keys, require_geocoded
 from pumpcast.plans.weather.responses import daily_rows, judge_responses, rejected
@@ -94,6 +95,7 @@ def load_weather(
         )
 
     summary = upsert_batch(warehouse, WEATHER, staged)
+    publish_silver(warehouse.read(WEATHER))
     log.info("weather %s: %d rows processed, %d locations set aside", run, summary.rows, quarantined)
     return summary
 

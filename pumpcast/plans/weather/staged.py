@@ -7,6 +7,7 @@ from pumpcast.functions.conditions import all_of, first_label
 from pumpcast.operators import merge
 from pumpcast.operators.joins import lookup_join
 from pumpcast.plans.star.facts import weather_facts
+from pumpcast.plans.star.models import publish_silver
 from pumpcast.plans.upserts import stage_and_merge
 from pumpcast.sources.parquet import read_table
 from pumpcast.sources.warehouse import Warehouse
@@ -46,7 +47,9 @@ def merge_weather(
     warehouse = Warehouse(spark, target, upstream=data_dir)
     batch = read_table(spark, data_dir, WEATHER_STAGING)
     stage_and_merge(warehouse, WEATHER, WEATHER_STAGING, batch, strict)
-    return warehouse.read(WEATHER)
+    bronze = warehouse.read(WEATHER)
+    publish_silver(bronze)
+    return bronze
 
 
 def weather_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

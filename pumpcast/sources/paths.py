@@ -37,6 +37,7 @@ class SharedPath:
     def remove(self) -> None:
         """Delete this file or folder. Only for paths that the running job made up and wrote."""
         self._ask("delete", True)
+        self._ask("cancelDeleteOnExit")
 
     def create_for_session(self) -> None:
         """Create this folder, and have it deleted when the Spark application ends."""

@@ -15,6 +15,12 @@ from pumpcast.tables import Table
 MONTH = "part_month"
 RUN = "part_run"
 
+# The run under which a log holds what was copied from upstream.
+UPSTREAM_RUN = "upstream"
+
+# Rows of up to this many months are written without a shuffle: each task makes a file per month.
+FEW_MONTHS = 4
+
 # Marker files: Spark finished writing a folder; a safety copy is spent; the root is a warehouse.
 COMPLETE = "_SUCCESS"
 PUBLISHED = "_PUBLISHED"
@@ -87,14 +93,16 @@ class Warehouse:
         safety copy, which readers use, and the next writer publishes, if this job stops halfway.
         """
         self.finish_rewrite(table)
+        is_narrow = months is not None and len(months) <= FEW_MONTHS
+        rows = _with_month(table, rows) if is_narrow else _clustered(table, rows)
         if not self.holds(table):
             if months is not None:
                 others = self._current_rows(table).where(~F.col(MONTH).isin(*months))
-                rows = rows.unionByName(others.drop(MONTH))
-            self._write(table, _clustered(table, rows), self._folder(table))
+                rows = rows.unionByName(_clustered(table, others))
+            self._write(table, rows, self._folder(table))
             return
         copy = self._copies(table) / f"{change_id}.{uuid4().hex}"
-        self._write(table, _clustered(table, rows), copy)
+        self._write(table, rows, copy)
         self._publish(table, copy)
         (copy / COMPLETE).remove()
         copy.remove()
@@ -118,6 +126,13 @@ class Warehouse:
         """Whether a run's rows are in a log, all of them."""
         return (self._folder(log) / f"{RUN}={run}" / COMPLETE).exists()
 
+    def take_over(self, table: Table) -> None:
+        """Copy a table from upstream unless that has been done, so that it is no longer needed."""
+        if table.is_log and not self.has_recorded(table, UPSTREAM_RUN):
+            self.record(table, self._upstream_rows(table), UPSTREAM_RUN)
+        elif not table.is_log and not self.holds(table):
+            self.rewrite(table, self.read(table))
+
     def _folder(self, table: Table) -> SharedPath:
         return SharedPath(self.spark, table_path(str(self.root), table))
 
@@ -143,10 +158,11 @@ class Warehouse:
         return literal_table(self.spark, table)
 
     def _log_rows(self, log: Table) -> DataFrame:
-        rows = self._upstream_rows(log)
-        if self.holds(log):
-            rows = rows.unionByName(read_table(self.spark, str(self.root), log))
-        return rows
+        if not self.holds(log):
+            return self._upstream_rows(log)
+        rows = read_table(self.spark, str(self.root), log)
+        is_taken_over = self.has_recorded(log, UPSTREAM_RUN)
+        return rows if is_taken_over else rows.unionByName(self._upstream_rows(log))
 
     def _current_rows(self, table: Table) -> DataFrame:
         copy = self._unpublished_copy(table)

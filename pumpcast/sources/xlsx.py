@@ -3,6 +3,7 @@
 import io
 import posixpath
 import re
+from collections.abc import Iterator
 from datetime import date, timedelta
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
@@ -15,6 +16,9 @@ DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, 50, 51, 54, 57, 58}
 # What a format code shows as it is: quoted text, [colours and locales], and escaped characters.
 FORMAT_LITERALS = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].')
 
+# Parsing a sheet whole is faster. One with more XML than this is streamed, to save memory.
+STREAM_FROM_BYTES = 4_000_000
+
 MAX_ROW_NUMBER = 2**31 - 1
 MAX_COLUMNS = 16_384
 
@@ -39,89 +43,87 @@ def shows_date(format_code: str) -> bool:
     return bool(letters & {"d", "y"}) or ("m" in letters and not letters & {"h", "s"})
 
 
-def _related(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
-    """The kind and path of each part that a part points to, by relationship id."""
-    folder, name = posixpath.split(part)
-    return {
-        link.get("Id"): (
-            posixpath.basename(link.get("Type")),
-            posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/"),
-        )
-        for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    }
-
-
 class _SheetReader:
     """Turns a workbook's cells into text, given its shared strings, styles and date system."""
 
     def __init__(self, archive: ZipFile, book: Element, paths: dict[str, str]):
+        def part(kind: str) -> Element:
+            return fromstring(archive.read(paths[kind])) if kind in paths else Element(kind)
+
         self._archive = archive
         self._namespace = book.tag.removesuffix("workbook")
+        self._strings = [self._text(item) for item in part("sharedStrings")]
+        self._date_styles = _date_styles(part("styles"))
         self._from_1904 = any(
             settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr")
         )
-        self._strings = []
-        if "sharedStrings" in paths:
-            self._strings = list(map(self._text, fromstring(archive.read(paths["sharedStrings"]))))
-        self._date_styles = set()
-        if "styles" in paths:
-            self._date_styles = _date_styles(fromstring(archive.read(paths["styles"])))
+        self._columns, self._dates = {}, {}
 
     def rows(self, path: str) -> list[Row]:
         """The rows that hold a value, each from column A to its last value."""
-        rows, row_number, row_tag = {}, 0, self._namespace + "row"
-        with self._archive.open(path) as sheet:
-            for _, element in iterparse(sheet):
-                if element.tag == row_tag:
-                    row_number = int(element.get("r", row_number + 1))
-                    if not 1 <= row_number <= MAX_ROW_NUMBER:
-                        raise ValueError(f"there is no row {row_number}")
-                    if cells := self._cells(element):
-                        rows[row_number - 1] = cells
-                    element.clear()
+        rows, row_number = {}, 0
+        for row in self._row_elements(path):
+            row_number = int(row.get("r", row_number + 1))
+            if not 1 <= row_number <= MAX_ROW_NUMBER:
+                raise ValueError(f"there is no row {row_number}")
+            if cells := self._cells(row):
+                rows[row_number - 1] = cells
+            row.clear()
         return sorted(rows.items())
 
+    def _row_elements(self, path: str) -> Iterator[Element]:
+        tag = self._namespace + "row"
+        if self._archive.getinfo(path).file_size < STREAM_FROM_BYTES:
+            return fromstring(self._archive.read(path)).iter(tag)
+        return (element for _, element in iterparse(self._archive.open(path)) if element.tag == tag)
+
     def _cells(self, row: Element) -> list[str | None]:
-        values, column = {}, -1
-        for cell in row.findall(self._namespace + "c"):
-            address = cell.get("r")
-            column = _column_index(address) if address else column + 1
-            if (value := self._value(cell)) is not None:
+        values, column, value_tag = {}, -1, self._namespace + "v"
+        for cell in row:
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters and letters not in self._columns:
+                self._columns[letters] = _column_index(letters)
+            column = self._columns[letters] if letters else column + 1
+            if (value := self._value(cell, cell.findtext(value_tag))) is not None:
                 values[column] = value
         return list(map(values.get, range(max(values, default=-1) + 1)))
 
-    def _value(self, cell: Element) -> str | None:
+    def _value(self, cell: Element, stored: str | None) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             inline = cell.find(self._namespace + "is")
             return None if inline is None else self._text(inline)
-        stored = cell.findtext(self._namespace + "v")
         if not stored:
             return stored if kind == "str" else None
+        if kind == "n":
+            return self._date(stored) if cell.get("s", "0") in self._date_styles else stored
         if kind == "s":
             return self._strings[int(stored)]
-        if kind == "n" and cell.get("s", "0") in self._date_styles:
-            return self._date(stored)
-        if kind == "d":
-            return stored.partition("T")[0]
         if kind == "b":
             return "FALSE" if stored == "0" else "TRUE"
-        return stored
+        return stored.partition("T")[0] if kind == "d" else stored
 
     def _text(self, item: Element) -> str:
         """Plain text and formatted pieces put together, without phonetic hints."""
-        text_tag = self._namespace + "t"
         pieces = [item, *item.findall(self._namespace + "r")]
-        return "".join(piece.findtext(text_tag, "") for piece in pieces)
+        return "".join([piece.findtext(self._namespace + "t", "") for piece in pieces])
 
     def _date(self, serial: str) -> str:
-        try:
-            days = float(serial) // 1
-            # The 1900 system counts a 29 February 1900, as day 60, that never was.
-            day_zero = date(1904, 1, 1) if self._from_1904 else date(1899, 12, 30 + (days < 60))
-            return (day_zero + timedelta(days)).isoformat()
-        except (OverflowError, ValueError):
-            return serial
+        if serial not in self._dates:
+            self._dates[serial] = _date_text(serial, self._from_1904)
+        return self._dates[serial]
+
+
+def _related(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
+    """The kind and path of each part that a part points to, by relationship id."""
+    folder, name = posixpath.split(part)
+    return {
+        link.get("Id"): (
+            posixpath.basename(link.get("Type")),
+            posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/"),
+        )
+        for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    }
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -133,11 +135,20 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(position) for position, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
-def _column_index(address: str) -> int:
-    """The position, from 0, of the column in a cell address such as `AB12`."""
+def _date_text(serial: str, from_1904: bool) -> str:
+    try:
+        days = float(serial) // 1
+        # The 1900 system counts a 29 February 1900, as day 60, that never was.
+        day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30 + (days < 60))
+        return (day_zero + timedelta(days)).isoformat()
+    except (OverflowError, ValueError):
+        return serial
+
+
+def _column_index(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= MAX_COLUMNS:
-        raise ValueError(f"there is no cell {address}")
+        raise ValueError(f"there is no column {letters}")
     return number - 1

@@ -10,7 +10,7 @@ from pumpcast.functions.statuses import OK
 from pumpcast.operators.joins import lookup_join
 from pumpcast.operators.ranking import first_per_key, greatest_first
 from pumpcast.plans.prices.downloads import FILE, SKIPPED_FILES, parse_downloads, parsed_prices
-from pumpcast.plans.prices.feeds import explode_links, page_links
+from pumpcast.plans.prices.feeds import page_links
 from pumpcast.plans.prices.sheets import TOWN
 from pumpcast.plans.upserts import keep_best
 from pumpcast.session import run_together
@@ -104,7 +104,7 @@ def start_link_watch(
     The counts live in Spark's state store, so a repeated batch or snapshot is not counted twice.
     """
     snapshots = pages.select("page_id", "fetched_at", page_links(site_origin).alias("links"))
-    sightings = explode_links(snapshots.dropDuplicates(["page_id"]))
+    sightings = snapshots.dropDuplicates(["page_id"]).select("fetched_at", F.inline("links"))
     register = sightings.groupBy("url", "week_end").agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),

@@ -158,3 +158,18 @@ ARCHIVE_SHEET_ROWS = Table(
     },
     keys=("url", "sheet_idx", "row_idx"),
 )
+
+SOURCE_TABLES = (
+    LOCATIONS,
+    WEATHER,
+    WEATHER_STAGING,
+    WEATHER_TEXT,
+    WEATHER_RESPONSES,
+    PRICES,
+    PRICES_STAGING,
+    PRICE_FEEDS,
+    INGESTION_STATE,
+    LISTING_PAGES,
+    PRICE_FILES,
+    ARCHIVE_SHEET_ROWS,
+)
