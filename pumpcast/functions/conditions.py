@@ -30,8 +30,3 @@ def first_label(rules: Mapping[str, Column], otherwise: str | None = None) -> Co
     for label, holds in others:
         chosen = chosen.when(holds, label)
     return chosen.otherwise(otherwise)
-
-
-def all_labels(rules: Mapping[str, Column]) -> Column:
-    """The labels of all rules that hold, as an array in the order of the rules."""
-    return F.array_compact(F.array(*[F.when(holds, label) for label, holds in rules.items()]))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
+# Any character but the visible ones of ASCII.
+NOT_PLAIN = "[^!-~]"
+
 # Spark has no function for Unicode normal forms, but it ships ICU for its collations.
 ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
@@ -46,7 +49,9 @@ def fold(text: Column) -> Column:
 
 def normalize_text(text: Column) -> Column:
     """Trim, fold and collapse white space, so that spellings of one name compare equal."""
-    return F.regexp_replace(fold(trim_space(text)), WHITE_SPACE_RUN, " ")
+    normalized = F.regexp_replace(fold(trim_space(text)), WHITE_SPACE_RUN, " ")
+    # Most cells are numbers, dates or plain words, for which only the case can change.
+    return F.when(F.regexp_like(text, F.lit(NOT_PLAIN)), normalized).otherwise(F.lower(text))
 
 
 def row_text(cells: Column) -> Column:

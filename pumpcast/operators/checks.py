@@ -1,13 +1,13 @@
 """Data checks. Each gives the rows that violate it, so no rows means that it passed."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.errors import RejectedInput, RunRefused
-from pumpcast.functions.conditions import present
+from pumpcast.functions.conditions import any_of, present
 from pumpcast.operators.joins import lookup_join, union_all
 
 
@@ -41,6 +41,12 @@ def orphan_witness(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame
     return orphan_rows(fact.select(key).distinct(), dimension, key).orderBy(key).limit(1)
 
 
+def broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every `rule` whose condition it meets."""
+    broken = F.array_compact(F.array(*[F.when(meets, rule) for rule, meets in rules.items()]))
+    return rows.where(any_of(rules.values())).withColumn("rule", F.explode(broken))
+
+
 def check_report(checks: Iterable[Check]) -> DataFrame:
     """One row per check, with its number of `failures` and whether it `passed`."""
     counts = union_all(

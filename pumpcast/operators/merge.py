@@ -18,10 +18,15 @@ UPDATE = "update"
 AMBIGUOUS = "ambiguous"
 
 
+def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is not in `target`."""
+    unmatched = batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    return unmatched.select(*batch.columns)
+
+
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge a batch that has at most one row per key into `target`."""
-    inserts = batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    return _apply(target, batch, inserts, keys)
+    return _apply(target, batch, new_rows(target, batch, keys), keys)
 
 
 def classify_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import first_label, present
 from pumpcast.functions.dates import DAYS_PER_WEEK, week_end
+from pumpcast.functions.products import PRODUCT_WORDS
 from pumpcast.functions.statuses import call_succeeded
-from pumpcast.operators.checks import repeated_keys
+from pumpcast.operators.checks import broken_rules, repeated_keys
 from pumpcast.operators.joins import lookup_join
 from pumpcast.operators.series import find_gaps
 from pumpcast.plans.prices.bookmarks import with_bookmark
 from pumpcast.plans.prices.downloads import parse_downloads, parsed_prices
 from pumpcast.plans.prices.sheets import PRICE_LABELS, RIO_DE_JANEIRO, Town
+from pumpcast.plans.star.facts import price_facts
+from pumpcast.plans.star.models import price_fact
 from pumpcast.settings import DEFAULT_RUN_DAY
 from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
@@ -22,6 +25,9 @@ from pumpcast.tables import INGESTION_STATE, PRICE_FEEDS, PRICE_FILES, PRICES
 # Means that differ by no more than this are the same price.
 PRICE_TOLERANCE = 0.000001
 
+# A price that rises or falls by more than this factor in one week is suspect.
+JUMP_FACTOR = 1.15
+
 
 def reconcile_bookmarks(feeds: DataFrame, state: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per feed, its bookmark, the date that its prices really reach, and how the two compare."""
@@ -58,6 +64,20 @@ def missing_weeks(bronze: DataFrame) -> DataFrame:
     )
 
 
+def suspect_prices(bronze: DataFrame) -> DataFrame:
+    """One row per current price and `rule` that it breaks, with the price of the week before."""
+    ratio = F.col("price_ratio")
+    rules = {
+        "not_positive": F.col("price") <= 0,
+        "unknown_product": ~F.col("product").isin(*PRODUCT_WORDS),
+        "not_week_end": F.col("date_day") != week_end("date_day"),
+        "jump": (ratio > 0) & ~ratio.between(1 / JUMP_FACTOR, JUMP_FACTOR),
+    }
+    return broken_rules(price_fact(price_facts(bronze)), rules).select(
+        F.col("date_day").alias("date"), "location_key", "product", "rule", "price", "previous_price"
+    )
+
+
 def downloaded_again(files: DataFrame) -> DataFrame:
     """The good downloads of urls that have several. They are picked by id, which is never hot."""
     good = files.where(call_succeeded())
@@ -105,6 +125,11 @@ def missing_price_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_weeks(read_table(spark, data_dir, PRICES))
 
 
+def implausible_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices that look mistyped, misdated or read from the wrong column."""
+    return suspect_prices(read_table(spark, data_dir, PRICES))
+
+
 def reissued_workbook_prices(
     spark: SparkSession,
     data_dir: str,

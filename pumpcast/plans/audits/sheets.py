@@ -61,10 +61,11 @@ def unmatched_towns(records: DataFrame, locations: DataFrame) -> DataFrame:
 
     A location is suggested if its name differs only in case, accents or spacing.
     """
-    listed = listed_towns(locations)
     plain_name = F.struct(*[normalize_text(F.col(name)).alias(name) for name in TOWN])
     suggestions = (
-        listed.withColumn("plain_name", plain_name)
+        locations.where(present("location_key", "state", "city"))
+        .withColumnRenamed("city", "municipality")
+        .withColumn("plain_name", plain_name)
         .groupBy("plain_name")
         .agg(F.min("location_key").alias("suggested_key"))
     )
@@ -72,7 +73,7 @@ def unmatched_towns(records: DataFrame, locations: DataFrame) -> DataFrame:
         records.where(present(*TOWN, "price"))
         .groupBy(*TOWN)
         .agg(F.count("*").alias("row_count"), F.count_distinct("url").alias("workbook_count"))
-        .join(listed.select(*TOWN).distinct(), list(TOWN), "left_anti")
+        .join(listed_towns(locations).select(*TOWN).distinct(), list(TOWN), "left_anti")
         .withColumn("plain_name", plain_name)
     )
     return lookup_join(unmatched, suggestions, ["plain_name"], "left").drop("plain_name")

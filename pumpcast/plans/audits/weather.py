@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.functions.conditions import all_labels, any_of, present
+from pumpcast.functions.conditions import present
+from pumpcast.operators.checks import broken_rules
 from pumpcast.operators.history import version_history
 from pumpcast.operators.series import find_gaps
 from pumpcast.plans.star.facts import read_weather_facts
@@ -46,15 +47,14 @@ def coverage_gaps(bronze: DataFrame, window_start: date) -> DataFrame:
     )
 
 
-def broken_rules(facts: DataFrame) -> DataFrame:
+def suspect_weather(facts: DataFrame) -> DataFrame:
     """One row per fact and `rule` of physics or completeness that it breaks."""
     rules = {
         "missing_measure": ~present(*MEASURES),
         "min_above_max": F.col("temp_min") > F.col("temp_max"),
         "negative_rain": F.col("precip_sum") < 0,
     }
-    broken = facts.where(any_of(rules.values()))
-    return broken.select(*WEATHER.keys, F.explode(all_labels(rules)).alias("rule"), *MEASURES)
+    return broken_rules(facts, rules).select(*WEATHER.keys, "rule", *MEASURES)
 
 
 def weather_freshness(
@@ -82,7 +82,7 @@ def weather_coverage_gaps(
 
 def implausible_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts whose values are missing or impossible. Superseded versions are not judged."""
-    return broken_rules(read_weather_facts(spark, data_dir))
+    return suspect_weather(read_weather_facts(spark, data_dir))
 
 
 def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

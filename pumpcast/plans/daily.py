@@ -26,29 +26,28 @@ DATE_COLUMNS = ("date", "date_day", "last_loaded_date")
 
 
 class _Steps:
-    """Runs a day's dependent jobs in order, leaving a marker for each one that has finished.
+    """Runs a day's dependent jobs in order, leaving a marker for each one that a restart can skip.
 
-    A restart skips marked jobs up to the first that it has to run. Those after it run again.
+    A refused job is tried again by a restart. So the jobs after it are not marked either.
     """
 
     def __init__(self, warehouse: Warehouse, run_day: date):
         self._markers = warehouse.root / "_finished" / run_day.isoformat()
-        self._inputs_changed = False
+        self.any_refused = False
 
-    def run(self, name: str, job: Callable[[], object]) -> bool:
-        """Run a job unless it has finished, and say whether it has now. A refused one has not."""
+    def run(self, name: str, job: Callable[[], object]) -> None:
+        """Run a job unless it has finished before."""
         marker = self._markers / name
-        if marker.exists() and not self._inputs_changed:
+        if marker.exists():
             log.info("%s has already finished", name)
-            return True
+            return
         try:
             job()
         except RunRefused as refusal:
             log.error("%s was refused: %s", name, refusal)
-            return False
-        self._inputs_changed = True
-        marker.touch()
-        return True
+            self.any_refused = True
+        if not self.any_refused:
+            marker.touch()
 
 
 def run_day_jobs(warehouse: Warehouse, run: PriceRun, days_back: int = DAYS_BACK) -> None:
@@ -64,7 +63,8 @@ def run_day_jobs(warehouse: Warehouse, run: PriceRun, days_back: int = DAYS_BACK
     def prices() -> None:
         # Two steps, so that a restart after the bookmark has moved cannot choose another file.
         steps = _Steps(warehouse, run.run_day)
-        if steps.run("stage_prices", lambda: stage_main_feed(warehouse, run)):
+        steps.run("stage_prices", lambda: stage_main_feed(warehouse, run))
+        if not steps.any_refused:
             steps.run("publish_prices", lambda: publish_staged_prices(warehouse, run))
 
     run_together(warehouse.spark, weather_and_star, prices)

@@ -47,7 +47,7 @@ def sheet_layouts(rows: DataFrame) -> DataFrame:
     return with_layout(rows.select(*SHEET).distinct().join(find_headers(rows), SHEET, "left"))
 
 
-def price_records(rows: DataFrame, scratch: Scratch, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+def price_records(rows: DataFrame, scratch: Scratch, run_day: date | None) -> DataFrame:
     """Every row below the header of a usable sheet, typed, whether or not it holds a price.
 
     The layouts are saved before they are joined back. While they are small the cells are then not
@@ -59,7 +59,7 @@ def price_records(rows: DataFrame, scratch: Scratch, run_day: date = DEFAULT_RUN
 
 
 def read_price_records(
-    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY
+    spark: SparkSession, data_dir: str, run_day: date | None = DEFAULT_RUN_DAY
 ) -> DataFrame:
     """The price records of a folder's archive."""
     return price_records(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS), Scratch(spark), run_day)
@@ -84,9 +84,9 @@ def town_history(records: DataFrame, town: Town) -> DataFrame:
     return _first_sheet_means(totals.withColumn("location_key", F.lit(town.location_key)))
 
 
-def listed_history(records: DataFrame, locations: DataFrame) -> DataFrame:
-    """`town_history` for every listed location at once. Records are summed up before the join."""
-    return _first_sheet_means(_totals(records).join(listed_towns(locations), list(TOWN)))
+def history_of_towns(records: DataFrame, towns: DataFrame) -> DataFrame:
+    """`town_history` for a table of distinct towns. Records are summed up before the join."""
+    return _first_sheet_means(_totals(records).join(towns, list(TOWN)))
 
 
 def _totals(records: DataFrame) -> DataFrame:
@@ -148,5 +148,5 @@ def weekly_prices_all_cities(
 ) -> DataFrame:
     """The weekly price history of every listed location, from the archive."""
     records = read_price_records(spark, data_dir, run_day)
-    history = listed_history(records, read_table(spark, data_dir, LOCATIONS))
+    history = history_of_towns(records, listed_towns(read_table(spark, data_dir, LOCATIONS)))
     return history.select("url", "location_key", "date", "product", "price", "row_count")

@@ -101,13 +101,21 @@ def parse_and_quarantine(
     return parsed
 
 
-def read_workbook_rows(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """The cells of every downloaded workbook as text. Unreadable files are listed and skipped."""
-    files = read_table(spark, data_dir, PRICE_FILES).where(call_succeeded())
-    blocks = Scratch(spark).save(read_sheet_blocks(files.select("file_id", "url", "content")))
-    listed = Warehouse(spark, target).replace(UNREADABLE_FILES, blocks.where("read_error IS NOT NULL"))
-    log.info("%d downloads are not readable workbooks", listed.count())
-    return sheet_rows(blocks.drop("url"))
+def workbook_rows(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The rows of downloads, or of a `workbook_folder`. Unreadable files are listed and skipped."""
+    contents = files.where(call_succeeded()).select("file_id", "url", "content")
+    blocks = Scratch(warehouse.spark).save(read_sheet_blocks(contents))
+    unreadable = warehouse.replace(UNREADABLE_FILES, blocks.where(F.isnotnull("read_error")))
+    log.info("%d downloads are not readable workbooks", unreadable.count())
+    return sheet_rows(blocks)
+
+
+def read_workbook_rows(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Every downloaded workbook as headerless rows of text, with sheet and row positions."""
+    files = read_table(spark, data_dir, PRICE_FILES)
+    return workbook_rows(Warehouse(spark, target), files).drop("url")
 
 
 def parse_price_workbooks(

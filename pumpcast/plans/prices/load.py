@@ -163,6 +163,19 @@ def catch_up_price_feeds(
     return runs.select("entity", "run_no", "cutoff", "url", "rows_loaded", "new_watermark")
 
 
+def skipped_price_links(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    lookback_weeks: int = LOOKBACK_WEEKS,
+) -> DataFrame:
+    """Try a load without merging it, and return the new links that each feed would skip, and why."""
+    trial = Warehouse(spark, upstream=data_dir)
+    feeds, pages = trial.read(PRICE_FEEDS), trial.read(LISTING_PAGES)
+    return stage_prices(trial, feeds, pages, PriceRun(run_day, lookback_weeks), ONE_FILE)
+
+
 def merge_prices(
     spark: SparkSession, data_dir: str, *, target: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -52,11 +52,11 @@ def with_layout(sheets: DataFrame) -> DataFrame:
     return located.withColumn("verdict", first_label(faults, OK))
 
 
-def with_record(rows: DataFrame, run_day: date) -> DataFrame:
+def with_record(rows: DataFrame, run_day: date | None) -> DataFrame:
     """Read `cells` at their layout's positions into cleaned labels, `product`, `date` and `price`.
 
     Which column gives the date is decided per sheet: the week's end, else its start, else none,
-    and then it is the run day. A row whose cell is blank or bad has no date.
+    and then it is the run day, if one is given. A row whose cell is blank or bad has no date.
     """
 
     def cell(position: Column | str) -> Column:

@@ -120,10 +120,10 @@ def stage_prices(
     run: PriceRun,
     policy: Policy,
     require_links: bool = False,
-) -> None:
+) -> DataFrame:
     """Replace the staged batch and the record of which feed loads what. Bronze is not touched.
 
-    A link whose download failed, or gives no prices, is logged in `skipped_price_links`.
+    The links whose download failed, or gives no prices, are recorded and returned.
 
     Raises:
         RunRefused: No feed's page has a link, and `require_links` is on. Nothing is written.
@@ -145,13 +145,12 @@ def stage_prices(
         chosen, skipped = run_together(
             warehouse.spark,
             lambda: scratch.save(policy.choose(tried.where("rows_loaded > 0"))),
-            lambda: warehouse.record(
-                SKIPPED_LINKS, skipped_links(tried, parsed), run.run_day.isoformat()
-            ).count(),
+            lambda: warehouse.record(SKIPPED_LINKS, skipped_links(tried, parsed), str(run.run_day)),
         )
-        log.info("skipped %d links that failed to download or to give prices", skipped)
         run_together(
             warehouse.spark,
             lambda: warehouse.replace(PRICES_STAGING, price_batch(chosen, parsed)),
             lambda: warehouse.replace(FEED_LOADS, feed_loads(feeds, chosen)),
+            lambda: log.info("skipped %d links that gave no prices", skipped.count()),
         )
+    return skipped

@@ -79,6 +79,21 @@ def stage_and_merge(
     return summary
 
 
+def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Add those of the rows, one per key, whose key the table lacks, and return them.
+
+    No stored row changes, so repeating this adds nothing.
+    """
+    warehouse.finish_rewrite(table)
+    missing = Scratch(warehouse.spark).save(merge.new_rows(warehouse.read(table), rows, table.keys))
+    summary = summarize_batch(missing, table)
+    if summary.rows:
+        stored = warehouse.read(table, summary.months)
+        warehouse.rewrite(table, stored.unionByName(missing[list(table.columns)]), summary.months)
+    log.info("added %d missing rows to %s", summary.rows, table.name)
+    return missing
+
+
 def keep_best(
     warehouse: Warehouse, table: Table, rows: DataFrame, order: Sequence[Column]
 ) -> list[int]:

@@ -57,6 +57,11 @@ def trailing_window(rows: DataFrame, days_back: int) -> DataFrame:
     return rows.where(F.datediff(utc_day("ingested_at"), "date").between(0, days_back))
 
 
+def landed_days(responses: DataFrame) -> list[date]:
+    """The UTC days on which responses were fetched. The calendar bounds their number."""
+    return responses.agg(F.collect_set(utc_day("fetched_at"))).first()[0]
+
+
 def load_weather(
     warehouse: Warehouse,
     run_days: Collection[date],
@@ -120,8 +125,7 @@ def replay_weather_runs(
 ) -> DataFrame:
     """Catch up on every day that has landed responses, and return bronze weather as stored."""
     warehouse = Warehouse(spark, target, upstream=data_dir)
-    responses = warehouse.read(WEATHER_RESPONSES)
-    run_days = responses.agg(F.collect_set(utc_day("fetched_at"))).first()[0]
+    run_days = landed_days(warehouse.read(WEATHER_RESPONSES))
     if run_days:
         load_weather(warehouse, run_days, days_back)
     return warehouse.read(WEATHER)

@@ -44,17 +44,23 @@ def require_geocoded(locations: DataFrame) -> None:
     require_rows(geocoded_locations(locations), f"no row of {LOCATIONS.name} has coordinates")
 
 
-def plan_requests(locations: DataFrame, run_day: date, days_back: int = DAYS_BACK) -> DataFrame:
-    """One request per geocoded row, for the days from `days_back` ago through the run day."""
-    return geocoded_locations(locations).select(
+def requests_between(places: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Each row as a request for its days, both ends included."""
+    return places.select(
         *PLACE,
         F.lit(",".join(VARIABLES.values())).alias("daily"),
         F.lit("UTC").alias("timezone"),
-        F.lit((run_day - timedelta(days_back)).isoformat()).alias("start_date"),
-        F.lit(run_day.isoformat()).alias("end_date"),
+        first_day.cast("string").alias("start_date"),
+        last_day.cast("string").alias("end_date"),
     )
 
 
+def plan_requests(locations: DataFrame, run_day: date, days_back: int = DAYS_BACK) -> DataFrame:
+    """One request per geocoded row, for the days from `days_back` ago through the run day."""
+    first_day = run_day - timedelta(days_back)
+    return requests_between(geocoded_locations(locations), F.lit(first_day), F.lit(run_day))
+
+
 def request_url(endpoint: str = ENDPOINT) -> Column:
     """The url of a planned request."""
     pairs = [

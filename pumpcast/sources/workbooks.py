@@ -35,11 +35,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `url`, `fetched_at` and `content` of every XLSX file in a folder and its subfolders."""
+    """Every XLSX file under a folder as a good download, so that all price jobs can read it."""
     files = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True
     )
-    return files.selectExpr("path AS url", "modificationTime AS fetched_at", "content")
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "modificationTime AS fetched_at",
+        "path AS url",
+        "200 AS status",
+        "content",
+    )
 
 
 def read_sheet_blocks(

@@ -188,11 +188,16 @@ class PriceWorld:
 
         return [(i, url) for i, url in enumerate(self.links(feed)[:40]) if (week(url) or date.max) > cutoff]
 
+    def attempt(self, feed: dict, url: str) -> tuple[str, int | None, list[dict]]:
+        if url not in self._downloads:
+            return "not_downloaded", None, []
+        return parse(self._downloads[url], feed)
+
     def loadable(self, feed: dict, cutoff: date) -> list[dict]:
         """The candidates that give the feed rows, in page order."""
         loads = []
         for position, url in self.candidates(feed, cutoff):
-            if url in self._downloads and (rows := parse(self._downloads[url], feed)[2]):
+            if rows := self.attempt(feed, url)[2]:
                 mark = max(row["date"] for row in rows)
                 loads.append(
                     feed | {"link_pos": position, "url": url, "rows": rows, "mark": mark, "cutoff": cutoff}

@@ -102,3 +102,13 @@ def test_catch_up_price_feeds(spark, sample_dir, world, target):
     later_first = sorted(runs, key=lambda run: (-run["run_no"], run["entity"]))
     assert_same_rows(stored.read(PRICES), world.bronze_after(later_first))
     assert_same_rows(stored.read(INGESTION_STATE), world.state_after(runs))
+
+
+def test_skipped_price_links(spark, sample_dir, world):
+    expected = [
+        {"entity": feed["entity"], "link_pos": position, "url": url, "reason": reason}
+        for feed in world.feeds
+        for position, url in world.candidates(feed, world.cutoff(feed))
+        if (reason := world.attempt(feed, url)[0]) != "ok"
+    ]
+    assert_same_rows(load.skipped_price_links(spark, sample_dir), expected)

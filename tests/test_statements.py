@@ -7,13 +7,13 @@ import pytest
 from pumpcast import tables
 from pumpcast.plans.audits import guards, keys, prices, sheets, weather
 from pumpcast.plans.locations import aliases
-from pumpcast.plans.prices import archive, bookmarks, feeds
+from pumpcast.plans.prices import archive, bookmarks, feeds, restore
 from pumpcast.plans.prices import load as price_load
 from pumpcast.plans.reports import by_area, by_location
 from pumpcast.plans.reports import prices as price_reports
 from pumpcast.plans.star import checks, models
+from pumpcast.plans.weather import backfill, requests, responses, staged, text
 from pumpcast.plans.weather import load as weather_load
-from pumpcast.plans.weather import requests, responses, staged, text
 from pumpcast.statements import statement
 from tests.support import assert_same_rows, read_rows, run_sql, write_table
 
@@ -24,6 +24,8 @@ STATEMENTS = {
     archive.normalize_sheet_text: "normalized_sheet_text",
     archive.resolve_sheet_columns: "sheet_columns",
     archive.weekly_prices_all_cities: "weekly_prices_all_cities",
+    backfill.restore_missing_weather: "restored_weather",
+    backfill.weather_backfill_requests: "weather_backfill_requests",
     bookmarks.advance_watermarks: "advanced_watermarks",
     by_area.monthly_weather_rollup: "monthly_weather_rollup",
     by_area.wettest_days_by_state: "wettest_days_by_state",
@@ -49,11 +51,13 @@ STATEMENTS = {
     price_reports.daily_weather_with_prices: "daily_weather_with_prices",
     price_reports.ethanol_gasoline_ratio: "ethanol_gasoline_ratio",
     price_reports.weekly_prices_with_weather: "weekly_prices_with_weather",
+    prices.implausible_prices: "implausible_prices",
     prices.missing_price_weeks: "missing_price_weeks",
     prices.watermark_audit: "watermark_audit",
     requests.weather_requests: "weather_requests",
     responses.parse_weather_responses: "weather_response_days",
     responses.validate_weather_responses: "weather_response_verdicts",
+    restore.restore_missing_prices: "restored_prices",
     sheets.price_row_losses: "price_row_losses",
     sheets.sheet_layout_drift: "sheet_layout_drift",
     sheets.unmatched_municipalities: "unmatched_municipalities",
