@@ -9,10 +9,10 @@ from pumpcast import settings
 from pumpcast.errors import RejectedInput, RunRefused
 from pumpcast.plans.daily import run_day_jobs, summarize_tables
 from pumpcast.plans.locations.load import load_locations
-from pumpcast.plans.prices import policies
 from pumpcast.plans.prices.feeds import PriceRun
 from pumpcast.plans.prices.fetch import fetch_prices
 from pumpcast.plans.prices.load import load_all_feeds, load_main_feed
+from pumpcast.plans.prices.policies import BACKFILL, CATCH_UP, ONE_FILE
 from pumpcast.plans.star.checks import check_star
 from pumpcast.plans.star.models import build_star
 from pumpcast.plans.weather.load import load_weather
@@ -27,7 +27,7 @@ log = logging.getLogger("pumpcast")
 CHECKS_FAILED = 1
 REFUSED = 3
 
-POLICIES = {"latest": policies.ONE_FILE, "backfill": policies.BACKFILL, "catch-up": policies.CATCH_UP}
+POLICIES = {"one-file": ONE_FILE, "backfill": BACKFILL, "catch-up": CATCH_UP}
 
 
 def _take_over(warehouse: Warehouse, _options: argparse.Namespace) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.operators.ranking import latest_per_key
 from pumpcast.sources.scratch import Scratch
 
@@ -31,11 +32,11 @@ def version_history(
     hot_keys = scratch.save(loads.groupBy(*keys).count().where(F.col("count") > hot_key_rows))
 
     # No remaining key is hot, so a single shuffle can serve both the ties and the history.
-    ordinary = loads.join(hot_keys, list(keys), "left_anti").repartition(*keys)
+    ordinary = hot_key_join(loads, hot_keys, keys, "left_anti").repartition(*keys)
     history = _versions(latest_per_key(ordinary, [*keys, "valid_from"], values), keys, values)
 
     if not hot_keys.isEmpty():
-        hot = loads.join(hot_keys, list(keys), "left_semi")
+        hot = hot_key_join(loads, hot_keys, keys, "left_semi")
         sliced = latest_per_key(hot, [*keys, "valid_from"], values).withColumn(
             "slice", F.floor(F.unix_seconds("valid_from") / SLICE_SECONDS)
         )

@@ -12,16 +12,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def lookup_join(
+def hot_key_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a `lookup` that was just aggregated by those keys.
+    """An equi-join that still spreads over the cluster when one key holds most of `rows`.
 
-    Adaptive execution broadcasts the lookup if it measures small, and otherwise splits a hot key
-    over many tasks. But it only splits when both sides come straight from a shuffle, and an
-    aggregate by the join keys would be joined in place. Rebalancing it restores that shuffle.
+    Adaptive execution broadcasts a lookup that measures small, and otherwise splits a hot key over
+    many tasks. But it will not split a join that shares its shuffle with an aggregate before or
+    after it. Joining on a hash of the keys as well gives the join a shuffle of its own.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), ["key_hash", *keys], how)
+    return joined.drop("key_hash")
 
 
 def as_of_join(rows: DataFrame, updates: DataFrame, keys: Sequence[str], on: str) -> DataFrame:

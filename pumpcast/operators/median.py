@@ -31,7 +31,11 @@ def median_summary(rows: DataFrame, keys: Sequence[str], column: str) -> DataFra
     group = Window.partitionBy("cell.group")
     middle_buckets = (
         tallies.groupBy("cell")
-        .agg(F.sum("copies").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(
+            F.sum("copies").alias("size"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
         .select(
             "cell",
             "size",

@@ -1,8 +1,7 @@
 """Keyed upserts as joins.
 
 A match overwrites every stored copy of its key, even with nulls or older values. A key with a null
-matches nothing, and nothing is ever deleted. The stored side is only ever the outer side of a
-join, which adaptive execution can split when one key has very many copies.
+matches nothing, and nothing is ever deleted. Either side may hold very many copies of one key.
 """
 
 from collections.abc import Sequence
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import first_label
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 
 INSERT = "insert"
 UPDATE = "update"
@@ -38,7 +37,7 @@ def classify_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     staged = batch.groupBy(*keys).agg(F.count("*").alias("matches"))
     matched = staged.join(target.select(*keys).distinct(), list(keys))
     action = first_label({INSERT: F.isnull("matches"), AMBIGUOUS: F.col("matches") > 1}, UPDATE)
-    return lookup_join(batch, matched, keys, "left").select(*batch.columns, action.alias("action"))
+    return hot_key_join(batch, matched, keys, "left").select(*batch.columns, action.alias("action"))
 
 
 def rows_to(action: str, classified: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def _apply(
 ) -> DataFrame:
     values = F.struct(*[name for name in target.columns if name not in keys])
     updated = (
-        target.join(updates.select(*keys, values.alias("staged")), list(keys), "left")
+        hot_key_join(target, updates.select(*keys, values.alias("staged")), keys, "left")
         .select(*keys, F.coalesce("staged", values).alias("current"))
         .select(*keys, "current.*")
     )

@@ -11,7 +11,9 @@ from pumpcast.sources.parquet import read_table
 from pumpcast.tables import LISTING_PAGES, LOCATIONS, PRICE_FEEDS
 
 
-def guard_report(locations: DataFrame, feeds: DataFrame, pages: DataFrame, origin: str) -> DataFrame:
+def guard_report(
+    locations: DataFrame, feeds: DataFrame, pages: DataFrame, origin: str
+) -> DataFrame:
     """How many geocoded rows the weather load has `found`, and how many links each price feed."""
     weather = geocoded_locations(locations).selectExpr(
         "'weather' AS job", "'all' AS entity", "count(*) AS found"
@@ -33,8 +35,12 @@ def run_guards(
     spark: SparkSession, data_dir: str, *, site_origin: str = SITE_ORIGIN, strict: bool = False
 ) -> DataFrame:
     """Report on all guards. With `strict`, a failed one raises `RunRefused`."""
-    tables = [read_table(spark, data_dir, table) for table in (LOCATIONS, PRICE_FEEDS, LISTING_PAGES)]
-    report = guard_report(*tables, site_origin)
+    report = guard_report(
+        read_table(spark, data_dir, LOCATIONS),
+        read_table(spark, data_dir, PRICE_FEEDS),
+        read_table(spark, data_dir, LISTING_PAGES),
+        site_origin,
+    )
     if strict:
         enforce_guards(report)
     return report

@@ -25,12 +25,13 @@ def duplicate_keys(table: Table, rows: DataFrame) -> DataFrame:
 
 def orphan_locations(weather: DataFrame, locations: DataFrame) -> DataFrame:
     """The location keys of weather that the list lacks, with the days that hang on each."""
-    days = orphan_rows(weather.select(*WEATHER.keys), locations, "location_key").distinct()
-    return days.groupBy("location_key").agg(
+    days = weather.select(*WEATHER.keys).distinct()
+    histories = days.groupBy("location_key").agg(
         F.count("*").alias("fact_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+    return orphan_rows(histories, locations, "location_key")
 
 
 def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from pumpcast.functions.dates import DAYS_PER_WEEK, week_end
 from pumpcast.functions.products import PRODUCT_WORDS
 from pumpcast.functions.statuses import call_succeeded
 from pumpcast.operators.checks import broken_rules, repeated_keys
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.operators.series import find_gaps
 from pumpcast.plans.prices.bookmarks import with_bookmark
 from pumpcast.plans.prices.downloads import parse_downloads, parsed_prices
 from pumpcast.plans.prices.sheets import PRICE_LABELS, RIO_DE_JANEIRO, Town
 from pumpcast.plans.star.facts import price_facts
-from pumpcast.plans.star.models import price_fact
+from pumpcast.plans.star.models import price_fact_table
 from pumpcast.settings import DEFAULT_RUN_DAY
 from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
@@ -44,7 +44,7 @@ def reconcile_bookmarks(feeds: DataFrame, state: DataFrame, bronze: DataFrame) -
         "behind": bookmark < loaded_through,
         "ahead": bookmark > loaded_through,
     }
-    return with_bookmark(lookup_join(feeds, loaded, ["location_key"], "left"), state).select(
+    return with_bookmark(hot_key_join(feeds, loaded, ["location_key"], "left"), state).select(
         "entity",
         bookmark.alias("bookmark"),
         loaded_through,
@@ -70,18 +70,17 @@ def suspect_prices(bronze: DataFrame) -> DataFrame:
     rules = {
         "not_positive": F.col("price") <= 0,
         "unknown_product": ~F.col("product").isin(*PRODUCT_WORDS),
-        "not_week_end": F.col("date_day") != week_end("date_day"),
+        "not_week_end": F.col("date") != week_end("date"),
         "jump": (ratio > 0) & ~ratio.between(1 / JUMP_FACTOR, JUMP_FACTOR),
     }
-    return broken_rules(price_fact(price_facts(bronze)), rules).select(
-        F.col("date_day").alias("date"), "location_key", "product", "rule", "price", "previous_price"
-    )
+    prices = price_fact_table(price_facts(bronze)).withColumnRenamed("date_day", "date")
+    return broken_rules(prices, rules).select(*PRICES.keys, "rule", "price", "previous_price")
 
 
 def downloaded_again(files: DataFrame) -> DataFrame:
     """The good downloads of urls that have several. They are picked by id, which is never hot."""
     good = files.where(call_succeeded())
-    ids = lookup_join(good.select("url", "file_id"), repeated_keys(good, "url"), ["url"])
+    ids = hot_key_join(good.select("url", "file_id"), repeated_keys(good, "url"), ["url"])
     return good.join(ids.select("file_id"), "file_id", "left_semi")
 
 
@@ -116,8 +115,11 @@ def reissue_changes(prices: DataFrame) -> DataFrame:
 
 def watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find interrupted runs, whose bookmark is behind, and bookmarks that would skip weeks."""
-    tables = [read_table(spark, data_dir, table) for table in (PRICE_FEEDS, INGESTION_STATE, PRICES)]
-    return reconcile_bookmarks(*tables)
+    return reconcile_bookmarks(
+        read_table(spark, data_dir, PRICE_FEEDS),
+        read_table(spark, data_dir, INGESTION_STATE),
+        read_table(spark, data_dir, PRICES),
+    )
 
 
 def missing_price_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,4 +141,5 @@ def reissued_workbook_prices(
 ) -> DataFrame:
     """Prices that the publisher changed under the same link, which no bookmark would reload."""
     files = downloaded_again(read_table(spark, data_dir, PRICE_FILES))
-    return reissue_changes(Scratch(spark).save(parsed_prices(parse_downloads(files, run_day, town))))
+    prices = parsed_prices(parse_downloads(files, run_day, town))
+    return reissue_changes(Scratch(spark).save(prices))

@@ -9,7 +9,7 @@ from pumpcast.functions.conditions import any_of, first_label, present
 from pumpcast.functions.links import filename_week_end
 from pumpcast.functions.statuses import OK
 from pumpcast.functions.text import normalize_text, row_text
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.plans.prices.archive import SHEET, find_headers, listed_towns, read_price_records
 from pumpcast.plans.prices.sheets import TOWN, with_layout
 from pumpcast.settings import DEFAULT_RUN_DAY
@@ -76,7 +76,7 @@ def unmatched_towns(records: DataFrame, locations: DataFrame) -> DataFrame:
         .join(listed_towns(locations).select(*TOWN).distinct(), list(TOWN), "left_anti")
         .withColumn("plain_name", plain_name)
     )
-    return lookup_join(unmatched, suggestions, ["plain_name"], "left").drop("plain_name")
+    return hot_key_join(unmatched, suggestions, ["plain_name"], "left").drop("plain_name")
 
 
 def layout_usage(rows: DataFrame) -> DataFrame:

@@ -72,10 +72,11 @@ def run_day_jobs(warehouse: Warehouse, run: PriceRun, days_back: int = DAYS_BACK
 
 def summarize_tables(warehouse: Warehouse) -> DataFrame:
     """Per table, its rows, locations, span of dates and number of failed checks."""
-    tables = {table.name: warehouse.read(table) for table in (WEATHER, PRICES, INGESTION_STATE, *GOLD)}
-    # The fact has exactly the keys of the view, which is so spared another deduplication.
+    stored = (WEATHER, PRICES, INGESTION_STATE, *GOLD)
+    tables = {table.name: warehouse.read(table) for table in stored}
+    # The fact has exactly the view's keys, so reading it spares another deduplication.
     tables[SILVER_WEATHER.name] = tables[FCT_WEATHER.name]
-    failed = Counter(row.model for row in warehouse.read(CHECK_RESULTS).where("NOT passed").collect())
+    failed = Counter(row.model for row in warehouse.read(CHECK_RESULTS).collect() if not row.passed)
     return union_all(_summary(name, rows, failed[name]) for name, rows in tables.items())
 
 

@@ -20,7 +20,6 @@ def land_answers(
     """
     (id_column,) = log.keys
     last_id = warehouse.read(log).agg(F.max(id_column)).first()[0] or 0
-    stamped = answers.withColumns(
-        {id_column: F.monotonically_increasing_id() + (last_id + 1), "fetched_at": F.lit(fetched_at)}
-    )
+    new_id = F.monotonically_increasing_id() + (last_id + 1)
+    stamped = answers.withColumns({id_column: new_id, "fetched_at": F.lit(fetched_at)})
     return warehouse.record(log, stamped, f"{fetched_at:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")

@@ -32,7 +32,9 @@ def errors_table(model: str) -> Table:
     return Table(f"model_{model}_errors", columns)
 
 
-def fit_weights(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> dict[str, float]:
+def fit_weights(
+    estimator: Estimator, examples: DataFrame, features: Sequence[str]
+) -> dict[str, float]:
     """Fit a linear estimator to the examples' `label`, and give its weights by feature."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     fitted = estimator.fit(vectors.select("features", "label"))
@@ -62,5 +64,5 @@ def report_errors(
         baseline_error.alias("baseline_error"),
     )
     report = warehouse.replace(errors_table(model), errors).first()
-    log.info("%s on %d held-out examples: error %s, against %s for the naive answer", model, *report)
+    log.info("%s on %d held-out examples: error %s, naive answer's error %s", model, *report)
     return report

@@ -16,7 +16,10 @@ def fit_seasons(facts: DataFrame, min_days: int = 180) -> DataFrame:
     """
     angle = year_angle("date")
     points = facts.where(present("temp_max")).select(
-        "location_key", F.cos(angle).alias("c"), F.sin(angle).alias("s"), F.col("temp_max").alias("t")
+        "location_key",
+        F.cos(angle).alias("c"),
+        F.sin(angle).alias("s"),
+        F.col("temp_max").alias("t"),
     )
     moments = points.groupBy("location_key").agg(
         F.count("*").alias("day_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pumpcast.functions.conditions import present
 from pumpcast.functions.text import normalize_text
 from pumpcast.operators.components import connected_components, link_by_shared
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
 from pumpcast.tables import LOCATIONS
@@ -39,7 +39,7 @@ def alias_groups(locations: DataFrame, scratch: Scratch) -> DataFrame:
         .join(members, "location_key", "left")
         .withColumn("group_key", F.coalesce("group_key", "location_key"))
     )
-    return lookup_join(grouped, sizes, ["group_key"], "left").select(
+    return hot_key_join(grouped, sizes, ["group_key"], "left").select(
         "location_key", "group_key", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 

@@ -10,7 +10,7 @@ from pumpcast.functions.conditions import present
 from pumpcast.functions.headers import COLUMN_RULES, HEADER_DEPTH, has_header_words, is_header_like
 from pumpcast.functions.statuses import OK
 from pumpcast.functions.text import clean_label, row_text
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.operators.ranking import all_lowest_per_key
 from pumpcast.plans.prices.sheets import (
     RIO_DE_JANEIRO,
@@ -55,7 +55,7 @@ def price_records(rows: DataFrame, scratch: Scratch, run_day: date | None) -> Da
     """
     usable = with_layout(find_headers(rows)).where(F.col("verdict") == OK)
     layouts = scratch.save(usable.select(*SHEET, "header_row", *COLUMN_RULES))
-    return with_record(rows.join(layouts, SHEET).where("row_idx > header_row"), run_day)
+    return with_record(hot_key_join(rows, layouts, SHEET).where("row_idx > header_row"), run_day)
 
 
 def read_price_records(
@@ -86,7 +86,7 @@ def town_history(records: DataFrame, town: Town) -> DataFrame:
 
 def history_of_towns(records: DataFrame, towns: DataFrame) -> DataFrame:
     """`town_history` for a table of distinct towns. Records are summed up before the join."""
-    return _first_sheet_means(_totals(records).join(towns, list(TOWN)))
+    return _first_sheet_means(hot_key_join(_totals(records), towns, TOWN))
 
 
 def _totals(records: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def archive_weekly_prices(
     run_day: date = DEFAULT_RUN_DAY,
     target: str | None = None,
 ) -> DataFrame:
-    """One town's weekly price history. The workbooks that add nothing to it are stored as a list."""
+    """One town's weekly price history. A stored list names the workbooks that add nothing."""
     history = Scratch(spark).save(town_history(read_price_records(spark, data_dir, run_day), town))
     workbooks = read_table(spark, data_dir, ARCHIVE_SHEET_ROWS).select("url").distinct()
     silent = workbooks.join(history.select("url").distinct(), "url", "left_anti")

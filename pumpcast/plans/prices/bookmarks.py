@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.operators.merge import upsert_by_key
 from pumpcast.settings import DEFAULT_RUN_DAY, scheduled_time
 from pumpcast.sources.parquet import read_table
@@ -24,7 +24,7 @@ def with_bookmark(feeds: DataFrame, state: DataFrame) -> DataFrame:
 def batch_watermarks(feeds: DataFrame, batch: DataFrame) -> DataFrame:
     """The feeds whose location is in a batch, with its greatest date there as `new_watermark`."""
     greatest = batch.groupBy("location_key").agg(F.max("date").alias("new_watermark"))
-    return lookup_join(feeds, greatest, ["location_key"])
+    return hot_key_join(feeds, greatest, ["location_key"])
 
 
 def store_bookmarks(
@@ -34,7 +34,6 @@ def store_bookmarks(
 
     The date is assigned, so a batch of old weeks moves a bookmark back, unless `forward_only`.
     """
-    warehouse.finish_rewrite(INGESTION_STATE)
     state = warehouse.read(INGESTION_STATE)
     watermark = F.col("new_watermark")
     if forward_only:

@@ -6,9 +6,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.functions.links import filename_week_end, workbook_links
+from pumpcast.functions.links import workbook_links
 from pumpcast.functions.statuses import call_succeeded
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.operators.ranking import latest_per_key
 from pumpcast.plans.prices.bookmarks import with_bookmark
 from pumpcast.settings import DEFAULT_RUN_DAY, LOOKBACK_WEEKS, SITE_ORIGIN, scheduled_time
@@ -63,7 +63,7 @@ def with_links(feeds: DataFrame, pages: DataFrame, origin: str) -> DataFrame:
         F.array_size("links").cast("bigint").alias("link_count"),
         F.slice("links", 1, MAX_LINKS).alias("links"),
     )
-    return lookup_join(feeds, current, ["page_url"], "left").fillna(0, ["link_count"])
+    return hot_key_join(feeds, current, ["page_url"], "left").fillna(0, ["link_count"])
 
 
 def new_links(cutoff: Column) -> Column:

@@ -53,12 +53,14 @@ def stage_main_feed(warehouse: Warehouse, run: PriceRun) -> None:
 
 def merge_staged_prices(warehouse: Warehouse) -> BatchSummary:
     """Upsert the staged batch into bronze."""
+    warehouse.require(PRICES_STAGING, FEED_LOADS)
     return upsert_batch(warehouse, PRICES, warehouse.read(PRICES_STAGING))
 
 
 def publish_staged_prices(warehouse: Warehouse, run: PriceRun) -> BatchSummary:
     """Merge the staged batch, then move the bookmarks. It needs nothing but stored tables."""
     summary = merge_staged_prices(warehouse)
+    warehouse.finish_rewrite(INGESTION_STATE)
     if summary.rows:
         loaded = warehouse.read(FEED_LOADS).where(F.col("outcome") == LOADED)
         last_loads = latest_per_key(loaded, FEED, ["run_no", "new_watermark"])
@@ -170,7 +172,7 @@ def skipped_price_links(
     run_day: date = DEFAULT_RUN_DAY,
     lookback_weeks: int = LOOKBACK_WEEKS,
 ) -> DataFrame:
-    """Try a load without merging it, and return the new links that each feed would skip, and why."""
+    """Try a load without merging it, and return the links that each feed would skip, and why."""
     trial = Warehouse(spark, upstream=data_dir)
     feeds, pages = trial.read(PRICE_FEEDS), trial.read(LISTING_PAGES)
     return stage_prices(trial, feeds, pages, PriceRun(run_day, lookback_weeks), ONE_FILE)

@@ -39,9 +39,8 @@ def until_settled(links: DataFrame) -> DataFrame:
     has settled when a run finds nothing, or a link that it has loaded already. Since a feed has
     only a page's first links, all of its runs are played through in one row, with no job per run.
     """
-    per_feed = links.groupBy("entity", "cutoff").agg(
-        F.array_sort(F.collect_list(F.struct("link_pos", "week_end", "new_watermark"))).alias("links")
-    )
+    in_page_order = F.array_sort(F.collect_list(F.struct("link_pos", "week_end", "new_watermark")))
+    per_feed = links.groupBy("entity", "cutoff").agg(in_page_order.alias("links"))
 
     def add_run(runs: Column, _: Column) -> Column:
         cutoff = F.coalesce(F.try_element_at(runs, F.lit(-1))["new_watermark"], F.col("cutoff"))

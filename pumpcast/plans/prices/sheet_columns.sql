@@ -12,8 +12,10 @@ positions AS (
            min(pos) FILTER (name LIKE '%municip%') AS municipality_pos,
            min(pos) FILTER (name LIKE '%produto%') AS product_pos,
            coalesce(
-               min(pos) FILTER (name LIKE '%preco%' AND name LIKE '%medio%' AND name LIKE '%revenda%'),
-               min(pos) FILTER (name LIKE '%preco%' AND name LIKE '%medio%' AND name LIKE '%venda%'),
+               min(pos) FILTER (name LIKE '%preco%' AND name LIKE '%medio%'
+                                AND name LIKE '%revenda%'),
+               min(pos) FILTER (name LIKE '%preco%' AND name LIKE '%medio%'
+                                AND name LIKE '%venda%'),
                min(pos) FILTER (name LIKE '%preco%' AND name LIKE '%revenda%')) AS price_pos,
            min(pos) FILTER (name LIKE '%data%' AND name LIKE '%final%') AS end_pos,
            min(pos) FILTER (name LIKE '%data%' AND name LIKE '%inicial%') AS start_pos

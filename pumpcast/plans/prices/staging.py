@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pumpcast.functions.conditions import first_label
 from pumpcast.functions.statuses import OK
 from pumpcast.operators.checks import require_rows
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.operators.ranking import first_per_key, latest_per_key
 from pumpcast.plans.prices.downloads import FILE, parse_downloads, parsed_prices
 from pumpcast.plans.prices.feeds import PriceRun, new_links, with_cutoff, with_links
@@ -57,10 +57,11 @@ def last_downloads(files: DataFrame, links: DataFrame, scratch: Scratch) -> Data
     The ids are chosen from the narrow columns alone. As they grow with time, their range then
     prunes the old part of the log, and a url that was fetched very often moves no bytes.
     """
-    stamps = lookup_join(files.select(*FILE), links.select("url").distinct(), ["url"])
+    stamps = hot_key_join(files.select(*FILE), links.select("url").distinct(), ["url"])
     wanted = scratch.save(latest_per_key(stamps, ["url"], ["fetched_at", "file_id"])[["file_id"]])
     lowest, highest = wanted.agg(F.min("file_id"), F.max("file_id")).first()
-    return files.where(F.col("file_id").between(lowest, highest)).join(wanted, "file_id", "left_semi")
+    recent = files.where(F.col("file_id").between(lowest, highest))
+    return recent.join(wanted, "file_id", "left_semi")
 
 
 def try_links(links: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -74,14 +75,14 @@ def try_links(links: DataFrame, parsed: DataFrame) -> DataFrame:
             F.max("date").alias("new_watermark"),
         )
     )
-    return lookup_join(links, yields, ["url", *TOWN], "left")
+    return hot_key_join(links, yields, ["url", *TOWN], "left")
 
 
 def skipped_links(tried: DataFrame, parsed: DataFrame) -> DataFrame:
     """The links that gave their feed nothing, with the `reason`."""
     outcomes = parsed.groupBy("url").agg(F.min("outcome").alias("outcome"))
     reasons = {"not_downloaded": F.isnull("outcome"), "no_rows": F.col("outcome") == OK}
-    fruitless = lookup_join(tried.where("rows_loaded IS NULL"), outcomes, ["url"], "left")
+    fruitless = hot_key_join(tried.where("rows_loaded IS NULL"), outcomes, ["url"], "left")
     return fruitless.withColumn("reason", F.coalesce(first_label(reasons), "outcome"))
 
 

@@ -37,13 +37,13 @@ def monthly_rollup(facts: DataFrame, locations: DataFrame) -> DataFrame:
         F.try_divide(F.sum(f"{name}_total"), F.sum(f"{name}_count")).alias(MEAN_NAMES[name])
         for name in MEASURES
     ]
-    level = first_label({"all": F.grouping("region") == 1, "region": F.grouping("state") == 1}, "state")
+    subtotals = {"all": F.grouping("region") == 1, "region": F.grouping("state") == 1}
     finest = ["month", "region", "state"]
     rolled = (
         with_area(months, locations)
         .groupingSets([finest, finest[:2], finest[:1]], *finest)
         .agg(
-            level.alias("level"),
+            first_label(subtotals, "state").alias("level"),
             F.count("*").alias("location_count"),
             F.sum("facts").alias("fact_count"),
             *means,
@@ -64,7 +64,8 @@ def wettest_days(facts: DataFrame, locations: DataFrame, limit: int = 10) -> Dat
     """The wettest location-days of each state and year; of equals, the earlier comes first."""
     rainfall = with_area(facts, locations).where(present("state", "precip_sum"))
     order = [F.desc("precip_sum"), "date", "location_key"]
-    ranked = top_per_key(rainfall.withColumn("year", F.year("date")), ["state", "year"], order, limit)
+    by_year = rainfall.withColumn("year", F.year("date"))
+    ranked = top_per_key(by_year, ["state", "year"], order, limit)
     return ranked.select("state", "year", "rank_no", "date", "location_key", "precip_sum")
 
 

@@ -50,7 +50,8 @@ def find_anomalies(facts: DataFrame, deviations: float = 3, min_days: int = 20)
         F.avg("temp_max").over(season).alias("baseline_mean"),
         F.stddev_samp("temp_max").over(season).alias("baseline_sd"),
     )
-    scored = judged.withColumn("z_score", F.expr("try_divide(temp_max - baseline_mean, baseline_sd)"))
+    z_score = F.expr("try_divide(temp_max - baseline_mean, baseline_sd)")
+    scored = judged.withColumn("z_score", z_score)
     return scored.where((F.col("baseline_days") >= min_days) & (F.abs("z_score") > deviations))
 
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.errors import RunRefused
 from pumpcast.functions.conditions import present
 from pumpcast.operators.checks import Check, check_report, null_rows, orphan_witness, repeated_keys
 from pumpcast.operators.joins import union_all
@@ -20,7 +19,7 @@ from pumpcast.plans.star.models import (
     build_star,
     date_dimension,
     publish_silver,
-    weather_fact,
+    weather_fact_table,
 )
 from pumpcast.sources.parquet import read_table
 from pumpcast.sources.warehouse import Warehouse
@@ -68,10 +67,13 @@ def not_null_checks(models: Mapping[str, DataFrame]) -> list[Check]:
 
 def star_checks(models: Mapping[str, DataFrame]) -> list[Check]:
     """All checks: keys are not null, they are unique, and every fact's location is listed."""
+
+    def repeats(model: Table) -> DataFrame:
+        return repeated_keys(models[model.name], *model.keys)
+
     unique = [
-        Check(table.name, "unique", "-".join(table.keys), repeated_keys(rows, *table.keys))
-        for table in (SILVER_WEATHER, DIM_LOCATION, DIM_DATE)
-        for rows in [models[table.name]]
+        Check(model.name, "unique", "-".join(model.keys), repeats(model))
+        for model in (SILVER_WEATHER, DIM_LOCATION, DIM_DATE)
     ]
     orphan = orphan_witness(models[FCT_WEATHER.name], models[DIM_LOCATION.name], "location_key")
     listed = Check(FCT_WEATHER.name, "relationship", "location_key", orphan)
@@ -86,9 +88,7 @@ def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def check_star(warehouse: Warehouse) -> CheckOutcome:
     """Run the checks on what is published, store the report and say which of them failed."""
-    missing = [table.name for table in GOLD if not warehouse.holds(table)]
-    if missing:
-        raise RunRefused(f"build the star before checking it: there is no {', '.join(missing)}")
+    warehouse.require(*GOLD)
     checks = star_checks(published_models(warehouse))
     report = warehouse.replace(CHECK_RESULTS, check_report(checks))
     failed = report.where("NOT passed").collect()
@@ -98,14 +98,14 @@ def check_star(warehouse: Warehouse) -> CheckOutcome:
 
 
 def rows_with_null_keys(locations: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The model rows that would fail a not-null check, once per check, without building anything."""
+    """The model rows that fail a not-null check, once per check. No model has to be built."""
     suspects = bronze.where(~present(*WEATHER.keys))
     silver = silver_weather(suspects)
     models = {
         SILVER_WEATHER.name: silver.withColumn("date_day", F.col("date")),
         DIM_LOCATION.name: locations,
         DIM_DATE.name: date_dimension(suspects),
-        FCT_WEATHER.name: weather_fact(silver),
+        FCT_WEATHER.name: weather_fact_table(silver),
     }
     return union_all(
         check.violations.withColumns(

@@ -64,12 +64,12 @@ def date_dimension(weather: DataFrame) -> DataFrame:
     )
 
 
-def weather_fact(silver: DataFrame) -> DataFrame:
+def weather_fact_table(silver: DataFrame) -> DataFrame:
     """The measures per day and location. Locations that the dimension lacks stay."""
     return silver.select(F.col("date").alias("date_day"), "location_key", *MEASURES)
 
 
-def price_fact(prices: DataFrame) -> DataFrame:
+def price_fact_table(prices: DataFrame) -> DataFrame:
     """Each price with that of exactly a week before. A skipped week is not bridged."""
     week_before = days_around(["location_key", "product"], -DAYS_PER_WEEK, -DAYS_PER_WEEK)
     return (
@@ -95,7 +95,7 @@ def build_star(warehouse: Warehouse) -> None:
     silver = publish_silver(bronze)
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace(FCT_WEATHER, weather_fact(silver)),
+        lambda: warehouse.replace(FCT_WEATHER, weather_fact_table(silver)),
         lambda: warehouse.replace(DIM_DATE, date_dimension(bronze)),
         lambda: warehouse.replace(DIM_LOCATION, warehouse.read(LOCATIONS)),
     )
@@ -108,12 +108,11 @@ def refresh_star(warehouse: Warehouse, months: Collection[int]) -> None:
     because a row's month is part of its key and a merge deletes nothing.
     """
     publish_silver(warehouse.read(WEATHER))
-    warehouse.finish_rewrite(DIM_DATE)
     changed = warehouse.read(WEATHER, months)
     days = warehouse.read(DIM_DATE).unionByName(date_dimension(changed)).distinct()
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_months(FCT_WEATHER, weather_fact(silver_weather(changed))),
+        lambda: warehouse.replace_months(FCT_WEATHER, weather_fact_table(silver_weather(changed))),
         lambda: warehouse.rewrite(DIM_DATE, days),
     )
 
@@ -141,14 +140,14 @@ def gold_fct_weather_daily(
 ) -> DataFrame:
     """Rebuild the daily weather fact from silver weather."""
     silver = silver_weather(read_table(spark, data_dir, WEATHER))
-    return Warehouse(spark, target).replace(FCT_WEATHER, weather_fact(silver))
+    return Warehouse(spark, target).replace(FCT_WEATHER, weather_fact_table(silver))
 
 
 def gold_fct_prices_weekly(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Rebuild the weekly price fact, with each price's change on the week before."""
-    fact = price_fact(read_price_facts(spark, data_dir))
+    fact = price_fact_table(read_price_facts(spark, data_dir))
     return Warehouse(spark, target).replace(FCT_PRICES, fact)
 
 

@@ -102,7 +102,6 @@ def keep_best(
     The outcome does not depend on how rows are split over calls, ordered or repeated. That is what
     makes this a safe sink for a stream. The rows are read twice, so they should be stored.
     """
-    warehouse.finish_rewrite(table)
     months = months_of(rows, table.month_of)
     if months:
         rivals = warehouse.read(table, months).unionByName(rows.select(*table.columns))

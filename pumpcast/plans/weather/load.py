@@ -101,7 +101,7 @@ def load_weather(
 
     summary = upsert_batch(warehouse, WEATHER, staged)
     publish_silver(warehouse.read(WEATHER))
-    log.info("weather %s: %d rows processed, %d locations set aside", run, summary.rows, quarantined)
+    log.info("%s: %d rows processed, %d locations set aside", run, summary.rows, quarantined)
     return summary
 
 

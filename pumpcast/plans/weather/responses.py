@@ -117,7 +117,8 @@ def validate_weather_responses(
 ) -> DataFrame:
     """Judge every landed response, and quarantine the bad ones with their body and verdict."""
     judged = judge_responses(read_table(spark, data_dir, WEATHER_RESPONSES))
-    verdicts = Scratch(spark).save(judged.withColumn("day_count", F.array_size("days")).drop("days"))
+    counted = judged.withColumn("day_count", F.array_size("days")).drop("days")
+    verdicts = Scratch(spark).save(counted)
     Warehouse(spark, target).record(REJECTED_RESPONSES, rejected(verdicts), "validation")
     return verdicts.select("response_id", "location_key", "verdict", "day_count")
 

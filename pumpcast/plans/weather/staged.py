@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import all_of, first_label
 from pumpcast.operators import merge
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.plans.star.facts import weather_facts
 from pumpcast.plans.star.models import publish_silver
 from pumpcast.plans.upserts import stage_and_merge
@@ -31,7 +31,7 @@ def preview_merge(bronze: DataFrame, batch: DataFrame) -> DataFrame:
         merge.AMBIGUOUS: F.col("matches") > 1,
         "unchanged": all_of(F.equal_null(name, old[name]) for name in MEASURES),
     }
-    return lookup_join(batch, matched, keys, "left").select(
+    return hot_key_join(batch, matched, keys, "left").select(
         *keys,
         first_label(actions, merge.UPDATE).alias("action"),
         F.expr("coalesce(ingested_at < old_ingested_at, false)").alias("older"),

@@ -15,7 +15,9 @@ TYPED_WEATHER = Table("weather_typed_load", {"row_id": "bigint", **WEATHER.colum
 REJECTED_TEXT = Table("quarantine_weather_text", {**WEATHER_TEXT.columns, "bad_columns": "string"})
 
 
-def type_weather_text(warehouse: Warehouse, text_rows: DataFrame, strict: bool = False) -> DataFrame:
+def type_weather_text(
+    warehouse: Warehouse, text_rows: DataFrame, strict: bool = False
+) -> DataFrame:
     """Store fully valid rows with their types, and quarantine the others with their text.
 
     Returns every row, typed, with `bad_columns` naming the values that became null. With `strict`

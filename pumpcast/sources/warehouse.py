@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpcast.errors import RunRefused
 from pumpcast.sources.parquet import literal_table, read_table, table_path
 from pumpcast.sources.paths import SharedPath
 from pumpcast.sources.scratch import session_folder
@@ -62,6 +63,12 @@ class Warehouse:
         folder = self._folder(table)
         return (folder if table.is_log else folder / COMPLETE).exists()
 
+    def require(self, *tables: Table) -> None:
+        """Refuse the run unless an earlier job has stored these tables."""
+        missing = [table.name for table in tables if not self.holds(table)]
+        if missing:
+            raise RunRefused(f"{self.root} does not hold {', '.join(missing)} yet")
+
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """The table's current rows, of all months or only of the given ones."""
         rows = self._log_rows(table) if table.is_log else self._current_rows(table)
@@ -87,7 +94,7 @@ class Warehouse:
         months: Collection[int] | None = None,
         change_id: str = "change",
     ) -> None:
-        """Replace some months of a table, or all of it, by rows computed from the table itself.
+        """Replace a table, or its `months` that the rows cover, by rows computed from it.
 
         Spark deletes old files before the new ones are all in place. So the rows first go to a
         safety copy, which readers use, and the next writer publishes, if this job stops halfway.

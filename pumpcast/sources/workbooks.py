@@ -73,12 +73,14 @@ def sheet_rows(blocks: DataFrame) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Use every core even if few input files hold the bytes: decoding costs far more than moving."""
+    """Use every core even if few files hold the bytes: decoding costs far more than moving."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.repartition(cores) if len(files.inputFiles()) < cores else files
 
 
-def _decode_batch(batch: pa.RecordBatch, max_sheets: int, top_rows: int) -> Iterator[pa.RecordBatch]:
+def _decode_batch(
+    batch: pa.RecordBatch, max_sheets: int, top_rows: int
+) -> Iterator[pa.RecordBatch]:
     carried = batch.drop_columns(["content"])
     owners, blocks, pending_rows = [], [], 0
 

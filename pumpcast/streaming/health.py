@@ -31,9 +31,10 @@ FETCH_HEALTH = Table(
 
 def hourly_health(calls_by_kind: Mapping[str, DataFrame]) -> DataFrame:
     """Calls, unanswered calls and HTTP errors per kind and UTC hour. Bodies are not read."""
+    hour_start = utc_hour("fetched_at").alias("hour_start")
     calls = union_all(
-        calls.select(F.lit(kind).alias("kind"), utc_hour("fetched_at").alias("hour_start"), "status")
-        for kind, calls in calls_by_kind.items()
+        answers.select(F.lit(kind).alias("kind"), hour_start, "status")
+        for kind, answers in calls_by_kind.items()
     )
     failures = call_failures()
     return calls.groupBy("kind", "hour_start").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpcast.functions.statuses import OK
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.operators.ranking import first_per_key, greatest_first
 from pumpcast.plans.prices.downloads import FILE, SKIPPED_FILES, parse_downloads, parsed_prices
 from pumpcast.plans.prices.feeds import page_links
@@ -41,7 +41,7 @@ LINK_REGISTER = Table(
     month_of="week_end",
 )
 
-DOWNLOAD_QUEUE = Table("workbook_download_queue", {"url": "string", "week_end": "date"}, is_log=True)
+DOWNLOAD_QUEUE = Table("download_queue", {"url": "string", "week_end": "date"}, is_log=True)
 
 
 def _newest_file_first() -> list[Column]:
@@ -62,7 +62,7 @@ def files_of_no_feed(parsed: DataFrame, feeds: DataFrame) -> DataFrame:
     """The parsed downloads that give no feed a price, with their outcome."""
     read_towns = feeds.select(*TOWN).distinct().withColumn("is_read", F.lit(True))
     return (
-        lookup_join(parsed, read_towns, TOWN, "left")
+        hot_key_join(parsed, read_towns, TOWN, "left")
         .groupBy(*FILE, "outcome")
         .agg(F.count("is_read").alias("prices"))
         .where("prices = 0")

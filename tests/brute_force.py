@@ -8,6 +8,7 @@ import zipfile
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from functools import cache
+from operator import itemgetter
 from statistics import fmean
 from string import ascii_uppercase
 
@@ -18,6 +19,7 @@ RUN_DAY = day("2024-03-04")
 RUN_TIME = at("2024-03-04 23:00")
 RIO = {"state": "RJ", "municipality": "RIO DE JANEIRO", "location_key": "rio_de_janeiro_rj_sudeste"}
 COLUMNS = [first + second for first in ["", *ascii_uppercase] for second in ascii_uppercase]
+NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)(E[+-]?\d+)?"
 DATE_FORMS = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%m/%d/%Y", "%d/%m/%Y")
 
 
@@ -34,12 +36,14 @@ def decode(content: bytes | None) -> list[tuple[str, dict[int, list]]] | None:
     def text(xml):
         return html.unescape("".join(re.findall(r"(?s)<t(?: [^>]*)?>(.*?)</t>", xml)))
 
-    strings = [text(x) for x in re.findall(r"(?s)<si>.*?</si>", parts.get("xl/sharedStrings.xml", ""))]
+    items = re.findall(r"(?s)<si>.*?</si>", parts.get("xl/sharedStrings.xml", ""))
+    strings = [text(item) for item in items]
     styles = parts["xl/styles.xml"]
     date_ids = ["14", *re.findall(r'numFmtId="(\d+)" formatCode="[^"]*yy', styles)]
     style_ids = re.findall(r'<xf numFmtId="(\d+)"', styles.partition("<cellXfs")[2])
     epoch = date(1904, 1, 1) if 'date1904="1"' in book else date(1899, 12, 30)
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]*)"', parts["xl/_rels/workbook.xml.rels"]))
+    relationships = parts["xl/_rels/workbook.xml.rels"]
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]*)"', relationships))
 
     sheets = []
     for name, part in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', book)[:8]:
@@ -64,9 +68,9 @@ def succeeded(answer: dict | None) -> bool:
 
 def workbook_rows(files: list[dict]) -> list[dict]:
     return [
-        {"file_id": f["file_id"], "sheet_idx": tab, "sheet_name": name, "row_idx": row, "cells": cells}
-        for f in filter(succeeded, files)
-        for tab, (name, grid) in enumerate(decode(f["content"]) or [])
+        dict(file_id=file["file_id"], sheet_idx=tab, sheet_name=name, row_idx=row, cells=cells)
+        for file in filter(succeeded, files)
+        for tab, (name, grid) in enumerate(decode(file["content"]) or [])
         for row, cells in grid.items()
     ]
 
@@ -112,12 +116,12 @@ def _sheet_prices(grid: dict[int, list], town: dict) -> tuple[str, dict]:
 
     quotes = defaultdict(list)
     for row, cells in grid.items():
-        texts = defaultdict(str, {at: cell.strip() for at, cell in enumerate(cells) if cell})
+        texts = defaultdict(str, {index: cell.strip() for index, cell in enumerate(cells) if cell})
         state, city, label, amount = (texts[position].upper() for position in fields)
         when = RUN_DAY if dated_by is None else _first_date(texts[dated_by])
         fuels = [fuel for fuel in ("gasolina", "etanol") if fuel.upper() in label]
         is_ours = row > header and (state, city) == (town["state"], town["municipality"])
-        if is_ours and fuels and when and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(E[+-]?\d+)?", amount):
+        if is_ours and fuels and when and re.fullmatch(NUMBER, amount):
             quotes[when, fuels[0]].append(float(amount))
     return ("ok" if quotes else "no_rows"), quotes
 
@@ -140,8 +144,8 @@ def parse(file: dict, town: dict = RIO) -> tuple[str, int | None, list[dict]]:
     return next(x for x in ("no_rows", "missing_column", "no_header") if x in seen), None, []
 
 
-def price_key(row: dict) -> tuple:
-    return row["date"], row["location_key"], row["product"]
+price_key = itemgetter("date", "location_key", "product")
+feed_key = itemgetter("source", "entity")
 
 
 def merged(stored: list[dict], batch: list[dict], key=price_key) -> list[dict]:
@@ -172,21 +176,22 @@ class PriceWorld:
         return feed | RIO | {"source": "anp"}
 
     def cutoff(self, feed: dict) -> date:
-        ours = [s for s in self.state if (s["source"], s["entity"]) == (feed["source"], feed["entity"])]
-        return max(filter(None, [s["last_loaded_date"] for s in ours]), default=day("2023-12-11"))
+        marks = [row["last_loaded_date"] for row in self.state if feed_key(row) == feed_key(feed)]
+        return max(filter(None, marks), default=day("2023-12-11"))
 
     def links(self, feed: dict) -> list[str]:
-        page = self._pages.get(feed["page_url"])
-        hrefs = re.findall(r'(?i)href="([^"]*)"', page["html"] or "") if succeeded(page) else []
-        ours = [h for h in hrefs if "resumo_semanal_lpc_" in h.lower() and h.lower().endswith(".xlsx")]
-        return list(dict.fromkeys(h if h[:4] == "http" else f"https://precos.example{h}" for h in ours))
+        page, urls = self._pages.get(feed["page_url"]), []
+        for href in re.findall(r'(?i)href="([^"]*)"', succeeded(page) and page["html"] or ""):
+            if "resumo_semanal_lpc_" in href.lower() and href.lower().endswith(".xlsx"):
+                urls.append(href if href[:4] == "http" else f"https://precos.example{href}")
+        return list(dict.fromkeys(urls))
 
     def candidates(self, feed: dict, cutoff: date) -> list[tuple[int, str]]:
         def week(url):
             named = re.search(r"resumo_semanal_lpc_\d{4}-\d\d-\d\d_([\d-]{10})\.xlsx", url)
-            return named and _first_date(named[1])
+            return named and _first_date(named[1]) or date.max
 
-        return [(i, url) for i, url in enumerate(self.links(feed)[:40]) if (week(url) or date.max) > cutoff]
+        return [link for link in enumerate(self.links(feed)[:40]) if week(link[1]) > cutoff]
 
     def attempt(self, feed: dict, url: str) -> tuple[str, int | None, list[dict]]:
         if url not in self._downloads:
@@ -198,46 +203,46 @@ class PriceWorld:
         loads = []
         for position, url in self.candidates(feed, cutoff):
             if rows := self.attempt(feed, url)[2]:
-                mark = max(row["date"] for row in rows)
-                loads.append(
-                    feed | {"link_pos": position, "url": url, "rows": rows, "mark": mark, "cutoff": cutoff}
-                )
+                link = dict(link_pos=position, url=url, cutoff=cutoff)
+                loads.append(feed | link | dict(rows=rows, mark=max(row["date"] for row in rows)))
         return loads
 
     def runs(self, feed: dict) -> list[dict]:
         """The loads of one daily run after another, until the feed has settled."""
-        done, cutoff = [], self.cutoff(feed)
-        while (loads := self.loadable(feed, cutoff)) and loads[0]["url"] not in [d["url"] for d in done]:
-            done.append(loads[0] | {"run_no": len(done) + 1})
+        done, cutoff = {}, self.cutoff(feed)
+        while (loads := self.loadable(feed, cutoff)) and loads[0]["url"] not in done:
+            done[loads[0]["url"]] = loads[0] | {"run_no": len(done) + 1}
             cutoff = loads[0]["mark"]
-        return done
+        return list(done.values())
 
     def bronze_after(self, loads_best_first: list[dict]) -> list[dict]:
         return merged(self.bronze, [row for load in loads_best_first[::-1] for row in load["rows"]])
 
     def state_after(self, loads_last_wins: list[dict]) -> list[dict]:
-        marks = [
-            {"source": x["source"], "entity": x["entity"], "last_loaded_date": x["mark"], "updated_at": RUN_TIME}
-            for x in loads_last_wins
-        ]
-        return merged(self.state, marks, key=lambda row: (row["source"], row["entity"]))
+        values = [(*feed_key(load), load["mark"], RUN_TIME) for load in loads_last_wins]
+        marks = [dict(zip(tables.INGESTION_STATE.columns, row)) for row in values]
+        return merged(self.state, marks, feed_key)
 
     def streamed(self) -> list[dict]:
-        feeds = sorted(self.feeds, key=lambda feed: feed["entity"], reverse=True)
-        return merged([], [row for file in self.files for feed in feeds for row in parse(file, feed)[2]])
+        feeds = sorted(self.feeds, key=itemgetter("entity"), reverse=True)
+        rows = [row for file in self.files for feed in feeds for row in parse(file, feed)[2]]
+        return merged([], rows)
 
     def reissues(self) -> list[dict]:
         by_url = defaultdict(list)
         for file in self.files:
-            if rows := parse(file)[2]:
-                by_url[file["url"]].append((file["file_id"], {(r["date"], r["product"]): r["price"] for r in rows}))
+            if prices := {(row["date"], row["product"]): row["price"] for row in parse(file)[2]}:
+                by_url[file["url"]].append((file["file_id"], prices))
         changes = []
         for url, versions in by_url.items():
             (first_id, first), (last_id, last) = versions[0], versions[-1]
-            for key in first.keys() | last.keys():
-                old, new = first.get(key), last.get(key)
+            for week, product in first.keys() | last.keys():
+                old, new = first.get((week, product)), last.get((week, product))
                 if None in (old, new) or abs(old - new) > 1e-6:
                     change = "added" if old is None else "removed" if new is None else "revised"
-                    columns = "url date product first_file_id last_file_id old_price new_price change"
-                    changes.append(dict(zip(columns.split(), (url, *key, first_id, last_id, old, new, change))))
+                    changes.append(
+                        dict(url=url, date=week, product=product, change=change)
+                        | dict(first_file_id=first_id, last_file_id=last_id)
+                        | dict(old_price=old, new_price=new)
+                    )
         return changes

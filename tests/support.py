@@ -79,7 +79,7 @@ def run_sql(folder: str, sql: str) -> list[dict]:
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
-    """Both have the same columns and the same rows, repeats included. Doubles may differ by 1e-9."""
+    """Both have the same columns and rows, repeats included. Doubles may differ by 1e-9."""
     actual, expected = (dicts(x) if isinstance(x, DataFrame) else x for x in (actual, expected))
     assert len(actual) == len(expected)
     if not actual:

@@ -74,7 +74,7 @@ def test_a_refused_load_stops_no_other_job(spark, data_dir):
     assert filled == [("bronze_prices_daily",), ("gold_dim_location",), ("ingestion_state",)]
 
 
-def test_the_command_line_runs_jobs_on_a_warehouse_of_its_own(spark, small_dir, target, monkeypatch):
+def test_the_command_line_runs_each_job(spark, small_dir, target, monkeypatch):
     def run(*arguments):
         return cli.main([*arguments, "--warehouse", target, "--run-day", "2024-03-04"])
 

@@ -72,18 +72,21 @@ def test_each_page_and_new_workbook_is_fetched_once_for_all_feeds(warehouse, dat
             raise TimeoutError("timed out")
         return (200, site[url]) if url in site else (404, b"")
 
-    feeds = [MAIN_FEED, MAIN_FEED | {"entity": "twin"}, MAIN_FEED | {"entity": "x", "page_url": "x"}]
+    feeds = [MAIN_FEED | other for other in ({}, {"entity": "b"}, {"entity": "c", "page_url": "c"})]
     marks = [day("2024-01-06"), day("2024-01-20")]
     write_table(data_dir, PRICE_FEEDS, feeds)
     state = [feed | {"last_loaded_date": mark} for feed, mark in zip(feeds, marks)]
     write_table(data_dir, INGESTION_STATE, state)
-    run, inputs = PriceRun(day("2024-01-29")), [warehouse.read(PRICE_FEEDS), warehouse.read(INGESTION_STATE)]
+    run = PriceRun(day("2024-01-29"))
 
-    files = fetch_prices(warehouse, *inputs, run, transport=answer)
-    landed = tuples(files, "url", "status", "error")
+    def fetch():
+        tables = warehouse.read(PRICE_FEEDS), warehouse.read(INGESTION_STATE)
+        return fetch_prices(warehouse, *tables, run, transport=answer)
+
+    landed = tuples(fetch(), "url", "status", "error")
     assert landed == [(good, 200, None), (gone, 404, None), (slow, None, "TimeoutError: timed out")]
     assert tuples(warehouse.read(LISTING_PAGES), "status") == [(200,), (404,)]
-    assert tuples(fetch_prices(warehouse, *inputs, run, transport=answer), "url") == [(gone,), (slow,)]
+    assert tuples(fetch(), "url") == [(gone,), (slow,)]
 
     load_all_feeds(warehouse, run)
     assert tuples(warehouse.read(PRICES), "date", "price") == [(day("2024-01-13"), 5.0)]

@@ -11,6 +11,8 @@ from pumpcast.functions import dates, headers, links, parsing, text
 from pumpcast.functions.products import classify_product
 from tests.support import at, day, dicts
 
+CELLS = pa.list_(pa.string())
+
 
 def evaluate(spark, function, values, kind=pa.string()):
     rows = spark.createDataFrame(pa.table({"value": pa.array(values, kind)}))
@@ -54,7 +56,7 @@ def test_clean_label_keeps_accents_and_inner_spacing(spark):
 
 def test_row_text_keeps_empty_cells_and_skips_null_ones(spark):
     rows = [["UF", None, " ", "Preço"], [None], []]
-    assert evaluate(spark, text.row_text, rows, pa.list_(pa.string())) == ["uf |  | preco", "", ""]
+    assert evaluate(spark, text.row_text, rows, CELLS) == ["uf |  | preco", "", ""]
 
 
 def test_parse_decimal(spark):
@@ -118,7 +120,7 @@ def test_workbook_links(spark):
 
 def test_header_words_match_inside_words_but_not_across_cells(spark):
     rows = [["Produtos manufaturados por município"], ["U", "F", "produto", "municipio"], []]
-    assert evaluate(spark, headers.is_header_like, rows, pa.list_(pa.string())) == [True, False, False]
+    assert evaluate(spark, headers.is_header_like, rows, CELLS) == [True, False, False]
 
 
 def test_an_earlier_column_rule_beats_an_earlier_cell(spark):
@@ -130,9 +132,9 @@ def test_an_earlier_column_rule_beats_an_earlier_cell(spark):
         ["preco minimo revenda", "preco maximo revenda"],
         ["preco"],
     ]
-    assert evaluate(spark, price_position, rows, pa.list_(pa.string())) == [3, 0, None]
+    assert evaluate(spark, price_position, rows, CELLS) == [3, 0, None]
 
 
 def test_classify_product(spark):
-    cases = {"ETANOL COM GASOLINA": "gasolina", "ETANOL HIDRATADO": "etanol", "GLP": None, None: None}
-    assert_maps(spark, classify_product, cases)
+    cases = {"ETANOL COM GASOLINA": "gasolina", "ETANOL HIDRATADO": "etanol"}
+    assert_maps(spark, classify_product, cases | {"GLP": None, None: None})

@@ -15,18 +15,21 @@ def test_the_seasonal_fit_is_the_least_squares_one(spark, sample_dir):
     expected = {}
     for key, days in facts.groupby("location_key"):
         if len(days) >= 180:
-            angle = np.array([(each - day("1970-01-01")).days for each in days.date]) * 2 * np.pi / 365.25
+            numbers = np.array([(each - day("1970-01-01")).days for each in days.date])
+            angle = numbers * 2 * np.pi / 365.25
             design = np.column_stack([np.ones(len(days)), np.cos(angle), np.sin(angle)])
             weights, (squares,), *_ = np.linalg.lstsq(design, days.temp_max)
-            expected[key] = pytest.approx([len(days), *weights, (squares / len(days)) ** 0.5], abs=1e-8)
+            rmse = (squares / len(days)) ** 0.5
+            expected[key] = pytest.approx([len(days), *weights, rmse], abs=1e-8)
     fitted = tuples(seasons.seasonal_temperature_fit(spark, sample_dir))
     assert {key: values for key, *values in fitted} == expected
 
 
-def test_climate_zones_are_tight_stable_and_reusable(spark, sample_dir, data_dir, warehouse, target):
+def test_zones_are_tight_stable_and_reusable(spark, sample_dir, data_dir, warehouse, target):
     found = zones.climate_zones(spark, sample_dir, target=target)
     profiles = pd.DataFrame(dicts(found))
-    points = (profiles[zones.FEATURES] - profiles[zones.FEATURES].mean()) / profiles[zones.FEATURES].std()
+    means = profiles[zones.FEATURES]
+    points = (means - means.mean()) / means.std()
     centres = points.groupby(profiles.zone).mean()
     squares = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
@@ -38,7 +41,8 @@ def test_climate_zones_are_tight_stable_and_reusable(spark, sample_dir, data_dir
     assert tuples(again, "location_key", "zone") == tuples(found, "location_key", "zone")
 
     newcomers = spark.createDataFrame(profiles.groupby("zone")[zones.FEATURES].mean())
-    assert [row["zone"] for row in dicts(zones.assign_zones(warehouse, newcomers))] == [0, 1, 2, 3, 4]
+    assigned = dicts(zones.assign_zones(warehouse, newcomers))
+    assert [row["zone"] for row in assigned] == [0, 1, 2, 3, 4]
 
 
 def test_rain_beats_the_constant_answer(spark, sample_dir, warehouse, target):
@@ -55,7 +59,8 @@ def test_rain_beats_the_constant_answer(spark, sample_dir, warehouse, target):
     scored = pd.DataFrame(dicts(rain.rain_next_day(spark, sample_dir, target=target)))
     assert {(x.location_key, x.date.toordinal()): x.rained for x in scored.itertuples()} == held_out
     assert scored.probability.between(0, 1).all()
-    error, baseline = (((guess - scored.rained) ** 2).mean() for guess in (scored.probability, share))
+    guesses = scored.probability, share
+    error, baseline = (((guess - scored.rained) ** 2).mean() for guess in guesses)
     assert error <= 0.9 * baseline
     (reported,) = tuples(warehouse.read(linear.errors_table(rain.MODEL)))
     assert reported == pytest.approx((len(scored), error, baseline))
@@ -88,7 +93,9 @@ def test_the_price_forecast_beats_repeating_the_price(spark, sample_dir, warehou
         (prices.price_next_week, PRICES, "price", "predicted_price"),
     ],
 )
-def test_a_guess_ignores_its_own_day_and_later_ones(spark, small_dir, data_dir, job, table, label, guess):
+def test_a_guess_ignores_its_own_day_and_later_ones(
+    spark, small_dir, data_dir, job, table, label, guess
+):
     turn = day("2024-02-03")
     rows = read_rows(small_dir, table)
     for row in rows:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpcast.operators import merge
-from pumpcast.operators.joins import lookup_join
+from pumpcast.operators.joins import hot_key_join
 from pumpcast.plans.audits import keys, sheets
 from pumpcast.plans.prices import archive, downloads, feeds
 from pumpcast.plans.reports import by_area, by_location, prices
@@ -55,7 +55,7 @@ def hot_rows(spark):
 @pytest.mark.parametrize(
     "join",
     [
-        lambda rows, _: lookup_join(rows, rows.groupBy("key").count(), ["key"], "left"),
+        lambda rows, _: hot_key_join(rows, rows.groupBy("key").count(), ["key"], "left"),
         lambda rows, unique: merge.upsert_by_key(rows, unique, ["key"]),
         lambda rows, unique: merge.classify_batch(unique, rows, ["key"]),
     ],

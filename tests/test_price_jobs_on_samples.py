@@ -48,7 +48,8 @@ def test_reissued_workbook_prices(spark, sample_dir, world):
 def test_ingest_prices(spark, sample_dir, world, target):
     feed = world.main_feed()
     loads = world.loadable(feed, world.cutoff(feed))[:1]
-    assert_same_rows(load.ingest_prices(spark, sample_dir, target=target), world.bronze_after(loads))
+    bronze = load.ingest_prices(spark, sample_dir, target=target)
+    assert_same_rows(bronze, world.bronze_after(loads))
     state = Warehouse(spark, target, sample_dir).read(INGESTION_STATE)
     assert_same_rows(state, world.state_after(loads))
 
@@ -85,7 +86,8 @@ def test_ingest_prices_all_feeds(spark, sample_dir, world, target):
 def test_backfill_prices(spark, sample_dir, world, target):
     loads = [each for feed in world.feeds for each in world.loadable(feed, world.cutoff(feed))]
     bronze = load.backfill_prices(spark, sample_dir, target=target)
-    assert_same_rows(bronze, world.bronze_after(sorted(loads, key=itemgetter("link_pos", "entity"))))
+    best_first = sorted(loads, key=itemgetter("link_pos", "entity"))
+    assert_same_rows(bronze, world.bronze_after(best_first))
     state = Warehouse(spark, target).read(INGESTION_STATE)
     assert_same_rows(state, world.state_after(sorted(loads, key=itemgetter("mark"))))
 

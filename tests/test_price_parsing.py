@@ -2,9 +2,9 @@
 
 import pytest
 
+from pumpcast.plans.audits.sheets import UNPARSED_ROWS, price_row_losses
 from pumpcast.plans.prices import downloads
 from pumpcast.plans.prices.archive import WORKBOOKS_WITHOUT_PRICES, archive_weekly_prices
-from pumpcast.plans.audits.sheets import UNPARSED_ROWS, price_row_losses
 from pumpcast.plans.prices.sheets import RIO_DE_JANEIRO, Town
 from pumpcast.sources.workbooks import BLOCK_ROWS
 from pumpcast.tables import ARCHIVE_SHEET_ROWS, PRICE_FILES
@@ -85,8 +85,8 @@ def test_layout(parsed, layout):
 
 def test_each_town_is_read_from_its_own_first_sheet(spark):
     files = frame(spark, PRICE_FILES, [download(1, workbook(TABLE, LATER))])
-    rows = downloads.parse_downloads(files, day(RUN_DAY)).where("state = 'RJ' AND product != 'etanol'")
-    found = tuples(rows, "municipality", "sheet_idx", "price")
+    rows = downloads.parse_downloads(files, day(RUN_DAY)).where("state = 'RJ'")
+    found = tuples(rows.where("product = 'gasolina'"), "municipality", "sheet_idx", "price")
     assert found == [("MACAÉ", 1, 2.0), ("NITERÓI", 0, 7.0), (RIO, 0, 5.75)]
 
 

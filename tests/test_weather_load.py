@@ -48,8 +48,8 @@ def test_every_fault_gets_its_verdict_and_is_quarantined(spark, data_dir, target
     write_table(data_dir, WEATHER_RESPONSES, rows)
 
     judged = responses.validate_weather_responses(spark, data_dir, target=target)
-    found = [(verdict, *cases[index][1:]) for index, verdict in tuples(judged, "response_id", "verdict")]
-    assert found == cases
+    verdicts = tuples(judged, "response_id", "verdict")
+    assert [(verdict, *cases[index][1:]) for index, verdict in verdicts] == cases
     kept = warehouse.read(responses.REJECTED_RESPONSES)
     quarantined = [row[1:] for row in tuples(kept, "response_id", "verdict", "body", "status")]
     assert quarantined == [case for case in cases if case[0] != "ok"]

@@ -36,7 +36,8 @@ def test_sparse_rows_and_cells_keep_their_positions(monkeypatch, stream_from_byt
 def test_text_is_kept_as_it_is_and_its_pieces_are_joined():
     strings = """
         <si><t xml:space="preserve"> a &amp; b </t></si>
-        <si><r><t>Pre</t></r><r><rPr><b/></rPr><t>ço</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"""
+        <si><r><t>Pre</t></r><r><rPr><b/></rPr><t>ço</t></r><rPh><t>hint</t></rPh></si>
+        <si><t/></si>"""
     rows = """<row><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c>
         <c t="inlineStr"><is><r><t>in</t></r><r><t>line</t></r></is></c></row>"""
     assert first_sheet(rows, strings=strings) == [(0, [" a & b ", "Preço", "", "inline"])]
