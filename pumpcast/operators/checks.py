@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.errors import RejectedInput, RunRefused
 from pumpcast.functions.conditions import any_of, present
-from pumpcast.operators.joins import hot_key_join, union_all
+from pumpcast.operators.joins import union_all
 
 
 class Check(NamedTuple):
@@ -32,8 +32,8 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def orphan_rows(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The fact rows whose key is null or absent from the dimension."""
-    return hot_key_join(fact, dimension.select(key).distinct(), [key], "left_anti")
+    """The rows whose key is null or absent from the dimension. Aggregate a large fact first."""
+    return fact.join(dimension.select(key).distinct(), key, "left_anti")
 
 
 def orphan_witness(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pumpcast.operators.joins import hot_key_join
 from pumpcast.operators.ranking import latest_per_key
 from pumpcast.sources.scratch import Scratch
 
-# A key with more rows than this is not sorted in one task, but in slices of time.
+# A key with more rows than this is not sorted in one task, but in slices of time. The clock then
+# bounds both the instants within a slice and the number of slices.
 HOT_KEY_ROWS = 200_000
 SLICE_SECONDS = 60
 

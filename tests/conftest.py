@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from pumpcast import Warehouse, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.worlds import write_histories
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +33,16 @@ def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["built", "sample"])
+def history_dir(request, sample_dir, tmp_path_factory):
+    """Locations with their weather and prices: first built with odd rows, then the sample."""
+    if request.param == "sample":
+        return sample_dir
+    folder = str(tmp_path_factory.mktemp("histories"))
+    write_histories(folder)
+    return folder
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     """An empty folder for the tables that a test builds."""

@@ -12,17 +12,17 @@ from pumpcast.tables import MEASURES, WEATHER
 from tests.support import dicts, read_rows, run_sql, tuples
 
 
-def test_quantiles_are_within_a_hundredth_of_their_rank(spark, sample_dir):
-    areas = run_sql(sample_dir, statement("location_areas"))
+def test_quantiles_are_within_a_hundredth_of_their_rank(spark, history_dir):
+    areas = run_sql(history_dir, statement("location_areas"))
     states = {row["location_key"]: row["state"] for row in areas}
     groups = defaultdict(list)
-    for fact in run_sql(sample_dir, statement("weather_facts")):
+    for fact in run_sql(history_dir, statement("weather_facts")):
         for measure in MEASURES:
             if fact[measure] is not None:
                 key = states.get(fact["location_key"]), f"{fact['date']:%Y-%m}", measure
                 groups[key].append(fact[measure])
 
-    for row in dicts(by_area.approx_weather_quantiles(spark, sample_dir)):
+    for row in dicts(by_area.approx_weather_quantiles(spark, history_dir)):
         values = np.array(groups.pop((row["state"], row["year_month"], row["measure"])))
         assert row["value_count"] == len(values)
         for name, share in by_area.QUANTILES.items():
@@ -31,9 +31,9 @@ def test_quantiles_are_within_a_hundredth_of_their_rank(spark, sample_dir):
     assert not groups
 
 
-def test_reporting_locations_are_within_five_percent(spark, sample_dir):
+def test_reporting_locations_are_within_five_percent(spark, history_dir):
     rows, seen = Counter(), defaultdict(set)
-    for row in read_rows(sample_dir, WEATHER):
+    for row in read_rows(history_dir, WEATHER):
         if None not in (row["date"], row["location_key"]):
             rows[row["date"]] += 1
             seen[row["date"]].add(row["location_key"])
@@ -41,7 +41,7 @@ def test_reporting_locations_are_within_five_percent(spark, sample_dir):
     def about(*days):
         return pytest.approx(len(set().union(*[seen[each] for each in days])), rel=0.05, abs=1)
 
-    assert tuples(by_area.approx_reporting_locations(spark, sample_dir)) == [
+    assert tuples(by_area.approx_reporting_locations(spark, history_dir)) == [
         (when, rows[when], about(when), about(*[when - timedelta(back) for back in range(31)]))
         for when in sorted(rows)
     ]

@@ -10,8 +10,8 @@ from pumpcast.tables import PRICES, WEATHER
 from tests.support import day, dicts, read_rows, run_sql, tuples, write_table
 
 
-def test_the_seasonal_fit_is_the_least_squares_one(spark, sample_dir):
-    facts = pd.DataFrame(run_sql(sample_dir, statement("weather_facts"))).dropna(subset="temp_max")
+def test_the_seasonal_fit_is_the_least_squares_one(spark, history_dir):
+    facts = pd.DataFrame(run_sql(history_dir, statement("weather_facts"))).dropna(subset="temp_max")
     expected = {}
     for key, days in facts.groupby("location_key"):
         if len(days) >= 180:
@@ -21,12 +21,12 @@ def test_the_seasonal_fit_is_the_least_squares_one(spark, sample_dir):
             weights, (squares,), *_ = np.linalg.lstsq(design, days.temp_max)
             rmse = (squares / len(days)) ** 0.5
             expected[key] = pytest.approx([len(days), *weights, rmse], abs=1e-8)
-    fitted = tuples(seasons.seasonal_temperature_fit(spark, sample_dir))
+    fitted = tuples(seasons.seasonal_temperature_fit(spark, history_dir))
     assert {key: values for key, *values in fitted} == expected
 
 
-def test_zones_are_tight_stable_and_reusable(spark, sample_dir, data_dir, warehouse, target):
-    found = zones.climate_zones(spark, sample_dir, target=target)
+def test_zones_are_tight_stable_and_reusable(spark, history_dir, data_dir, warehouse, target):
+    found = zones.climate_zones(spark, history_dir, target=target)
     profiles = pd.DataFrame(dicts(found))
     means = profiles[zones.FEATURES]
     points = (means - means.mean()) / means.std()
@@ -36,7 +36,7 @@ def test_zones_are_tight_stable_and_reusable(spark, sample_dir, data_dir, wareho
     assert (squares.argmin(axis=1) == profiles.zone).mean() >= 0.98
     assert squares[profiles.index, profiles.zone].sum() <= (points**2).to_numpy().sum() / 2
 
-    write_table(data_dir, WEATHER, read_rows(sample_dir, WEATHER)[::-1])
+    write_table(data_dir, WEATHER, read_rows(history_dir, WEATHER)[::-1])
     again = zones.climate_zones(spark, data_dir)
     assert tuples(again, "location_key", "zone") == tuples(found, "location_key", "zone")
 
@@ -45,8 +45,8 @@ def test_zones_are_tight_stable_and_reusable(spark, sample_dir, data_dir, wareho
     assert [row["zone"] for row in assigned] == [0, 1, 2, 3, 4]
 
 
-def test_rain_beats_the_constant_answer(spark, sample_dir, warehouse, target):
-    facts = run_sql(sample_dir, statement("weather_facts"))
+def test_rain_beats_the_constant_answer(spark, history_dir, warehouse, target):
+    facts = run_sql(history_dir, statement("weather_facts"))
     wet = {
         (row["location_key"], row["date"].toordinal()): row["precip_sum"] >= 1
         for row in facts
@@ -56,7 +56,7 @@ def test_rain_beats_the_constant_answer(spark, sample_dir, warehouse, target):
     held_out = {key: x for key, x in examples.items() if key[1] >= linear.HOLDOUT_FROM.toordinal()}
     share = np.mean([examples[key] for key in examples.keys() - held_out.keys()])
 
-    scored = pd.DataFrame(dicts(rain.rain_next_day(spark, sample_dir, target=target)))
+    scored = pd.DataFrame(dicts(rain.rain_next_day(spark, history_dir, target=target)))
     assert {(x.location_key, x.date.toordinal()): x.rained for x in scored.itertuples()} == held_out
     assert scored.probability.between(0, 1).all()
     guesses = scored.probability, share
@@ -66,11 +66,11 @@ def test_rain_beats_the_constant_answer(spark, sample_dir, warehouse, target):
     assert reported == pytest.approx((len(scored), error, baseline))
 
 
-def test_the_price_forecast_beats_repeating_the_price(spark, sample_dir, warehouse, target):
-    forecast = prices.price_next_week(spark, sample_dir, target=target)
+def test_the_price_forecast_beats_repeating_the_price(spark, history_dir, warehouse, target):
+    forecast = prices.price_next_week(spark, history_dir, target=target)
     expected = [
         (row["location_key"], row["product"], row["date_day"], row["price"], row["previous_price"])
-        for row in run_sql(sample_dir, statement("gold_fct_prices_weekly"))
+        for row in run_sql(history_dir, statement("gold_fct_prices_weekly"))
         if row["product"] in ("gasolina", "etanol")
         and min(row["price"], row["previous_price"] or 0) > 0
         and row["date_day"] >= linear.HOLDOUT_FROM

@@ -11,58 +11,68 @@ from pumpcast.plans.prices import downloads, load
 from pumpcast.tables import INGESTION_STATE, PRICES
 from tests import brute_force
 from tests.support import assert_same_rows
+from tests.worlds import write_price_site
+
+
+@pytest.fixture(scope="module", params=["built", "sample"])
+def site_dir(request, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    folder = str(tmp_path_factory.mktemp("site"))
+    write_price_site(folder)
+    return folder
 
 
 @pytest.fixture(scope="module")
-def world(sample_dir):
-    return brute_force.PriceWorld(sample_dir)
+def world(site_dir):
+    return brute_force.PriceWorld(site_dir)
 
 
-def test_read_workbook_rows(spark, sample_dir, world):
-    rows = downloads.read_workbook_rows(spark, sample_dir)
+def test_read_workbook_rows(spark, site_dir, world):
+    rows = downloads.read_workbook_rows(spark, site_dir)
     assert_same_rows(rows, brute_force.workbook_rows(world.files))
 
 
-def test_parse_price_workbooks(spark, sample_dir, world):
+def test_parse_price_workbooks(spark, site_dir, world):
     expected = [
         {"file_id": file["file_id"], **row}
         for file in world.files
         for row in brute_force.parse(file)[2]
     ]
-    assert_same_rows(downloads.parse_price_workbooks(spark, sample_dir), expected)
+    assert_same_rows(downloads.parse_price_workbooks(spark, site_dir), expected)
 
 
-def test_triage_price_files(spark, sample_dir, world):
+def test_triage_price_files(spark, site_dir, world):
     expected = []
     for file in world.files:
         outcome, sheet_idx, rows = brute_force.parse(file)
         verdict = {"outcome": outcome, "sheet_idx": sheet_idx, "row_count": len(rows)}
         expected.append({"file_id": file["file_id"], "url": file["url"], **verdict})
-    assert_same_rows(downloads.triage_price_files(spark, sample_dir), expected)
+    assert_same_rows(downloads.triage_price_files(spark, site_dir), expected)
 
 
-def test_reissued_workbook_prices(spark, sample_dir, world):
-    assert_same_rows(reissued_workbook_prices(spark, sample_dir), world.reissues())
+def test_reissued_workbook_prices(spark, site_dir, world):
+    assert_same_rows(reissued_workbook_prices(spark, site_dir), world.reissues())
 
 
-def test_ingest_prices(spark, sample_dir, world, target):
+def test_ingest_prices(spark, site_dir, world, target):
     feed = world.main_feed()
     loads = world.loadable(feed, world.cutoff(feed))[:1]
-    bronze = load.ingest_prices(spark, sample_dir, target=target)
+    bronze = load.ingest_prices(spark, site_dir, target=target)
     assert_same_rows(bronze, world.bronze_after(loads))
-    state = Warehouse(spark, target, sample_dir).read(INGESTION_STATE)
+    state = Warehouse(spark, target, site_dir).read(INGESTION_STATE)
     assert_same_rows(state, world.state_after(loads))
 
 
-def test_resume_price_load_ends_like_an_unbroken_run(spark, sample_dir, world, target):
+def test_resume_price_load_ends_like_an_unbroken_run(spark, site_dir, world, target):
     feed = world.main_feed()
     loads = world.loadable(feed, world.cutoff(feed))[:1]
-    state = load.resume_price_load(spark, sample_dir, target=target)
+    state = load.resume_price_load(spark, site_dir, target=target)
     assert_same_rows(state, world.state_after(loads))
-    assert_same_rows(Warehouse(spark, target, sample_dir).read(PRICES), world.bronze_after(loads))
+    assert_same_rows(Warehouse(spark, target, site_dir).read(PRICES), world.bronze_after(loads))
 
 
-def test_ingest_prices_all_feeds(spark, sample_dir, world, target):
+def test_ingest_prices_all_feeds(spark, site_dir, world, target):
     expected, loads = [], []
     for feed in sorted(world.feeds, key=itemgetter("entity")):
         cutoff, link_count = world.cutoff(feed), len(world.links(feed))
@@ -77,40 +87,40 @@ def test_ingest_prices_all_feeds(spark, sample_dir, world, target):
             report["new_watermark"] = first["mark"]
         expected.append(report)
 
-    assert_same_rows(load.ingest_prices_all_feeds(spark, sample_dir, target=target), expected)
+    assert_same_rows(load.ingest_prices_all_feeds(spark, site_dir, target=target), expected)
     stored = Warehouse(spark, target)
     assert_same_rows(stored.read(PRICES), world.bronze_after(loads))
     assert_same_rows(stored.read(INGESTION_STATE), world.state_after(loads))
 
 
-def test_backfill_prices(spark, sample_dir, world, target):
+def test_backfill_prices(spark, site_dir, world, target):
     loads = [each for feed in world.feeds for each in world.loadable(feed, world.cutoff(feed))]
-    bronze = load.backfill_prices(spark, sample_dir, target=target)
+    bronze = load.backfill_prices(spark, site_dir, target=target)
     best_first = sorted(loads, key=itemgetter("link_pos", "entity"))
     assert_same_rows(bronze, world.bronze_after(best_first))
     state = Warehouse(spark, target).read(INGESTION_STATE)
     assert_same_rows(state, world.state_after(sorted(loads, key=itemgetter("mark"))))
 
 
-def test_catch_up_price_feeds(spark, sample_dir, world, target):
+def test_catch_up_price_feeds(spark, site_dir, world, target):
     runs = [run for feed in world.feeds for run in world.runs(feed)]
     expected = [
         {name: run[name] for name in ("entity", "run_no", "cutoff", "url")}
         | {"rows_loaded": len(run["rows"]), "new_watermark": run["mark"]}
         for run in runs
     ]
-    assert_same_rows(load.catch_up_price_feeds(spark, sample_dir, target=target), expected)
+    assert_same_rows(load.catch_up_price_feeds(spark, site_dir, target=target), expected)
     stored = Warehouse(spark, target)
     later_first = sorted(runs, key=lambda run: (-run["run_no"], run["entity"]))
     assert_same_rows(stored.read(PRICES), world.bronze_after(later_first))
     assert_same_rows(stored.read(INGESTION_STATE), world.state_after(runs))
 
 
-def test_skipped_price_links(spark, sample_dir, world):
+def test_skipped_price_links(spark, site_dir, world):
     expected = [
         {"entity": feed["entity"], "link_pos": position, "url": url, "reason": reason}
         for feed in world.feeds
         for position, url in world.candidates(feed, world.cutoff(feed))
         if (reason := world.attempt(feed, url)[0]) != "ok"
     ]
-    assert_same_rows(load.skipped_price_links(spark, sample_dir), expected)
+    assert_same_rows(load.skipped_price_links(spark, site_dir), expected)

@@ -16,6 +16,7 @@ from pumpcast.plans.weather import backfill, requests, responses, staged, text
 from pumpcast.plans.weather import load as weather_load
 from pumpcast.statements import statement
 from tests.support import assert_same_rows, read_rows, run_sql, write_table
+from tests.worlds import roughened
 
 STATEMENTS = {
     aliases.location_alias_groups: "location_alias_groups",
@@ -78,17 +79,11 @@ UNCONSTRAINED = (tables.LOCATIONS, tables.WEATHER, tables.PRICES)
 
 @pytest.fixture(scope="module")
 def roughened_dir(sample_dir, tmp_path_factory):
-    """The sample tables, with copies of some rows added in which some values are blanked."""
+    """The sample tables, with more repeats and nulls than they come with."""
     folder, chance = str(tmp_path_factory.mktemp("roughened")), random.Random(7)
     for table in tables.SOURCE_TABLES:
         rows = read_rows(sample_dir, table)
-        if table in UNCONSTRAINED:
-            rows += [
-                {name: None if chance.random() < 0.15 else value for name, value in row.items()}
-                for row in chance.sample(rows, len(rows) // 10)
-            ]
-        chance.shuffle(rows)
-        write_table(folder, table, rows)
+        write_table(folder, table, roughened(rows, chance) if table in UNCONSTRAINED else rows)
     return folder
 
 

@@ -14,14 +14,15 @@ from pumpcast.streaming import health, prices, runner, weather
 from pumpcast.tables import LISTING_PAGES, PRICE_FEEDS, PRICE_FILES, WEATHER, WEATHER_RESPONSES
 from tests import brute_force
 from tests.support import Stop, arrow_table, assert_same_rows, read_rows, run_sql, tuples
+from tests.worlds import write_price_site
 
 BATCHES = 3
 
 
 @pytest.fixture
 def arriving(spark, sample_dir, tmp_path):
-    def land(table, twice=False):
-        rows, folder = read_rows(sample_dir, table) * (1 + twice), tmp_path / table.name
+    def land(table, source=sample_dir, twice=False):
+        rows, folder = read_rows(source, table) * (1 + twice), tmp_path / table.name
         random.Random(1).shuffle(rows)
         folder.mkdir()
         for batch in range(BATCHES):
@@ -82,9 +83,10 @@ def test_monthly_weather(warehouse, sample_dir, arriving, run_with_crash):
     assert_same_rows(warehouse.read(weather.MONTHLY_WEATHER).drop("month_start"), expected)
 
 
-def test_price_workbooks(spark, warehouse, sample_dir, arriving, run_with_crash):
-    feeds, world = read_table(spark, sample_dir, PRICE_FEEDS), brute_force.PriceWorld(sample_dir)
-    run_with_crash(prices.start_price_workbooks, warehouse, arriving(PRICE_FILES), feeds)
+def test_price_workbooks(spark, warehouse, data_dir, arriving, run_with_crash):
+    write_price_site(data_dir)
+    feeds, world = read_table(spark, data_dir, PRICE_FEEDS), brute_force.PriceWorld(data_dir)
+    run_with_crash(prices.start_price_workbooks, warehouse, arriving(PRICE_FILES, data_dir), feeds)
     stored = warehouse.read(prices.STREAMED_PRICES).drop("file_id", "entity")
     assert_same_rows(stored, world.streamed())
     useless = [

@@ -1,5 +1,8 @@
 """Judging weather responses and loading them. The broken bodies are made up for the test."""
 
+import json
+import random
+import re
 from pathlib import Path
 
 import pytest
@@ -8,7 +11,7 @@ from pumpcast import RejectedInput, RunRefused
 from pumpcast.plans.weather import load, responses, text
 from pumpcast.tables import LOCATIONS, WEATHER, WEATHER_RESPONSES, WEATHER_STAGING, WEATHER_TEXT
 from tests.sites import place, response, weather_body
-from tests.support import at, day, tuples, write_table
+from tests.support import at, day, frame, tuples, write_table
 
 RUN_DAY = day("2024-03-01")
 TWO_DAYS = {"2024-02-29": 31.5, "2024-03-01": None}
@@ -55,6 +58,46 @@ def test_every_fault_gets_its_verdict_and_is_quarantined(spark, data_dir, target
     assert quarantined == [case for case in cases if case[0] != "ok"]
 
 
+def expected_verdict(body: str) -> str:
+    try:
+        document = json.loads(body, parse_constant=int)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(document, dict):
+        return "bad_json"
+    daily = document.get("daily")
+    arrays = [daily.get(name) for name in responses.ARRAYS] if isinstance(daily, dict) else [None]
+    if not all(isinstance(array, list) for array in arrays):
+        return "missing_field"
+    if len(set(map(len, arrays))) > 1:
+        return "unequal_lengths"
+    try:
+        days = {day(re.fullmatch(r"\d{4}-\d\d-\d\d", each)[0]) for each in arrays[0]}
+    except (TypeError, ValueError):
+        return "bad_date"
+    if len(days) < len(arrays[0]):
+        return "bad_date"
+    kinds = {type(value) for array in arrays[1:] for value in array}
+    return "ok" if kinds <= {int, float, type(None)} else "bad_value"
+
+
+def test_randomly_damaged_bodies_are_judged_as_a_strict_json_reader_would(spark):
+    chance = random.Random(2)
+    pieces = [*'{}[],:" \n\\-.e0', "", "null", "true", '"x"', '"1"', "[]", "{}", "NaN", '"a":1,']
+    bodies = []
+    for _ in range(20_000):
+        tokens = re.findall(r'"[^"]*"|[\w.-]+|\S', GOOD)
+        for _ in range(chance.randint(1, 3)):
+            position = chance.randrange(len(tokens) + 1)
+            tokens[position : position + chance.randint(0, 1)] = [chance.choice(pieces + tokens)]
+        bodies.append("".join(tokens))
+
+    rows = [response(index, "a", "2024-03-01", body) for index, body in enumerate(bodies)]
+    judged = responses.judge_responses(frame(spark, WEATHER_RESPONSES, rows))
+    for index, verdict in tuples(judged, "response_id", "verdict"):
+        assert verdict == expected_verdict(bodies[index]), bodies[index]
+
+
 @pytest.fixture
 def landed(data_dir):
     """Four places, of which `a` answers well, `b` fails at last and `c` is silent."""

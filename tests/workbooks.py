@@ -3,6 +3,7 @@
 import io
 import zipfile
 from datetime import date, timedelta
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -56,11 +57,15 @@ def workbook_parts(*sheet_data: str, strings="", styles="", settings="") -> dict
 def workbook(*grids: list[list]) -> bytes:
     """A workbook with one sheet per grid, all of whose cells are text."""
 
-    def cell(value) -> str:
-        text = f'<c t="inlineStr"><is><t>{escape(str(value))}</t></is></c>'
-        return "<c/>" if value is None else text
+    def row(number: int, values: list) -> str:
+        cells = [
+            f'<c r="{letter}{number}" t="inlineStr"><is><t>{escape(str(value))}</t></is></c>'
+            for letter, value in zip(ascii_uppercase, values)
+            if value is not None
+        ]
+        return f'<row r="{number}">{"".join(cells)}</row>'
 
-    sheets = ["".join(f"<row>{''.join(map(cell, row))}</row>" for row in grid) for grid in grids]
+    sheets = ["".join(row(*numbered) for numbered in enumerate(grid, 1)) for grid in grids]
     return zipped(workbook_parts(*sheets))
 
 
