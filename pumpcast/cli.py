@@ -18,6 +18,7 @@ from pumpcast.plans.star.models import build_star
 from pumpcast.plans.weather.load import load_weather
 from pumpcast.plans.weather.requests import fetch_weather
 from pumpcast.session import build_session
+from pumpcast.sources.csv import read_csv
 from pumpcast.sources.http import CONNECTIONS
 from pumpcast.sources.warehouse import Warehouse
 from pumpcast.tables import INGESTION_STATE, LOCATIONS, PRICE_FEEDS, SOURCE_TABLES
@@ -41,6 +42,11 @@ def _load_locations(warehouse: Warehouse, options: argparse.Namespace) -> None:
     load_locations(warehouse, options.csv_folder).groupBy("problem").count().show()
 
 
+def _load_feeds(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Replace the settings of the price feeds by a folder of CSV files."""
+    warehouse.rewrite(PRICE_FEEDS, read_csv(warehouse.spark, options.csv_folder, PRICE_FEEDS))
+
+
 def _fetch_weather(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Call the weather service for every geocoded location, and land the answers."""
     fetch_weather(
@@ -93,6 +99,7 @@ def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
 COMMANDS = {
     "take-over": _take_over,
     "load-locations": _load_locations,
+    "load-feeds": _load_feeds,
     "fetch-weather": _fetch_weather,
     "fetch-prices": _fetch_prices,
     "load-weather": _load_weather,
@@ -122,6 +129,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         for name, command in COMMANDS.items()
     }
     commands["load-locations"].add_argument("csv_folder")
+    commands["load-feeds"].add_argument("csv_folder")
     commands["load-prices"].add_argument(
         "--all-feeds", choices=POLICIES, help="load every feed, not just the main one, in this way"
     )

@@ -14,6 +14,10 @@ HEADER_DEPTH = 120
 # A header row names the state, by either word, the product and the municipality.
 HEADER_WORDS = [("estado", "uf"), ("produto",), ("municip",)]
 
+# Text that folds to `produto` has seven characters in a row that are its letters or not ASCII.
+# Testing for that is far cheaper than folding, and rules out nearly every row of data.
+MAY_NAME_PRODUCT = r"[produtPRODUT\P{ASCII}]{7}"
+
 # For each field, the word sets that mark its header cell, best first.
 COLUMN_RULES = {
     "state_pos": [("estado",), ("uf",)],
@@ -33,8 +37,9 @@ def has_header_words(folded_text: Column) -> Column:
 
 def is_header_like(cells: Column) -> Column:
     """Whether a row's cells between them hold the words of a header. A title can qualify."""
+    text = F.concat_ws("|", cells)
     # Passing the text through a one-element array folds it once, not once per word.
-    return F.exists(F.array(fold(F.concat_ws("|", cells))), has_header_words)
+    return text.rlike(MAY_NAME_PRODUCT) & F.exists(F.array(fold(text)), has_header_words)
 
 
 def first_header(rows: Column) -> Column:

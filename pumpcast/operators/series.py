@@ -1,7 +1,7 @@
 """Operators on date series.
 
-They take at most one row per key and date. A series is then bounded by the calendar, however hot
-its key was before deduplication, so a window over it is safe.
+A series has at most one row per key and date. It is then bounded by the calendar, however hot its
+key was before deduplication, so a window over it is safe.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# How many consecutive days one 64-bit number stands for, leaving room to shift it.
+DAYS_PER_MASK = 62
+
 
 def in_date_order(keys: Sequence[str], on: str = "date") -> WindowSpec:
     """A window over each key's series. Windows built from it share one sort."""
@@ -20,13 +23,29 @@ def days_around(keys: Sequence[str], first: int, last: int, on: str = "date") ->
     return in_date_order(keys, on).rangeBetween(first, last)
 
 
-def find_gaps(series: DataFrame, keys: Sequence[str], on: str, step_days: int = 1) -> DataFrame:
-    """One row per hole inside a series, with its first and last missing date."""
-    previous = F.lag(on).over(in_date_order(keys, on))
-    return series.select(
+def find_gaps(rows: DataFrame, keys: Sequence[str], on: str, step_days: int = 1) -> DataFrame:
+    """One row per hole inside a key's dates, with its first and last missing one. Rows may repeat.
+
+    The dates are reduced to one bit each before they are shuffled, and only the ends of their
+    unbroken stretches are ever sorted.
+    """
+    offset = f"pmod(unix_date({on}), {DAYS_PER_MASK})"
+    masks = rows.groupBy(*keys, F.expr(f"date_sub({on}, {offset}) AS origin")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {offset})) AS days")
+    )
+
+    def set_bits(mask: str) -> Column:
+        return F.expr(f"filter(sequence(0, {DAYS_PER_MASK}), bit -> getbit({mask}, bit) = 1)")
+
+    firsts, lasts = set_bits("days & ~shiftleft(days, 1)"), set_bits("days & ~shiftright(days, 1)")
+    stretches = masks.select(
+        *keys, "origin", F.inline(F.arrays_zip(firsts.alias("first"), lasts.alias("last")))
+    ).withColumns({end: F.date_add("origin", end) for end in ("first", "last")})
+    previous = F.lag("last").over(in_date_order(keys, "first"))
+    return stretches.select(
         *keys,
         F.date_add(previous, step_days).alias("gap_start"),
-        F.date_sub(on, step_days).alias("gap_end"),
+        F.date_sub("first", step_days).alias("gap_end"),
     ).where("gap_start <= gap_end")
 
 

@@ -56,7 +56,7 @@ def missing_weeks(bronze: DataFrame) -> DataFrame:
     """The weeks without a price inside each series, with the last week before that has one."""
     series = ["location_key", "product"]
     priced = bronze.where(present(*PRICES.keys, "price"))
-    weeks = priced.select(*series, week_end("date").alias("week")).distinct()
+    weeks = priced.select(*series, week_end("date").alias("week"))
     return find_gaps(weeks, series, "week", DAYS_PER_WEEK).select(
         *series,
         F.expr("explode(sequence(gap_start, gap_end, INTERVAL 1 WEEK))").alias("week_end"),

@@ -38,8 +38,7 @@ def freshness(bronze: DataFrame, locations: DataFrame, run_day: date, days_back:
 
 def coverage_gaps(bronze: DataFrame, window_start: date) -> DataFrame:
     """The holes in each location's history. The daily load repairs none before `window_start`."""
-    covered = bronze.where(present(*WEATHER.keys)).select(*WEATHER.keys).distinct()
-    return find_gaps(covered, ["location_key"], "date").withColumns(
+    return find_gaps(bronze.where(present(*WEATHER.keys)), ["location_key"], "date").withColumns(
         {
             "gap_days": F.datediff("gap_end", "gap_start") + 1,
             "needs_backfill": F.col("gap_start") < window_start,

@@ -1,6 +1,7 @@
 """Rebuilding price history from the archive, which keeps old workbooks as rows of cells."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,18 +79,8 @@ def listed_towns(locations: DataFrame) -> DataFrame:
     )
 
 
-def town_history(records: DataFrame, town: Town) -> DataFrame:
-    """One town's mean price per workbook, date and product, from the first sheet that has any."""
-    totals = _totals(records.where(town.matches()))
-    return _first_sheet_means(totals.withColumn("location_key", F.lit(town.location_key)))
-
-
-def history_of_towns(records: DataFrame, towns: DataFrame) -> DataFrame:
-    """`town_history` for a table of distinct towns. Records are summed up before the join."""
-    return _first_sheet_means(hot_key_join(_totals(records), towns, TOWN))
-
-
-def _totals(records: DataFrame) -> DataFrame:
+def price_totals(records: DataFrame) -> DataFrame:
+    """The `total` and the number of `rows` of the prices per sheet, town, date and product."""
     return (
         records.where((F.col("sheet_idx") < MAX_SHEETS) & is_priced())
         .groupBy(*SHEET, *TOWN, "date", "product")
@@ -97,14 +88,28 @@ def _totals(records: DataFrame) -> DataFrame:
     )
 
 
-def _first_sheet_means(totals: DataFrame) -> DataFrame:
+def weekly_means(totals: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The mean price per workbook, date, place and product, from the place's first sheet."""
     return (
-        all_lowest_per_key(totals, ["url", "location_key"], "sheet_idx")
-        .groupBy(*SHEET, "date", "location_key", "product")
+        all_lowest_per_key(totals, ["url", *place], "sheet_idx")
+        .groupBy(*SHEET, "date", *place, "product")
         .agg((F.sum("total") / F.sum("rows")).alias("price"), F.sum("rows").alias("row_count"))
     )
 
 
+def town_history(records: DataFrame, town: Town) -> DataFrame:
+    """One town's weekly means in every workbook."""
+    totals = price_totals(records.where(town.matches()))
+    keyed = totals.withColumn("location_key", F.lit(town.location_key))
+    return weekly_means(keyed, ["location_key"])
+
+
+def listed_history(records: DataFrame, locations: DataFrame) -> DataFrame:
+    """`town_history` for every listed location at once. Records are summed up before the join."""
+    keyed = hot_key_join(price_totals(records), listed_towns(locations), TOWN)
+    return weekly_means(keyed, ["location_key"])
+
+
 def normalize_sheet_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived row as normalised text, and whether it looks like a header."""
     rows = read_table(spark, data_dir, ARCHIVE_SHEET_ROWS)
@@ -148,5 +153,5 @@ def weekly_prices_all_cities(
 ) -> DataFrame:
     """The weekly price history of every listed location, from the archive."""
     records = read_price_records(spark, data_dir, run_day)
-    history = history_of_towns(records, listed_towns(read_table(spark, data_dir, LOCATIONS)))
+    history = listed_history(records, read_table(spark, data_dir, LOCATIONS))
     return history.select("url", "location_key", "date", "product", "price", "row_count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.operators.ranking import first_per_key
-from pumpcast.plans.prices.archive import history_of_towns, read_price_records
+from pumpcast.plans.prices.archive import price_totals, read_price_records, weekly_means
 from pumpcast.plans.prices.sheets import TOWN, with_price_labels
 from pumpcast.plans.upserts import insert_missing
 from pumpcast.settings import DEFAULT_RUN_DAY, scheduled_time
@@ -15,9 +15,16 @@ from pumpcast.tables import PRICE_FEEDS, PRICES
 
 
 def archived_prices(records: DataFrame, feeds: DataFrame) -> DataFrame:
-    """One price per date, feed location and product, from the workbook with most rows for it."""
-    history = history_of_towns(records, feeds.select(*TOWN, "location_key").distinct())
-    return with_price_labels(first_per_key(history, PRICES.keys, [F.desc("row_count"), "url"]))
+    """One price per date, feed location and product, from the workbook with most rows for it.
+
+    Each town's price is chosen before the join, since a town may be in every workbook and many
+    feeds.
+    """
+    order = [F.desc("row_count"), "url", *TOWN]
+    means = weekly_means(price_totals(records), TOWN)
+    best = first_per_key(means, [*TOWN, "date", "product"], order)
+    keyed = best.join(feeds.select(*TOWN, "location_key").distinct(), list(TOWN))
+    return with_price_labels(first_per_key(keyed, PRICES.keys, order))
 
 
 def restore_missing_prices(

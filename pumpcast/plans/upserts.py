@@ -61,7 +61,9 @@ def stage_and_merge(
     is written. Rows with a null in their key are added by every merge. So a job that finds its own
     batch half written only completes that write, and does not merge a second time.
     """
-    staged = warehouse.replace(staging, batch)
+    # The batch may be read from the staging table itself.
+    warehouse.rewrite(staging, batch)
+    staged = warehouse.read(staging)
     summary = summarize_batch(staged, table)
     if warehouse.finish_rewrite(table) == summary.fingerprint or not summary.rows:
         return summary

@@ -50,9 +50,10 @@ class Warehouse:
         """Open or start the warehouse at `root`; without one, a new one for this session only."""
         self.spark = spark
         self.root = SharedPath(spark, root) if root else session_folder(spark, "warehouse")
-        self.upstream = upstream
         if upstream and not SharedPath(spark, upstream).exists():
             raise FileNotFoundError(f"there is no folder {upstream}")
+        is_elsewhere = upstream and str(SharedPath(spark, upstream)) != str(self.root)
+        self.upstream = upstream if is_elsewhere else None
         names = [entry.name for entry in self.root.children()]
         self._is_claimed = CLAIMED in names
         if not self._is_claimed and any(name.endswith(".parquet") for name in names):

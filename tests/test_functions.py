@@ -123,6 +123,14 @@ def test_header_words_match_inside_words_but_not_across_cells(spark):
     assert evaluate(spark, headers.is_header_like, rows, CELLS) == [True, False, False]
 
 
+def test_the_quick_header_test_can_miss_no_spelling(spark):
+    pairs = re.compile("pr|ro|od|du|ut|to")
+    characters = map(chr, range(sys.maxunicode + 1))
+    assert not any(pairs.search(unicodedata.normalize("NFKD", each.lower())) for each in characters)
+    rows = [["UF", "Município", word] for word in ("pRoDuTo", "ＰＲＯＤＵＴＯ", "pro\u0301dutº", "𝐩roduto")]
+    assert all(evaluate(spark, headers.is_header_like, rows, CELLS))
+
+
 def test_an_earlier_column_rule_beats_an_earlier_cell(spark):
     def price_position(cells):
         return headers.column_position(cells, headers.COLUMN_RULES["price_pos"])

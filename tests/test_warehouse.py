@@ -8,6 +8,7 @@ import pytest
 
 from pumpcast import RejectedInput, Warehouse
 from pumpcast.plans.upserts import ambiguous_rows_log, stage_and_merge
+from pumpcast.plans.weather.staged import merge_weather
 from pumpcast.sources.scratch import Scratch, new_shared_path
 from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, WEATHER, WEATHER_STAGING
 from tests.support import Stop, day, files_by_folder, frame, tuples, write_table
@@ -105,6 +106,13 @@ def test_ambiguous_rows_are_quarantined_or_fail_a_strict_merge(stocked):
     assert tuples(stocked.read(ambiguous_rows_log(WEATHER)), "temp_max") == [(8.0,), (9.0,)]
 
 
+def test_a_warehouse_can_merge_its_own_staging_table(spark, stocked, target):
+    stocked.replace(WEATHER_STAGING, frame(spark, WEATHER_STAGING, BATCH))
+    merge_weather(spark, target, target=target)
+    assert highs(stocked) == MERGED
+    assert stocked.read(WEATHER_STAGING).count() == len(BATCH)
+
+
 def test_a_log_adds_to_upstream_and_a_repeated_run_replaces_itself(spark, warehouse, data_dir):
     write_table(data_dir, LISTING_PAGES, [{"page_id": 1}])
     for page_id, run in [(2, "monday"), (3, "tuesday"), (4, "tuesday")]:
