@@ -51,28 +51,40 @@ def parse_downloads(files: DataFrame, run_day: date, town: Town | None = None) -
     `sheet_idx`. Any other file gives one row, which has only its outcome. Without a `town`, all
     count. No sheet row is shuffled: the task that decodes a file also sums it up.
     """
+    judged = _sheet_records(files, run_day).withColumn("outcome", _row_outcome(town))
+    # Rows that give no price lose their details, and so collapse into one per file and outcome.
+    grain = ("sheet_idx", *TOWN, "date", "product")
+    is_ok = F.col("outcome") == OK
+    means = (
+        judged.withColumns({name: F.when(is_ok, F.col(name)) for name in (*grain, "price")})
+        .groupBy(*FILE, "outcome", *grain)
+        .agg(F.avg("price").alias("price"))
+    )
+    return _best_of_each_file(means)
+
+
+def _sheet_records(files: DataFrame, run_day: date) -> DataFrame:
+    """The rows of usable sheets as records. Any other sheet or file leaves a record of nulls."""
     content = F.when(call_succeeded(), F.col("content")).alias("content")
     blocks = read_sheet_blocks(files.select(*FILE, "status", content), top_rows=HEADER_DEPTH)
     sheets = with_layout(blocks.withColumn("header", first_header(F.col("top_rows"))))
-    rows = sheets.select("*", F.inline_outer(F.when(F.col("verdict") == OK, F.col("rows"))))
+    usable_rows = F.when(F.col("verdict") == OK, F.col("rows"))
+    return with_record(sheets.select("*", F.inline_outer(usable_rows)), run_day)
 
-    counts = (F.col("row_idx") > F.col("header_row")) & is_priced()
+
+def _row_outcome(town: Town | None) -> Column:
+    gives_price = (F.col("row_idx") > F.col("header_row")) & is_priced()
     outcomes = {
-        OK: town.matches() & counts if town else counts,
+        OK: (gives_price & town.matches()) if town else gives_price,
         **call_failures(),
         "unreadable": F.isnotnull("read_error"),
-        **{fault: F.col("verdict") == fault for fault in ("no_header", "missing_column")},
+        "no_rows": F.col("verdict") == OK,
     }
-    grain = ("sheet_idx", *TOWN, "date", "product")
-    is_ok = F.col("outcome") == OK
-    means = (
-        with_record(rows, run_day)
-        .withColumn("outcome", first_label(outcomes, "no_rows"))
-        .withColumns({name: F.when(is_ok, F.col(name)) for name in (*grain, "price")})
-        .groupBy(*FILE, "outcome", *grain)
-        .agg(F.avg("price").alias("price"))
-    )
+    return F.coalesce(first_label(outcomes), "verdict")
+
 
+def _best_of_each_file(means: DataFrame) -> DataFrame:
+    """The rows with their file's best outcome and, of prices, those of their town's first sheet."""
     progress = F.array_position(F.lit(OUTCOMES), F.col("outcome"))
     is_furthest = progress == F.max(progress).over(Window.partitionBy("file_id"))
     first_sheet = F.min("sheet_idx").over(Window.partitionBy("file_id", *TOWN))

@@ -38,7 +38,8 @@ def responses_of_runs(
     locations: DataFrame, responses: DataFrame, run_days: Collection[date]
 ) -> DataFrame:
     """Per `run_day` and geocoded key, its last response of that UTC day, or nulls without one."""
-    expected = geocoded_keys(locations).withColumn("run_day", F.explode(F.lit(sorted(run_days))))
+    each_day = F.explode(F.lit(sorted(set(run_days))))
+    expected = geocoded_keys(locations).withColumn("run_day", each_day)
     fetched = responses.where(
         present("location_key") & within_utc_days(F.col("fetched_at"), min(run_days), max(run_days))
     ).withColumn("run_day", utc_day("fetched_at"))
@@ -80,8 +81,8 @@ def load_weather(
     """
     locations = warehouse.read(LOCATIONS)
     require_geocoded(locations)
-    run_days = set(run_days)
-    run = "_".join(map(str, sorted({min(run_days), max(run_days)})))
+    first_day, last_day = min(run_days), max(run_days)
+    run = str(last_day) if first_day == last_day else f"{first_day}_{last_day}"
 
     with Scratch(warehouse.spark) as scratch:
         responses = responses_of_runs(locations, warehouse.read(WEATHER_RESPONSES), run_days)
@@ -91,7 +92,7 @@ def load_weather(
             forbid_rows(set_aside, "a location has no usable weather")
 
         batch = trailing_window(daily_rows(judged), days_back)
-        if len(run_days) > 1:
+        if first_day != last_day:
             batch = latest_per_key(batch, WEATHER.keys, ["ingested_at"])
         staged, quarantined = run_together(
             warehouse.spark,
@@ -101,7 +102,7 @@ def load_weather(
 
     summary = upsert_batch(warehouse, WEATHER, staged)
     publish_silver(warehouse.read(WEATHER))
-    log.info("%s: %d rows processed, %d locations set aside", run, summary.rows, quarantined)
+    log.info("weather: %d rows processed, %d locations set aside", summary.rows, quarantined)
     return summary
 
 

@@ -51,42 +51,54 @@ def _has_arrays(daily: Column) -> Column:
     return all_of(F.isnotnull(daily[name]) for name in ARRAYS)
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
-    """Give every response a `verdict`: `ok`, or the first thing that is wrong with it.
+def _with_parsed_body(responses: DataFrame) -> DataFrame:
+    """Parse each body into `daily` and its `dates`, and say whether it `fits` the declared schema.
 
-    A good response gets `days`, an array of `(date, temp_max, temp_min, precip_sum)`, and loses its
-    body. It is parsed once. Only a body that does not fit the declared schema is parsed again, with
-    less and less of a schema, to find out why.
+    Only a body that does not is parsed again, to find out why: as `untyped`, with measures of any
+    kind, and as `bare`, for its syntax alone.
     """
-    body, fits = F.when(call_succeeded(), F.col("body")), F.col("fits")
-    parsed = (
+    body = F.when(call_succeeded(), F.col("body"))
+    misfit = F.when(~F.col("fits"), body)
+    return (
         responses.withColumn("typed", _parse_sealed(body, _daily_field("double")))
         .withColumn("daily", F.get("typed", 0)["daily"])
         .withColumn("fits", _is_one_object("typed") & _has_arrays(F.col("daily")))
-        .withColumn("untyped", F.from_json(F.when(~fits, body), _daily_field("string"))["daily"])
-        .withColumn("bare", _parse_sealed(F.when(~fits, body)))
+        .withColumn("untyped", F.from_json(misfit, _daily_field("string"))["daily"])
+        .withColumn("bare", _parse_sealed(misfit))
         .withColumn("dates", F.transform(F.coalesce("untyped.time", "daily.time"), parse_iso_date))
     )
 
-    day_count = F.array_size("dates")
+
+def _faults() -> dict[str, Column]:
+    """What can be wrong with a parsed response, in the order in which it is looked for."""
+    misfits, day_count = ~F.col("fits"), F.array_size("dates")
     lengths = [
         F.coalesce(F.array_size(f"untyped.{name}"), F.array_size(f"daily.{name}"))
         for name in VARIABLES.values()
     ]
-    faults = {
+    return {
         **call_failures(),
-        "bad_json": ~fits & ~_is_one_object("bare"),
-        "missing_field": ~fits & ~_has_arrays(F.col("untyped")),
+        "bad_json": misfits & ~_is_one_object("bare"),
+        "missing_field": misfits & ~_has_arrays(F.col("untyped")),
         "unequal_lengths": any_of(length != day_count for length in lengths),
         "bad_date": F.array_size(F.array_distinct(F.array_compact("dates"))) < day_count,
-        "bad_value": ~fits,
+        "bad_value": misfits,
     }
+
+
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Give every response a `verdict`: `ok`, or the first thing that is wrong with it.
+
+    A good response gets `days`, an array of `(date, temp_max, temp_min, precip_sum)`, and loses its
+    body. Save the result before filtering it, or Spark parses the bodies again for the filter.
+    """
+    judged = _with_parsed_body(responses).withColumn("verdict", first_label(_faults(), OK))
     days = F.arrays_zip(
         F.col("dates").alias("date"),
         *[F.col(f"daily.{variable}").alias(measure) for measure, variable in VARIABLES.items()],
     )
     is_ok = F.col("verdict") == OK
-    return parsed.withColumn("verdict", first_label(faults, OK)).select(
+    return judged.select(
         *[name for name in responses.columns if name != "body"],
         F.when(~is_ok, F.col("body")).alias("body"),
         "verdict",

@@ -127,7 +127,8 @@ def test_the_quick_header_test_can_miss_no_spelling(spark):
     pairs = re.compile("pr|ro|od|du|ut|to")
     characters = map(chr, range(sys.maxunicode + 1))
     assert not any(pairs.search(unicodedata.normalize("NFKD", each.lower())) for each in characters)
-    rows = [["UF", "Município", word] for word in ("pRoDuTo", "ＰＲＯＤＵＴＯ", "pro\u0301dutº", "𝐩roduto")]
+    spellings = ["pRoDuTo", "ＰＲＯＤＵＴＯ", "pro\u0301dutº", "𝐩roduto"]
+    rows = [["UF", "Município", spelling] for spelling in spellings]
     assert all(evaluate(spark, headers.is_header_like, rows, CELLS))
 
 
