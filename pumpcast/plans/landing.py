@@ -1,11 +1,13 @@
 """Landing HTTP answers, so that no later step has to call again."""
 
-from datetime import datetime
+from datetime import date, datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpcast.functions.dates import within_utc_days
+from pumpcast.functions.statuses import call_succeeded
 from pumpcast.sources.warehouse import Warehouse
 from pumpcast.tables import Table
 
@@ -22,4 +24,12 @@ def land_answers(
     last_id = warehouse.read(log).agg(F.max(id_column)).first()[0] or 0
     new_id = F.monotonically_increasing_id() + (last_id + 1)
     stamped = answers.withColumns({id_column: new_id, "fetched_at": F.lit(fetched_at)})
-    return warehouse.record(log, stamped, f"{fetched_at:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
+    # The run's name starts with its UTC day, which lets readers skip the runs of earlier days.
+    run = f"{fetched_at.astimezone(timezone.utc):%Y-%m-%dT%H%M%S}-{uuid4().hex[:8]}"
+    return warehouse.record(log, stamped, run)
+
+
+def good_answers_of(warehouse: Warehouse, log: Table, day: date) -> DataFrame:
+    """The successful calls that a log holds from one UTC day, which a rerun need not repeat."""
+    answers = warehouse.read_log(log, since=day)
+    return answers.where(call_succeeded() & within_utc_days(F.col("fetched_at"), day, day))

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.functions.dates import within_utc_days
-from pumpcast.functions.statuses import call_succeeded
-from pumpcast.plans.landing import land_answers
+from pumpcast.plans.landing import good_answers_of, land_answers
 from pumpcast.plans.prices.feeds import PriceRun, new_links, with_cutoff, with_links
 from pumpcast.sources.http import CONNECTIONS, Transport, fetch_urls, http_get
 from pumpcast.sources.warehouse import Warehouse
@@ -44,8 +42,6 @@ def fetch_prices(
 
     linked = with_links(furthest_behind, pages, run.site_origin)
     wanted = linked.select(F.inline(new_links(F.col("cutoff")))).select("url").distinct()
-    landed = warehouse.read(PRICE_FILES).where(
-        call_succeeded() & within_utc_days(F.col("fetched_at"), run.run_day, run.run_day)
-    )
+    landed = good_answers_of(warehouse, PRICE_FILES, run.run_day)
     due = wanted.join(landed.select("url").distinct(), "url", "left_anti")
     return land_answers(warehouse, PRICE_FILES, fetch(due), run.run_time)

@@ -84,8 +84,9 @@ def load_weather(
     first_day, last_day = min(run_days), max(run_days)
     run = str(last_day) if first_day == last_day else f"{first_day}_{last_day}"
 
+    landed = warehouse.read_log(WEATHER_RESPONSES, since=first_day)
+    responses = responses_of_runs(locations, landed, run_days)
     with Scratch(warehouse.spark) as scratch:
-        responses = responses_of_runs(locations, warehouse.read(WEATHER_RESPONSES), run_days)
         judged = scratch.save(judge_responses(responses).drop("body"))
         set_aside = set_aside_locations(judged)
         if strict:

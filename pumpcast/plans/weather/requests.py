@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import any_of, present
-from pumpcast.functions.dates import within_utc_days
-from pumpcast.functions.statuses import call_failures, call_succeeded
+from pumpcast.functions.statuses import call_failures
 from pumpcast.operators.checks import forbid_rows, require_rows
-from pumpcast.plans.landing import land_answers
+from pumpcast.plans.landing import good_answers_of, land_answers
 from pumpcast.settings import DAYS_BACK, DEFAULT_RUN_DAY
 from pumpcast.sources.http import CONNECTIONS, Transport, fetch_urls, http_get
 from pumpcast.sources.parquet import read_table
@@ -90,12 +89,7 @@ def fetch_weather(
     require_geocoded(locations)
 
     place = F.struct(*PLACE).alias("place")
-    answered = (
-        warehouse.read(WEATHER_RESPONSES)
-        .where(call_succeeded() & within_utc_days(F.col("fetched_at"), run_day, run_day))
-        .select(place)
-        .distinct()
-    )
+    answered = good_answers_of(warehouse, WEATHER_RESPONSES, run_day).select(place).distinct()
     due = locations.select(place).distinct().join(answered, "place", "left_anti").select("place.*")
     requests = plan_requests(due, run_day, days_back).select(
         *PLACE, request_url(endpoint).alias("url")

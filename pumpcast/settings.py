@@ -6,6 +6,7 @@ command line passes today's UTC date.
 
 from datetime import date, datetime, time, timezone
 
+# The run day of a caller that names none.
 DEFAULT_RUN_DAY = date(2024, 3, 4)
 
 # Days before the run day that every weather load takes again, to pick up revised values.

@@ -1,20 +1,25 @@
 """Paths on whichever file system Spark is configured for."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+# The marker that Spark leaves in a folder once it has written all of it.
+COMPLETE = "_SUCCESS"
+
 
 class SharedPath:
     """A file or folder, reached through Hadoop so that HDFS and object stores work alike."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._text = str(path).rstrip("/")
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self._text}/{name}")
+        return SharedPath(self.spark, f"{self._text}/{name}")
 
     @property
     def name(self) -> str:
@@ -23,29 +28,38 @@ class SharedPath:
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        return self._ask("exists")
+        return _ask(self, "exists")
 
     def children(self) -> list["SharedPath"]:
         """The entries of this folder; none if it does not exist."""
-        entries = self._ask("listStatus") if self.exists() else []
+        entries = _ask(self, "listStatus") if self.exists() else []
         return [self / entry.getPath().getName() for entry in entries]
 
     def touch(self) -> None:
         """Leave an empty marker file here."""
-        self._ask("create", True).close()
+        _ask(self, "create", True).close()
 
-    def remove(self) -> None:
-        """Delete this file or folder. Only for paths that the running job made up and wrote."""
-        self._ask("delete", True)
-        self._ask("cancelDeleteOnExit")
+
+class PrivateFolder(SharedPath):
+    """A folder whose name this run has just made up. No other kind of path can be removed."""
+
+    def __init__(self, parent: SharedPath, label: str):
+        super().__init__(parent.spark, f"{parent}/{label}.{uuid4().hex}")
 
     def create_for_session(self) -> None:
-        """Create this folder, and have it deleted when the Spark application ends."""
-        self._ask("mkdirs")
-        self._ask("deleteOnExit")
-
-    def _ask(self, method: str, *arguments):
-        """Call a method of Hadoop's `FileSystem` on this path."""
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        file_system = path.getFileSystem(self._spark._jsc.hadoopConfiguration())
-        return getattr(file_system, method)(path, *arguments)
+        """Create the folder, and have it removed when the Spark application ends."""
+        _ask(self, "mkdirs")
+        _ask(self, "deleteOnExit")
+
+    def remove(self) -> None:
+        """Remove the folder, its marker first, so that it never looks whole while half gone."""
+        _ask(self / COMPLETE, "delete", False)
+        _ask(self, "delete", True)
+        _ask(self, "cancelDeleteOnExit")
+
+
+def _ask(path: SharedPath, method: str, *arguments):
+    """Call a method of Hadoop's `FileSystem` on a path."""
+    hadoop_path = getattr(path.spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    file_system = hadoop_path.getFileSystem(path.spark._jsc.hadoopConfiguration())
+    return getattr(file_system, method)(hadoop_path, *arguments)

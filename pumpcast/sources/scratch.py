@@ -5,24 +5,24 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpcast.sources.paths import SharedPath
+from pumpcast.sources.paths import PrivateFolder, SharedPath
 
 
-def new_shared_path(spark: SparkSession, purpose: str) -> SharedPath:
-    """A path of its own under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pumpcast-"))
-        shared = context.getCheckpointDir()
-    return SharedPath(spark, shared) / f"pumpcast-{purpose}-{uuid4().hex}"
+    if shared:
+        return shared
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pumpcast-"))
+    return context.getCheckpointDir()
 
 
-def session_folder(spark: SparkSession, purpose: str) -> SharedPath:
-    """A new shared folder that lasts until the Spark application ends."""
-    folder = new_shared_path(spark, purpose)
+def session_folder(spark: SparkSession, purpose: str) -> PrivateFolder:
+    """A new folder in the checkpoint folder, which lasts until the Spark application ends."""
+    folder = PrivateFolder(SharedPath(spark, checkpoint_dir(spark)), f"pumpcast-{purpose}")
     folder.create_for_session()
     return folder
 

@@ -1,14 +1,14 @@
 """The folder of Parquet tables that the jobs keep up to date."""
 
 from collections.abc import Collection
-from uuid import uuid4
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.errors import RunRefused
 from pumpcast.sources.parquet import literal_table, read_table, table_path
-from pumpcast.sources.paths import SharedPath
+from pumpcast.sources.paths import COMPLETE, PrivateFolder, SharedPath
 from pumpcast.sources.scratch import session_folder
 from pumpcast.tables import Table
 
@@ -22,8 +22,7 @@ UPSTREAM_RUN = "upstream"
 # Rows of up to this many months are written without a shuffle: each task makes a file per month.
 FEW_MONTHS = 4
 
-# Marker files: Spark finished writing a folder; a safety copy is spent; the root is a warehouse.
-COMPLETE = "_SUCCESS"
+# Marker files: a safety copy is spent; a folder is the root of a warehouse.
 PUBLISHED = "_PUBLISHED"
 CLAIMED = "_WAREHOUSE"
 
@@ -72,11 +71,24 @@ class Warehouse:
 
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """The table's current rows, of all months or only of the given ones."""
-        rows = self._log_rows(table) if table.is_log else self._current_rows(table)
+        if table.is_log:
+            return self.read_log(table)
+        rows = self._current_rows(table, months)
         if months is not None:
             rows = rows.where(F.col(MONTH).isin(*months))
         return rows.select(*table.columns)
 
+    def read_log(self, log: Table, since: date | None = None) -> DataFrame:
+        """A log's rows. With `since`, runs whose name starts with an earlier day are left out."""
+        if not self.holds(log):
+            return self._upstream_rows(log)
+        rows = self._scan(log, self._folder(log))
+        if since:
+            rows = rows.where((F.col(RUN) >= str(since)) | (F.col(RUN) == UPSTREAM_RUN))
+        rows = rows.drop(RUN)
+        is_taken_over = self.has_recorded(log, UPSTREAM_RUN)
+        return rows if is_taken_over else rows.unionByName(self._upstream_rows(log))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rebuild a table from rows that do not depend on it, and return it as stored."""
         self.finish_rewrite(table)
@@ -109,10 +121,9 @@ class Warehouse:
                 rows = rows.unionByName(_clustered(table, others))
             self._write(table, rows, self._folder(table))
             return
-        copy = self._copies(table) / f"{change_id}.{uuid4().hex}"
+        copy = PrivateFolder(self._copies(table), change_id)
         self._write(table, rows, copy)
         self._publish(table, copy)
-        (copy / COMPLETE).remove()
         copy.remove()
 
     def finish_rewrite(self, table: Table) -> str | None:
@@ -128,7 +139,7 @@ class Warehouse:
         """Store a run's rows in a log and return them. Repeating the run replaces them."""
         folder = self._folder(log) / f"{RUN}={run}"
         self._write(log, rows.select(*log.columns), folder)
-        return self._scan(log, folder)
+        return self._scan(log, folder).drop(RUN)
 
     def has_recorded(self, log: Table, run: str) -> bool:
         """Whether a run's rows are in a log, all of them."""
@@ -156,27 +167,25 @@ class Warehouse:
     def _publish(self, table: Table, copy: SharedPath) -> None:
         self._write(table, self._scan(table, copy), self._folder(table), bool(table.month_of))
 
-    def _scan(self, table: Table, folder: SharedPath) -> DataFrame:
-        schema = f"{table.ddl}, {MONTH} int" if table.month_of else table.ddl
-        return self.spark.read.schema(schema).parquet(str(folder))
+    def _scan(
+        self, table: Table, folder: SharedPath, months: Collection[int] | None = None
+    ) -> DataFrame:
+        """A folder's rows with their partition. `months` spares listing the files of others."""
+        reader = self.spark.read.schema(_stored_schema(table)).option("basePath", str(folder))
+        wanted = [folder / f"{MONTH}={month}" for month in months or ()]
+        paths = [path for path in wanted if path.exists()] or [folder]
+        return reader.parquet(*map(str, paths))
 
     def _upstream_rows(self, table: Table) -> DataFrame:
         if self.upstream and SharedPath(self.spark, table_path(self.upstream, table)).exists():
             return read_table(self.spark, self.upstream, table)
         return literal_table(self.spark, table)
 
-    def _log_rows(self, log: Table) -> DataFrame:
-        if not self.holds(log):
-            return self._upstream_rows(log)
-        rows = read_table(self.spark, str(self.root), log)
-        is_taken_over = self.has_recorded(log, UPSTREAM_RUN)
-        return rows if is_taken_over else rows.unionByName(self._upstream_rows(log))
-
-    def _current_rows(self, table: Table) -> DataFrame:
+    def _current_rows(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         copy = self._unpublished_copy(table)
         if copy is None:
             if self.holds(table):
-                return self._scan(table, self._folder(table))
+                return self._scan(table, self._folder(table), months)
             return _with_month(table, self._upstream_rows(table))
         rows = self._scan(table, copy)
         if table.month_of:
@@ -198,6 +207,12 @@ class Warehouse:
         )
 
 
+def _stored_schema(table: Table) -> str:
+    if table.is_log:
+        return f"{table.ddl}, {RUN} string"
+    return f"{table.ddl}, {MONTH} int" if table.month_of else table.ddl
+
+
 def _with_month(table: Table, rows: DataFrame) -> DataFrame:
     partition = [month_number(table.month_of).alias(MONTH)] if table.month_of else []
     return rows.select(*table.columns, *partition)

@@ -75,7 +75,8 @@ def sheet_rows(blocks: DataFrame) -> DataFrame:
 def _spread(files: DataFrame) -> DataFrame:
     """Use every core even if few files hold the bytes: decoding costs far more than moving."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if len(files.inputFiles()) < cores else files
+    # Counted in the JVM, since `inputFiles` would copy a large table's names over one by one.
+    return files.repartition(cores) if len(files._jdf.inputFiles()) < cores else files
 
 
 def _decode_batch(

@@ -9,7 +9,7 @@ import pytest
 from pumpcast import RejectedInput, Warehouse
 from pumpcast.plans.upserts import ambiguous_rows_log, stage_and_merge
 from pumpcast.plans.weather.staged import merge_weather
-from pumpcast.sources.scratch import Scratch, new_shared_path
+from pumpcast.sources.scratch import Scratch, checkpoint_dir
 from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, WEATHER, WEATHER_STAGING
 from tests.support import Stop, day, files_by_folder, frame, tuples, write_table
 
@@ -115,12 +115,13 @@ def test_a_warehouse_can_merge_its_own_staging_table(spark, stocked, target):
 
 def test_a_log_adds_to_upstream_and_a_repeated_run_replaces_itself(spark, warehouse, data_dir):
     write_table(data_dir, LISTING_PAGES, [{"page_id": 1}])
-    for page_id, run in [(2, "monday"), (3, "tuesday"), (4, "tuesday")]:
+    for page_id, run in [(2, str(JANUARY)), (3, str(MARCH)), (4, str(MARCH))]:
         warehouse.record(LISTING_PAGES, frame(spark, LISTING_PAGES, [{"page_id": page_id}]), run)
     assert tuples(warehouse.read(LISTING_PAGES), "page_id") == [(1,), (2,), (4,)]
     warehouse.take_over(LISTING_PAGES)
     for reader in (warehouse, Warehouse(spark, str(warehouse.root))):
         assert tuples(reader.read(LISTING_PAGES), "page_id") == [(1,), (2,), (4,)]
+        assert tuples(reader.read_log(LISTING_PAGES, since=MARCH), "page_id") == [(1,), (4,)]
 
 
 def test_a_folder_of_foreign_tables_is_never_written_to(spark, data_dir):
@@ -141,4 +142,4 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_shared_path(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+        checkpoint_dir(SimpleNamespace(conf={}, sparkContext=context))
