@@ -16,6 +16,9 @@ from pumpcast.tables import LISTING_PAGES, PRICE_FILES, WEATHER_RESPONSES, Table
 # The logs of HTTP answers, by the kind under which each is reported.
 FETCH_LOGS = {"weather": WEATHER_RESPONSES, "listing": LISTING_PAGES, "workbook": PRICE_FILES}
 
+# The state is three rows per hour, whatever the traffic.
+STATE_PARTITIONS = 4
+
 FETCH_HEALTH = Table(
     "fetch_health",
     {
@@ -47,10 +50,12 @@ def hourly_health(calls_by_kind: Mapping[str, DataFrame]) -> DataFrame:
 def start_fetch_health(
     warehouse: Warehouse, calls_by_kind: Mapping[str, DataFrame], every: str | None = None
 ) -> StreamingQuery:
-    """Keep the hourly counts stored. They grow with time, not with traffic, so they stay small."""
+    """Keep the hourly counts stored. They are few enough to be replaced whole by every batch."""
 
     def store(counts: DataFrame, _run: str) -> None:
         warehouse.replace(FETCH_HEALTH, counts)
 
     counts = hourly_health(calls_by_kind)
-    return start_stream(warehouse, "fetch_health", counts, store, every, output_mode="complete")
+    return start_stream(
+        warehouse, "fetch_health", counts, store, every, "complete", STATE_PARTITIONS
+    )

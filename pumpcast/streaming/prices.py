@@ -97,7 +97,11 @@ def start_price_workbooks(
 
 
 def start_link_watch(
-    warehouse: Warehouse, pages: DataFrame, site_origin: str = SITE_ORIGIN, every: str | None = None
+    warehouse: Warehouse,
+    pages: DataFrame,
+    site_origin: str = SITE_ORIGIN,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a register of when each workbook link was seen, and queue each new one once.
 
@@ -120,4 +124,4 @@ def start_link_watch(
                 warehouse.record(DOWNLOAD_QUEUE, changed.join(known, "url", "left_anti"), run)
             keep_best(warehouse, LINK_REGISTER, changed, greatest_first(["snapshot_count"]))
 
-    return start_stream(warehouse, "link_watch", register, store, every, output_mode="update")
+    return start_stream(warehouse, "link_watch", register, store, every, "update", state_partitions)

@@ -9,6 +9,7 @@ from pumpcast.sources.warehouse import Warehouse
 from pumpcast.tables import Table
 
 FILES_PER_BATCH = 1_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def arrivals(
@@ -26,17 +27,31 @@ def start_stream(
     store: Callable[[DataFrame, str], None],
     every: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream that hands each batch, and a run name for it, to `store`.
 
     With an interval such as "5 minutes" in `every` the stream keeps running. Without one it works
     through what has landed, and ends. A batch that is repeated gets the same run name again.
+
+    Every batch commits every partition of a stream's state, however empty. Their number is fixed
+    at the first start: `state_partitions`, or else the session's number of shuffle partitions.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, batch_id: store(batch, f"{name}-{batch_id}"))
         .option("checkpointLocation", str(warehouse.root / "_checkpoints" / name))
         .trigger(**trigger)
-        .start()
     )
+    if state_partitions is None:
+        return writer.start()
+
+    # A stream copies the session's settings when it starts, so they can be put back at once.
+    settings = rows.sparkSession.conf
+    usual = settings.get(SHUFFLE_PARTITIONS)
+    settings.set(SHUFFLE_PARTITIONS, state_partitions)
+    try:
+        return writer.start()
+    finally:
+        settings.set(SHUFFLE_PARTITIONS, usual)

@@ -112,3 +112,6 @@ def test_fetch_health(warehouse, sample_dir, arriving, run_with_crash):
     run_with_crash(health.start_fetch_health, warehouse, streams)
     expected = run_sql(sample_dir, statement("hourly_fetch_health"))
     assert_same_rows(warehouse.read(health.FETCH_HEALTH), expected)
+    state = warehouse.root / "_checkpoints" / "fetch_health" / "state" / "0"
+    assert sum(entry.name.isdigit() for entry in state.children()) == health.STATE_PARTITIONS
+    assert warehouse.spark.conf.get(runner.SHUFFLE_PARTITIONS) == "8"
