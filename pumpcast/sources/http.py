@@ -68,4 +68,6 @@ def fetch_urls(
 
     schema = StructType(list(requests.schema))
     schema.add("status", "integer").add("content", "binary").add("error", "string")
-    return requests.repartition(connections).mapInArrow(call_all, schema)
+    # Laid out by their content, the calls come in the same order on every attempt.
+    queues = requests.repartition(connections, *requests.columns)
+    return queues.sortWithinPartitions(*requests.columns).mapInArrow(call_all, schema)
