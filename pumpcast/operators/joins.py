@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Keys are counted in this many hash buckets, and a heavy bucket is cut into pieces no smaller than
+# this many rows.
+KEY_BUCKETS = 4096
+MIN_PIECE_ROWS = 100_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats. A column that a frame lacks is null."""
@@ -26,6 +31,33 @@ def hot_key_join(
     return joined.drop("key_hash")
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    min_piece_rows: int = MIN_PIECE_ROWS,
+) -> DataFrame:
+    """A `hot_key_join` that first counts the keys of `rows`, and salts the heavy ones itself.
+
+    Adaptive execution goes by compressed bytes, and so overlooks millions of near copies. This
+    goes by rows, for one more scan of the keys. Salting at most about doubles the lookup.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > min_piece_rows).collect())
+    piece_rows = max(min_piece_rows, sum(sizes.values()) // KEY_BUCKETS)
+    cuts = {number: size // piece_rows for number, size in sizes.items()}
+    heavy = ", ".join(f"{number}L, {count}L" for number, count in cuts.items() if count > 1)
+    if not heavy:
+        return hot_key_join(rows, lookup, keys, how)
+
+    pieces = F.coalesce(F.try_element_at(F.expr(f"map({heavy})"), bucket), F.lit(1))
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return hot_key_join(rows.withColumn("salt", salt), copies, [*keys, "salt"], how).drop("salt")
+
+
 def as_of_join(rows: DataFrame, updates: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
     """Give each row the latest non-null value, up to its own date, of every column of `updates`.
 

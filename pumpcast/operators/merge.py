@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import first_label
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import salted_join
 
 INSERT = "insert"
 UPDATE = "update"
@@ -37,7 +37,7 @@ def classify_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     staged = batch.groupBy(*keys).agg(F.count("*").alias("matches"))
     matched = staged.join(target.select(*keys).distinct(), list(keys))
     action = first_label({INSERT: F.isnull("matches"), AMBIGUOUS: F.col("matches") > 1}, UPDATE)
-    return hot_key_join(batch, matched, keys, "left").select(*batch.columns, action.alias("action"))
+    return salted_join(batch, matched, keys, "left").select(*batch.columns, action.alias("action"))
 
 
 def rows_to(action: str, classified: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _apply(
 ) -> DataFrame:
     values = F.struct(*[name for name in target.columns if name not in keys])
     updated = (
-        hot_key_join(target, updates.select(*keys, values.alias("staged")), keys, "left")
+        salted_join(target, updates.select(*keys, values.alias("staged")), keys, "left")
         .select(*keys, F.coalesce("staged", values).alias("current"))
         .select(*keys, "current.*")
     )

@@ -22,6 +22,9 @@ UPSTREAM_RUN = "upstream"
 # Rows of up to this many months are written without a shuffle: each task makes a file per month.
 FEW_MONTHS = 4
 
+# Near copies compress so well that, by bytes alone, a row group could grow too long for one task.
+ROW_GROUP_ROWS = 500_000
+
 # Marker files: a safety copy is spent; a folder is the root of a warehouse.
 PUBLISHED = "_PUBLISHED"
 CLAIMED = "_WAREHOUSE"
@@ -202,6 +205,7 @@ class Warehouse:
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
+            .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(str(folder), partitionBy=MONTH if table.month_of else None)
         )

@@ -3,12 +3,13 @@
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pumpcast.operators import merge
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import hot_key_join, salted_join
 from pumpcast.plans.audits import keys, sheets
 from pumpcast.plans.prices import archive, downloads, feeds
 from pumpcast.plans.reports import by_area, by_location, prices
@@ -18,6 +19,7 @@ from pumpcast.plans.weather.responses import judge_responses
 from pumpcast.settings import DEFAULT_RUN_DAY
 from pumpcast.sources.parquet import read_table
 from pumpcast.tables import LOCATIONS, PRICE_FILES, WEATHER, WEATHER_RESPONSES
+from tests.support import tuples
 
 
 def plan(rows, mode="simple") -> str:
@@ -31,6 +33,7 @@ def as_if_large(spark):
     """Settings under which nothing can be broadcast and a few kilobytes are a hot partition."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -67,6 +70,18 @@ def test_a_hot_join_key_is_split_over_tasks(spark, hot_rows, join):
     assert "skew=true" in plan(joined)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_spreads_a_heavy_key_and_changes_no_row(spark, hot_rows, hot_key):
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1g")
+    rows = hot_rows.withColumn("key", F.expr(f"if(key = 0, {hot_key}, key)"))
+    lookup = spark.range(100).selectExpr("id AS key", "-id AS found")
+    joined = salted_join(rows, lookup, ["key"], "left", min_piece_rows=200)
+    assert tuples(joined) == tuples(rows.join(lookup, "key", "left"))
+    per_task = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert max(per_task.values()) < per_task.total() / 5
+
+
 def test_repeats_are_dropped_before_the_only_shuffle(spark, small_dir):
     for rows, reducer in [
         (models.silver_weather_daily(spark, small_dir), "partial_max"),
