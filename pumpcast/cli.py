@@ -119,6 +119,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     shared.add_argument("--days-back", type=int, default=settings.DAYS_BACK)
     shared.add_argument("--lookback-weeks", type=int, default=settings.LOOKBACK_WEEKS)
     shared.add_argument("--site-origin", default=settings.SITE_ORIGIN, help="for relative links")
+    shared.add_argument("--day-first", action="store_true", help="read 06/01/2024 as 6 January")
     shared.add_argument("--connections", type=int, default=CONNECTIONS, help="HTTP calls at once")
     shared.add_argument("--strict", action="store_true", help="fail instead of quarantining")
 
@@ -137,7 +138,9 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     options = parser.parse_args(arguments)
     now = None if options.run_day else datetime.now(timezone.utc)
     run_day = options.run_day or now.date()
-    options.run = PriceRun(run_day, options.lookback_weeks, options.site_origin, started_at=now)
+    options.run = PriceRun(
+        run_day, options.lookback_weeks, options.site_origin, options.day_first, started_at=now
+    )
     return options
 
 

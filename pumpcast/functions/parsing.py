@@ -33,12 +33,15 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(_has_form(text, ISO_DATE), text.try_cast("date"))
 
 
-def parse_sheet_date(text: Column) -> Column:
-    """A date as sheets hold it: yyyy-MM-dd with an optional time, else M/d/yyyy, else d/M/yyyy."""
-    month_first = F.regexp_replace(text, SLASH_DATE, "$3-$1-$2").try_cast("date")
-    day_first = F.regexp_replace(text, SLASH_DATE, "$3-$2-$1").try_cast("date")
+def parse_sheet_date(text: Column, day_first: bool = False) -> Column:
+    """A date as sheets hold it: yyyy-MM-dd with an optional time, else M/d/yyyy, else d/M/yyyy.
+
+    `day_first` swaps the last two, which decides what a date such as `06/01/2024` means.
+    """
+    orders = ["$3-$2-$1", "$3-$1-$2"] if day_first else ["$3-$1-$2", "$3-$2-$1"]
+    readings = [F.regexp_replace(text, SLASH_DATE, order).try_cast("date") for order in orders]
     iso = F.when(_has_form(text, f"{ISO_DATE}(?:{CLOCK})?"), text.try_cast("date"))
-    return iso.when(_has_form(text, SLASH_DATE), F.coalesce(month_first, day_first))
+    return iso.when(_has_form(text, SLASH_DATE), F.coalesce(*readings))
 
 
 def parse_instant(text: Column) -> Column:

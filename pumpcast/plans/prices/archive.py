@@ -48,7 +48,9 @@ def sheet_layouts(rows: DataFrame) -> DataFrame:
     return with_layout(rows.select(*SHEET).distinct().join(find_headers(rows), SHEET, "left"))
 
 
-def price_records(rows: DataFrame, scratch: Scratch, run_day: date | None) -> DataFrame:
+def price_records(
+    rows: DataFrame, scratch: Scratch, run_day: date | None, day_first: bool = False
+) -> DataFrame:
     """Every row below the header of a usable sheet, typed, whether or not it holds a price.
 
     The layouts are saved before they are joined back. While they are small the cells are then not
@@ -56,7 +58,8 @@ def price_records(rows: DataFrame, scratch: Scratch, run_day: date | None) -> Da
     """
     usable = with_layout(find_headers(rows)).where(F.col("verdict") == OK)
     layouts = scratch.save(usable.select(*SHEET, "header_row", *COLUMN_RULES))
-    return with_record(hot_key_join(rows, layouts, SHEET).where("row_idx > header_row"), run_day)
+    below_header = hot_key_join(rows, layouts, SHEET).where("row_idx > header_row")
+    return with_record(below_header, run_day, day_first)
 
 
 def read_price_records(

@@ -43,7 +43,9 @@ UNREADABLE_FILES = Table(
 )
 
 
-def parse_downloads(files: DataFrame, run_day: date, town: Town | None = None) -> DataFrame:
+def parse_downloads(
+    files: DataFrame, run_day: date, town: Town | None = None, day_first: bool = False
+) -> DataFrame:
     """Decode each download once, and reduce it to its prices or to the reason why it has none.
 
     A file with prices gives one row per town, date and product, with `outcome` ok and the plain
@@ -51,7 +53,8 @@ def parse_downloads(files: DataFrame, run_day: date, town: Town | None = None) -
     `sheet_idx`. Any other file gives one row, which has only its outcome. Without a `town`, all
     count. No sheet row is shuffled: the task that decodes a file also sums it up.
     """
-    judged = _sheet_records(files, run_day).withColumn("outcome", _row_outcome(town))
+    records = with_record(_laid_out_rows(files), run_day, day_first)
+    judged = records.withColumn("outcome", _row_outcome(town))
     # Rows that give no price lose their details, and so collapse into one per file and outcome.
     grain = ("sheet_idx", *TOWN, "date", "product")
     is_ok = F.col("outcome") == OK
@@ -63,13 +66,13 @@ def parse_downloads(files: DataFrame, run_day: date, town: Town | None = None) -
     return _best_of_each_file(means)
 
 
-def _sheet_records(files: DataFrame, run_day: date) -> DataFrame:
-    """The rows of usable sheets as records. Any other sheet or file leaves a record of nulls."""
+def _laid_out_rows(files: DataFrame) -> DataFrame:
+    """The rows of usable sheets with their layout. Any other sheet or file leaves one blank."""
     content = F.when(call_succeeded(), F.col("content")).alias("content")
     blocks = read_sheet_blocks(files.select(*FILE, "status", content), top_rows=HEADER_DEPTH)
     sheets = with_layout(blocks.withColumn("header", first_header(F.col("top_rows"))))
     usable_rows = F.when(F.col("verdict") == OK, F.col("rows"))
-    return with_record(sheets.select("*", F.inline_outer(usable_rows)), run_day)
+    return sheets.select("*", F.inline_outer(usable_rows))
 
 
 def _row_outcome(town: Town | None) -> Column:

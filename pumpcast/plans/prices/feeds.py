@@ -21,11 +21,12 @@ MAX_LINKS = 40
 
 @dataclass(frozen=True)
 class PriceRun:
-    """The parameters of one run of the price jobs."""
+    """The parameters of one run of the price jobs. `day_first` is how to read `06/01/2024`."""
 
     run_day: date = DEFAULT_RUN_DAY
     lookback_weeks: int = LOOKBACK_WEEKS
     site_origin: str = SITE_ORIGIN
+    day_first: bool = False
     started_at: datetime | None = None
 
     @property

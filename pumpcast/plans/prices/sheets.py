@@ -52,7 +52,7 @@ def with_layout(sheets: DataFrame) -> DataFrame:
     return located.withColumn("verdict", first_label(faults, OK))
 
 
-def with_record(rows: DataFrame, run_day: date | None) -> DataFrame:
+def with_record(rows: DataFrame, run_day: date | None, day_first: bool = False) -> DataFrame:
     """Read `cells` at their layout's positions into cleaned labels, `product`, `date` and `price`.
 
     Which column gives the date is decided per sheet: the week's end, else its start, else none,
@@ -70,7 +70,7 @@ def with_record(rows: DataFrame, run_day: date | None) -> DataFrame:
         "date_text": trim_space(cell(date_position)),
         "price_text": trim_space(cell("price_pos")),
     }
-    written_date = parse_sheet_date(F.col("date_text"))
+    written_date = parse_sheet_date(F.col("date_text"), day_first)
     values = {
         "product": classify_product(F.col("product_label")),
         "date": F.when(F.isnull(date_position), run_day).otherwise(written_date),

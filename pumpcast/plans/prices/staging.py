@@ -141,7 +141,7 @@ def stage_prices(
 
         links = feeds.select("entity", *TOWN, "location_key", "cutoff", F.inline("links"))
         downloads = last_downloads(warehouse.read(PRICE_FILES), links, scratch)
-        parsed = scratch.save(parse_downloads(downloads, run.run_day))
+        parsed = scratch.save(parse_downloads(downloads, run.run_day, day_first=run.day_first))
         tried = try_links(links, parsed)
         chosen, skipped = run_together(
             warehouse.spark,

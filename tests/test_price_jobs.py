@@ -8,9 +8,10 @@ import pytest
 from pumpcast import Warehouse
 from pumpcast.plans.audits.prices import reissued_workbook_prices
 from pumpcast.plans.prices import downloads, load
+from pumpcast.plans.prices.restore import restore_missing_prices
 from pumpcast.tables import INGESTION_STATE, PRICES
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, dicts, read_rows
 from tests.worlds import write_price_site
 
 
@@ -116,6 +117,13 @@ def test_catch_up_price_feeds(spark, site_dir, world, target):
     assert_same_rows(stored.read(INGESTION_STATE), world.state_after(runs))
 
 
+def test_restoring_prices_only_adds_rows_and_only_once(spark, small_dir, target):
+    added = dicts(restore_missing_prices(spark, small_dir, target=target).drop("url"))
+    assert added
+    assert restore_missing_prices(spark, small_dir, target=target).isEmpty()
+    assert_same_rows(Warehouse(spark, target).read(PRICES), read_rows(small_dir, PRICES) + added)
+
+
 def test_skipped_price_links(spark, site_dir, world):
     expected = [
         {"entity": feed["entity"], "link_pos": position, "url": url, "reason": reason}

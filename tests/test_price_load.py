@@ -65,6 +65,13 @@ def test_an_undated_link_passes_the_cutoff_and_moves_the_bookmark_back(site, war
     assert (loaded(warehouse), bookmarks(warehouse)) == ([(OLDEST, 4.5)], [OLDEST])
 
 
+def test_a_run_can_read_dates_day_first(site, warehouse):
+    site.publish(week_url(NEWEST), weekly_workbook("06/01/2024", 6.0))
+    site.land()
+    load.load_main_feed(warehouse, PriceRun(RUN.run_day, day_first=True))
+    assert loaded(warehouse) == [(OLDEST, 6.0)]
+
+
 def test_links_beyond_the_fortieth_are_not_looked_at(spark, site, data_dir):
     site.links[:0] = [week_url(f"{year}-01-06") for year in range(1980, 2020)]
     site.land()

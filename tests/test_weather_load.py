@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from pumpcast import RejectedInput, RunRefused
-from pumpcast.plans.weather import load, responses, text
+from pumpcast.plans.weather import backfill, load, responses, text
 from pumpcast.tables import LOCATIONS, WEATHER, WEATHER_RESPONSES, WEATHER_STAGING, WEATHER_TEXT
 from tests.sites import place, response, weather_body
 from tests.support import at, day, frame, tuples, write_table
@@ -143,6 +143,15 @@ def test_a_replay_equals_the_runs_one_after_another(spark, data_dir, warehouse):
     assert highs(replayed)[1:3] == [("2024-02-27", 27), ("2024-02-28", 30)]
 
 
+@pytest.mark.usefixtures("landed")
+def test_restoring_adds_missing_days_but_no_forecast_and_no_revision(spark, warehouse, target):
+    backfill.restore_missing_weather(spark, warehouse.upstream, target=target)
+    assert backfill.restore_missing_weather(spark, warehouse.upstream, target=target).isEmpty()
+    added = [("2024-02-27", 9), ("2024-02-28", 30), ("2024-03-01", None)]
+    kept = [("2024-01-01", 1.0), ("2024-02-29", 1.0), ("2024-02-29", 1.0)]
+    assert highs(warehouse.read(WEATHER).where("location_key = 'a'")) == sorted(added + kept)
+
+
 @pytest.mark.usefixtures("landed")
 def test_strict_and_refused_runs_write_nothing(spark, data_dir, target):
     with pytest.raises(RejectedInput, match="no usable weather"):
