@@ -35,6 +35,16 @@ class SharedPath:
         entries = _ask(self, "listStatus") if self.exists() else []
         return [self / entry.getPath().getName() for entry in entries]
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return _ask(self, "getFileStatus").getLen()
+
+    def rename(self, name: str) -> None:
+        """Give this file another name in its folder."""
+        renamed = SharedPath(self.spark, self._text.rpartition("/")[0]) / name
+        if not _ask(self, "rename", _hadoop_path(renamed)):
+            raise OSError(f"could not rename {self} to {name}")
+
     def touch(self) -> None:
         """Leave an empty marker file here."""
         _ask(self, "create", True).close()
@@ -58,8 +68,12 @@ class PrivateFolder(SharedPath):
         _ask(self, "cancelDeleteOnExit")
 
 
+def _hadoop_path(path: SharedPath):
+    return getattr(path.spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+
+
 def _ask(path: SharedPath, method: str, *arguments):
     """Call a method of Hadoop's `FileSystem` on a path."""
-    hadoop_path = getattr(path.spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    hadoop_path = _hadoop_path(path)
     file_system = hadoop_path.getFileSystem(path.spark._jsc.hadoopConfiguration())
     return getattr(file_system, method)(hadoop_path, *arguments)
