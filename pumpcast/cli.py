@@ -3,32 +3,44 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pumpcast import settings
 from pumpcast.errors import RejectedInput, RunRefused
 from pumpcast.plans.daily import run_day_jobs, summarize_tables
+from pumpcast.plans.full_run import fetch_and_load_day
 from pumpcast.plans.locations.load import load_locations
 from pumpcast.plans.prices.feeds import PriceRun
 from pumpcast.plans.prices.fetch import fetch_prices
+from pumpcast.plans.prices.limits import DAILY_LIMITS, NO_LIMITS, Limits
 from pumpcast.plans.prices.load import load_all_feeds, load_main_feed
-from pumpcast.plans.prices.policies import BACKFILL, CATCH_UP, ONE_FILE
+from pumpcast.plans.prices.policies import CATCH_UP, IN_PAGE_ORDER
 from pumpcast.plans.star.checks import check_star
 from pumpcast.plans.star.models import build_star
+from pumpcast.plans.star.staleness import compare_published
+from pumpcast.plans.weather.backfill import backfill_weather
 from pumpcast.plans.weather.load import load_weather
-from pumpcast.plans.weather.requests import fetch_weather
+from pumpcast.plans.weather.requests import ENDPOINT, fetch_weather
+from pumpcast.plans.weather.text import load_weather_text
 from pumpcast.session import build_session
 from pumpcast.sources.csv import read_csv
-from pumpcast.sources.http import CONNECTIONS
+from pumpcast.sources.http import CONNECTIONS, fetch_urls
 from pumpcast.sources.warehouse import Warehouse
-from pumpcast.tables import INGESTION_STATE, LOCATIONS, PRICE_FEEDS, SOURCE_TABLES
+from pumpcast.tables import INGESTION_STATE, LOCATIONS, PRICE_FEEDS, SOURCE_TABLES, WEATHER_TEXT
 
 log = logging.getLogger("pumpcast")
 
 CHECKS_FAILED = 1
 REFUSED = 3
 
-POLICIES = {"one-file": ONE_FILE, "backfill": BACKFILL, "catch-up": CATCH_UP}
+# The ways to load all feeds: a policy, and how many workbooks a feed loads in one run.
+FEED_MODES = {
+    "one-file": (IN_PAGE_ORDER, 1),
+    "backfill": (IN_PAGE_ORDER, None),
+    "catch-up": (CATCH_UP, 1),
+}
 
 
 def _take_over(warehouse: Warehouse, _options: argparse.Namespace) -> None:
@@ -48,21 +60,32 @@ def _load_feeds(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _fetch_weather(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Call the weather service for every geocoded location, and land the answers."""
+    """Call the weather service for every geocoded location, and fail if any call does."""
     fetch_weather(
         warehouse,
         warehouse.read(LOCATIONS),
         options.run.run_time,
         options.days_back,
-        connections=options.connections,
-        strict=options.strict,
+        transport=options.transport,
+        strict=not options.lenient,
     )
 
 
 def _fetch_prices(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Download the listing pages and their new workbooks."""
     feeds, state = warehouse.read(PRICE_FEEDS), warehouse.read(INGESTION_STATE)
-    fetch_prices(warehouse, feeds, state, options.run, connections=options.connections)
+    fetch_prices(warehouse, feeds, state, options.run, transport=options.transport)
+
+
+def _backfill_weather(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Fetch and add the days that bronze weather lacks before the trailing window."""
+    service = {"transport": options.transport, "endpoint": options.endpoint}
+    backfill_weather(warehouse, options.run.run_time, options.days_back, **service)
+
+
+def _load_weather_text(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Type the weather rows that arrived as text, and add the valid ones to bronze."""
+    load_weather_text(warehouse, warehouse.read(WEATHER_TEXT), options.strict)
 
 
 def _load_weather(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -73,7 +96,9 @@ def _load_weather(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _load_prices(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge new workbooks into bronze, and move the bookmarks."""
     if options.all_feeds:
-        load_all_feeds(warehouse, options.run, POLICIES[options.all_feeds])
+        policy, files = FEED_MODES[options.all_feeds]
+        limits = replace(options.run.limits, files=getattr(options, "files", files))
+        load_all_feeds(warehouse, replace(options.run, limits=limits), policy)
     else:
         load_main_feed(warehouse, options.run)
 
@@ -90,10 +115,24 @@ def _check(warehouse: Warehouse, _options: argparse.Namespace) -> int:
     return 0 if outcome.passed else CHECKS_FAILED
 
 
-def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run or resume both loads, the build and the checks."""
-    run_day_jobs(warehouse, options.run, options.days_back)
+def _check_gold(warehouse: Warehouse, _options: argparse.Namespace) -> int:
+    """Compare the gold fact with silver. The exit status is 1 if it has fallen behind."""
+    stale = compare_published(warehouse.spark, str(warehouse.root))
+    problems = dict(stale.groupBy("problem").count().collect())
+    log.info("rows on which gold is behind: %s", problems or "none")
+    return CHECKS_FAILED if problems else 0
+
+
+def _daily(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Run or resume both loads, the build and the checks. The exit status is 3 after a refusal."""
+    weather = {"days_back": options.days_back, "strict": options.strict}
+    if options.fetch:
+        outcome = fetch_and_load_day(warehouse, options.run, transport=options.transport, **weather)
+        refused = outcome.refused
+    else:
+        refused = run_day_jobs(warehouse, options.run, **weather)
     summarize_tables(warehouse).show(truncate=False)
+    return REFUSED if refused else 0
 
 
 COMMANDS = {
@@ -102,14 +141,24 @@ COMMANDS = {
     "load-feeds": _load_feeds,
     "fetch-weather": _fetch_weather,
     "fetch-prices": _fetch_prices,
+    "backfill-weather": _backfill_weather,
     "load-weather": _load_weather,
+    "load-weather-text": _load_weather_text,
     "load-prices": _load_prices,
     "build": _build,
     "check": _check,
+    "check-gold": _check_gold,
     "daily": _daily,
 }
 
 
+def limit(text: str) -> int | None:
+    """A positive number, or None for `off`."""
+    if text != "off" and int(text) < 1:
+        raise ValueError(text)
+    return None if text == "off" else int(text)
+
+
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     """The options of a command. Without `--run-day` the run is stamped with the present."""
     shared = argparse.ArgumentParser(add_help=False)
@@ -122,6 +171,12 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     shared.add_argument("--day-first", action="store_true", help="read 06/01/2024 as 6 January")
     shared.add_argument("--connections", type=int, default=CONNECTIONS, help="HTTP calls at once")
     shared.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+    shared.add_argument("--buckets", type=int, help="parts per month, for a new warehouse")
+    shared.add_argument("--daily-limits", action="store_true", help=f"start from {DAILY_LIMITS}")
+    limit_names = [field.name for field in fields(Limits)]
+    for name in limit_names:
+        flag = f"--max-{name.replace('_', '-')}"
+        shared.add_argument(flag, dest=name, type=limit, default=argparse.SUPPRESS, metavar="N|off")
 
     parser = argparse.ArgumentParser(prog="pumpcast")
     choices = parser.add_subparsers(dest="command", required=True)
@@ -131,16 +186,26 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     }
     commands["load-locations"].add_argument("csv_folder")
     commands["load-feeds"].add_argument("csv_folder")
+    commands["fetch-weather"].add_argument(
+        "--lenient", action="store_true", help="land failed calls without failing"
+    )
+    commands["backfill-weather"].add_argument("--endpoint", default=ENDPOINT)
+    commands["daily"].add_argument(
+        "--fetch", action="store_true", help="make the day's calls first, and load every feed"
+    )
     commands["load-prices"].add_argument(
-        "--all-feeds", choices=POLICIES, help="load every feed, not just the main one, in this way"
+        "--all-feeds", choices=FEED_MODES, help="load every feed, not just the main one"
     )
 
     options = parser.parse_args(arguments)
     now = None if options.run_day else datetime.now(timezone.utc)
     run_day = options.run_day or now.date()
+    given = {name: getattr(options, name) for name in limit_names if name in options}
+    limits = replace(DAILY_LIMITS if options.daily_limits else NO_LIMITS, **given)
     options.run = PriceRun(
-        run_day, options.lookback_weeks, options.site_origin, options.day_first, started_at=now
+        run_day, options.lookback_weeks, options.site_origin, options.day_first, now, limits
     )
+    options.transport = partial(fetch_urls, connections=options.connections)
     return options
 
 
@@ -149,7 +214,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), options.warehouse, options.upstream)
+    warehouse = Warehouse(build_session(), options.warehouse, options.upstream, options.buckets)
     try:
         return COMMANDS[options.command](warehouse, options) or 0
     except (RunRefused, RejectedInput) as refusal:

@@ -1,6 +1,8 @@
 """Recognising the header of a price table, and locating its columns."""
 
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Callable, Iterable, Sequence
+from itertools import filterfalse
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +10,6 @@ from pyspark.sql import functions as F
 from pumpcast.functions.conditions import all_of, any_of
 from pumpcast.functions.text import fold
 
-# A header lies within this many rows from the top of its sheet.
-HEADER_DEPTH = 120
-
 # A header row names the state, by either word, the product and the municipality.
 HEADER_WORDS = [("estado", "uf"), ("produto",), ("municip",)]
 
@@ -35,22 +34,26 @@ def has_header_words(folded_text: Column) -> Column:
     return all_of(any_of(map(folded_text.contains, choices)) for choices in HEADER_WORDS)
 
 
+def may_be_header(cells: Column) -> Column:
+    """A cheap test that every header-like row passes, and nearly no other."""
+    return F.concat_ws("|", cells).rlike(MAY_NAME_PRODUCT)
+
+
 def is_header_like(cells: Column) -> Column:
     """Whether a row's cells between them hold the words of a header. A title can qualify."""
-    text = F.concat_ws("|", cells)
     # Passing the text through a one-element array folds it once, not once per word.
-    return text.rlike(MAY_NAME_PRODUCT) & F.exists(F.array(fold(text)), has_header_words)
+    return may_be_header(cells) & F.exists(F.array(fold(F.concat_ws("|", cells))), has_header_words)
 
 
-def first_header(rows: Column) -> Column:
-    """The first header-like element of an ordered array of `(row_idx, cells)`, or null."""
+def header_test() -> Callable[[Iterable[str]], bool]:
+    """`is_header_like` for a row's values, for the decoder to apply as the rows stream past."""
 
-    def keep_first(found: Column, row: Column) -> Column:
-        qualifies = (row["row_idx"] < HEADER_DEPTH) & is_header_like(row["cells"])
-        return F.coalesce(found, F.when(qualifies, row))
+    def is_header(values: Iterable[str]) -> bool:
+        text = unicodedata.normalize("NFKD", "|".join(values).lower())
+        text = "".join(filterfalse(unicodedata.combining, text))
+        return all(any(word in text for word in choices) for choices in HEADER_WORDS)
 
-    nothing = F.lit(None).cast("struct<row_idx: int, cells: array<string>>")
-    return F.aggregate(rows, nothing, keep_first)
+    return is_header
 
 
 def column_position(folded_cells: Column, rules: Sequence[Sequence[str]]) -> Column:

@@ -8,21 +8,21 @@ An edge is a pair `(node, parent)` in which the parent is the smaller of the two
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import salted_join
 from pumpcast.sources.scratch import Scratch
 
 
 def link_by_shared(members: DataFrame, node: str, token: str) -> DataFrame:
     """Edges that connect all nodes sharing a token: one per node, to the least, not all pairs."""
     least = members.groupBy(token).agg(F.min(node).alias("parent"))
-    return hot_key_join(members, least, [token]).select(F.col(node).alias("node"), "parent")
+    return salted_join(members, least, [token]).select(F.col(node).alias("node"), "parent")
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Move edges until every parent is the least node of its component, which has no row."""
     edges = scratch.save(_tidy(edges))
     while not _is_star_forest(edges):
-        edges = scratch.save(_small_star(_large_star(edges)))
+        edges = scratch.save(_small_star(scratch.save(_large_star(edges))))
     return edges
 
 
@@ -37,13 +37,13 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's children on to that node's least parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    moved = hot_key_join(edges, grandparents, ["parent"], "left")
+    moved = salted_join(edges, grandparents, ["parent"], "left")
     return _tidy(moved.select("node", F.coalesce("least", "parent").alias("parent")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and all of its parents, to its least parent."""
-    moved = hot_key_join(edges, _least_parents(edges), ["node"])
+    moved = salted_join(edges, _least_parents(edges), ["node"])
     return _tidy(moved.selectExpr("if(parent = least, node, parent) AS node", "least AS parent"))
 
 

@@ -7,7 +7,7 @@ from pumpcast.errors import RunRefused
 from pumpcast.plans.prices.feeds import with_links
 from pumpcast.plans.weather.requests import geocoded_locations
 from pumpcast.settings import SITE_ORIGIN
-from pumpcast.sources.parquet import read_table
+from pumpcast.sources.warehouse import read_table, read_with_runs
 from pumpcast.tables import LISTING_PAGES, LOCATIONS, PRICE_FEEDS
 
 
@@ -38,7 +38,7 @@ def run_guards(
     report = guard_report(
         read_table(spark, data_dir, LOCATIONS),
         read_table(spark, data_dir, PRICE_FEEDS),
-        read_table(spark, data_dir, LISTING_PAGES),
+        read_with_runs(spark, data_dir, LISTING_PAGES),
         site_origin,
     )
     if strict:

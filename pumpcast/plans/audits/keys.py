@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pumpcast.functions.conditions import present
 from pumpcast.operators.checks import orphan_rows
 from pumpcast.operators.joins import union_all
-from pumpcast.sources.parquet import read_table
+from pumpcast.sources.warehouse import read_table
 from pumpcast.tables import LOCATIONS, PRICES, PRICES_STAGING, WEATHER, WEATHER_STAGING, Table
 
 KEYED_TABLES = (LOCATIONS, WEATHER, WEATHER_STAGING, PRICES, PRICES_STAGING)

@@ -10,16 +10,23 @@ from pumpcast.functions.dates import DAYS_PER_WEEK, week_end
 from pumpcast.functions.products import PRODUCT_WORDS
 from pumpcast.functions.statuses import call_succeeded
 from pumpcast.operators.checks import broken_rules, repeated_keys
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import hot_key_join, salted_join
 from pumpcast.operators.series import find_gaps
+from pumpcast.plans.landing import answers_by_id
 from pumpcast.plans.prices.bookmarks import with_bookmark
-from pumpcast.plans.prices.downloads import parse_downloads, parsed_prices
+from pumpcast.plans.prices.downloads import (
+    best_sheets,
+    parsed_prices,
+    priced_sheets_cut,
+    sheet_means,
+)
+from pumpcast.plans.prices.limits import DAILY_LIMITS, Limits, warn_of_cuts
 from pumpcast.plans.prices.sheets import PRICE_LABELS, RIO_DE_JANEIRO, Town
 from pumpcast.plans.star.facts import price_facts
 from pumpcast.plans.star.models import price_fact_table
 from pumpcast.settings import DEFAULT_RUN_DAY
-from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
+from pumpcast.sources.warehouse import RUN, read_table, read_with_runs
 from pumpcast.tables import INGESTION_STATE, PRICE_FEEDS, PRICE_FILES, PRICES
 
 # Means that differ by no more than this are the same price.
@@ -78,10 +85,10 @@ def suspect_prices(bronze: DataFrame) -> DataFrame:
 
 
 def downloaded_again(files: DataFrame) -> DataFrame:
-    """The good downloads of urls that have several. They are picked by id, which is never hot."""
+    """From their log, the good downloads of urls that have several. No other's bytes are moved."""
     good = files.where(call_succeeded())
-    ids = hot_key_join(good.select("url", "file_id"), repeated_keys(good, "url"), ["url"])
-    return good.join(ids.select("file_id"), "file_id", "left_semi")
+    ids = salted_join(good.select("url", "file_id", RUN), repeated_keys(good, "url"), ["url"])
+    return answers_by_id(good, "file_id", ids)
 
 
 def reissue_changes(prices: DataFrame) -> DataFrame:
@@ -138,8 +145,10 @@ def reissued_workbook_prices(
     *,
     town: Town = RIO_DE_JANEIRO,
     run_day: date = DEFAULT_RUN_DAY,
+    limits: Limits = DAILY_LIMITS,
 ) -> DataFrame:
     """Prices that the publisher changed under the same link, which no bookmark would reload."""
-    files = downloaded_again(read_table(spark, data_dir, PRICE_FILES))
-    prices = parsed_prices(parse_downloads(files, run_day, town))
-    return reissue_changes(Scratch(spark).save(prices))
+    files = downloaded_again(read_with_runs(spark, data_dir, PRICE_FILES))
+    means = Scratch(spark).save(sheet_means(files, run_day, town))
+    warn_of_cuts(priced_sheets_cut(means, limits), "sheets")
+    return reissue_changes(parsed_prices(best_sheets(means, limits)))

@@ -11,11 +11,11 @@ from pumpcast.functions.statuses import OK
 from pumpcast.functions.text import normalize_text, row_text
 from pumpcast.operators.joins import hot_key_join
 from pumpcast.plans.prices.archive import SHEET, find_headers, listed_towns, read_price_records
+from pumpcast.plans.prices.limits import HEADER_LIMIT, NO_LIMITS, Limits
 from pumpcast.plans.prices.sheets import TOWN, with_layout
 from pumpcast.settings import DEFAULT_RUN_DAY
-from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
-from pumpcast.sources.warehouse import Warehouse
+from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import ARCHIVE_SHEET_ROWS, LOCATIONS, Table
 
 KEPT = "kept"
@@ -79,9 +79,9 @@ def unmatched_towns(records: DataFrame, locations: DataFrame) -> DataFrame:
     return hot_key_join(unmatched, suggestions, ["plain_name"], "left").drop("plain_name")
 
 
-def layout_usage(rows: DataFrame) -> DataFrame:
+def layout_usage(rows: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
     """Per normalised header row, the sheets and weeks that use it and how many are usable."""
-    sheets = with_layout(find_headers(rows)).select(
+    sheets = with_layout(find_headers(rows, limits)).select(
         "url",
         "verdict",
         row_text(F.col("header.cells")).alias("layout"),
@@ -101,18 +101,24 @@ def price_row_losses(
     data_dir: str,
     *,
     run_day: date = DEFAULT_RUN_DAY,
+    limits: Limits = HEADER_LIMIT,
     target: str | None = None,
 ) -> DataFrame:
     """Account for the sheet rows that the price parser drops silently, by sheet and reason."""
-    return account_for_rows(Warehouse(spark, target), read_price_records(spark, data_dir, run_day))
+    records = read_price_records(spark, data_dir, run_day, limits)
+    return account_for_rows(Warehouse(spark, target), records)
 
 
-def unmatched_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_municipalities(
+    spark: SparkSession, data_dir: str, *, limits: Limits = HEADER_LIMIT
+) -> DataFrame:
     """The towns whose archived prices reach no location, and the location probably meant."""
-    records = read_price_records(spark, data_dir)
+    records = read_price_records(spark, data_dir, DEFAULT_RUN_DAY, limits)
     return unmatched_towns(records, read_table(spark, data_dir, LOCATIONS))
 
 
-def sheet_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_layout_drift(
+    spark: SparkSession, data_dir: str, *, limits: Limits = HEADER_LIMIT
+) -> DataFrame:
     """Which header layouts the publisher has used, when, and whether the parser copes."""
-    return layout_usage(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS))
+    return layout_usage(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS), limits)

@@ -12,8 +12,8 @@ from pumpcast.operators.series import find_gaps
 from pumpcast.plans.star.facts import read_weather_facts
 from pumpcast.plans.weather.requests import geocoded_keys
 from pumpcast.settings import DAYS_BACK, DEFAULT_RUN_DAY
-from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
+from pumpcast.sources.warehouse import read_table
 from pumpcast.tables import LOCATIONS, MEASURES, WEATHER
 
 

@@ -4,21 +4,25 @@ import logging
 from collections import Counter
 from collections.abc import Callable
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.errors import RunRefused
+from pumpcast.operators.checks import require_rows
 from pumpcast.operators.joins import union_all
+from pumpcast.plans.landing import answers_of_day
 from pumpcast.plans.prices.feeds import PriceRun
+from pumpcast.plans.prices.limits import DAILY_LIMITS, Limits
 from pumpcast.plans.prices.load import publish_staged_prices, stage_main_feed
 from pumpcast.plans.star.checks import CHECK_RESULTS, GOLD, check_star
-from pumpcast.plans.star.models import FCT_WEATHER, SILVER_WEATHER, build_star, publish_silver
+from pumpcast.plans.star.models import SILVER_WEATHER, build_star, publish_silver
 from pumpcast.plans.weather.load import load_weather
 from pumpcast.session import run_together
 from pumpcast.settings import DAYS_BACK, DEFAULT_RUN_DAY, LOOKBACK_WEEKS
 from pumpcast.sources.warehouse import Warehouse
-from pumpcast.tables import INGESTION_STATE, PRICES, WEATHER
+from pumpcast.tables import INGESTION_STATE, PRICES, WEATHER, WEATHER_RESPONSES
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +37,7 @@ class _Steps:
 
     def __init__(self, warehouse: Warehouse, run_day: date):
         self._markers = warehouse.root / "_finished" / run_day.isoformat()
-        self.any_refused = False
+        self.refused: list[str] = []
 
     def run(self, name: str, job: Callable[[], object]) -> None:
         """Run a job unless it has finished before."""
@@ -45,37 +49,48 @@ class _Steps:
             job()
         except RunRefused as refusal:
             log.error("%s was refused: %s", name, refusal)
-            self.any_refused = True
-        if not self.any_refused:
+            self.refused.append(name)
+        if not self.refused:
             marker.touch()
 
 
-def run_day_jobs(warehouse: Warehouse, run: PriceRun, days_back: int = DAYS_BACK) -> None:
-    """Run the jobs of a day that have not finished yet. A refused load stops no other job."""
+def run_day_jobs(
+    warehouse: Warehouse, run: PriceRun, days_back: int = DAYS_BACK, strict: bool = False
+) -> list[str]:
+    """Run the jobs of a day that have not finished yet, and give the names of those refused.
 
-    def weather_and_star() -> None:
+    A refused load stops no other job. Weather is refused while no answer of the day has landed,
+    so that a later run, after the fetch, still loads it.
+    """
+
+    def weather() -> None:
+        landed = answers_of_day(warehouse, WEATHER_RESPONSES, run.run_day)
+        require_rows(landed, f"no weather has been fetched on {run.run_day}")
+        load_weather(warehouse, [run.run_day], days_back, strict)
+
+    def weather_and_star() -> list[str]:
         steps = _Steps(warehouse, run.run_day)
-        steps.run("load_weather", lambda: load_weather(warehouse, [run.run_day], days_back))
+        steps.run("load_weather", weather)
         steps.run("build_star", lambda: build_star(warehouse))
         steps.run("check_star", lambda: check_star(warehouse))
-        publish_silver(warehouse.read(WEATHER))
+        return steps.refused
 
-    def prices() -> None:
+    def prices() -> list[str]:
         # Two steps, so that a restart after the bookmark has moved cannot choose another file.
         steps = _Steps(warehouse, run.run_day)
         steps.run("stage_prices", lambda: stage_main_feed(warehouse, run))
-        if not steps.any_refused:
+        if not steps.refused:
             steps.run("publish_prices", lambda: publish_staged_prices(warehouse, run))
+        return steps.refused
 
-    run_together(warehouse.spark, weather_and_star, prices)
+    return list(chain(*run_together(warehouse.spark, weather_and_star, prices)))
 
 
 def summarize_tables(warehouse: Warehouse) -> DataFrame:
     """Per table, its rows, locations, span of dates and number of failed checks."""
     stored = (WEATHER, PRICES, INGESTION_STATE, *GOLD)
     tables = {table.name: warehouse.read(table) for table in stored}
-    # The fact has exactly the view's keys, so reading it spares another deduplication.
-    tables[SILVER_WEATHER.name] = tables[FCT_WEATHER.name]
+    tables[SILVER_WEATHER.name] = publish_silver(warehouse)
     failed = Counter(row.model for row in warehouse.read(CHECK_RESULTS).collect() if not row.passed)
     return union_all(_summary(name, rows, failed[name]) for name, rows in tables.items())
 
@@ -101,9 +116,10 @@ def run_daily_load(
     run_day: date = DEFAULT_RUN_DAY,
     days_back: int = DAYS_BACK,
     lookback_weeks: int = LOOKBACK_WEEKS,
+    limits: Limits = DAILY_LIMITS,
     target: str | None = None,
 ) -> DataFrame:
     """Run or resume a day's jobs, and return a summary of the seven tables afterwards."""
     warehouse = Warehouse(spark, target, upstream=data_dir)
-    run_day_jobs(warehouse, PriceRun(run_day, lookback_weeks), days_back)
+    run_day_jobs(warehouse, PriceRun(run_day, lookback_weeks, limits=limits), days_back)
     return summarize_tables(warehouse)

@@ -1,4 +1,4 @@
-"""Landing HTTP answers, so that no later step has to call again."""
+"""Landing HTTP answers, so that no later step has to call again, and picking them up."""
 
 from datetime import date, datetime, timezone
 from uuid import uuid4
@@ -7,29 +7,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.functions.dates import within_utc_days
-from pumpcast.functions.statuses import call_succeeded
-from pumpcast.sources.warehouse import Warehouse
+from pumpcast.operators.ranking import latest_per_key
+from pumpcast.sources.scratch import Scratch
+from pumpcast.sources.warehouse import RUN, Warehouse
 from pumpcast.tables import Table
 
+# Up to this many wanted ids are written into the scan's filter. More are joined.
+MAX_LISTED_IDS = 20_000
+
 
 def land_answers(
-    warehouse: Warehouse, log: Table, answers: DataFrame, fetched_at: datetime
+    warehouse: Warehouse, log: Table, answers: DataFrame, run_time: datetime
 ) -> DataFrame:
     """Add answers to a log under new ids, and return them as stored.
 
     This write is the one action that makes the calls. A retried task calls again, but only one of
-    its attempts is committed, so every answer lands once.
+    its attempts is committed, so every answer lands once. An answer is stamped with the run's time
+    unless its transport has given it a `fetched_at`.
     """
     (id_column,) = log.keys
     last_id = warehouse.read(log).agg(F.max(id_column)).first()[0] or 0
     new_id = F.monotonically_increasing_id() + (last_id + 1)
-    stamped = answers.withColumns({id_column: new_id, "fetched_at": F.lit(fetched_at)})
+    own_time = ["fetched_at"] if "fetched_at" in answers.columns else []
+    fetched_at = F.coalesce(*own_time, F.lit(run_time))
+    stamped = answers.withColumns({id_column: new_id, "fetched_at": fetched_at})
     # The run's name starts with its UTC day, which lets readers skip the runs of earlier days.
-    run = f"{fetched_at.astimezone(timezone.utc):%Y-%m-%dT%H%M%S}-{uuid4().hex[:8]}"
+    run = f"{run_time.astimezone(timezone.utc):%Y-%m-%dT%H%M%S}-{uuid4().hex[:8]}"
     return warehouse.record(log, stamped, run)
 
 
-def good_answers_of(warehouse: Warehouse, log: Table, day: date) -> DataFrame:
-    """The successful calls that a log holds from one UTC day, which a rerun need not repeat."""
-    answers = warehouse.read_log(log, since=day)
-    return answers.where(call_succeeded() & within_utc_days(F.col("fetched_at"), day, day))
+def answers_of_day(warehouse: Warehouse, log: Table, day: date) -> DataFrame:
+    """The answers that were fetched or landed on one UTC day, with their `part_run`."""
+    fetched_then = within_utc_days(F.col("fetched_at"), day, day)
+    return warehouse.read_log(log, since=day).where(F.col(RUN).startswith(str(day)) | fetched_then)
+
+
+def last_answers(answers: DataFrame, id_column: str, urls: DataFrame) -> DataFrame:
+    """The last answer for each `url`. It is chosen from the narrow columns, without any body."""
+    stamps = answers.select("url", "fetched_at", id_column, RUN)
+    latest = latest_per_key(stamps, ["url"], ["fetched_at", id_column])
+    wanted = latest.join(urls.select("url").distinct(), "url", "left_semi")
+    return answers_by_id(answers, id_column, wanted)
+
+
+def answers_by_id(answers: DataFrame, id_column: str, wanted: DataFrame) -> DataFrame:
+    """The answers whose id and `part_run` are `wanted`. No other run of the log is scanned."""
+    wanted = wanted.select(id_column, RUN)
+    listed = wanted.limit(MAX_LISTED_IDS + 1).toArrow().to_pydict()
+    if len(listed[RUN]) <= MAX_LISTED_IDS:
+        ids = ", ".join(f"{each}L" for each in listed[id_column]) or "NULL"
+        return answers.where(F.col(RUN).isin(*set(listed[RUN]))).where(f"{id_column} IN ({ids})")
+    wanted = Scratch(answers.sparkSession).save(wanted)
+    (runs,) = wanted.agg(F.collect_set(RUN)).first()
+    return answers.where(F.col(RUN).isin(*runs)).join(wanted, id_column, "left_semi")

@@ -17,7 +17,9 @@ from pumpcast.tables import MEASURES, Table
 
 ZONES = 5
 FEATURES = list(MEAN_NAMES.values())
-POINTS_PER_TASK = 50_000
+
+# The seeded start of k-means depends on this number, so it is the same for any amount of data.
+FIT_PARTITIONS = 8
 
 # Features are cut to this many decimals, so that the order of a sum cannot change a zone.
 DECIMALS = 9
@@ -52,10 +54,12 @@ def _scaling(profiles: DataFrame) -> list[tuple[str, float, float]]:
     return list(zip(FEATURES, means, scales))
 
 
-def _cluster_centres(profiles: DataFrame, features: list[Column], zones: int) -> list[list[float]]:
+def _cluster_centres(
+    profiles: DataFrame, features: list[Column], zones: int, partitions: int
+) -> list[list[float]]:
     """K-means over points laid out by key, so that the input's splits cannot affect its start."""
     points = (
-        profiles.repartition(profiles.count() // POINTS_PER_TASK + 1, "location_key")
+        profiles.repartition(partitions, "location_key")
         .sortWithinPartitions("location_key")
         .select(array_to_vector(F.array(*features)).alias("features"))
     )
@@ -63,12 +67,15 @@ def _cluster_centres(profiles: DataFrame, features: list[Column], zones: int) ->
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
-def learn_zones(warehouse: Warehouse, profiles: DataFrame, zones: int = ZONES) -> None:
+def learn_zones(
+    warehouse: Warehouse, profiles: DataFrame, zones: int = ZONES, partitions: int = FIT_PARTITIONS
+) -> None:
     """Cluster standardised profiles, and store the centres, from the coolest, with the scaling."""
     scaling = _scaling(profiles)
     centres = [[0.0] * len(FEATURES)]
     if any(scale for _, _, scale in scaling):
-        centres = _cluster_centres(profiles, [_standardized(*each) for each in scaling], zones)
+        features = [_standardized(*each) for each in scaling]
+        centres = _cluster_centres(profiles, features, zones, partitions)
     rows = [
         (zone, feature, position, mean, scale)
         for zone, centre in enumerate(centres)
@@ -91,9 +98,15 @@ def assign_zones(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
     )
 
 
-def climate_zones(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def climate_zones(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    partitions: int = FIT_PARTITIONS,
+    target: str | None = None,
+) -> DataFrame:
     """Learn and store five climate zones, and return every location's profile with its zone."""
     warehouse = Warehouse(spark, target)
     profiles = Scratch(spark).save(climate_profiles(read_weather_facts(spark, data_dir)))
-    learn_zones(warehouse, profiles)
+    learn_zones(warehouse, profiles, partitions=partitions)
     return assign_zones(warehouse, profiles)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pumpcast.functions.conditions import present
 from pumpcast.functions.text import normalize_text
 from pumpcast.operators.components import connected_components, link_by_shared
-from pumpcast.operators.joins import hot_key_join
-from pumpcast.sources.parquet import read_table
+from pumpcast.operators.joins import salted_join
 from pumpcast.sources.scratch import Scratch
+from pumpcast.sources.warehouse import read_table
 from pumpcast.tables import LOCATIONS
 
 
@@ -33,13 +33,13 @@ def alias_groups(locations: DataFrame, scratch: Scratch) -> DataFrame:
     members = connected_components(edges, scratch).toDF("location_key", "group_key")
 
     sizes = members.groupBy("group_key").agg((F.count("*") + 1).alias("group_size"))
-    grouped = (
+    grouped = scratch.save(
         keyed.select("location_key")
         .distinct()
         .join(members, "location_key", "left")
         .withColumn("group_key", F.coalesce("group_key", "location_key"))
     )
-    return hot_key_join(grouped, sizes, ["group_key"], "left").select(
+    return salted_join(grouped, sizes, ["group_key"], "left").select(
         "location_key", "group_key", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import first_label, present
 from pumpcast.operators.checks import repeated_keys
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import salted_join
 from pumpcast.sources.csv import read_csv
 from pumpcast.sources.warehouse import Warehouse
 from pumpcast.tables import LOCATIONS
@@ -19,7 +19,7 @@ def flag_locations(locations: DataFrame) -> DataFrame:
         "no_coordinates": ~present("latitude", "longitude"),
     }
     repeats = repeated_keys(locations, "location_key")
-    return hot_key_join(locations, repeats, ["location_key"], "left").select(
+    return salted_join(locations, repeats, ["location_key"], "left").select(
         *locations.columns, first_label(problems).alias("problem")
     )
 

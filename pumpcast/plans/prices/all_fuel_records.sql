@@ -1,5 +1,5 @@
--- The records of the first eight sheets that price gasoline or ethanol on a known date.
+-- The records that price gasoline or ethanol on a known date.
 SELECT *, if(product_label LIKE '%GASOLINA%', 'gasolina', 'etanol') AS product
-FROM (@{price_records})
-WHERE sheet_idx < 8 AND date IS NOT NULL AND price IS NOT NULL
+FROM (@{all_price_records})
+WHERE date IS NOT NULL AND price IS NOT NULL
     AND regexp_matches(product_label, 'GASOLINA|ETANOL')

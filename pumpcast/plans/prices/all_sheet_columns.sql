@@ -1,5 +1,5 @@
 WITH headers AS (
-    SELECT url, sheet_idx, min(row_idx) FILTER (header_like AND row_idx < 120) AS row_idx
+    SELECT url, sheet_idx, min(row_idx) FILTER (header_like) AS row_idx
     FROM (@{normalized_sheet_text})
     GROUP BY ALL),
 header_cells AS (

@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import present
-from pumpcast.functions.headers import COLUMN_RULES, HEADER_DEPTH, has_header_words, is_header_like
+from pumpcast.functions.headers import COLUMN_RULES, has_header_words, is_header_like, may_be_header
 from pumpcast.functions.statuses import OK
 from pumpcast.functions.text import clean_label, row_text
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import salted_join
 from pumpcast.operators.ranking import all_lowest_per_key
+from pumpcast.plans.prices.limits import (
+    DAILY_LIMITS,
+    HEADER_LIMIT,
+    NO_LIMITS,
+    Limits,
+    beyond,
+    cut_sheets,
+    warn_of_cuts,
+)
 from pumpcast.plans.prices.sheets import (
     RIO_DE_JANEIRO,
     TOWN,
@@ -22,11 +31,10 @@ from pumpcast.plans.prices.sheets import (
     with_price_labels,
     with_record,
 )
+from pumpcast.session import run_together
 from pumpcast.settings import DEFAULT_RUN_DAY
-from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
-from pumpcast.sources.warehouse import Warehouse
-from pumpcast.sources.workbooks import MAX_SHEETS
+from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import ARCHIVE_SHEET_ROWS, LOCATIONS, Table
 
 log = logging.getLogger(__name__)
@@ -36,37 +44,56 @@ SHEET = ["url", "sheet_idx"]
 WORKBOOKS_WITHOUT_PRICES = Table("archive_workbooks_without_prices", {"url": "string"})
 
 
-def find_headers(rows: DataFrame) -> DataFrame:
-    """For each sheet that has one, the `header`: the first of its top rows that looks like one."""
-    top_rows = rows.where(F.col("row_idx") < HEADER_DEPTH)
+def find_headers(rows: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
+    """For each sheet that has one, the `header`: the first of its rows that looks like one."""
+    top_rows = rows.where(~beyond("row_idx", limits.header_rows))
     candidates = top_rows.where(is_header_like(F.col("cells")))
     return candidates.groupBy(*SHEET).agg(F.min(F.struct("row_idx", "cells")).alias("header"))
 
 
-def sheet_layouts(rows: DataFrame) -> DataFrame:
+def sheet_layouts(rows: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
     """One row per sheet, with its layout. If its header lacks a column, no other row is tried."""
-    return with_layout(rows.select(*SHEET).distinct().join(find_headers(rows), SHEET, "left"))
+    sheets = rows.select(*SHEET).distinct()
+    return with_layout(sheets.join(find_headers(rows, limits), SHEET, "left"))
 
 
-def price_records(
-    rows: DataFrame, scratch: Scratch, run_day: date | None, day_first: bool = False
-) -> DataFrame:
+def sheet_text(rows: DataFrame) -> DataFrame:
+    """Each row as normalised text, and whether it looks like a header.
+
+    Spark moves no filter past the Unicode folding. To read some sheets only, filter before this.
+    """
+    texts = rows.select(*ARCHIVE_SHEET_ROWS.keys, row_text(F.col("cells")).alias("row_text"))
+    return texts.withColumn("header_like", has_header_words(F.col("row_text")))
+
+
+def price_records(rows: DataFrame, run_day: date | None, limits: Limits = NO_LIMITS) -> DataFrame:
     """Every row below the header of a usable sheet, typed, whether or not it holds a price.
 
     The layouts are saved before they are joined back. While they are small the cells are then not
-    shuffled at all, and beyond that a very long sheet can be split over tasks.
+    shuffled at all, and beyond that a very long sheet is split over tasks. A warning counts the
+    usable sheets that the limits leave out.
     """
     usable = with_layout(find_headers(rows)).where(F.col("verdict") == OK)
-    layouts = scratch.save(usable.select(*SHEET, "header_row", *COLUMN_RULES))
-    below_header = hot_key_join(rows, layouts, SHEET).where("row_idx > header_row")
-    return with_record(below_header, run_day, day_first)
+    layouts = Scratch(rows.sparkSession).save(usable.select(*SHEET, "header_row", *COLUMN_RULES))
+    laid_out, _ = run_together(
+        rows.sparkSession,
+        lambda: salted_join(rows, layouts.where(F.isnull(limits.sheet_cut())), SHEET),
+        lambda: warn_of_cuts(cut_sheets(layouts, limits), "sheets"),
+    )
+    return with_record(laid_out.where("row_idx > header_row"), run_day)
 
 
 def read_price_records(
-    spark: SparkSession, data_dir: str, run_day: date | None = DEFAULT_RUN_DAY
+    spark: SparkSession, data_dir: str, run_day: date | None, limits: Limits
 ) -> DataFrame:
     """The price records of a folder's archive."""
-    return price_records(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS), Scratch(spark), run_day)
+    return price_records(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS), run_day, limits)
+
+
+def rows_for_town(rows: DataFrame, town: Town) -> DataFrame:
+    """The rows that can matter to one town: those that name it, and any that may be headers."""
+    names_town = F.upper(F.concat_ws("|", "cells")).contains(town.municipality)
+    return rows.where(names_town | may_be_header(F.col("cells"))).drop("sheet_name")
 
 
 def listed_towns(locations: DataFrame) -> DataFrame:
@@ -85,7 +112,7 @@ def listed_towns(locations: DataFrame) -> DataFrame:
 def price_totals(records: DataFrame) -> DataFrame:
     """The `total` and the number of `rows` of the prices per sheet, town, date and product."""
     return (
-        records.where((F.col("sheet_idx") < MAX_SHEETS) & is_priced())
+        records.where(is_priced())
         .groupBy(*SHEET, *TOWN, "date", "product")
         .agg(F.sum("price").alias("total"), F.count("*").alias("rows"))
     )
@@ -109,28 +136,32 @@ def town_history(records: DataFrame, town: Town) -> DataFrame:
 
 def listed_history(records: DataFrame, locations: DataFrame) -> DataFrame:
     """`town_history` for every listed location at once. Records are summed up before the join."""
-    keyed = hot_key_join(price_totals(records), listed_towns(locations), TOWN)
-    return weekly_means(keyed, ["location_key"])
+    totals = Scratch(records.sparkSession).save(price_totals(records))
+    return weekly_means(salted_join(totals, listed_towns(locations), TOWN), ["location_key"])
 
 
 def normalize_sheet_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived row as normalised text, and whether it looks like a header."""
-    rows = read_table(spark, data_dir, ARCHIVE_SHEET_ROWS)
-    texts = rows.select(*ARCHIVE_SHEET_ROWS.keys, row_text(F.col("cells")).alias("row_text"))
-    return texts.withColumn("header_like", has_header_words(F.col("row_text")))
+    """The `sheet_text` of the whole archive."""
+    return sheet_text(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS))
 
 
-def resolve_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_sheet_columns(
+    spark: SparkSession, data_dir: str, *, limits: Limits = HEADER_LIMIT
+) -> DataFrame:
     """Each archived sheet's header row and column positions, and whether it is usable."""
-    layouts = sheet_layouts(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS))
+    layouts = sheet_layouts(read_table(spark, data_dir, ARCHIVE_SHEET_ROWS), limits)
     return layouts.select(*SHEET, "header_row", *COLUMN_RULES, "verdict")
 
 
 def extract_price_records(
-    spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    limits: Limits = HEADER_LIMIT,
 ) -> DataFrame:
     """The rows of all usable archived sheets as one typed table."""
-    records = read_price_records(spark, data_dir, run_day)
+    records = read_price_records(spark, data_dir, run_day, limits)
     return records.select(*ARCHIVE_SHEET_ROWS.keys, *TOWN, "product_label", "date", "price")
 
 
@@ -140,21 +171,31 @@ def archive_weekly_prices(
     *,
     town: Town = RIO_DE_JANEIRO,
     run_day: date = DEFAULT_RUN_DAY,
+    limits: Limits = DAILY_LIMITS,
     target: str | None = None,
 ) -> DataFrame:
-    """One town's weekly price history. A stored list names the workbooks that add nothing."""
-    history = Scratch(spark).save(town_history(read_price_records(spark, data_dir, run_day), town))
-    workbooks = read_table(spark, data_dir, ARCHIVE_SHEET_ROWS).select("url").distinct()
-    silent = workbooks.join(history.select("url").distinct(), "url", "left_anti")
+    """One town's weekly price history. A stored list names the workbooks that add nothing.
+
+    The archive's cells are scanned once, and no other town's are shuffled.
+    """
+    archive = read_table(spark, data_dir, ARCHIVE_SHEET_ROWS)
+    with Scratch(spark) as passing:
+        records = price_records(passing.save(rows_for_town(archive, town)), run_day, limits)
+        history = Scratch(spark).save(town_history(records, town))
+    silent = archive.select("url").distinct().join(history.select("url"), "url", "left_anti")
     listed = Warehouse(spark, target).replace(WORKBOOKS_WITHOUT_PRICES, silent)
     log.info("%d archived workbooks have no price for %s", listed.count(), town.location_key)
     return with_price_labels(history)
 
 
 def weekly_prices_all_cities(
-    spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    limits: Limits = DAILY_LIMITS,
 ) -> DataFrame:
     """The weekly price history of every listed location, from the archive."""
-    records = read_price_records(spark, data_dir, run_day)
+    records = read_price_records(spark, data_dir, run_day, limits)
     history = listed_history(records, read_table(spark, data_dir, LOCATIONS))
     return history.select("url", "location_key", "date", "product", "price", "row_count")

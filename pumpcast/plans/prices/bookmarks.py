@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pumpcast.operators.joins import hot_key_join
 from pumpcast.operators.merge import upsert_by_key
 from pumpcast.settings import DEFAULT_RUN_DAY, scheduled_time
-from pumpcast.sources.parquet import read_table
-from pumpcast.sources.warehouse import Warehouse
+from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import INGESTION_STATE, PRICE_FEEDS, PRICES_STAGING
 
 FEED = list(INGESTION_STATE.keys)

@@ -6,9 +6,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pumpcast.functions.cells import dense_cells
 from pumpcast.functions.conditions import first_label
-from pumpcast.functions.headers import HEADER_DEPTH, first_header
+from pumpcast.functions.headers import header_test
 from pumpcast.functions.statuses import OK, call_failures, call_succeeded
+from pumpcast.plans.prices.limits import (
+    DAILY_LIMITS,
+    NO_LIMITS,
+    Limits,
+    beyond,
+    cut_sheets,
+    record_cuts,
+    warn_of_cuts,
+)
 from pumpcast.plans.prices.sheets import (
     RIO_DE_JANEIRO,
     TOWN,
@@ -18,19 +28,23 @@ from pumpcast.plans.prices.sheets import (
     with_price_labels,
     with_record,
 )
+from pumpcast.session import run_together
 from pumpcast.settings import DEFAULT_RUN_DAY
-from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
-from pumpcast.sources.warehouse import Warehouse
+from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.sources.workbooks import read_sheet_blocks, sheet_rows
 from pumpcast.tables import PRICE_FILES, PRICES, Table
 
 log = logging.getLogger(__name__)
 
 FILE = ("file_id", "url", "fetched_at")
+SHEET_PLACE = ("sheet_idx", "header_row")
+PRICE_GRAIN = (*TOWN, "date", "product")
+
+UNREADABLE = "unreadable"
 
-# How far a download got, from worst to best. A file has the best outcome of any of its rows.
-OUTCOMES = ["no_answer", "http_error", "unreadable", "no_header", "missing_column", "no_rows", OK]
+# A file has the last of these that any of its rows has: how far it got, unless it is damaged.
+OUTCOMES = ["no_answer", "http_error", "no_header", "missing_column", "no_rows", OK, UNREADABLE]
 
 SKIPPED_FILES = Table(
     "quarantine_price_files",
@@ -43,34 +57,64 @@ UNREADABLE_FILES = Table(
 )
 
 
-def parse_downloads(
+def sheet_means(
     files: DataFrame, run_day: date, town: Town | None = None, day_first: bool = False
 ) -> DataFrame:
-    """Decode each download once, and reduce it to its prices or to the reason why it has none.
+    """Decode each download once, and reduce every sheet to its prices and other outcomes.
 
-    A file with prices gives one row per town, date and product, with `outcome` ok and the plain
-    mean `price` over all grades. Each town is read from the first sheet that prices it, given as
-    `sheet_idx`. Any other file gives one row, which has only its outcome. Without a `town`, all
-    count. No sheet row is shuffled: the task that decodes a file also sums it up.
+    A sheet with prices gives one row per town, date and product, with `outcome` ok and the plain
+    mean `price` over all grades. Without a `town`, all count. No sheet row is shuffled: the task
+    that decodes a file also sums it up.
     """
     records = with_record(_laid_out_rows(files), run_day, day_first)
     judged = records.withColumn("outcome", _row_outcome(town))
-    # Rows that give no price lose their details, and so collapse into one per file and outcome.
-    grain = ("sheet_idx", *TOWN, "date", "product")
-    is_ok = F.col("outcome") == OK
-    means = (
-        judged.withColumns({name: F.when(is_ok, F.col(name)) for name in (*grain, "price")})
-        .groupBy(*FILE, "outcome", *grain)
+    # Rows that give no price lose their details, and so collapse into one per sheet and outcome.
+    return (
+        _only_where_ok(judged, *PRICE_GRAIN, "price")
+        .groupBy(*FILE, "outcome", *SHEET_PLACE, *PRICE_GRAIN)
         .agg(F.avg("price").alias("price"))
     )
-    return _best_of_each_file(means)
+
+
+def best_sheets(means: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
+    """Of `sheet_means`, each town's prices from the first sheet within the limits that has any.
+
+    A file without prices, or damaged in any of those sheets, gives one row with only its outcome.
+    """
+    is_too_low = beyond("header_row", limits.header_rows)
+    seen = means.where(~beyond("sheet_idx", limits.sheets)).withColumn(
+        "outcome", F.when(is_too_low, "no_header").otherwise(F.col("outcome"))
+    )
+    seen = _only_where_ok(seen, *SHEET_PLACE, *PRICE_GRAIN, "price")
+
+    weight = F.array_position(F.lit(OUTCOMES), F.col("outcome"))
+    of_file = Window.partitionBy("file_id").orderBy(weight.desc())
+    of_town = Window.partitionBy("file_id", *TOWN)
+    is_first_sheet = F.col("sheet_idx") == F.min("sheet_idx").over(of_town)
+    kept = F.when(F.first("outcome").over(of_file) == OK, is_first_sheet).otherwise(
+        F.row_number().over(of_file) == 1
+    )
+    return seen.withColumn("kept", kept).where("kept").drop("kept")
+
+
+def parse_downloads(
+    files: DataFrame, run_day: date, town: Town | None = None, limits: Limits = NO_LIMITS
+) -> DataFrame:
+    """Each download's prices, or the reason why it has none: the `best_sheets` of its means."""
+    return best_sheets(sheet_means(files, run_day, town), limits)
+
+
+def priced_sheets_cut(means: DataFrame, limits: Limits) -> DataFrame:
+    """The sheets that hold prices, but that the limits leave out."""
+    return cut_sheets(means.where(F.col("outcome") == OK), limits)
 
 
 def _laid_out_rows(files: DataFrame) -> DataFrame:
     """The rows of usable sheets with their layout. Any other sheet or file leaves one blank."""
     content = F.when(call_succeeded(), F.col("content")).alias("content")
-    blocks = read_sheet_blocks(files.select(*FILE, "status", content), top_rows=HEADER_DEPTH)
-    sheets = with_layout(blocks.withColumn("header", first_header(F.col("top_rows"))))
+    blocks = read_sheet_blocks(files.select(*FILE, "status", content), header_test())
+    header = F.col("header").withField("cells", dense_cells(F.col("header.cells")))
+    sheets = with_layout(blocks.withColumn("header", header))
     usable_rows = F.when(F.col("verdict") == OK, F.col("rows"))
     return sheets.select("*", F.inline_outer(usable_rows))
 
@@ -80,19 +124,14 @@ def _row_outcome(town: Town | None) -> Column:
     outcomes = {
         OK: (gives_price & town.matches()) if town else gives_price,
         **call_failures(),
-        "unreadable": F.isnotnull("read_error"),
+        UNREADABLE: F.isnotnull("read_error"),
         "no_rows": F.col("verdict") == OK,
     }
     return F.coalesce(first_label(outcomes), "verdict")
 
 
-def _best_of_each_file(means: DataFrame) -> DataFrame:
-    """The rows with their file's best outcome and, of prices, those of their town's first sheet."""
-    progress = F.array_position(F.lit(OUTCOMES), F.col("outcome"))
-    is_furthest = progress == F.max(progress).over(Window.partitionBy("file_id"))
-    first_sheet = F.min("sheet_idx").over(Window.partitionBy("file_id", *TOWN))
-    kept = is_furthest & F.equal_null("sheet_idx", first_sheet)
-    return means.withColumn("kept", kept).where("kept").drop("kept")
+def _only_where_ok(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumns({name: F.when(F.col("outcome") == OK, F.col(name)) for name in columns})
 
 
 def parsed_prices(parsed: DataFrame) -> DataFrame:
@@ -107,30 +146,40 @@ def skipped_files(parsed: DataFrame) -> DataFrame:
 
 
 def parse_and_quarantine(
-    warehouse: Warehouse, files: DataFrame, run_day: date, town: Town
+    warehouse: Warehouse, files: DataFrame, run_day: date, town: Town, limits: Limits
 ) -> DataFrame:
-    """Parse downloads for one town, and quarantine those that give it no prices."""
-    parsed = Scratch(warehouse.spark).save(parse_downloads(files, run_day, town))
-    skipped = warehouse.record(SKIPPED_FILES, skipped_files(parsed), run_day.isoformat())
-    log.info("%d downloads have no price for %s", skipped.count(), town.location_key)
+    """Parse downloads for one town. Record those that give it no prices, and the sheets cut."""
+    means, run = Scratch(warehouse.spark).save(sheet_means(files, run_day, town)), str(run_day)
+    parsed = best_sheets(means, limits)
+    skipped, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.record(SKIPPED_FILES, skipped_files(parsed), run).count(),
+        lambda: record_cuts(warehouse, f"{run}-workbooks", priced_sheets_cut(means, limits)),
+    )
+    log.info("%d downloads have no price for %s", skipped, town.location_key)
     return parsed
 
 
-def workbook_rows(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def workbook_rows(warehouse: Warehouse, files: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
     """The rows of downloads, or of a `workbook_folder`. Unreadable files are listed and skipped."""
     contents = files.where(call_succeeded()).select("file_id", "url", "content")
     blocks = Scratch(warehouse.spark).save(read_sheet_blocks(contents))
-    unreadable = warehouse.replace(UNREADABLE_FILES, blocks.where(F.isnotnull("read_error")))
+    seen = blocks.where(~beyond("sheet_idx", limits.sheets))
+    unreadable, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(UNREADABLE_FILES, seen.where(F.isnotnull("read_error"))),
+        lambda: warn_of_cuts(cut_sheets(blocks.withColumn("header_row", F.lit(None)), limits)),
+    )
     log.info("%d downloads are not readable workbooks", unreadable.count())
-    return sheet_rows(blocks)
+    return sheet_rows(seen.join(unreadable.select("file_id"), "file_id", "left_anti"))
 
 
 def read_workbook_rows(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, limits: Limits = DAILY_LIMITS, target: str | None = None
 ) -> DataFrame:
     """Every downloaded workbook as headerless rows of text, with sheet and row positions."""
     files = read_table(spark, data_dir, PRICE_FILES)
-    return workbook_rows(Warehouse(spark, target), files).drop("url")
+    return workbook_rows(Warehouse(spark, target), files, limits).drop("url")
 
 
 def parse_price_workbooks(
@@ -139,11 +188,12 @@ def parse_price_workbooks(
     *,
     town: Town = RIO_DE_JANEIRO,
     run_day: date = DEFAULT_RUN_DAY,
+    limits: Limits = DAILY_LIMITS,
     target: str | None = None,
 ) -> DataFrame:
     """One town's weekly mean gasoline and ethanol prices from each download, as bronze rows."""
     files = read_table(spark, data_dir, PRICE_FILES)
-    parsed = parse_and_quarantine(Warehouse(spark, target), files, run_day, town)
+    parsed = parse_and_quarantine(Warehouse(spark, target), files, run_day, town, limits)
     prices = parsed_prices(parsed).withColumn("location_key", F.lit(town.location_key))
     return prices.select("file_id", *PRICES.columns)
 
@@ -154,11 +204,12 @@ def triage_price_files(
     *,
     town: Town = RIO_DE_JANEIRO,
     run_day: date = DEFAULT_RUN_DAY,
+    limits: Limits = DAILY_LIMITS,
     target: str | None = None,
 ) -> DataFrame:
     """Per download, its outcome, the sheet used and the number of prices that it gives."""
     files = read_table(spark, data_dir, PRICE_FILES)
-    parsed = parse_and_quarantine(Warehouse(spark, target), files, run_day, town)
+    parsed = parse_and_quarantine(Warehouse(spark, target), files, run_day, town, limits)
     return parsed.groupBy("file_id", "url", "outcome").agg(
         F.min("sheet_idx").alias("sheet_idx"), F.count("price").alias("row_count")
     )

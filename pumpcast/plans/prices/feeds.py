@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from pumpcast.functions.links import workbook_links
 from pumpcast.functions.statuses import call_succeeded
 from pumpcast.operators.joins import hot_key_join
-from pumpcast.operators.ranking import latest_per_key
+from pumpcast.plans.landing import last_answers
 from pumpcast.plans.prices.bookmarks import with_bookmark
+from pumpcast.plans.prices.limits import (
+    DAILY_LIMITS,
+    LINK_LIMIT,
+    NO_LIMITS,
+    Limits,
+    beyond,
+    warn_of_cuts,
+)
 from pumpcast.settings import DEFAULT_RUN_DAY, LOOKBACK_WEEKS, SITE_ORIGIN, scheduled_time
-from pumpcast.sources.parquet import read_table
+from pumpcast.sources.scratch import Scratch
+from pumpcast.sources.warehouse import read_table, read_with_runs
 from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, PRICE_FEEDS
 
-# A page lists its newest workbooks first. A feed looks no further than this many links.
-MAX_LINKS = 40
-
 
 @dataclass(frozen=True)
 class PriceRun:
@@ -28,6 +34,7 @@ class PriceRun:
     site_origin: str = SITE_ORIGIN
     day_first: bool = False
     started_at: datetime | None = None
+    limits: Limits = NO_LIMITS
 
     @property
     def run_time(self) -> datetime:
@@ -52,19 +59,15 @@ def with_cutoff(feeds: DataFrame, state: DataFrame, run: PriceRun) -> DataFrame:
 
 
 def with_links(feeds: DataFrame, pages: DataFrame, origin: str) -> DataFrame:
-    """Add the `link_count` and the first `links` of the last snapshot of each feed's page.
+    """Add the `links` and `link_count` of the last snapshot of each feed's page, from their log.
 
-    If that fetch failed there are none, since an older page could hide new workbooks. A page is
-    scanned once, however many feeds share it.
+    If that fetch failed there are none, since an older page could hide new workbooks. Only those
+    snapshots' HTML is read, once, however many feeds share a page.
     """
-    snapshots = latest_per_key(pages, ["url"], ["fetched_at", "page_id"])
+    snapshots = last_answers(pages, "page_id", feeds.select(F.col("page_url").alias("url")))
     current = snapshots.select(F.col("url").alias("page_url"), page_links(origin).alias("links"))
-    current = current.select(
-        "page_url",
-        F.array_size("links").cast("bigint").alias("link_count"),
-        F.slice("links", 1, MAX_LINKS).alias("links"),
-    )
-    return hot_key_join(feeds, current, ["page_url"], "left").fillna(0, ["link_count"])
+    link_count = F.coalesce(F.array_size("links"), F.lit(0)).cast("bigint")
+    return hot_key_join(feeds, current, ["page_url"], "left").withColumn("link_count", link_count)
 
 
 def new_links(cutoff: Column) -> Column:
@@ -101,10 +104,14 @@ def select_new_workbooks(
     run_day: date = DEFAULT_RUN_DAY,
     lookback_weeks: int = LOOKBACK_WEEKS,
     site_origin: str = SITE_ORIGIN,
+    limits: Limits = DAILY_LIMITS,
 ) -> DataFrame:
     """For every feed, the links worth downloading: its page's first ones, less those covered."""
     run = PriceRun(run_day, lookback_weeks)
     feeds = read_table(spark, data_dir, PRICE_FEEDS)
+    feeds = with_links(feeds, read_with_runs(spark, data_dir, LISTING_PAGES), site_origin)
     feeds = with_cutoff(feeds, read_table(spark, data_dir, INGESTION_STATE), run)
-    feeds = with_links(feeds, read_table(spark, data_dir, LISTING_PAGES), site_origin)
-    return feeds.select("entity", F.inline(new_links(F.col("cutoff"))), "cutoff")
+    links = feeds.select("entity", F.inline(new_links(F.col("cutoff"))), "cutoff")
+    links, is_cut = Scratch(spark).save(links), beyond("link_pos", limits.links)
+    warn_of_cuts(links.withColumn("cut_by", F.when(is_cut, LINK_LIMIT)), "new links")
+    return links.where(~is_cut)

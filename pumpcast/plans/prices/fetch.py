@@ -1,18 +1,42 @@
 """Downloading the listing pages and the workbooks that are new to some feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.plans.landing import good_answers_of, land_answers
-from pumpcast.plans.prices.feeds import PriceRun, new_links, with_cutoff, with_links
-from pumpcast.sources.http import CONNECTIONS, Transport, fetch_urls, http_get
+from pumpcast.functions.charsets import decode_text
+from pumpcast.functions.conditions import first_label
+from pumpcast.functions.links import extract_links
+from pumpcast.functions.statuses import call_failures, call_succeeded
+from pumpcast.plans.landing import answers_of_day, land_answers
+from pumpcast.plans.prices.downloads import UNREADABLE
+from pumpcast.plans.prices.feeds import PriceRun, new_links, page_links, with_cutoff, with_links
+from pumpcast.plans.prices.limits import beyond
+from pumpcast.plans.prices.staging import SKIPPED_LINKS
+from pumpcast.settings import SITE_ORIGIN
+from pumpcast.sources.http import Transport, fetch_urls
 from pumpcast.sources.warehouse import Warehouse
-from pumpcast.tables import LISTING_PAGES, PRICE_FILES
+from pumpcast.tables import LISTING_PAGES, PRICE_FILES, Table
 
 # The publisher's site is slow, and expects a browser.
 TIMEOUT_SECONDS = 90
 HEADERS = {"User-Agent": "Mozilla/5.0"}
 
+UNUSABLE_PAGES = Table(
+    "quarantine_listing_pages",
+    {"page_id": "bigint", "url": "string", "status": "int", "error": "string", "reason": "string"},
+    is_log=True,
+)
+
+
+def decoded_pages(answers: DataFrame) -> DataFrame:
+    """Add to answers of `content` and `content_type` their text as `html`."""
+    return answers.withColumn("html", decode_text(F.col("content"), F.col("content_type")))
+
+
+def links_of_answers(answers: DataFrame, *keys: str, site_origin: str = SITE_ORIGIN) -> DataFrame:
+    """The workbook links of listing pages that are still bytes, each with its answer's `keys`."""
+    return decoded_pages(answers).select(*keys, F.inline(page_links(site_origin)))
+
 
 def fetch_prices(
     warehouse: Warehouse,
@@ -20,28 +44,40 @@ def fetch_prices(
     state: DataFrame,
     run: PriceRun,
     *,
-    transport: Transport = http_get,
-    connections: int = CONNECTIONS,
+    transport: Transport = fetch_urls,
 ) -> DataFrame:
     """Land every feed's page, then each new workbook's bytes or error, and return the downloads.
 
     A page or workbook is fetched once, however many feeds want it. A failure is landed, for the
-    load to report. A rerun on the same day skips the workbooks that it already has.
+    load to report. A rerun on the same day repeats only the calls that failed, the pages that had
+    no link, and the workbooks that the day's load could not read.
     """
 
-    def fetch(urls: DataFrame) -> DataFrame:
-        return fetch_urls(urls, TIMEOUT_SECONDS, HEADERS, transport, connections)
+    def missing_answers(wanted: DataFrame, usable: DataFrame) -> DataFrame:
+        return transport(wanted[["url"]].subtract(usable[["url"]]), TIMEOUT_SECONDS, HEADERS)
+
+    def landed(log: Table) -> DataFrame:
+        return answers_of_day(warehouse, log, run.run_day)
 
     feeds = with_cutoff(feeds, state, run)
     # A link is new to some feed of a page if it is new to the one that is furthest behind.
     furthest_behind = feeds.groupBy("page_url").agg(F.min("cutoff").alias("cutoff"))
 
-    answers = fetch(furthest_behind.select(F.col("page_url").alias("url")))
-    html = F.make_valid_utf8(F.col("content").cast("string"))
-    pages = land_answers(warehouse, LISTING_PAGES, answers.withColumn("html", html), run.run_time)
+    page_urls = feeds.select(F.col("page_url").alias("url")).distinct()
+    answers = missing_answers(page_urls, landed(LISTING_PAGES).where(F.isnull(_page_fault())))
+    pages = land_answers(warehouse, LISTING_PAGES, decoded_pages(answers), run.run_time)
+    unusable = pages.withColumn("reason", _page_fault()).where("reason IS NOT NULL")
+    warehouse.record(UNUSABLE_PAGES, unusable, str(run.run_day))
+
+    linked = with_links(furthest_behind, landed(LISTING_PAGES), run.site_origin)
+    links = linked.select(F.inline(new_links(F.col("cutoff"))))
+    skipped = warehouse.read_log(SKIPPED_LINKS, since=run.run_day)
+    unreadable = skipped.where(F.col("reason") == UNREADABLE).select("url").distinct()
+    usable = landed(PRICE_FILES).where(call_succeeded()).select("url").subtract(unreadable)
+    answers = missing_answers(links.where(~beyond("link_pos", run.limits.links)), usable)
+    return land_answers(warehouse, PRICE_FILES, answers, run.run_time)
+
 
-    linked = with_links(furthest_behind, pages, run.site_origin)
-    wanted = linked.select(F.inline(new_links(F.col("cutoff")))).select("url").distinct()
-    landed = good_answers_of(warehouse, PRICE_FILES, run.run_day)
-    due = wanted.join(landed.select("url").distinct(), "url", "left_anti")
-    return land_answers(warehouse, PRICE_FILES, fetch(due), run.run_time)
+def _page_fault() -> Column:
+    has_no_link = F.isnull(F.get(extract_links(F.col("html")), 0))
+    return first_label({**call_failures(), "no_links": has_no_link})

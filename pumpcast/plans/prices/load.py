@@ -5,7 +5,7 @@ batch again changes nothing, so a load that stops anywhere is repaired by starti
 """
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pumpcast.errors import RunRefused
 from pumpcast.operators.ranking import latest_per_key
 from pumpcast.plans.prices.bookmarks import FEED, store_bookmarks
-from pumpcast.plans.prices.feeds import PriceRun
-from pumpcast.plans.prices.policies import BACKFILL, CATCH_UP, ONE_FILE, Policy
+from pumpcast.plans.prices.feeds import PriceRun, with_cutoff
+from pumpcast.plans.prices.limits import DAILY_LIMITS, Limits
+from pumpcast.plans.prices.policies import CATCH_UP, IN_PAGE_ORDER, Policy
 from pumpcast.plans.prices.sheets import RIO_DE_JANEIRO
 from pumpcast.plans.prices.staging import FEED_LOADS, LOADED, stage_prices
 from pumpcast.plans.upserts import BatchSummary, stage_and_merge, upsert_batch
 from pumpcast.settings import DEFAULT_RUN_DAY, LOOKBACK_WEEKS
-from pumpcast.sources.parquet import read_table
-from pumpcast.sources.warehouse import Warehouse
+from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, PRICE_FEEDS, PRICES, PRICES_STAGING
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ MAIN_ENTITY = "combustiveis_rj"
 
 
 def stage_main_feed(warehouse: Warehouse, run: PriceRun) -> None:
-    """Stage the main feed's first loadable new workbook, and log what was found.
+    """Stage the main feed's loadable new workbooks, and log what was found.
 
     Raises:
         RunRefused: The feed is not set up, or its page failed or has no links.
@@ -43,12 +43,13 @@ def stage_main_feed(warehouse: Warehouse, run: PriceRun) -> None:
     if settings is None:
         raise RunRefused(f"{PRICE_FEEDS.name} has no feed {MAIN_ENTITY}")
     feed = feed.withColumns({name: F.lit(value) for name, value in fixed.items()})
-    pages = warehouse.read(LISTING_PAGES).where(F.col("url") == settings.page_url)
-    stage_prices(warehouse, feed, pages, run, ONE_FILE, require_links=True)
-    log.info(
-        "%(entity)s: %(link_count)d links, cutoff %(cutoff)s, %(rows_loaded)d rows, %(outcome)s",
-        warehouse.read(FEED_LOADS).first().asDict(),
-    )
+    feed = with_cutoff(feed, warehouse.read(INGESTION_STATE), run)
+    pages = warehouse.read_log(LISTING_PAGES).where(F.col("url") == settings.page_url)
+    stage_prices(warehouse, feed, pages, run, require_links=True)
+    report = "%(link_count)d links, cutoff %(cutoff)s, %(rows_loaded)d rows, %(outcome)s"
+    # One feed has at most a row for each link of one page.
+    for load in warehouse.read(FEED_LOADS).collect():
+        log.info(f"%(entity)s: {report}", load.asDict())
 
 
 def merge_staged_prices(warehouse: Warehouse) -> BatchSummary:
@@ -69,14 +70,24 @@ def publish_staged_prices(warehouse: Warehouse, run: PriceRun) -> BatchSummary:
 
 
 def load_main_feed(warehouse: Warehouse, run: PriceRun) -> BatchSummary:
-    """Load at most one workbook for the main feed. Loading nothing is no failure."""
+    """Load the main feed's new workbooks, up to the run's limits. Loading nothing is no failure."""
     stage_main_feed(warehouse, run)
     return publish_staged_prices(warehouse, run)
 
 
-def load_all_feeds(warehouse: Warehouse, run: PriceRun, policy: Policy = ONE_FILE) -> BatchSummary:
+def stage_all_feeds(
+    warehouse: Warehouse, run: PriceRun, policy: Policy = IN_PAGE_ORDER
+) -> DataFrame:
+    """Stage every feed's workbooks by the given policy, and return the links that gave nothing."""
+    feeds = with_cutoff(warehouse.read(PRICE_FEEDS), warehouse.read(INGESTION_STATE), run)
+    return stage_prices(warehouse, feeds, warehouse.read_log(LISTING_PAGES), run, policy)
+
+
+def load_all_feeds(
+    warehouse: Warehouse, run: PriceRun, policy: Policy = IN_PAGE_ORDER
+) -> BatchSummary:
     """Load every feed by the given policy. One feed's failure affects no other."""
-    stage_prices(warehouse, warehouse.read(PRICE_FEEDS), warehouse.read(LISTING_PAGES), run, policy)
+    stage_all_feeds(warehouse, run, policy)
     return publish_staged_prices(warehouse, run)
 
 
@@ -86,13 +97,21 @@ def ingest_prices(
     *,
     run_day: date = DEFAULT_RUN_DAY,
     lookback_weeks: int = LOOKBACK_WEEKS,
+    limits: Limits = DAILY_LIMITS,
     target: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Run the main feed's load, and return bronze prices as stored; unchanged if it was refused."""
+    """Run the main feed's load, and return bronze prices as stored.
+
+    A load without feed, page or links is refused and writes nothing. With `strict` that raises
+    `RunRefused`. Otherwise it is logged, and the table is returned unchanged.
+    """
     warehouse = Warehouse(spark, target, upstream=data_dir)
     try:
-        load_main_feed(warehouse, PriceRun(run_day, lookback_weeks))
+        load_main_feed(warehouse, PriceRun(run_day, lookback_weeks, limits=limits))
     except RunRefused as refusal:
+        if strict:
+            raise
         log.error("the price load was refused: %s", refusal)
     return warehouse.read(PRICES)
 
@@ -103,6 +122,7 @@ def resume_price_load(
     *,
     run_day: date = DEFAULT_RUN_DAY,
     lookback_weeks: int = LOOKBACK_WEEKS,
+    limits: Limits = DAILY_LIMITS,
     target: str | None = None,
 ) -> DataFrame:
     """Rehearse the worst stop, and return the state table that the restart leaves.
@@ -110,7 +130,7 @@ def resume_price_load(
     The main feed's load is stopped between its merge and its bookmark. It is then started again
     from the stored tables alone, and must end where an unbroken run would.
     """
-    run = PriceRun(run_day, lookback_weeks)
+    run = PriceRun(run_day, lookback_weeks, limits=limits)
     warehouse = Warehouse(spark, target, upstream=data_dir)
     try:
         stage_main_feed(warehouse, run)
@@ -128,11 +148,12 @@ def ingest_prices_all_feeds(
     *,
     run_day: date = DEFAULT_RUN_DAY,
     lookback_weeks: int = LOOKBACK_WEEKS,
+    limits: Limits = DAILY_LIMITS,
     target: str | None = None,
 ) -> DataFrame:
-    """Load one workbook for every feed at once, and return what each of them did."""
+    """Run the load for every feed at once, and return what each of them did."""
     warehouse = Warehouse(spark, target, upstream=data_dir)
-    load_all_feeds(warehouse, PriceRun(run_day, lookback_weeks))
+    load_all_feeds(warehouse, PriceRun(run_day, lookback_weeks, limits=limits))
     return warehouse.read(FEED_LOADS).drop("source", "run_no")
 
 
@@ -142,11 +163,12 @@ def backfill_prices(
     *,
     run_day: date = DEFAULT_RUN_DAY,
     lookback_weeks: int = LOOKBACK_WEEKS,
+    limits: Limits = DAILY_LIMITS,
     target: str | None = None,
 ) -> DataFrame:
     """Load all new workbooks of all feeds, so that no week is skipped, and return bronze prices."""
     warehouse = Warehouse(spark, target, upstream=data_dir)
-    load_all_feeds(warehouse, PriceRun(run_day, lookback_weeks), BACKFILL)
+    load_all_feeds(warehouse, PriceRun(run_day, lookback_weeks, limits=replace(limits, files=None)))
     return warehouse.read(PRICES)
 
 
@@ -156,11 +178,12 @@ def catch_up_price_feeds(
     *,
     run_day: date = DEFAULT_RUN_DAY,
     lookback_weeks: int = LOOKBACK_WEEKS,
+    limits: Limits = DAILY_LIMITS,
     target: str | None = None,
 ) -> DataFrame:
     """Repeat the one-file load until every feed has settled, and return what each run loaded."""
     warehouse = Warehouse(spark, target, upstream=data_dir)
-    load_all_feeds(warehouse, PriceRun(run_day, lookback_weeks), CATCH_UP)
+    load_all_feeds(warehouse, PriceRun(run_day, lookback_weeks, limits=limits), CATCH_UP)
     runs = warehouse.read(FEED_LOADS).where(F.col("outcome") == LOADED)
     return runs.select("entity", "run_no", "cutoff", "url", "rows_loaded", "new_watermark")
 
@@ -172,10 +195,8 @@ def skipped_price_links(
     run_day: date = DEFAULT_RUN_DAY,
     lookback_weeks: int = LOOKBACK_WEEKS,
 ) -> DataFrame:
-    """Try a load without merging it, and return the links that each feed would skip, and why."""
-    trial = Warehouse(spark, upstream=data_dir)
-    feeds, pages = trial.read(PRICE_FEEDS), trial.read(LISTING_PAGES)
-    return stage_prices(trial, feeds, pages, PriceRun(run_day, lookback_weeks), ONE_FILE)
+    """Try a load without limits or merge, and return the new links that give no prices, and why."""
+    return stage_all_feeds(Warehouse(spark, upstream=data_dir), PriceRun(run_day, lookback_weeks))
 
 
 def merge_prices(

@@ -10,34 +10,36 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.operators.ranking import first_per_key
+from pumpcast.operators.ranking import RANK, top_per_key
 from pumpcast.plans.prices.feeds import new_links
+from pumpcast.plans.prices.limits import Limits
 
 
 class Policy(NamedTuple):
     """The choice among the links that give prices, and whether it also needs the covered ones."""
 
-    choose: Callable[[DataFrame], DataFrame]
+    choose: Callable[[DataFrame, Limits], DataFrame]
     looks_behind_cutoff: bool = False
 
 
-def first_loadable(links: DataFrame) -> DataFrame:
-    """Each feed's first link in page order."""
-    first = first_per_key(links, ["entity"], ["link_pos"])
-    return first.withColumns({"run_no": F.lit(1), "precedence": F.lit(0)})
+def first_loadable(links: DataFrame, limits: Limits) -> DataFrame:
+    """Each feed's links in page order, as many as the limit on files allows, in one run.
 
-
-def every_loadable(links: DataFrame) -> DataFrame:
-    """All links in one run. A link higher up its page takes precedence."""
-    return links.withColumns({"run_no": F.lit(1), "precedence": F.col("link_pos")})
+    A feed's first choice takes precedence over another's second. Without a limit there is no
+    choice, and the link that is higher up its page does.
+    """
+    if limits.files is None:
+        return links.withColumns({"run_no": F.lit(1), "precedence": F.col("link_pos")})
+    first = top_per_key(links, ["entity"], ["link_pos"], limits.files)
+    return first.withColumn("run_no", F.lit(1)).withColumnRenamed(RANK, "precedence")
 
 
-def until_settled(links: DataFrame) -> DataFrame:
-    """The links that repeating `first_loadable` would load, each with the `cutoff` it would meet.
+def until_settled(links: DataFrame, _limits: Limits) -> DataFrame:
+    """The links that runs of one file each would load, each with the `cutoff` it would meet.
 
     Each run's cutoff is the watermark that the run before it left, even if that moved back. A feed
     has settled when a run finds nothing, or a link that it has loaded already. Since a feed has
-    only a page's first links, all of its runs are played through in one row, with no job per run.
+    only one page's links, all of its runs are played through in one row, with no job per run.
     """
     in_page_order = F.array_sort(F.collect_list(F.struct("link_pos", "week_end", "new_watermark")))
     per_feed = links.groupBy("entity", "cutoff").agg(in_page_order.alias("links"))
@@ -61,6 +63,5 @@ def until_settled(links: DataFrame) -> DataFrame:
     return chosen.withColumn("precedence", -F.col("run_no"))
 
 
-ONE_FILE = Policy(first_loadable)
-BACKFILL = Policy(every_loadable)
+IN_PAGE_ORDER = Policy(first_loadable)
 CATCH_UP = Policy(until_settled, looks_behind_cutoff=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.operators.ranking import first_per_key
 from pumpcast.plans.prices.archive import price_totals, read_price_records, weekly_means
+from pumpcast.plans.prices.limits import NO_LIMITS
 from pumpcast.plans.prices.sheets import TOWN, with_price_labels
 from pumpcast.plans.upserts import insert_missing
 from pumpcast.settings import DEFAULT_RUN_DAY, scheduled_time
@@ -40,7 +41,7 @@ def restore_missing_prices(
     Bookmarks do not move.
     """
     warehouse = Warehouse(spark, target, upstream=data_dir)
-    records = read_price_records(spark, data_dir, run_day=None)
+    records = read_price_records(spark, data_dir, run_day=None, limits=NO_LIMITS)
     prices = archived_prices(records, warehouse.read(PRICE_FEEDS))
     rows = prices.withColumn("ingested_at", F.lit(run_time)).select("url", *PRICES.columns)
     return insert_missing(warehouse, PRICES, rows)

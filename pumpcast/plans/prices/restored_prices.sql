@@ -1,6 +1,6 @@
 WITH means AS (
     SELECT url, state, municipality, date, product, avg(price) AS price, count(*) AS row_count
-    FROM (@{fuel_records}) JOIN (@{sheet_columns}) USING (url, sheet_idx)
+    FROM (@{all_fuel_records}) JOIN (@{all_sheet_columns}) USING (url, sheet_idx)
     WHERE coalesce(end_pos, start_pos) IS NOT NULL
     GROUP BY url, sheet_idx, state, municipality, date, product
     QUALIFY sheet_idx = min(sheet_idx) OVER (PARTITION BY url, state, municipality))

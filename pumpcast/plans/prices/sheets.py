@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from pumpcast.functions.conditions import first_label, present
 from pumpcast.functions.headers import COLUMN_RULES, REQUIRED_COLUMNS, column_position
@@ -57,10 +58,12 @@ def with_record(rows: DataFrame, run_day: date | None, day_first: bool = False)
 
     Which column gives the date is decided per sheet: the week's end, else its start, else none,
     and then it is the run day, if one is given. A row whose cell is blank or bad has no date.
+    `cells` is an array, or a map by column.
     """
+    is_sparse = isinstance(rows.schema["cells"].dataType, MapType)
 
     def cell(position: Column | str) -> Column:
-        return F.get("cells", position)
+        return F.try_element_at("cells", position) if is_sparse else F.get("cells", position)
 
     date_position = F.coalesce("end_pos", "start_pos")
     texts = {

@@ -13,15 +13,29 @@ from pumpcast.functions.conditions import first_label
 from pumpcast.functions.statuses import OK
 from pumpcast.operators.checks import require_rows
 from pumpcast.operators.joins import hot_key_join
-from pumpcast.operators.ranking import first_per_key, latest_per_key
-from pumpcast.plans.prices.downloads import FILE, parse_downloads, parsed_prices
-from pumpcast.plans.prices.feeds import PriceRun, new_links, with_cutoff, with_links
-from pumpcast.plans.prices.policies import Policy
+from pumpcast.operators.ranking import first_per_key
+from pumpcast.plans.landing import last_answers
+from pumpcast.plans.prices.downloads import (
+    best_sheets,
+    parsed_prices,
+    priced_sheets_cut,
+    sheet_means,
+)
+from pumpcast.plans.prices.feeds import PriceRun, new_links, with_links
+from pumpcast.plans.prices.limits import (
+    FILE_LIMIT,
+    LINK_LIMIT,
+    NO_LIMITS,
+    Limits,
+    beyond,
+    record_cuts,
+)
+from pumpcast.plans.prices.policies import IN_PAGE_ORDER, Policy
 from pumpcast.plans.prices.sheets import TOWN
 from pumpcast.session import run_together
 from pumpcast.sources.scratch import Scratch
 from pumpcast.sources.warehouse import Warehouse
-from pumpcast.tables import INGESTION_STATE, PRICE_FILES, PRICES, PRICES_STAGING, Table
+from pumpcast.tables import PRICE_FILES, PRICES, PRICES_STAGING, Table
 
 log = logging.getLogger(__name__)
 
@@ -48,24 +62,22 @@ SKIPPED_LINKS = Table(
     is_log=True,
 )
 
-LOADED = "loaded"
+# The staging table as this job writes it: with the workbook that each price came from.
+PRICE_BATCH = Table(PRICES_STAGING.name, {**PRICES.columns, "url": "string"}, PRICES.keys)
 
+LINK = ["entity", "link_pos"]
+LOADED = "loaded"
 
-def last_downloads(files: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """The last download of each linked url.
 
-    The ids are chosen from the narrow columns alone. As they grow with time, their range then
-    prunes the old part of the log, and a url that was fetched very often moves no bytes.
-    """
-    stamps = hot_key_join(files.select(*FILE), links.select("url").distinct(), ["url"])
-    wanted = scratch.save(latest_per_key(stamps, ["url"], ["fetched_at", "file_id"])[["file_id"]])
-    lowest, highest = wanted.agg(F.min("file_id"), F.max("file_id")).first()
-    recent = files.where(F.col("file_id").between(lowest, highest))
-    return recent.join(wanted, "file_id", "left_semi")
+def linked_sheets(warehouse: Warehouse, links: DataFrame, run: PriceRun) -> DataFrame:
+    """The `sheet_means` of the last download of each url that is linked within the run's limit."""
+    wanted = links.where(~beyond("link_pos", run.limits.links))
+    downloads = last_answers(warehouse.read_log(PRICE_FILES), "file_id", wanted)
+    return sheet_means(downloads, run.run_day, day_first=run.day_first)
 
 
-def try_links(links: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Add what each link's download holds for its feed's town; nulls if that is nothing."""
+def try_links(links: DataFrame, parsed: DataFrame, limits: Limits) -> DataFrame:
+    """The links within the limit, with what each holds for its feed's town; nulls if nothing."""
     yields = (
         parsed_prices(parsed)
         .groupBy("url", *TOWN)
@@ -75,7 +87,8 @@ def try_links(links: DataFrame, parsed: DataFrame) -> DataFrame:
             F.max("date").alias("new_watermark"),
         )
     )
-    return hot_key_join(links, yields, ["url", *TOWN], "left")
+    within = links.where(~beyond("link_pos", limits.links))
+    return hot_key_join(within, yields, ["url", *TOWN], "left")
 
 
 def skipped_links(tried: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -93,15 +106,16 @@ def price_batch(chosen: DataFrame, parsed: DataFrame) -> DataFrame:
     rows = parsed_prices(parsed).join(
         readers.select("url", *TOWN, "location_key", *order), ["url", *TOWN]
     )
-    return first_per_key(rows, PRICES.keys, order).select(*PRICES.columns)
+    return first_per_key(rows, PRICES.keys, order).select(*PRICE_BATCH.columns)
 
 
-def feed_loads(feeds: DataFrame, chosen: DataFrame) -> DataFrame:
+def feed_loads(feeds: DataFrame, chosen: DataFrame, limits: Limits) -> DataFrame:
     """Per feed, the links that it loads, or the `outcome` that says why there are none."""
+    first_new = F.get(new_links(F.col("cutoff")), 0)["link_pos"]
     outcomes = {
         LOADED: F.isnotnull("url"),
         "no_links": F.col("link_count") == 0,
-        "nothing_loadable": F.array_size(new_links(F.col("cutoff"))) > 0,
+        "nothing_loadable": F.isnotnull(first_new) & ~beyond(first_new, limits.links),
     }
     loads = chosen.withColumnRenamed("cutoff", "run_cutoff").select(
         "entity", "run_no", "run_cutoff", "url", "rows_loaded", "mean_price", "new_watermark"
@@ -114,44 +128,58 @@ def feed_loads(feeds: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
+def cut_links(links: DataFrame, tried: DataFrame, chosen: DataFrame, limits: Limits) -> DataFrame:
+    """The new links that lie beyond the limit on links, or give prices but are not loaded."""
+    too_far = links.where(beyond("link_pos", limits.links)).withColumn("cut_by", F.lit(LINK_LIMIT))
+    passed_over = tried.where("rows_loaded > 0").join(chosen.select(*LINK), LINK, "left_anti")
+    cuts = too_far.unionByName(passed_over.withColumn("cut_by", F.lit(FILE_LIMIT))[too_far.columns])
+    return cuts.where("week_end IS NULL OR week_end > cutoff")
+
+
 def stage_prices(
     warehouse: Warehouse,
     feeds: DataFrame,
     pages: DataFrame,
     run: PriceRun,
-    policy: Policy,
+    policy: Policy = IN_PAGE_ORDER,
     require_links: bool = False,
 ) -> DataFrame:
     """Replace the staged batch and the record of which feed loads what. Bronze is not touched.
 
-    The links whose download failed, or gives no prices, are recorded and returned.
+    `feeds` have their `cutoff`. The links whose download failed, or gives no prices, are recorded
+    and returned. The links and sheets that the run's limits leave out are recorded too.
 
     Raises:
         RunRefused: No feed's page has a link, and `require_links` is on. Nothing is written.
     """
-    feeds = with_cutoff(feeds, warehouse.read(INGESTION_STATE), run)
-    feeds = with_links(feeds, pages, run.site_origin)
+    feeds, limits, day = with_links(feeds, pages, run.site_origin), run.limits, str(run.run_day)
     if not policy.looks_behind_cutoff:
         feeds = feeds.withColumn("links", new_links(F.col("cutoff")))
 
+    def report_cuts() -> None:
+        if limits != NO_LIMITS:
+            cuts = cut_links(links, tried, chosen, limits), priced_sheets_cut(sheets, limits)
+            record_cuts(warehouse, day, *cuts)
+
     with Scratch(warehouse.spark) as scratch:
         feeds = scratch.save(feeds)
         if require_links:
             require_rows(feeds.where("link_count > 0"), "the listing page has no workbook link")
 
         links = feeds.select("entity", *TOWN, "location_key", "cutoff", F.inline("links"))
-        downloads = last_downloads(warehouse.read(PRICE_FILES), links, scratch)
-        parsed = scratch.save(parse_downloads(downloads, run.run_day, day_first=run.day_first))
-        tried = try_links(links, parsed)
+        sheets = scratch.save(linked_sheets(warehouse, links, run))
+        parsed = scratch.save(best_sheets(sheets, limits))
+        tried = try_links(links, parsed, limits)
         chosen, skipped = run_together(
             warehouse.spark,
-            lambda: scratch.save(policy.choose(tried.where("rows_loaded > 0"))),
-            lambda: warehouse.record(SKIPPED_LINKS, skipped_links(tried, parsed), str(run.run_day)),
+            lambda: scratch.save(policy.choose(tried.where("rows_loaded > 0"), limits)),
+            lambda: warehouse.record(SKIPPED_LINKS, skipped_links(tried, parsed), day),
         )
         run_together(
             warehouse.spark,
-            lambda: warehouse.replace(PRICES_STAGING, price_batch(chosen, parsed)),
-            lambda: warehouse.replace(FEED_LOADS, feed_loads(feeds, chosen)),
+            lambda: warehouse.replace(PRICE_BATCH, price_batch(chosen, parsed)),
+            lambda: warehouse.replace(FEED_LOADS, feed_loads(feeds, chosen, limits)),
             lambda: log.info("skipped %d links that gave no prices", skipped.count()),
+            report_cuts,
         )
     return skipped

@@ -8,7 +8,7 @@ from pumpcast.functions.dates import year_month
 from pumpcast.operators.ranking import top_per_key
 from pumpcast.plans.star.facts import read_weather_facts, with_area
 from pumpcast.settings import DAYS_BACK
-from pumpcast.sources.parquet import read_table
+from pumpcast.sources.warehouse import read_table
 from pumpcast.tables import LOCATIONS, MEASURES, WEATHER
 
 MEAN_NAMES = {"temp_max": "mean_temp_max", "temp_min": "mean_temp_min", "precip_sum": "mean_precip"}

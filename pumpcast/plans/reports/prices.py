@@ -8,7 +8,7 @@ from pumpcast.functions.products import ETHANOL, GASOLINE
 from pumpcast.operators.joins import as_of_join
 from pumpcast.operators.median import median_summary
 from pumpcast.plans.star.facts import read_price_facts, read_weather_facts, with_area
-from pumpcast.sources.parquet import read_table
+from pumpcast.sources.warehouse import read_table
 from pumpcast.tables import LOCATIONS, MEASURES, PRICES, WEATHER
 
 FUELS = {"gasoline": GASOLINE, "ethanol": ETHANOL}

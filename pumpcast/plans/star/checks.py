@@ -18,11 +18,9 @@ from pumpcast.plans.star.models import (
     SILVER_WEATHER,
     build_star,
     date_dimension,
-    publish_silver,
     weather_fact_table,
 )
-from pumpcast.sources.parquet import read_table
-from pumpcast.sources.warehouse import Warehouse
+from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import LOCATIONS, WEATHER, Table
 
 log = logging.getLogger(__name__)
@@ -83,7 +81,7 @@ def star_checks(models: Mapping[str, DataFrame]) -> list[Check]:
 def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The silver view and the stored gold tables, by name."""
     gold = {table.name: warehouse.read(table) for table in GOLD}
-    return {SILVER_WEATHER.name: publish_silver(warehouse.read(WEATHER)), **gold}
+    return {SILVER_WEATHER.name: silver_weather(warehouse.read(WEATHER)), **gold}
 
 
 def check_star(warehouse: Warehouse) -> CheckOutcome:

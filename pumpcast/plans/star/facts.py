@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pumpcast.functions.conditions import present
 from pumpcast.operators.casting import cast_to_schema
 from pumpcast.operators.ranking import greatest_per_key, latest_per_key
-from pumpcast.sources.parquet import read_table
+from pumpcast.sources.warehouse import read_table
 from pumpcast.tables import MEASURES, PRICES, WEATHER
 
 # The latest load of a day wins. The other columns break ties, so that row order never matters.
@@ -22,6 +22,14 @@ def silver_weather(bronze: DataFrame) -> DataFrame:
     return greatest_per_key(cast_to_schema(bronze, WEATHER.columns), WEATHER.keys, SILVER_RECENCY)
 
 
+def silver_weather_query() -> str:
+    """`silver_weather` as Spark SQL over the name of the bronze table, for a stored view."""
+    keys, recency = ", ".join(WEATHER.keys), ", ".join(SILVER_RECENCY)
+    columns = [name if name in WEATHER.keys else f"best.{name}" for name in WEATHER.columns]
+    best = f"SELECT {keys}, max(struct({recency})) AS best FROM {WEATHER.name} GROUP BY {keys}"
+    return f"SELECT {', '.join(columns)} FROM ({best})"
+
+
 def weather_facts(bronze: DataFrame) -> DataFrame:
     """The measures and load time of silver weather, for the rows whose keys are both known."""
     keyed = bronze.where(present(*WEATHER.keys)).select(*WEATHER.keys, *FACT_RECENCY)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from pumpcast.functions.dates import DAYS_PER_WEEK, year_month
 from pumpcast.operators.series import days_around
-from pumpcast.plans.star.facts import read_price_facts, silver_weather
+from pumpcast.plans.star.facts import price_facts, silver_weather, silver_weather_query
 from pumpcast.plans.upserts import stage_and_merge
 from pumpcast.session import run_together
-from pumpcast.sources.parquet import read_table
-from pumpcast.sources.warehouse import Warehouse
-from pumpcast.tables import LOCATIONS, MEASURES, WEATHER, WEATHER_STAGING, Table
+from pumpcast.sources.views import attach, store_view
+from pumpcast.sources.warehouse import Warehouse, read_table
+from pumpcast.tables import LOCATIONS, MEASURES, PRICES, WEATHER, WEATHER_STAGING, Table
 
 SILVER_WEATHER = Table("silver_weather_daily", WEATHER.columns, WEATHER.keys, month_of="date")
 
@@ -79,82 +79,93 @@ def price_fact_table(prices: DataFrame) -> DataFrame:
     )
 
 
-def publish_silver(bronze: DataFrame) -> DataFrame:
-    """Publish silver weather as a named view of the session, recomputed whenever it is read.
+def publish_silver(warehouse: Warehouse) -> DataFrame:
+    """Publish silver weather as a named view that stores no rows, and return its present ones.
 
-    A view keeps the list of files it was made from, so jobs that rewrite bronze publish it anew.
+    The view is recomputed from bronze whenever it is read. Other sessions get it by `attach_star`.
     """
-    silver = silver_weather(bronze)
-    silver.createOrReplaceTempView(SILVER_WEATHER.name)
-    return silver
+    store_view(warehouse, SILVER_WEATHER.name, silver_weather_query())
+    attach(warehouse, [WEATHER])
+    return silver_weather(warehouse.read(WEATHER))
+
+
+def attach_star(spark: SparkSession, root: str, upstream: str | None = None) -> None:
+    """Let a session query a warehouse's bronze weather, silver view and gold tables by name."""
+    warehouse = Warehouse(spark, root, upstream)
+    built = filter(warehouse.holds, (DIM_LOCATION, DIM_DATE, FCT_WEATHER, FCT_PRICES))
+    attach(warehouse, [WEATHER, *built])
 
 
 def build_star(warehouse: Warehouse) -> None:
     """Publish the silver view, and replace both dimensions and the weather fact."""
     bronze = warehouse.read(WEATHER)
-    silver = publish_silver(bronze)
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace(FCT_WEATHER, weather_fact_table(silver)),
+        lambda: publish_silver(warehouse),
+        lambda: warehouse.replace(FCT_WEATHER, weather_fact_table(silver_weather(bronze))),
         lambda: warehouse.replace(DIM_DATE, date_dimension(bronze)),
         lambda: warehouse.replace(DIM_LOCATION, warehouse.read(LOCATIONS)),
     )
 
 
-def refresh_star(warehouse: Warehouse, months: Collection[int]) -> None:
-    """Bring a built star up to date after these months of bronze weather have changed.
+def refresh_star(warehouse: Warehouse, parts: Collection[int]) -> None:
+    """Bring a built star up to date after these parts of bronze weather have changed.
 
-    The fact's other months are neither read nor written. The result is that of a full rebuild,
-    because a row's month is part of its key and a merge deletes nothing.
+    The fact's other parts are neither read nor written. The result is that of a full rebuild,
+    because a row's part follows from its key and a merge deletes nothing.
     """
-    publish_silver(warehouse.read(WEATHER))
-    changed = warehouse.read(WEATHER, months)
+    changed = warehouse.read(WEATHER, parts)
     days = warehouse.read(DIM_DATE).unionByName(date_dimension(changed)).distinct()
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_months(FCT_WEATHER, weather_fact_table(silver_weather(changed))),
+        lambda: publish_silver(warehouse),
+        lambda: warehouse.replace_parts(FCT_WEATHER, weather_fact_table(silver_weather(changed))),
         lambda: warehouse.rewrite(DIM_DATE, days),
     )
 
 
-def silver_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_weather_daily(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Publish and return silver weather: the most recently loaded row per day and location."""
-    return publish_silver(read_table(spark, data_dir, WEATHER))
+    return publish_silver(Warehouse(spark, target, upstream=data_dir))
 
 
 def gold_dim_location(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Rebuild the location dimension. Nothing is cleaned, so that the checks can find faults."""
-    return Warehouse(spark, target).replace(DIM_LOCATION, read_table(spark, data_dir, LOCATIONS))
+    warehouse = Warehouse(spark, target, upstream=data_dir)
+    return warehouse.replace(DIM_LOCATION, warehouse.read(LOCATIONS))
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Rebuild the date dimension from the days that have weather. Gaps are not filled."""
-    days = date_dimension(read_table(spark, data_dir, WEATHER))
-    return Warehouse(spark, target).replace(DIM_DATE, days)
+    warehouse = Warehouse(spark, target, upstream=data_dir)
+    return warehouse.replace(DIM_DATE, date_dimension(warehouse.read(WEATHER)))
 
 
 def gold_fct_weather_daily(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Rebuild the daily weather fact from silver weather."""
-    silver = silver_weather(read_table(spark, data_dir, WEATHER))
-    return Warehouse(spark, target).replace(FCT_WEATHER, weather_fact_table(silver))
+    warehouse = Warehouse(spark, target, upstream=data_dir)
+    silver = silver_weather(warehouse.read(WEATHER))
+    return warehouse.replace(FCT_WEATHER, weather_fact_table(silver))
 
 
 def gold_fct_prices_weekly(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Rebuild the weekly price fact, with each price's change on the week before."""
-    fact = price_fact_table(read_price_facts(spark, data_dir))
-    return Warehouse(spark, target).replace(FCT_PRICES, fact)
+    warehouse = Warehouse(spark, target, upstream=data_dir)
+    return warehouse.replace(FCT_PRICES, price_fact_table(price_facts(warehouse.read(PRICES))))
 
 
 def refresh_fact_incrementally(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Merge the folder's staged weather, refresh the months it touches and return the fact.
+    """Merge the folder's staged weather, refresh the parts it touches and return the fact.
 
     A target without a star gets one first, from bronze as it is before the merge.
     """
@@ -163,5 +174,5 @@ def refresh_fact_incrementally(
         build_star(warehouse)
     batch = read_table(spark, data_dir, WEATHER_STAGING)
     merged = stage_and_merge(warehouse, WEATHER, WEATHER_STAGING, batch)
-    refresh_star(warehouse, merged.months)
+    refresh_star(warehouse, merged.parts)
     return warehouse.read(FCT_WEATHER)

@@ -1,4 +1,4 @@
-"""Merging batches into stored tables, rewriting only the months that a batch touches."""
+"""Merging batches into stored tables, rewriting only the parts that a batch touches."""
 
 import logging
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pumpcast.operators import merge
 from pumpcast.operators.checks import forbid_rows
 from pumpcast.operators.ranking import first_per_key
 from pumpcast.sources.scratch import Scratch
-from pumpcast.sources.warehouse import Warehouse, month_number, months_of
+from pumpcast.sources.warehouse import Warehouse
 from pumpcast.tables import Table
 
 log = logging.getLogger(__name__)
@@ -19,21 +19,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BatchSummary:
-    """A batch's size, the months it touches, and a name that depends on its rows alone."""
+    """A batch's size, the parts it touches, and a name that depends on its rows alone."""
 
     rows: int
-    months: tuple[int, ...]
+    parts: tuple[int, ...]
     fingerprint: str
 
 
-def summarize_batch(batch: DataFrame, table: Table) -> BatchSummary:
+def summarize_batch(warehouse: Warehouse, table: Table, batch: DataFrame) -> BatchSummary:
     """Summarise a batch for a monthly table in one pass."""
-    rows, months, checksum = batch.agg(
+    rows, parts, checksum = batch.agg(
         F.count("*"),
-        F.collect_set(month_number(table.month_of)),
+        F.collect_set(warehouse.part_of(table)),
         F.sum(F.xxhash64(*table.columns).cast("decimal(28, 0)")),
     ).first()
-    return BatchSummary(rows, tuple(sorted(months)), f"batch-{rows}-{abs(int(checksum or 0)):x}")
+    return BatchSummary(rows, tuple(sorted(parts)), f"batch-{rows}-{abs(int(checksum or 0)):x}")
 
 
 def ambiguous_rows_log(table: Table) -> Table:
@@ -44,10 +44,10 @@ def ambiguous_rows_log(table: Table) -> Table:
 def upsert_batch(warehouse: Warehouse, table: Table, batch: DataFrame) -> BatchSummary:
     """Merge a stored batch with one row per key, none of them null. Safe to repeat."""
     warehouse.finish_rewrite(table)
-    summary = summarize_batch(batch, table)
+    summary = summarize_batch(warehouse, table, batch)
     if summary.rows:
-        merged = merge.upsert_by_key(warehouse.read(table, summary.months), batch, table.keys)
-        warehouse.rewrite(table, merged, summary.months)
+        merged = merge.upsert_by_key(warehouse.read(table, summary.parts), batch, table.keys)
+        warehouse.rewrite(table, merged, summary.parts)
     log.info("merged %d rows into %s", summary.rows, table.name)
     return summary
 
@@ -64,11 +64,11 @@ def stage_and_merge(
     # The batch may be read from the staging table itself.
     warehouse.rewrite(staging, batch)
     staged = warehouse.read(staging)
-    summary = summarize_batch(staged, table)
+    summary = summarize_batch(warehouse, table, staged)
     if warehouse.finish_rewrite(table) == summary.fingerprint or not summary.rows:
         return summary
 
-    stored = warehouse.read(table, summary.months)
+    stored = warehouse.read(table, summary.parts)
     with Scratch(warehouse.spark) as scratch:
         classified = scratch.save(merge.classify_batch(stored, staged, table.keys))
         ambiguous = merge.rows_to(merge.AMBIGUOUS, classified)
@@ -76,7 +76,7 @@ def stage_and_merge(
             forbid_rows(ambiguous.select(*table.keys), f"a key of {table.name} is staged twice")
         warehouse.record(ambiguous_rows_log(table), ambiguous, summary.fingerprint)
         merged = merge.apply_classified(stored, classified, table.keys)
-        warehouse.rewrite(table, merged, summary.months, summary.fingerprint)
+        warehouse.rewrite(table, merged, summary.parts, summary.fingerprint)
     log.info("merged a batch of %d rows into %s", summary.rows, table.name)
     return summary
 
@@ -88,24 +88,30 @@ def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataF
     """
     warehouse.finish_rewrite(table)
     missing = Scratch(warehouse.spark).save(merge.new_rows(warehouse.read(table), rows, table.keys))
-    summary = summarize_batch(missing, table)
-    if summary.rows:
-        stored = warehouse.read(table, summary.months)
-        warehouse.rewrite(table, stored.unionByName(missing[list(table.columns)]), summary.months)
-    log.info("added %d missing rows to %s", summary.rows, table.name)
+    log.info("added %d missing rows to %s", append_rows(warehouse, table, missing), table.name)
     return missing
 
 
+def append_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
+    """Add stored rows to a table, all of them or none, and give their number."""
+    summary = summarize_batch(warehouse, table, rows)
+    if summary.rows:
+        stored = warehouse.read(table, summary.parts)
+        warehouse.rewrite(table, stored.unionByName(rows[list(table.columns)]), summary.parts)
+    return summary.rows
+
+
 def keep_best(
     warehouse: Warehouse, table: Table, rows: DataFrame, order: Sequence[Column]
 ) -> list[int]:
-    """Let rows compete with the stored ones, keep each key's first, and give the months touched.
+    """Let rows compete with the stored ones, keep each key's first, and give the parts touched.
 
     The outcome does not depend on how rows are split over calls, ordered or repeated. That is what
     makes this a safe sink for a stream. The rows are read twice, so they should be stored.
     """
-    months = months_of(rows, table.month_of)
-    if months:
-        rivals = warehouse.read(table, months).unionByName(rows.select(*table.columns))
-        warehouse.rewrite(table, first_per_key(rivals, table.keys, order), months)
-    return months
+    parts = warehouse.parts_of(table, rows)
+    if parts:
+        warehouse.finish_rewrite(table)
+        rivals = warehouse.read(table, parts).unionByName(rows.select(*table.columns))
+        warehouse.rewrite(table, first_per_key(rivals, table.keys, order), parts)
+    return parts

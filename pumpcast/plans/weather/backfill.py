@@ -1,42 +1,56 @@
 """Repairing holes in weather history that lie before the daily load's trailing window."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import present
 from pumpcast.functions.dates import utc_day
-from pumpcast.operators.ranking import greatest_per_key, latest_per_key
+from pumpcast.operators.ranking import latest_per_key
 from pumpcast.plans.audits.weather import coverage_gaps
 from pumpcast.plans.star.models import publish_silver
 from pumpcast.plans.upserts import insert_missing
 from pumpcast.plans.weather.requests import (
-    PLACE,
+    ENDPOINT,
+    fetch_requests,
     geocoded_keys,
-    geocoded_locations,
+    one_place_per_key,
     requests_between,
 )
 from pumpcast.plans.weather.responses import daily_rows, judge_responses
 from pumpcast.settings import DAYS_BACK, DEFAULT_RUN_DAY
-from pumpcast.sources.parquet import read_table
+from pumpcast.sources.http import Transport, fetch_urls
 from pumpcast.sources.scratch import Scratch
-from pumpcast.sources.warehouse import Warehouse
-from pumpcast.tables import LOCATIONS, WEATHER, WEATHER_RESPONSES
+from pumpcast.sources.warehouse import Warehouse, read_table
+from pumpcast.tables import LOCATIONS, WEATHER, WEATHER_RESPONSES, Table
 
+# Two holes share a request if no more than this many stored days lie between them.
+BRIDGED_DAYS = 7
 
-def plan_backfill(bronze: DataFrame, locations: DataFrame, window_start: date) -> DataFrame:
-    """One request per geocoded key, spanning all of its missing days before `window_start`."""
+# These answers have a log of their own, so that the daily load never takes one for the day's.
+BACKFILL_RESPONSES = Table(
+    "weather_backfill_responses", WEATHER_RESPONSES.columns, WEATHER_RESPONSES.keys, is_log=True
+)
+
+
+def plan_backfill(
+    bronze: DataFrame, locations: DataFrame, window_start: date, bridged_days: int = BRIDGED_DAYS
+) -> DataFrame:
+    """Requests for all missing days before `window_start`, one for each cluster of holes."""
+    in_order = Window.partitionBy("location_key").orderBy("gap_start")
+    stored_between = F.datediff("gap_start", F.lag("gap_end").over(in_order)) - 1
     spans = (
         coverage_gaps(bronze, window_start)
         .where("needs_backfill")
-        .groupBy("location_key")
+        .withColumn("is_apart", stored_between > bridged_days)
+        .withColumn("cluster", F.count_if("is_apart").over(in_order))
+        .groupBy("location_key", "cluster")
         .agg(F.min("gap_start").alias("first_day"), F.max("gap_end").alias("last_day"))
+        .join(one_place_per_key(locations), "location_key")
     )
-    places = geocoded_locations(locations).select(*PLACE)
-    places = greatest_per_key(places, ["location_key"], ["latitude", "longitude"])
     last_day = F.least("last_day", F.lit(window_start - timedelta(1)))
-    return requests_between(spans.join(places, "location_key"), F.col("first_day"), last_day)
+    return requests_between(spans, F.col("first_day"), last_day)
 
 
 def answered_days(judged: DataFrame, locations: DataFrame) -> DataFrame:
@@ -49,6 +63,34 @@ def answered_days(judged: DataFrame, locations: DataFrame) -> DataFrame:
     return latest.join(geocoded_keys(locations), "location_key").select(*observed.columns)
 
 
+def restore_from(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Add to bronze the days that it lacks but the responses hold, and return those rows."""
+    with Scratch(warehouse.spark) as scratch:
+        judged = judge_responses(responses.where(present("location_key"))).drop("body")
+        days = answered_days(scratch.save(judged), warehouse.read(LOCATIONS))
+        added = insert_missing(warehouse, WEATHER, days)
+    publish_silver(warehouse)
+    return added
+
+
+def backfill_weather(
+    warehouse: Warehouse,
+    run_time: datetime,
+    days_back: int = DAYS_BACK,
+    *,
+    transport: Transport = fetch_urls,
+    endpoint: str = ENDPOINT,
+) -> DataFrame:
+    """Ask the service for the holes in bronze, fill them, and return the added rows.
+
+    A hole whose call fails stays, and so is asked for again by the next run.
+    """
+    window_start = run_time.astimezone(timezone.utc).date() - timedelta(days_back)
+    due = plan_backfill(warehouse.read(WEATHER), warehouse.read(LOCATIONS), window_start)
+    landed = fetch_requests(warehouse, BACKFILL_RESPONSES, due, run_time, transport, endpoint)
+    return restore_from(warehouse, landed)
+
+
 def weather_backfill_requests(
     spark: SparkSession,
     data_dir: str,
@@ -66,9 +108,4 @@ def restore_missing_weather(
 ) -> DataFrame:
     """Add to bronze the days that it lacks but a landed response holds, and return those rows."""
     warehouse = Warehouse(spark, target, upstream=data_dir)
-    with Scratch(spark) as scratch:
-        responses = warehouse.read(WEATHER_RESPONSES).where(present("location_key"))
-        judged = scratch.save(judge_responses(responses).drop("body"))
-        added = insert_missing(warehouse, WEATHER, answered_days(judged, warehouse.read(LOCATIONS)))
-    publish_silver(warehouse.read(WEATHER))
-    return added
+    return restore_from(warehouse, warehouse.read(WEATHER_RESPONSES))

@@ -63,13 +63,13 @@ def landed_days(responses: DataFrame) -> list[date]:
     return responses.agg(F.collect_set(utc_day("fetched_at"))).first()[0]
 
 
-def load_weather(
+def stage_weather(
     warehouse: Warehouse,
     run_days: Collection[date],
     days_back: int = DAYS_BACK,
     strict: bool = False,
-) -> BatchSummary:
-    """Load the landed responses of one or more run days into bronze, and report the batch.
+) -> DataFrame:
+    """Replace the staged batch by the landed responses of one or more run days, and return it.
 
     A location without a usable response is quarantined and keeps the weather it has. With `strict`
     it fails the run before anything is written. Several days are folded into one batch, in which
@@ -100,10 +100,21 @@ def load_weather(
             lambda: warehouse.replace(WEATHER_STAGING, batch),
             lambda: warehouse.record(SET_ASIDE_LOCATIONS, set_aside, run).count(),
         )
+    log.info("weather: %d locations set aside", quarantined)
+    return staged
 
+
+def load_weather(
+    warehouse: Warehouse,
+    run_days: Collection[date],
+    days_back: int = DAYS_BACK,
+    strict: bool = False,
+) -> BatchSummary:
+    """`stage_weather`, then merge the batch into bronze and report it."""
+    staged = stage_weather(warehouse, run_days, days_back, strict)
     summary = upsert_batch(warehouse, WEATHER, staged)
-    publish_silver(warehouse.read(WEATHER))
-    log.info("weather: %d rows processed, %d locations set aside", summary.rows, quarantined)
+    publish_silver(warehouse)
+    log.info("weather: %d rows processed", summary.rows)
     return summary
 
 

@@ -6,22 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import any_of, present
-from pumpcast.functions.statuses import call_failures
+from pumpcast.functions.statuses import OK, call_failures
 from pumpcast.operators.checks import forbid_rows, require_rows
-from pumpcast.plans.landing import good_answers_of, land_answers
+from pumpcast.operators.ranking import greatest_per_key
+from pumpcast.plans.landing import answers_of_day, land_answers
+from pumpcast.plans.weather.responses import VARIABLES, judge_responses
 from pumpcast.settings import DAYS_BACK, DEFAULT_RUN_DAY
-from pumpcast.sources.http import CONNECTIONS, Transport, fetch_urls, http_get
-from pumpcast.sources.parquet import read_table
-from pumpcast.sources.warehouse import Warehouse
-from pumpcast.tables import LOCATIONS, WEATHER_RESPONSES
+from pumpcast.sources.http import Transport, fetch_urls
+from pumpcast.sources.warehouse import Warehouse, read_table
+from pumpcast.tables import LOCATIONS, WEATHER_RESPONSES, Table
 
-# The service's address, and its name for each of our measures.
 ENDPOINT = "https://api.open-meteo.com/v1/forecast"
-VARIABLES = {
-    "temp_max": "temperature_2m_max",
-    "temp_min": "temperature_2m_min",
-    "precip_sum": "precipitation_sum",
-}
 QUERY_PARAMETERS = ("latitude", "longitude", "daily", "timezone", "start_date", "end_date")
 TIMEOUT_SECONDS = 30
 
@@ -38,6 +33,12 @@ def geocoded_keys(locations: DataFrame) -> DataFrame:
     return geocoded_locations(locations).where(present("location_key"))[["location_key"]].distinct()
 
 
+def one_place_per_key(locations: DataFrame) -> DataFrame:
+    """Each of the `geocoded_keys` with the greatest of its complete pairs of coordinates."""
+    places = locations.where(present(*PLACE)).select(*PLACE)
+    return greatest_per_key(places, ["location_key"], ["latitude", "longitude"])
+
+
 def require_geocoded(locations: DataFrame) -> None:
     """Refuse the run if no location has coordinates."""
     require_rows(geocoded_locations(locations), f"no row of {LOCATIONS.name} has coordinates")
@@ -69,38 +70,48 @@ def request_url(endpoint: str = ENDPOINT) -> Column:
     return F.concat(F.lit(f"{endpoint}?"), F.concat_ws("&", *pairs))
 
 
+def fetch_requests(
+    warehouse: Warehouse,
+    log: Table,
+    requests: DataFrame,
+    run_time: datetime,
+    transport: Transport = fetch_urls,
+    endpoint: str = ENDPOINT,
+) -> DataFrame:
+    """Make planned calls, land each answer or transport error in a log, and return those rows."""
+    calls = requests.select(*PLACE, request_url(endpoint).alias("url"))
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    answers = transport(calls, TIMEOUT_SECONDS, {}).withColumn("body", body)
+    return land_answers(warehouse, log, answers, run_time)
+
+
 def fetch_weather(
     warehouse: Warehouse,
     locations: DataFrame,
     run_time: datetime,
     days_back: int = DAYS_BACK,
     *,
-    transport: Transport = http_get,
-    connections: int = CONNECTIONS,
+    transport: Transport = fetch_urls,
     endpoint: str = ENDPOINT,
     strict: bool = True,
 ) -> DataFrame:
     """Call the service once per geocoded location, land the answers and return them.
 
     A failed call is landed too, and then fails the job unless `strict` is off. A rerun on the same
-    UTC day calls only for the locations that have no good answer yet.
+    UTC day calls only for the locations that have no usable answer yet, whatever its status was.
     """
     run_day = run_time.astimezone(timezone.utc).date()
     require_geocoded(locations)
 
-    place = F.struct(*PLACE).alias("place")
-    answered = good_answers_of(warehouse, WEATHER_RESPONSES, run_day).select(place).distinct()
-    due = locations.select(place).distinct().join(answered, "place", "left_anti").select("place.*")
-    requests = plan_requests(due, run_day, days_back).select(
-        *PLACE, request_url(endpoint).alias("url")
-    )
-    answers = fetch_urls(requests, TIMEOUT_SECONDS, {}, transport, connections)
-    body = F.make_valid_utf8(F.col("content").cast("string"))
-    landed = land_answers(warehouse, WEATHER_RESPONSES, answers.withColumn("body", body), run_time)
+    judged = judge_responses(answers_of_day(warehouse, WEATHER_RESPONSES, run_day))
+    is_usable = F.bool_or(F.col("verdict") == OK).alias("is_usable")
+    answered = judged.groupBy(*PLACE).agg(is_usable).where("is_usable")
+    due = plan_requests(locations[PLACE].subtract(answered[PLACE]), run_day, days_back)
+    landed = fetch_requests(warehouse, WEATHER_RESPONSES, due, run_time, transport, endpoint)
 
     if strict:
         failed = landed.where(any_of(call_failures().values()))
-        forbid_rows(failed.select("location_key", "status"), "a call to the weather service failed")
+        forbid_rows(failed["location_key", "status", "error"], "a call for weather failed")
     return landed
 
 

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from pumpcast.functions.conditions import all_of, any_of, first_label
 from pumpcast.functions.parsing import parse_iso_date
 from pumpcast.functions.statuses import OK, call_failures, call_succeeded
-from pumpcast.plans.weather.requests import VARIABLES
-from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
-from pumpcast.sources.warehouse import Warehouse
+from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import WEATHER, WEATHER_RESPONSES, Table
 
 log = logging.getLogger(__name__)
 
+# The service, and its name for each of our measures.
 SOURCE = "open-meteo"
+VARIABLES = {
+    "temp_max": "temperature_2m_max",
+    "temp_min": "temperature_2m_min",
+    "precip_sum": "precipitation_sum",
+}
 
 REJECTED_RESPONSES = Table(
     "quarantine_weather_responses", {**WEATHER_RESPONSES.columns, "verdict": "string"}, is_log=True

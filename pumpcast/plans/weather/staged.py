@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import all_of, first_label
 from pumpcast.operators import merge
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import salted_join
 from pumpcast.plans.star.facts import weather_facts
 from pumpcast.plans.star.models import publish_silver
 from pumpcast.plans.upserts import stage_and_merge
-from pumpcast.sources.parquet import read_table
-from pumpcast.sources.warehouse import Warehouse
+from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import MEASURES, WEATHER, WEATHER_STAGING
 
 
@@ -31,7 +30,7 @@ def preview_merge(bronze: DataFrame, batch: DataFrame) -> DataFrame:
         merge.AMBIGUOUS: F.col("matches") > 1,
         "unchanged": all_of(F.equal_null(name, old[name]) for name in MEASURES),
     }
-    return hot_key_join(batch, matched, keys, "left").select(
+    return salted_join(batch, matched, keys, "left").select(
         *keys,
         first_label(actions, merge.UPDATE).alias("action"),
         F.expr("coalesce(ingested_at < old_ingested_at, false)").alias("older"),
@@ -47,9 +46,8 @@ def merge_weather(
     warehouse = Warehouse(spark, target, upstream=data_dir)
     batch = read_table(spark, data_dir, WEATHER_STAGING)
     stage_and_merge(warehouse, WEATHER, WEATHER_STAGING, batch, strict)
-    bronze = warehouse.read(WEATHER)
-    publish_silver(bronze)
-    return bronze
+    publish_silver(warehouse)
+    return warehouse.read(WEATHER)
 
 
 def weather_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

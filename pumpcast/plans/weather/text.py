@@ -1,20 +1,34 @@
-"""Typing weather rows that arrived as text."""
+"""Typing weather rows that arrived as text, and loading them."""
+
+import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.operators.casting import try_cast_to_schema
 from pumpcast.operators.checks import forbid_rows
+from pumpcast.plans.star.models import publish_silver
+from pumpcast.plans.upserts import append_rows
 from pumpcast.session import run_together
-from pumpcast.sources.parquet import read_table
 from pumpcast.sources.scratch import Scratch
-from pumpcast.sources.warehouse import Warehouse
+from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import WEATHER, WEATHER_TEXT, Table
 
+log = logging.getLogger(__name__)
+
 TYPED_WEATHER = Table("weather_typed_load", {"row_id": "bigint", **WEATHER.columns})
 REJECTED_TEXT = Table("quarantine_weather_text", {**WEATHER_TEXT.columns, "bad_columns": "string"})
 
 
+class TextLoad(NamedTuple):
+    """How many rows a load read, quarantined, and added to bronze."""
+
+    read: int
+    rejected: int
+    added: int
+
+
 def type_weather_text(
     warehouse: Warehouse, text_rows: DataFrame, strict: bool = False
 ) -> DataFrame:
@@ -37,6 +51,34 @@ def type_weather_text(
     return typed.drop("text")
 
 
+def load_weather_text(warehouse: Warehouse, text_rows: DataFrame, strict: bool = False) -> TextLoad:
+    """Type the rows, and add to bronze the valid ones that it does not hold just so already.
+
+    Unlike a merge, this overwrites nothing. Each row keeps its own `ingested_at`, and silver picks
+    the latest, so an old file never displaces newer weather. Repeating a load adds nothing.
+    """
+    typed = type_weather_text(warehouse, text_rows, strict)
+    valid = warehouse.read(TYPED_WEATHER).select(*WEATHER.columns)
+    warehouse.finish_rewrite(WEATHER)
+    stored = warehouse.read(WEATHER, warehouse.parts_of(WEATHER, valid))
+    with Scratch(warehouse.spark) as scratch:
+        new = scratch.save(valid.distinct().subtract(stored.distinct()))
+        added = append_rows(warehouse, WEATHER, new)
+    warehouse.take_over(WEATHER)
+    counts = TextLoad(*typed.agg(F.count("*"), F.count("bad_columns")).first(), added)
+    log.info("weather text: %d rows read, %d rejected, %d added", *counts)
+    return counts
+
+
+def ingest_weather_text(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the folder's text rows into bronze, and return silver weather as it is afterwards."""
+    warehouse = Warehouse(spark, target, upstream=data_dir)
+    load_weather_text(warehouse, read_table(spark, data_dir, WEATHER_TEXT), strict)
+    return publish_silver(warehouse)
+
+
 def cast_weather_text(
     spark: SparkSession, data_dir: str, *, target: str | None = None, strict: bool = False
 ) -> DataFrame:

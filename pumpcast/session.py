@@ -31,6 +31,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """Another session with the same settings, but none of this one's views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, wait for all of them and return their results."""
     inherit_job_group = inheritable_thread_target(spark)

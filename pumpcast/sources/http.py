@@ -10,15 +10,26 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-# Makes a GET request from url, headers and timeout, and gives the answer's status and content.
-Transport = Callable[[str, Mapping[str, str], float], tuple[int, bytes]]
+# Makes one GET request from url, headers and timeout. Gives status, content and any Content-Type.
+Get = Callable[[str, Mapping[str, str], float], tuple]
+
+# Answers a table of requests, given timeout and headers, by adding the columns of `ANSWER`.
+Transport = Callable[[DataFrame, float, Mapping[str, str]], DataFrame]
 
 # How many calls are under way at once, unless the caller knows that the service can take more.
 CONNECTIONS = 16
 
-ANSWER = pa.schema([("status", pa.int32()), ("content", pa.binary()), ("error", pa.string())])
+ANSWER = pa.schema(
+    [
+        ("status", pa.int32()),
+        ("content", pa.binary()),
+        ("content_type", pa.string()),
+        ("error", pa.string()),
+    ]
+)
 ANSWERS_PER_BATCH = 32
 URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 
@@ -26,37 +37,38 @@ URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
-    """The transport that goes out to the network. An error status is an answer like any other."""
+def http_get(
+    url: str, headers: Mapping[str, str], timeout: float
+) -> tuple[int, bytes, str | None]:
+    """The request that goes out to the network. An error status is an answer like any other."""
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError(f"not an HTTP url: {url}")
     request = Request(quote(url, safe=URL_PUNCTUATION), headers=dict(headers))
     try:
         with urlopen(request, timeout=timeout) as response:
-            return response.status, response.read()
+            return response.status, response.read(), response.headers.get("Content-Type")
     except HTTPError as refusal:
         with refusal:
-            return refusal.code, refusal.read()
+            return refusal.code, refusal.read(), refusal.headers.get("Content-Type")
 
 
 def fetch_urls(
     requests: DataFrame,
     timeout: float,
     headers: Mapping[str, str],
-    transport: Transport = http_get,
+    get: Get = http_get,
     connections: int = CONNECTIONS,
 ) -> DataFrame:
-    """Call each row's `url`, adding `status` and `content`, or the `error` if no answer came.
+    """The usual `Transport`: call each row's `url`, and add the answer or else the `error`.
 
     Every action on the result calls again, so write it once and read on from what was written.
     """
 
     def call(url: str) -> dict:
         try:
-            status, content = transport(url, headers, timeout)
+            return dict(zip(ANSWER.names, get(url, headers, timeout)))
         except (OSError, HTTPException, ValueError) as failure:
             return {"error": f"{type(failure).__name__}: {failure}"}
-        return {"status": status, "content": content}
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,8 +78,7 @@ def fetch_urls(
                 columns = asked.columns + pa.RecordBatch.from_pylist(answers, ANSWER).columns
                 yield pa.record_batch(columns, names=asked.schema.names + ANSWER.names)
 
-    schema = StructType(list(requests.schema))
-    schema.add("status", "integer").add("content", "binary").add("error", "string")
+    schema = StructType([*requests.schema, *from_arrow_schema(ANSWER)])
     # Laid out by their content, the calls come in the same order on every attempt.
     queues = requests.repartition(connections, *requests.columns)
     return queues.sortWithinPartitions(*requests.columns).mapInArrow(call_all, schema)

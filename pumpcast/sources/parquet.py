@@ -13,8 +13,8 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema. A file with other types fails the query."""
+def scan_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table's files with its declared schema. A file with other types fails the query."""
     return spark.read.schema(table.ddl).parquet(table_path(folder, table)).select(*table.columns)
 
 

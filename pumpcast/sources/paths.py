@@ -45,6 +45,22 @@ class SharedPath:
         if not _ask(self, "rename", _hadoop_path(renamed)):
             raise OSError(f"could not rename {self} to {name}")
 
+    def read_text(self) -> str:
+        """The content of a small text file."""
+        stream = _ask(self, "open")
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Put a small text file here."""
+        stream = _ask(self, "create", True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def touch(self) -> None:
         """Leave an empty marker file here."""
         _ask(self, "create", True).close()

@@ -1,23 +1,27 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import tempfile
+import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.sources.paths import PrivateFolder, SharedPath
 
+LOCAL_FOLDER_VARIABLE = "PUMPCAST_CHECKPOINT_DIR"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """The folder named in `spark.checkpoint.dir`. Only a local session may leave that unset.
+
+    Such a session uses the folder in `PUMPCAST_CHECKPOINT_DIR`, or else Spark's own warehouse.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pumpcast-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def session_folder(spark: SparkSession, purpose: str) -> PrivateFolder:

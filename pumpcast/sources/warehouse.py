@@ -1,4 +1,8 @@
-"""The folder of Parquet tables that the jobs keep up to date."""
+"""The folder of Parquet tables that the jobs keep up to date.
+
+A monthly table is stored in parts: one per month and hash bucket of its `bucket_by` key. Jobs read
+and rewrite only the parts that a batch touches.
+"""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,37 +11,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.errors import RunRefused
-from pumpcast.sources.parquet import literal_table, read_table, table_path
+from pumpcast.sources.parquet import literal_table, scan_files, table_path
 from pumpcast.sources.paths import COMPLETE, PrivateFolder, SharedPath
 from pumpcast.sources.scratch import session_folder
 from pumpcast.tables import Table
 
 # Partition columns of monthly tables and of logs.
 MONTH = "part_month"
+BUCKET = "part_bucket"
 RUN = "part_run"
 
+DEFAULT_BUCKETS = 8
+
 # The run under which a log holds what was copied from upstream.
 UPSTREAM_RUN = "upstream"
 
-# Rows of up to this many months are written without a shuffle: each task makes a file per month.
-FEW_MONTHS = 4
+# Rows of up to this many parts are written without a shuffle: each task makes a file per part.
+FEW_PARTS = 4
 
 # Near copies compress so well that, by bytes alone, a row group could grow too long for one task.
 ROW_GROUP_ROWS = 500_000
 
-# Marker files: a safety copy is spent; a folder is the root of a warehouse.
+# Marker files: a safety copy is spent; a folder is the root of a warehouse; it has so many buckets.
 PUBLISHED = "_PUBLISHED"
 CLAIMED = "_WAREHOUSE"
+BUCKET_COUNT = "_BUCKETS-"
+
 
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The current rows of a table in a warehouse or in any other folder of tables."""
+    return read_with_runs(spark, folder, table).select(*table.columns)
 
-def month_number(day: Column | str) -> Column:
-    """The partition of a date: its month as the number yyyyMM, or 0 for a null date."""
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
+def read_with_runs(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Like `read_table`, but the rows of a log have their `part_run`, by which a scan can prune."""
+    if not SharedPath(spark, f"{folder}/{CLAIMED}").exists():
+        return _as_upstream(table, scan_files(spark, folder, table))
+    warehouse = Warehouse(spark, folder)
+    warehouse.require(table)
+    return warehouse.read_log(table) if table.is_log else warehouse.read(table)
 
-def months_of(rows: DataFrame, day: str) -> list[int]:
-    """The partitions that rows fall into. The calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(month_number(day))).first()[0])
+
+def unpublished_copy(root: SharedPath, table: Table) -> SharedPath | None:
+    """The safety copy of a rewrite that has stopped halfway, while the table's files are off."""
+    for copy in _copies(root, table).children():
+        if (copy / COMPLETE).exists() and not (copy / PUBLISHED).exists():
+            return copy
+    return None
 
 
 class Warehouse:
@@ -48,23 +68,52 @@ class Warehouse:
     trial run can work on production data without touching it.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, upstream: str | None = None):
-        """Open or start the warehouse at `root`; without one, a new one for this session only."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        upstream: str | None = None,
+        buckets: int | None = None,
+    ):
+        """Open or start the warehouse at `root`; without one, a new one for this session only.
+
+        `buckets` is fixed when the first table is written. Choose it so that a bucket of a month
+        is a few gigabytes. A session's warehouse sees no later batches, and by default has one.
+        """
         self.spark = spark
         self.root = SharedPath(spark, root) if root else session_folder(spark, "warehouse")
         if upstream and not SharedPath(spark, upstream).exists():
             raise FileNotFoundError(f"there is no folder {upstream}")
         is_elsewhere = upstream and str(SharedPath(spark, upstream)) != str(self.root)
         self.upstream = upstream if is_elsewhere else None
+        self._planned_buckets = buckets or (DEFAULT_BUCKETS if root else 1)
+        self._fixed_buckets = None
         names = [entry.name for entry in self.root.children()]
-        self._is_claimed = CLAIMED in names
-        if not self._is_claimed and any(name.endswith(".parquet") for name in names):
+        if CLAIMED not in names and any(name.endswith(".parquet") for name in names):
             raise ValueError(f"{root} holds tables of another writer; pass it as upstream instead")
 
+    @property
+    def buckets(self) -> int:
+        """Into how many parts each month is divided."""
+        if self._fixed_buckets is None and (self.root / CLAIMED).exists():
+            counts = [entry.name.partition(BUCKET_COUNT)[2] for entry in self.root.children()]
+            self._fixed_buckets = int(max(counts) or 1)
+        return self._fixed_buckets or self._planned_buckets
+
+    def part_of(self, table: Table) -> Column:
+        """The number of a row's part. Tables with the same keys number their parts alike."""
+        return self._part_number(*self._partitions(table).values())
+
+    def parts_of(self, table: Table, rows: DataFrame) -> list[int]:
+        """The parts that rows fall into. The calendar and the buckets bound their number."""
+        return sorted(rows.agg(F.collect_set(self.part_of(table))).first()[0])
+
     def holds(self, table: Table) -> bool:
         """Whether the table has been written here."""
         folder = self._folder(table)
-        return (folder if table.is_log else folder / COMPLETE).exists()
+        if table.is_log:
+            return folder.exists()
+        return (folder / COMPLETE).exists() or unpublished_copy(self.root, table) is not None
 
     def require(self, *tables: Table) -> None:
         """Refuse the run unless an earlier job has stored these tables."""
@@ -72,66 +121,64 @@ class Warehouse:
         if missing:
             raise RunRefused(f"{self.root} does not hold {', '.join(missing)} yet")
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        """The table's current rows, of all months or only of the given ones."""
-        if table.is_log:
-            return self.read_log(table)
-        rows = self._current_rows(table, months)
-        if months is not None:
-            rows = rows.where(F.col(MONTH).isin(*months))
+    def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
+        """The table's current rows, of all parts or only of the given ones."""
+        rows = self.read_log(table) if table.is_log else self._current_rows(table, parts)
+        if parts is not None:
+            rows = rows.where(self._is_in(table, parts))
         return rows.select(*table.columns)
 
     def read_log(self, log: Table, since: date | None = None) -> DataFrame:
-        """A log's rows. With `since`, runs whose name starts with an earlier day are left out."""
+        """A log's rows with their `part_run`. `since` leaves out runs named for earlier days."""
         if not self.holds(log):
-            return self._upstream_rows(log)
-        rows = self._scan(log, self._folder(log))
-        if since:
-            rows = rows.where((F.col(RUN) >= str(since)) | (F.col(RUN) == UPSTREAM_RUN))
-        rows = rows.drop(RUN)
-        is_taken_over = self.has_recorded(log, UPSTREAM_RUN)
-        return rows if is_taken_over else rows.unionByName(self._upstream_rows(log))
+            rows = self._upstream_rows(log)
+        elif self.has_recorded(log, UPSTREAM_RUN):
+            rows = self._scan(log, self._folder(log))
+        else:
+            rows = self._scan(log, self._folder(log)).unionByName(self._upstream_rows(log))
+        is_recent = (F.col(RUN) >= str(since)) | (F.col(RUN) == UPSTREAM_RUN)
+        return rows.where(is_recent) if since else rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rebuild a table from rows that do not depend on it, and return it as stored."""
         self.finish_rewrite(table)
-        self._write(table, _clustered(table, rows), self._folder(table))
+        self._write(table, self._clustered(table, rows), self._folder(table))
         return self._scan(table, self._folder(table)).select(*table.columns)
 
-    def replace_months(self, table: Table, rows: DataFrame) -> None:
-        """Like `replace`, but leave the stored months that have none of the rows unwritten."""
+    def replace_parts(self, table: Table, rows: DataFrame) -> None:
+        """Like `replace`, but leave the stored parts that have none of the rows unwritten."""
         self.finish_rewrite(table)
-        self._write(table, _clustered(table, rows), self._folder(table), self.holds(table))
+        self._write(table, self._clustered(table, rows), self._folder(table), self.holds(table))
 
     def rewrite(
         self,
         table: Table,
         rows: DataFrame,
-        months: Collection[int] | None = None,
+        parts: Collection[int] | None = None,
         change_id: str = "change",
     ) -> None:
-        """Replace a table, or its `months` that the rows cover, by rows computed from it.
+        """Replace a table, or its `parts` that the rows cover, by rows computed from it.
 
         Spark deletes old files before the new ones are all in place. So the rows first go to a
         safety copy, which readers use, and the next writer publishes, if this job stops halfway.
         """
         self.finish_rewrite(table)
-        is_narrow = months is not None and len(months) <= FEW_MONTHS
-        rows = _with_month(table, rows) if is_narrow else _clustered(table, rows)
+        is_narrow = parts is not None and len(parts) <= FEW_PARTS
+        rows = self._partitioned(table, rows) if is_narrow else self._clustered(table, rows)
         if not self.holds(table):
-            if months is not None:
-                others = self._current_rows(table).where(~F.col(MONTH).isin(*months))
-                rows = rows.unionByName(_clustered(table, others))
+            if parts is not None:
+                others = self._current_rows(table).where(~self._is_in(table, parts))
+                rows = rows.unionByName(self._clustered(table, others))
             self._write(table, rows, self._folder(table))
             return
-        copy = PrivateFolder(self._copies(table), change_id)
+        copy = PrivateFolder(_copies(self.root, table), change_id)
         self._write(table, rows, copy)
         self._publish(table, copy)
         copy.remove()
 
     def finish_rewrite(self, table: Table) -> str | None:
         """Complete a rewrite that an earlier run left halfway, and return its `change_id`."""
-        copy = self._unpublished_copy(table)
+        copy = unpublished_copy(self.root, table)
         if copy is None:
             return None
         self._publish(table, copy)
@@ -140,9 +187,12 @@ class Warehouse:
 
     def record(self, log: Table, rows: DataFrame, run: str) -> DataFrame:
         """Store a run's rows in a log and return them. Repeating the run replaces them."""
-        folder = self._folder(log) / f"{RUN}={run}"
-        self._write(log, rows.select(*log.columns), folder)
-        return self._scan(log, folder).drop(RUN)
+        self._write(log, rows.select(*log.columns), self._folder(log) / f"{RUN}={run}")
+        return self.recorded(log, run)
+
+    def recorded(self, log: Table, run: str) -> DataFrame:
+        """The rows that one run has stored in a log."""
+        return self._scan(log, self._folder(log) / f"{RUN}={run}").drop(RUN)
 
     def has_recorded(self, log: Table, run: str) -> bool:
         """Whether a run's rows are in a log, all of them."""
@@ -158,71 +208,82 @@ class Warehouse:
     def _folder(self, table: Table) -> SharedPath:
         return SharedPath(self.spark, table_path(str(self.root), table))
 
-    def _copies(self, table: Table) -> SharedPath:
-        return self.root / "_rewrites" / table.name
+    def _partitions(self, table: Table) -> dict[str, Column]:
+        """A table's partition columns: the month as yyyyMM or 0 for null, then any bucket."""
+        if not table.month_of:
+            return {}
+        month = F.coalesce(F.year(table.month_of) * 100 + F.month(table.month_of), F.lit(0))
+        if self.buckets == 1:
+            return {MONTH: month}
+        return {MONTH: month, BUCKET: F.pmod(F.xxhash64(table.bucket_by), self.buckets).cast("int")}
+
+    def _part_number(self, month: Column, bucket: Column | int = 0) -> Column:
+        return month.cast("long") * self.buckets + bucket
+
+    def _is_in(self, table: Table, parts: Collection[int]) -> Column:
+        return self._part_number(*map(F.col, self._partitions(table))).isin(*parts)
 
-    def _unpublished_copy(self, table: Table) -> SharedPath | None:
-        for copy in self._copies(table).children():
-            if (copy / COMPLETE).exists() and not (copy / PUBLISHED).exists():
-                return copy
-        return None
+    def _partitioned(self, table: Table, rows: DataFrame) -> DataFrame:
+        partitions = [value.alias(name) for name, value in self._partitions(table).items()]
+        return rows.select(*table.columns, *partitions)
+
+    def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Gather each part into few, evenly sized files. A large one is split over many tasks."""
+        rows = self._partitioned(table, rows)
+        return rows.hint("rebalance", *self._partitions(table)) if table.month_of else rows
 
     def _publish(self, table: Table, copy: SharedPath) -> None:
         self._write(table, self._scan(table, copy), self._folder(table), bool(table.month_of))
 
     def _scan(
-        self, table: Table, folder: SharedPath, months: Collection[int] | None = None
+        self, table: Table, folder: SharedPath, parts: Collection[int] | None = None
     ) -> DataFrame:
-        """A folder's rows with their partition. `months` spares listing the files of others."""
-        reader = self.spark.read.schema(_stored_schema(table)).option("basePath", str(folder))
-        wanted = [folder / f"{MONTH}={month}" for month in months or ()]
-        paths = [path for path in wanted if path.exists()] or [folder]
-        return reader.parquet(*map(str, paths))
+        """A folder's rows with their partitions. `parts` spares listing other months' files."""
+        partitions = [f"{name} int" for name in self._partitions(table)]
+        schema = ", ".join([table.ddl, *([f"{RUN} string"] if table.is_log else partitions)])
+        months = sorted({part // self.buckets for part in parts or ()})
+        wanted = [folder / f"{MONTH}={month}" for month in months]
+        paths = [str(path) for path in wanted if path.exists()] or [str(folder)]
+        return self.spark.read.schema(schema).option("basePath", str(folder)).parquet(*paths)
 
     def _upstream_rows(self, table: Table) -> DataFrame:
-        if self.upstream and SharedPath(self.spark, table_path(self.upstream, table)).exists():
-            return read_table(self.spark, self.upstream, table)
-        return literal_table(self.spark, table)
-
-    def _current_rows(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        copy = self._unpublished_copy(table)
+        if self.upstream:
+            stopped = unpublished_copy(SharedPath(self.spark, self.upstream), table)
+            if stopped or SharedPath(self.spark, table_path(self.upstream, table)).exists():
+                return read_with_runs(self.spark, self.upstream, table)
+        return _as_upstream(table, literal_table(self.spark, table))
+
+    def _current_rows(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
+        copy = unpublished_copy(self.root, table)
         if copy is None:
             if self.holds(table):
-                return self._scan(table, self._folder(table), months)
-            return _with_month(table, self._upstream_rows(table))
+                return self._scan(table, self._folder(table), parts)
+            return self._partitioned(table, self._upstream_rows(table))
         rows = self._scan(table, copy)
         if table.month_of:
-            is_rewritten = F.col(MONTH).isin(*months_of(rows, table.month_of))
+            is_rewritten = self._is_in(table, self.parts_of(table, rows))
             rows = rows.unionByName(self._scan(table, self._folder(table)).where(~is_rewritten))
         return rows
 
     def _write(
-        self, table: Table, rows: DataFrame, folder: SharedPath, keep_other_months: bool = False
+        self, table: Table, rows: DataFrame, folder: SharedPath, keep_other_parts: bool = False
     ) -> None:
-        if not self._is_claimed:
-            self._is_claimed = True
+        if not (self._fixed_buckets or (self.root / CLAIMED).exists()):
+            self._fixed_buckets = self._planned_buckets
+            (self.root / f"{BUCKET_COUNT}{self.buckets}").touch()
             (self.root / CLAIMED).touch()
         (
             rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
+            .option("partitionOverwriteMode", "dynamic" if keep_other_parts else "static")
             .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(str(folder), partitionBy=MONTH if table.month_of else None)
+            .parquet(str(folder), partitionBy=list(self._partitions(table)) or None)
         )
 
 
-def _stored_schema(table: Table) -> str:
-    if table.is_log:
-        return f"{table.ddl}, {RUN} string"
-    return f"{table.ddl}, {MONTH} int" if table.month_of else table.ddl
-
-
-def _with_month(table: Table, rows: DataFrame) -> DataFrame:
-    partition = [month_number(table.month_of).alias(MONTH)] if table.month_of else []
-    return rows.select(*table.columns, *partition)
+def _copies(root: SharedPath, table: Table) -> SharedPath:
+    return root / "_rewrites" / table.name
 
 
-def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each month into few, evenly sized files. A large month is split over many tasks."""
-    rows = _with_month(table, rows)
-    return rows.hint("rebalance", MONTH) if table.month_of else rows
+def _as_upstream(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(RUN, F.lit(UPSTREAM_RUN)) if table.is_log else rows

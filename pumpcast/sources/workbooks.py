@@ -1,7 +1,7 @@
 """XLSX workbooks as DataFrames, from a column of bytes or a folder of files."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from pumpcast.functions.cells import dense_cells
 from pumpcast.sources import xlsx
 
-# Sheets beyond this many are not looked at.
-MAX_SHEETS = 8
+# A sheet is passed on in blocks of about this many values, so a task never holds a whole one.
+BLOCK_CELLS = 20_000
 
-# A long sheet is passed on in blocks of this many rows, so that no single value grows large.
-BLOCK_ROWS = 2_000
-
-ROWS = pa.list_(pa.struct([("row_idx", pa.int32()), ("cells", pa.list_(pa.string()))]))
+# A row has only its values, by column, so that blanks take no room however far apart they lie.
+ROW = pa.struct([("row_idx", pa.int32()), ("cells", pa.map_(pa.int32(), pa.string()))])
 BLOCK = pa.schema(
     [
         ("sheet_idx", pa.int32()),
         ("sheet_name", pa.string()),
-        ("rows", ROWS),
-        ("top_rows", ROWS),
+        ("rows", pa.list_(ROW)),
+        ("header", ROW),
         ("read_error", pa.string()),
     ]
 )
 
+HeaderTest = Callable[[Iterable[str]], bool]
+
 # Tasks get the decoder's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,28 +49,27 @@ def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_sheet_blocks(
-    files: DataFrame, max_sheets: int = MAX_SHEETS, top_rows: int = 0
-) -> DataFrame:
+def read_sheet_blocks(files: DataFrame, is_header: HeaderTest | None = None) -> DataFrame:
     """Decode each row's `content` into blocks of sheet rows, which keep the row's other columns.
 
-    A block has `sheet_idx`, `sheet_name` and `rows`, an array of `(row_idx, cells)`. It also has
-    its sheet's first `top_rows`, so that it finds its header without a shuffle. A workbook
-    without values gives one block of nulls; so does an unreadable one, with its `read_error`.
+    A block has `sheet_idx`, `sheet_name` and `rows`, an array of `(row_idx, cells)`. Its `header`
+    is the first row of its sheet so far whose values pass `is_header`, so that it can be read
+    without a shuffle. Damage ends a file with a block that has `read_error`, and `sheet_idx` if it
+    lies in a sheet. Every file also gives one block of nulls, so that none goes unseen.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _decode_batch(batch, max_sheets, top_rows)
+            yield from _decode_batch(batch, is_header)
 
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(BLOCK)])
-    blocks = _spread(files).mapInArrow(decode, schema)
-    return blocks.withColumn("top_rows", F.coalesce("top_rows", F.slice("rows", 1, top_rows)))
+    return _spread(files).mapInArrow(decode, schema)
 
 
 def sheet_rows(blocks: DataFrame) -> DataFrame:
-    """One row per sheet row, with its `row_idx` and `cells`."""
-    return blocks.select("*", F.inline("rows")).drop("rows", "top_rows", "read_error")
+    """One row per sheet row, with its `row_idx` and its `cells` from column A to its last value."""
+    rows = blocks.select("*", F.inline("rows")).drop("rows", "header", "read_error")
+    return rows.withColumn("cells", dense_cells(F.col("cells")))
 
 
 def _spread(files: DataFrame) -> DataFrame:
@@ -79,46 +79,52 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores) if len(files._jdf.inputFiles()) < cores else files
 
 
-def _decode_batch(
-    batch: pa.RecordBatch, max_sheets: int, top_rows: int
-) -> Iterator[pa.RecordBatch]:
+def _decode_batch(batch: pa.RecordBatch, is_header: HeaderTest | None) -> Iterator[pa.RecordBatch]:
     carried = batch.drop_columns(["content"])
-    owners, blocks, pending_rows = [], [], 0
+    owners, blocks, pending_cells = [], [], 0
 
     def flush() -> pa.RecordBatch:
         columns = carried.take(owners).columns + pa.RecordBatch.from_pylist(blocks, BLOCK).columns
         return pa.record_batch(columns, names=carried.schema.names + BLOCK.names)
 
     for position, content in enumerate(batch["content"]):
-        for block in _decode_file(content.as_py(), max_sheets, top_rows):
+        for block in _decode_file(content.as_py(), is_header):
             owners.append(position)
             blocks.append(block)
-            pending_rows += len(block.get("rows", ()))
-            if pending_rows >= BLOCK_ROWS:
+            pending_cells += block.get("cell_count", 1)
+            if pending_cells >= BLOCK_CELLS:
                 yield flush()
-                owners, blocks, pending_rows = [], [], 0
+                owners, blocks, pending_cells = [], [], 0
     if blocks:
         yield flush()
 
 
-def _decode_file(content: bytes | None, max_sheets: int, top_rows: int) -> list[dict]:
+def _decode_file(content: bytes | None, is_header: HeaderTest | None) -> Iterator[dict]:
+    yield {}
     if not content:
-        return [{"read_error": "no content"}]
+        yield {"read_error": "no content"}
+        return
+    sheet = {}
     try:
-        sheets = xlsx.read_sheets(content, max_sheets)
+        for sheet_idx, (name, rows) in enumerate(xlsx.read_sheets(content)):
+            sheet = {"sheet_idx": sheet_idx, "sheet_name": name}
+            yield from (sheet | block for block in _blocks(rows, is_header))
     except MemoryError:
         raise
     except Exception as damage:
         # Damage surfaces as almost any error of the zip, compression and XML layers.
-        return [{"read_error": f"{type(damage).__name__}: {damage}"}]
-    blocks = [
-        {
-            "sheet_idx": sheet_idx,
-            "sheet_name": name,
-            "rows": rows[start : start + BLOCK_ROWS],
-            "top_rows": rows[:top_rows] if start else None,
-        }
-        for sheet_idx, (name, rows) in enumerate(sheets)
-        for start in range(0, len(rows), BLOCK_ROWS)
-    ]
-    return blocks or [{}]
+        yield sheet | {"read_error": f"{type(damage).__name__}: {damage}"}
+
+
+def _blocks(rows: Iterator[xlsx.Row], is_header: HeaderTest | None) -> Iterator[dict]:
+    header, held, cell_count = None, [], 0
+    for row in rows:
+        if is_header and header is None and is_header(value for _, value in row[1]):
+            header = row
+        held.append(row)
+        cell_count += len(row[1])
+        if cell_count >= BLOCK_CELLS:
+            yield {"rows": held, "header": header, "cell_count": cell_count}
+            held, cell_count = [], 0
+    if held:
+        yield {"rows": held, "header": header, "cell_count": cell_count}

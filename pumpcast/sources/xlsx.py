@@ -1,4 +1,4 @@
-"""Decoding the bytes of one XLSX file (ECMA-376) into grids of text. Runs inside Spark tasks."""
+"""Decoding the bytes of one XLSX file (ECMA-376) into rows of text. Runs inside Spark tasks."""
 
 import io
 import posixpath
@@ -8,7 +8,8 @@ from datetime import date, timedelta
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
-Row = tuple[int, list[str | None]]
+# A row's position, and its values from left to right, each with its column. Both count from 0.
+Row = tuple[int, list[tuple[int, str]]]
 
 # The ids of the built-in number formats that show a date.
 DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, 50, 51, 54, 57, 58}
@@ -23,18 +24,23 @@ MAX_ROW_NUMBER = 2**31 - 1
 MAX_COLUMNS = 16_384
 
 
-def read_sheets(content: bytes, max_sheets: int) -> list[tuple[str, list[Row]]]:
-    """The name and the non-blank rows of the first sheets, in tab order. Raises if damaged."""
+def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
+    """The name and the non-blank rows of each sheet, in tab order. Raises on reaching damage.
+
+    Rows are decoded as they are asked for, so take a sheet's before going on to the next.
+    """
     with ZipFile(io.BytesIO(content)) as archive:
         book_path = dict(_related(archive, "").values())["officeDocument"]
         book = fromstring(archive.read(book_path))
         parts = _related(archive, book_path)
         reader = _SheetReader(archive, book, dict(parts.values()))
-        sheets = []
-        for tab in book.find("{*}sheets")[:max_sheets]:
+
+        def rows_of(tab: Element) -> Iterator[Row]:
             (part_id,) = [value for name, value in tab.items() if name.endswith("}id")]
-            sheets.append((tab.get("name"), reader.rows(parts[part_id][1])))
-        return sheets
+            yield from reader.rows(parts[part_id][1])
+
+        for tab in book.find("{*}sheets"):
+            yield tab.get("name"), rows_of(tab)
 
 
 def shows_date(format_code: str) -> bool:
@@ -59,17 +65,16 @@ class _SheetReader:
         )
         self._columns, self._dates = {}, {}
 
-    def rows(self, path: str) -> list[Row]:
-        """The rows that hold a value, each from column A to its last value."""
-        rows, row_number = {}, 0
+    def rows(self, path: str) -> Iterator[Row]:
+        """The rows that hold a value."""
+        row_number = 0
         for row in self._row_elements(path):
             row_number = int(row.get("r", row_number + 1))
             if not 1 <= row_number <= MAX_ROW_NUMBER:
                 raise ValueError(f"there is no row {row_number}")
             if cells := self._cells(row):
-                rows[row_number - 1] = cells
+                yield row_number - 1, cells
             row.clear()
-        return sorted(rows.items())
 
     def _row_elements(self, path: str) -> Iterator[Element]:
         tag = self._namespace + "row"
@@ -77,7 +82,7 @@ class _SheetReader:
             return fromstring(self._archive.read(path)).iter(tag)
         return (element for _, element in iterparse(self._archive.open(path)) if element.tag == tag)
 
-    def _cells(self, row: Element) -> list[str | None]:
+    def _cells(self, row: Element) -> list[tuple[int, str]]:
         values, column, value_tag = {}, -1, self._namespace + "v"
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
@@ -86,7 +91,7 @@ class _SheetReader:
             column = self._columns[letters] if letters else column + 1
             if (value := self._value(cell, cell.findtext(value_tag))) is not None:
                 values[column] = value
-        return list(map(values.get, range(max(values, default=-1) + 1)))
+        return sorted(values.items())
 
     def _value(self, cell: Element, stored: str | None) -> str | None:
         kind = cell.get("t", "n")

@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpcast.functions.statuses import OK
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import salted_join
 from pumpcast.operators.ranking import first_per_key, greatest_first
-from pumpcast.plans.prices.downloads import FILE, SKIPPED_FILES, parse_downloads, parsed_prices
+from pumpcast.plans.prices.downloads import (
+    FILE,
+    SKIPPED_FILES,
+    best_sheets,
+    parsed_prices,
+    priced_sheets_cut,
+    sheet_means,
+)
 from pumpcast.plans.prices.feeds import page_links
+from pumpcast.plans.prices.limits import NO_LIMITS, Limits, record_cuts
 from pumpcast.plans.prices.sheets import TOWN
 from pumpcast.plans.upserts import keep_best
 from pumpcast.session import run_together
 from pumpcast.settings import DEFAULT_RUN_DAY, SITE_ORIGIN
 from pumpcast.sources.scratch import Scratch
-from pumpcast.sources.warehouse import Warehouse, months_of
-from pumpcast.streaming.runner import start_stream
+from pumpcast.sources.warehouse import Warehouse
+from pumpcast.streaming.runner import STATE_ON_DISK, start_stream
 from pumpcast.tables import PRICES, Table
 
 # Bronze prices with the file and feed that each row came from, which decide between rivals.
@@ -62,7 +70,7 @@ def files_of_no_feed(parsed: DataFrame, feeds: DataFrame) -> DataFrame:
     """The parsed downloads that give no feed a price, with their outcome."""
     read_towns = feeds.select(*TOWN).distinct().withColumn("is_read", F.lit(True))
     return (
-        hot_key_join(parsed, read_towns, TOWN, "left")
+        salted_join(parsed, read_towns, TOWN, "left")
         .groupBy(*FILE, "outcome")
         .agg(F.count("is_read").alias("prices"))
         .where("prices = 0")
@@ -76,6 +84,7 @@ def start_price_workbooks(
     feeds: DataFrame,
     run_day: date = DEFAULT_RUN_DAY,
     every: str | None = None,
+    limits: Limits = NO_LIMITS,
 ) -> StreamingQuery:
     """Parse each download for all feeds as it lands. The newest file wins, so reissues count.
 
@@ -85,11 +94,13 @@ def start_price_workbooks(
     def store(batch: DataFrame, run: str) -> None:
         order = [*_newest_file_first(), F.asc("entity")]
         with Scratch(warehouse.spark) as scratch:
-            parsed = scratch.save(parse_downloads(batch, run_day))
+            means = scratch.save(sheet_means(batch, run_day))
+            parsed = scratch.save(best_sheets(means, limits))
             prices = prices_for_feeds(parsed, feeds)
             run_together(
                 warehouse.spark,
                 lambda: warehouse.record(SKIPPED_FILES, files_of_no_feed(parsed, feeds), run),
+                lambda: record_cuts(warehouse, run, priced_sheets_cut(means, limits)),
                 lambda: keep_best(warehouse, STREAMED_PRICES, scratch.save(prices), order),
             )
 
@@ -106,6 +117,7 @@ def start_link_watch(
     """Keep a register of when each workbook link was seen, and queue each new one once.
 
     The counts live in Spark's state store, so a repeated batch or snapshot is not counted twice.
+    That state grows with the links and snapshots, and so is kept on disk.
     """
     snapshots = pages.select("page_id", "fetched_at", page_links(site_origin).alias("links"))
     sightings = snapshots.dropDuplicates(["page_id"]).select("fetched_at", F.inline("links"))
@@ -120,8 +132,10 @@ def start_link_watch(
             changed = scratch.save(batch)
             # The queue comes first and is kept on a repeat, when the register may know every link.
             if not warehouse.has_recorded(DOWNLOAD_QUEUE, run):
-                known = warehouse.read(LINK_REGISTER, months_of(changed, "week_end"))
+                known = warehouse.read(LINK_REGISTER, warehouse.parts_of(LINK_REGISTER, changed))
                 warehouse.record(DOWNLOAD_QUEUE, changed.join(known, "url", "left_anti"), run)
             keep_best(warehouse, LINK_REGISTER, changed, greatest_first(["snapshot_count"]))
 
-    return start_stream(warehouse, "link_watch", register, store, every, "update", state_partitions)
+    return start_stream(
+        warehouse, "link_watch", register, store, every, "update", state_partitions, STATE_ON_DISK
+    )

@@ -10,6 +10,8 @@ from pumpcast.tables import Table
 
 FILES_PER_BATCH = 1_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arrivals(
@@ -28,6 +30,7 @@ def start_stream(
     every: str | None = None,
     output_mode: str = "append",
     state_partitions: int | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream that hands each batch, and a run name for it, to `store`.
 
@@ -44,14 +47,15 @@ def start_stream(
         .option("checkpointLocation", str(warehouse.root / "_checkpoints" / name))
         .trigger(**trigger)
     )
-    if state_partitions is None:
-        return writer.start()
+    wanted = {SHUFFLE_PARTITIONS: state_partitions, STATE_STORE: state_store}
 
     # A stream copies the session's settings when it starts, so they can be put back at once.
     settings = rows.sparkSession.conf
-    usual = settings.get(SHUFFLE_PARTITIONS)
-    settings.set(SHUFFLE_PARTITIONS, state_partitions)
+    usual = {setting: settings.get(setting) for setting, value in wanted.items() if value}
+    for setting in usual:
+        settings.set(setting, wanted[setting])
     try:
         return writer.start()
     finally:
-        settings.set(SHUFFLE_PARTITIONS, usual)
+        for setting, value in usual.items():
+            settings.set(setting, value)

@@ -108,15 +108,15 @@ def start_monthly_weather(
 ) -> StreamingQuery:
     """Keep monthly totals current, so that a revised day replaces its earlier contribution.
 
-    A running maximum cannot forget a value. So the current days are stored, and the months that a
+    A running maximum cannot forget a value. So the current days are stored, and the parts that a
     batch touches are summed up again from those.
     """
 
     def store(batch: DataFrame, _run: str) -> None:
-        months = keep_best(warehouse, CURRENT_DAYS, batch, greatest_first(FACT_RECENCY))
-        if months:
-            totals = monthly_totals(warehouse.read(CURRENT_DAYS, months))
-            warehouse.replace_months(MONTHLY_WEATHER, totals)
+        parts = keep_best(warehouse, CURRENT_DAYS, batch, greatest_first(FACT_RECENCY))
+        if parts:
+            totals = monthly_totals(warehouse.read(CURRENT_DAYS, parts))
+            warehouse.replace_parts(MONTHLY_WEATHER, totals)
 
     keyed = bronze.where(present(*WEATHER.keys)).select(*CURRENT_DAYS.columns)
     return start_stream(warehouse, "monthly_weather", keyed, store, every)

@@ -22,6 +22,11 @@ class Table:
     month_of: str | None = None
     is_log: bool = False
 
+    @property
+    def bucket_by(self) -> str:
+        """The key by whose hash each month of a monthly table is divided: the first other one."""
+        return next(key for key in self.keys if key != self.month_of)
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers accept."""
@@ -78,6 +83,7 @@ WEATHER_RESPONSES = Table(
         "longitude": "double",
         "status": "int",
         "body": "string",
+        "error": "string",
     },
     keys=("response_id",),
     is_log=True,
@@ -128,6 +134,7 @@ LISTING_PAGES = Table(
         "url": "string",
         "status": "int",
         "html": "string",
+        "error": "string",
     },
     keys=("page_id",),
     is_log=True,

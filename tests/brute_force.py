@@ -25,7 +25,7 @@ DATE_FORMS = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%m/%d/%Y",
 
 @cache
 def decode(content: bytes | None) -> list[tuple[str, dict[int, list]]] | None:
-    """The first eight sheets as name and cells by row, found by pattern; None if unreadable."""
+    """The sheets as name and cells by row, found by pattern; None if unreadable."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         parts = {name: archive.read(name).decode() for name in archive.namelist()}
@@ -46,7 +46,7 @@ def decode(content: bytes | None) -> list[tuple[str, dict[int, list]]] | None:
     targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]*)"', relationships))
 
     sheets = []
-    for name, part in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', book)[:8]:
+    for name, part in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', book):
         grid = defaultdict(list)
         pattern = r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>'
         for letters, number, attributes, xml in re.findall(pattern, parts[f"xl/{targets[part]}"]):
@@ -70,7 +70,7 @@ def workbook_rows(files: list[dict]) -> list[dict]:
     return [
         dict(file_id=file["file_id"], sheet_idx=tab, sheet_name=name, row_idx=row, cells=cells)
         for file in filter(succeeded, files)
-        for tab, (name, grid) in enumerate(decode(file["content"]) or [])
+        for tab, (name, grid) in enumerate((decode(file["content"]) or [])[:8])
         for row, cells in grid.items()
     ]
 
@@ -88,11 +88,15 @@ def _first_date(text: str) -> date | None:
     return None
 
 
-def _sheet_prices(grid: dict[int, list], town: dict) -> tuple[str, dict]:
-    top = {row: "|".join(map(_plain, grid[row])) for row in sorted(grid) if row < 120}
+def header_row(grid: dict[int, list]) -> int | None:
+    texts = {row: "|".join(map(_plain, grid[row])) for row in sorted(grid)}
     words = ("estado|uf", "produto", "municip")
-    header = next((row for row in top if all(re.search(word, top[row]) for word in words)), None)
-    if header is None:
+    return next((row for row in texts if all(re.search(word, texts[row]) for word in words)), None)
+
+
+def _sheet_prices(grid: dict[int, list], town: dict, limited: bool) -> tuple[str, dict]:
+    header = header_row(grid)
+    if header is None or (limited and header >= 120):
         return "no_header", {}
 
     def column(*rules):
@@ -126,15 +130,15 @@ def _sheet_prices(grid: dict[int, list], town: dict) -> tuple[str, dict]:
     return ("ok" if quotes else "no_rows"), quotes
 
 
-def parse(file: dict, town: dict = RIO) -> tuple[str, int | None, list[dict]]:
+def parse(file: dict, town: dict = RIO, limited: bool = True) -> tuple[str, int | None, list[dict]]:
     """A download's outcome, the sheet used and its bronze rows for a town."""
     if not succeeded(file):
         return ("no_answer" if file["status"] is None else "http_error"), None, []
     if decode(file["content"]) is None:
         return "unreadable", None, []
     seen = {"no_header"}
-    for tab, (_, grid) in enumerate(decode(file["content"])):
-        outcome, quotes = _sheet_prices(grid, town)
+    for tab, (_, grid) in enumerate(decode(file["content"])[: 8 if limited else None]):
+        outcome, quotes = _sheet_prices(grid, town, limited)
         seen.add(outcome)
         if quotes:
             labels = {"currency": "BRL", "unit": "R$/litro", "source": "anp_resumo_semanal_lpc"}
@@ -156,9 +160,10 @@ def merged(stored: list[dict], batch: list[dict], key=price_key) -> list[dict]:
 
 
 class PriceWorld:
-    """The price tables of a folder, and what loading them should give."""
+    """The price tables of a folder, and what loading them should give, with limits or without."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, limited: bool = True):
+        self._limited = limited
         self.feeds = read_rows(folder, tables.PRICE_FEEDS)
         self.state = read_rows(folder, tables.INGESTION_STATE)
         self.bronze = read_rows(folder, tables.PRICES)
@@ -191,12 +196,16 @@ class PriceWorld:
             named = re.search(r"resumo_semanal_lpc_\d{4}-\d\d-\d\d_([\d-]{10})\.xlsx", url)
             return named and _first_date(named[1]) or date.max
 
-        return [link for link in enumerate(self.links(feed)[:40]) if week(link[1]) > cutoff]
+        links = self.links(feed)[: 40 if self._limited else None]
+        return [link for link in enumerate(links) if week(link[1]) > cutoff]
 
     def attempt(self, feed: dict, url: str) -> tuple[str, int | None, list[dict]]:
         if url not in self._downloads:
             return "not_downloaded", None, []
-        return parse(self._downloads[url], feed)
+        return parse(self._downloads[url], feed, self._limited)
+
+    def header_row(self, url: str, tab: int) -> int:
+        return header_row(decode(self._downloads[url]["content"])[tab][1])
 
     def loadable(self, feed: dict, cutoff: date) -> list[dict]:
         """The candidates that give the feed rows, in page order."""

@@ -10,8 +10,9 @@ from tests.worlds import write_histories
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # A zone that is not a whole hour from UTC shows up any dependence on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -58,4 +59,4 @@ def target(tmp_path):
 
 @pytest.fixture
 def warehouse(spark, target, data_dir):
-    return Warehouse(spark, target, upstream=data_dir)
+    return Warehouse(spark, target, upstream=data_dir, buckets=2)

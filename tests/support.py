@@ -54,9 +54,9 @@ def read_rows(folder: str, table: Table) -> list[dict]:
 
 
 def files_by_folder(root: str, table: Table) -> dict[str, set[str]]:
-    """The names of a stored table's files, per partition. A rewrite gives them new names."""
+    """The names of a stored table's files, per month. A rewrite gives them new names."""
     partitions = Path(root, f"{table.name}.parquet").glob("*=*")
-    return {folder.name: {file.name for file in folder.iterdir()} for folder in partitions}
+    return {folder.name: set(map(str, folder.rglob("*.parquet"))) for folder in partitions}
 
 
 def dicts(rows: DataFrame) -> list[dict]:

@@ -6,6 +6,7 @@ import pytest
 
 from pumpcast import Warehouse, cli
 from pumpcast.plans import daily
+from pumpcast.plans.prices.limits import Limits
 from pumpcast.plans.reports.by_location import dry_spells
 from pumpcast.statements import statement
 from pumpcast.tables import INGESTION_STATE, LOCATIONS, PRICES, WEATHER, WEATHER_RESPONSES
@@ -79,10 +80,19 @@ def test_the_command_line_runs_each_job(spark, small_dir, target, monkeypatch):
         return cli.main([*arguments, "--warehouse", target, "--run-day", "2024-03-04"])
 
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    assert run("load-weather") == cli.REFUSED
+    assert run("load-weather") == run("daily") == cli.REFUSED
     assert run("take-over", "--upstream", small_dir) == 0
     assert_same_rows(dry_spells(spark, target), dry_spells(spark, small_dir))
     assert run("load-weather") == run("load-prices", "--all-feeds", "backfill") == run("build") == 0
-    assert run("check") == cli.CHECKS_FAILED
+    assert (run("check"), run("check-gold")) == (cli.CHECKS_FAILED, 0)
     expected = run_sql(small_dir, statement("ingested_weather"))
     assert_same_rows(Warehouse(spark, target).read(WEATHER), expected)
+
+
+def test_each_limit_has_a_flag_and_is_off_without_one():
+    def limits(*flags):
+        return cli.parse_arguments(["daily", "--warehouse", "w", *flags]).run.limits
+
+    assert limits() == Limits()
+    assert limits("--max-header-rows", "5", "--max-files", "2") == Limits(header_rows=5, files=2)
+    assert limits("--daily-limits", "--max-links", "off") == Limits(None, 8, 120, 1)

@@ -1,6 +1,7 @@
 """The fetch jobs, with made-up sites in place of the network."""
 
 import io
+from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
@@ -8,8 +9,9 @@ import pytest
 
 from pumpcast import RejectedInput
 from pumpcast.plans.prices.feeds import PriceRun
-from pumpcast.plans.prices.fetch import fetch_prices
+from pumpcast.plans.prices.fetch import decoded_pages, fetch_prices
 from pumpcast.plans.prices.load import load_all_feeds
+from pumpcast.plans.weather.backfill import backfill_weather, weather_backfill_requests
 from pumpcast.plans.weather.load import load_weather
 from pumpcast.plans.weather.requests import fetch_weather
 from pumpcast.sources import http
@@ -44,7 +46,7 @@ def test_weather_is_fetched_once_per_place_and_a_rerun_retries_only_failures(war
             }
             return (503, b"busy") if latitude == broken_latitude else (200, body)
 
-        return answer
+        return partial(http.fetch_urls, get=answer)
 
     write_table(data_dir, LOCATIONS, [place("a"), place("a"), place("b", -10.5), place("c", None)])
     locations, now = warehouse.read(LOCATIONS), at("2024-03-01 06:00")
@@ -81,7 +83,7 @@ def test_each_page_and_new_workbook_is_fetched_once_for_all_feeds(warehouse, dat
 
     def fetch():
         tables = warehouse.read(PRICE_FEEDS), warehouse.read(INGESTION_STATE)
-        return fetch_prices(warehouse, *tables, run, transport=answer)
+        return fetch_prices(warehouse, *tables, run, transport=partial(http.fetch_urls, get=answer))
 
     landed = tuples(fetch(), "url", "status", "error")
     assert landed == [(good, 200, None), (gone, 404, None), (slow, None, "TimeoutError: timed out")]
@@ -92,14 +94,52 @@ def test_each_page_and_new_workbook_is_fetched_once_for_all_feeds(warehouse, dat
     assert tuples(warehouse.read(PRICES), "date", "price") == [(day("2024-01-13"), 5.0)]
 
 
+def test_a_hole_is_requested_fetched_and_filled(spark, warehouse, data_dir):
+    def answer(url, _headers, _timeout):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        first, last = day(asked["start_date"]), day(asked["end_date"])
+        days = [str(each) for each in january if first <= each <= last]
+        return 200, weather_body(dict.fromkeys(days, 2)).encode()
+
+    january, holes = [day(f"2024-01-{number:02}") for number in range(1, 32)], (2, 10, 19)
+    stored = [{"date": each, "location_key": "a", "temp_max": 1.0} for each in january]
+    write_table(data_dir, WEATHER, [row for row in stored if row["date"].day not in holes])
+    write_table(data_dir, LOCATIONS, [place("a")])
+    spans = tuples(weather_backfill_requests(spark, data_dir), "start_date", "end_date")
+    assert spans == [("2024-01-02", "2024-01-10"), ("2024-01-19", "2024-01-19")]
+
+    backfill_weather(warehouse, at("2024-03-04"), transport=partial(http.fetch_urls, get=answer))
+    highs = tuples(warehouse.read(WEATHER), "date", "temp_max")
+    assert highs == [(each, 1 + (each.day in holes)) for each in january]
+    assert warehouse.read(WEATHER_RESPONSES).isEmpty()
+
+
+def test_a_page_is_decoded_by_its_declared_charset(spark):
+    cases = [
+        ("preços".encode(), "text/html; charset=utf-8", "preços"),
+        (b"pre\xe7os", 'text/html;Charset = "ISO-8859-1"; x=1', "preços"),
+        (b"pre\xe7os\x80", "text/html", "preços\x80"),
+        (b"pre\xe7os", None, "preços"),
+        (b"\x80", "text/html; charset='windows-1252'", "€"),
+        ("preços".encode("utf-16"), "text/html; charset=UTF-16", "preços"),
+        (b"pre\xe7os \xf0\x9f\x98", "text/html; charset=UTF-8", "pre\ufffdos \ufffd"),
+        ("preços".encode(), "text/html; charset=unheard-of", "preços"),
+        ("preços".encode(), "text/html; charset=hex", "preços"),
+        (None, "text/html", None),
+    ]
+    answers = spark.createDataFrame(cases, "content binary, content_type string, text string")
+    assert all(row.html == row.text for row in decoded_pages(answers).collect())
+
+
 def test_the_network_transport_passes_on_its_settings_and_returns_error_answers(monkeypatch):
     def refuse(request, timeout):
         assert request.full_url == "https://site.example/pre%C3%A7os%20da%20semana?a=1%2C2"
         assert (request.get_header("User-agent"), timeout) == ("test", 5)
-        raise HTTPError(request.full_url, 404, "Not Found", {}, io.BytesIO(b"gone"))
+        headers = {"Content-Type": "text/plain"}
+        raise HTTPError(request.full_url, 404, "Not Found", headers, io.BytesIO(b"gone"))
 
     monkeypatch.setattr(http, "urlopen", refuse)
     url = "https://site.example/preços da semana?a=1%2C2"
-    assert http.http_get(url, {"User-Agent": "test"}, 5) == (404, b"gone")
+    assert http.http_get(url, {"User-Agent": "test"}, 5) == (404, b"gone", "text/plain")
     with pytest.raises(ValueError, match="not an HTTP url"):
         http.http_get("file:///some/file", {}, 5)

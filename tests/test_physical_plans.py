@@ -10,16 +10,26 @@ from pyspark.sql import functions as F
 
 from pumpcast.operators import merge
 from pumpcast.operators.joins import hot_key_join, salted_join
+from pumpcast.plans import landing
 from pumpcast.plans.audits import keys, sheets
 from pumpcast.plans.prices import archive, downloads, feeds
+from pumpcast.plans.prices.sheets import RIO_DE_JANEIRO
 from pumpcast.plans.reports import by_area, by_location, prices
 from pumpcast.plans.star import checks, facts, models
 from pumpcast.plans.weather.load import responses_of_runs
 from pumpcast.plans.weather.responses import judge_responses
+from pumpcast.plans.weather.staged import preview_merge
 from pumpcast.settings import DEFAULT_RUN_DAY
-from pumpcast.sources.parquet import read_table
-from pumpcast.tables import LOCATIONS, PRICE_FILES, WEATHER, WEATHER_RESPONSES
-from tests.support import tuples
+from pumpcast.sources.warehouse import read_table
+from pumpcast.tables import (
+    ARCHIVE_SHEET_ROWS,
+    LISTING_PAGES,
+    LOCATIONS,
+    PRICE_FILES,
+    WEATHER,
+    WEATHER_RESPONSES,
+)
+from tests.support import frame, tuples
 
 
 def plan(rows, mode="simple") -> str:
@@ -33,6 +43,7 @@ def as_if_large(spark):
     """Settings under which nothing can be broadcast and a few kilobytes are a hot partition."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -82,6 +93,41 @@ def test_salting_spreads_a_heavy_key_and_changes_no_row(spark, hot_rows, hot_key
     assert max(per_task.values()) < per_task.total() / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_that_compress_well_are_split_in_a_merge_preview(spark):
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256m")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    key = F.expr("if(id % 2 = 0, 'hot', string(id % 999))")
+    blanks = {name: F.lit(None).cast(kind) for name, kind in WEATHER.columns.items()}
+    batch = spark.range(1_600_000, numPartitions=32).withColumns(
+        blanks | {"date": F.lit(DEFAULT_RUN_DAY), "location_key": key}
+    )
+    changes = preview_merge(batch.where("id < 10"), batch.drop("id"))
+    per_task = changes.groupBy(F.spark_partition_id()).agg(F.count("action").alias("rows"))
+    assert max(rows for (rows,) in tuples(per_task, "rows")) < 1_600_000 / 5
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("listed_ids", [0, 10])
+def test_only_the_runs_of_wanted_answers_are_scanned(spark, warehouse, monkeypatch, listed_ids):
+    monkeypatch.setattr(landing, "MAX_LISTED_IDS", listed_ids)
+    for page_id, url in enumerate("aab"):
+        page = frame(spark, LISTING_PAGES, [{"page_id": page_id, "url": url, "html": "text"}])
+        warehouse.record(LISTING_PAGES, page, f"run{page_id}")
+    urls = frame(spark, LISTING_PAGES, [{"url": "a"}])
+    last = landing.last_answers(warehouse.read_log(LISTING_PAGES), "page_id", urls)
+    assert tuples(last, "page_id", "html") == [(1, "text")]
+    assert re.search(r"PartitionFilters: .*= run1", plan(last, "formatted"))
+    assert "Window" not in plan(last)
+
+
+def test_other_towns_are_dropped_as_the_archive_is_scanned(spark, small_dir):
+    rows = read_table(spark, small_dir, ARCHIVE_SHEET_ROWS)
+    kept = archive.rows_for_town(rows, RIO_DE_JANEIRO)
+    assert "Exchange" not in plan(kept)
+    assert 0 < kept.count() < rows.count() / 2
+
+
 def test_repeats_are_dropped_before_the_only_shuffle(spark, small_dir):
     for rows, reducer in [
         (models.silver_weather_daily(spark, small_dir), "partial_max"),
@@ -111,9 +157,10 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir, warehouse):
     assert "ReadSchema: struct<date:date,location_key:string>" in counts
 
     warehouse.replace(WEATHER, read_table(spark, small_dir, WEATHER))
-    one_month = warehouse.read(WEATHER, [202402])
-    assert re.search(r"PartitionFilters: .*202402", plan(one_month, "formatted"))
-    assert one_month.select(F.input_file_name()).distinct().count() == 1
+    part = warehouse.parts_of(WEATHER, warehouse.read(WEATHER))[-1]
+    one_part = warehouse.read(WEATHER, [part])
+    assert re.search(f"PartitionFilters: .*{part}", plan(one_part, "formatted"))
+    assert one_part.select(F.input_file_name()).distinct().count() == 1
 
 
 @pytest.mark.usefixtures("as_if_large")

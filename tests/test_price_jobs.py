@@ -6,6 +6,7 @@ from statistics import fmean
 import pytest
 
 from pumpcast import Warehouse
+from pumpcast.plans.audits.limits import prices_cut_by_limits
 from pumpcast.plans.audits.prices import reissued_workbook_prices
 from pumpcast.plans.prices import downloads, load
 from pumpcast.plans.prices.restore import restore_missing_prices
@@ -124,7 +125,27 @@ def test_restoring_prices_only_adds_rows_and_only_once(spark, small_dir, target)
     assert_same_rows(Warehouse(spark, target).read(PRICES), read_rows(small_dir, PRICES) + added)
 
 
-def test_skipped_price_links(spark, site_dir, world):
+def test_prices_cut_by_limits(spark, site_dir, world):
+    unlimited, expected = brute_force.PriceWorld(site_dir, limited=False), []
+    for feed in world.feeds:
+        loaded = [load["url"] for load in world.loadable(feed, world.cutoff(feed))[:1]]
+        for position, url in unlimited.candidates(feed, world.cutoff(feed)):
+            _, tab, rows = unlimited.attempt(feed, url)
+            for row in rows:
+                header = unlimited.header_row(url, tab)
+                cuts = {"link": position >= 40, "sheet": tab >= 8, "header": header >= 120}
+                cuts["file"] = url not in loaded
+                expected.append(
+                    dict(entity=feed["entity"], link_pos=position, url=url, sheet_idx=tab)
+                    | {name: row[name] for name in ("date", "product", "price")}
+                    | {"header_row": header}
+                    | {"cut_by": next((f"{cut}_limit" for cut in cuts if cuts[cut]), None)}
+                )
+    assert_same_rows(prices_cut_by_limits(spark, site_dir), expected)
+
+
+def test_skipped_price_links(spark, site_dir):
+    world = brute_force.PriceWorld(site_dir, limited=False)
     expected = [
         {"entity": feed["entity"], "link_pos": position, "url": url, "reason": reason}
         for feed in world.feeds

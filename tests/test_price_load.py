@@ -10,14 +10,14 @@ from pumpcast.plans.audits.guards import run_guards
 from pumpcast.plans.prices import load
 from pumpcast.plans.prices.bookmarks import advance_watermarks
 from pumpcast.plans.prices.feeds import PriceRun
-from pumpcast.plans.prices.policies import BACKFILL
+from pumpcast.plans.prices.limits import CUTS, DAILY_LIMITS
 from pumpcast.plans.prices.staging import SKIPPED_LINKS
 from pumpcast.tables import INGESTION_STATE, PRICES, PRICES_STAGING
 from tests.sites import MAIN_FEED, PriceSite
 from tests.support import Stop, at, day, tuples, write_table
-from tests.workbooks import week_url, weekly_workbook
+from tests.workbooks import HEADER, week_url, weekly_workbook, workbook
 
-RUN = PriceRun(day("2024-01-22"))
+RUN = PriceRun(day("2024-01-22"), limits=DAILY_LIMITS)
 NEWEST, MIDDLE, OLDEST = "2024-01-20", "2024-01-13", "2024-01-06"
 
 
@@ -68,7 +68,7 @@ def test_an_undated_link_passes_the_cutoff_and_moves_the_bookmark_back(site, war
 def test_a_run_can_read_dates_day_first(site, warehouse):
     site.publish(week_url(NEWEST), weekly_workbook("06/01/2024", 6.0))
     site.land()
-    load.load_main_feed(warehouse, PriceRun(RUN.run_day, day_first=True))
+    load.load_main_feed(warehouse, PriceRun(RUN.run_day, day_first=True, limits=DAILY_LIMITS))
     assert loaded(warehouse) == [(OLDEST, 6.0)]
 
 
@@ -79,10 +79,32 @@ def test_links_beyond_the_fortieth_are_not_looked_at(spark, site, data_dir):
     assert tuples(report, "link_count", "outcome") == [(43, "up_to_date")]
 
 
+def test_what_the_limits_cut_is_reported_and_loads_without_them(site, warehouse):
+    def table(week):
+        return [HEADER, [week, "RJ", "RIO DE JANEIRO", "ETANOL", 1.0]]
+
+    site.publish(week_url("2023-12-30"), workbook(*[[["cover"]]] * 8, table("2023-12-30")))
+    site.publish(week_url("2023-12-23"), workbook([[]] * 120 + table("2023-12-23")))
+    site.links += [week_url(f"{year}-01-06") for year in range(1980, 2015)]
+    site.publish(week_url("2023-12-16"), workbook(table("2023-12-16")))
+    site.land()
+    load.stage_main_feed(warehouse, RUN)
+    assert tuples(warehouse.read(CUTS), "url", "sheet_idx", "cut_by") == [
+        (week_url("2023-12-16"), None, "link_limit"),
+        (week_url("2023-12-23"), 0, "header_limit"),
+        (week_url("2023-12-30"), 8, "sheet_limit"),
+        (week_url(OLDEST), None, "file_limit"),
+        (week_url(MIDDLE), None, "file_limit"),
+    ]
+    assert load.load_main_feed(warehouse, PriceRun(RUN.run_day)).rows == 6
+
+
 def test_a_failed_page_refuses_the_run_and_nothing_is_written(spark, site, warehouse, target):
     site.land(page_status=503)
     with pytest.raises(RunRefused):
         load.load_main_feed(warehouse, RUN)
+    with pytest.raises(RunRefused):
+        load.ingest_prices(spark, warehouse.upstream, target=target, strict=True)
     assert load.ingest_prices(spark, warehouse.upstream, target=target).isEmpty()
     assert not Path(target).exists()
 
@@ -102,12 +124,12 @@ def test_a_stop_before_the_bookmarks_is_repaired_by_a_restart(spark, site, wareh
     site.land(bookmark=OLDEST)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(load, "store_bookmarks", stop)
-        load.load_all_feeds(warehouse, RUN, BACKFILL)
+        load.load_all_feeds(warehouse, PriceRun(RUN.run_day))
     both_weeks = [(MIDDLE, 5.0), (NEWEST, 6.0)]
     assert (loaded(warehouse), bookmarks(warehouse)) == (both_weeks, [OLDEST])
 
     restarted = Warehouse(spark, str(warehouse.root), warehouse.upstream)
-    load.load_all_feeds(restarted, RUN, BACKFILL)
+    load.load_all_feeds(restarted, PriceRun(RUN.run_day))
     assert (loaded(restarted), bookmarks(restarted)) == (both_weeks, [NEWEST])
 
 

@@ -5,8 +5,9 @@ import pytest
 from pumpcast.plans.audits.sheets import UNPARSED_ROWS, price_row_losses
 from pumpcast.plans.prices import downloads
 from pumpcast.plans.prices.archive import WORKBOOKS_WITHOUT_PRICES, archive_weekly_prices
+from pumpcast.plans.prices.limits import DAILY_LIMITS
 from pumpcast.plans.prices.sheets import RIO_DE_JANEIRO, Town
-from pumpcast.sources.workbooks import BLOCK_ROWS
+from pumpcast.sources.workbooks import BLOCK_CELLS
 from pumpcast.tables import ARCHIVE_SHEET_ROWS, PRICE_FILES
 from tests.support import at, day, frame, tuples, write_table
 from tests.workbooks import HEADER, workbook
@@ -27,6 +28,7 @@ TABLE = [
 ]
 LATER = [HEADER, [END, "RJ", RIO, "GASOLINA", "3.0"], [END, "RJ", "MACAÉ", "GASOLINA", "2.0"]]
 COVER = [["Boletim semanal"]]
+BLOCK_ROWS = BLOCK_CELLS // len(TABLE[0])
 
 
 def without(*columns):
@@ -73,7 +75,8 @@ def download(file_id, content, status=200):
 @pytest.fixture(scope="module")
 def parsed(spark):
     files = [download(index, workbook(*grids)) for index, (grids, _) in enumerate(LAYOUTS.values())]
-    rows = downloads.parse_downloads(frame(spark, PRICE_FILES, files), day(RUN_DAY), RIO_DE_JANEIRO)
+    files = frame(spark, PRICE_FILES, files)
+    rows = downloads.parse_downloads(files, day(RUN_DAY), RIO_DE_JANEIRO, DAILY_LIMITS)
     return tuples(rows, "file_id", "outcome", "sheet_idx", "date", "product", "price")
 
 

@@ -1,13 +1,19 @@
 """Building, checking and refreshing the star."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from pumpcast import RunRefused
 from pumpcast.operators.checks import check_report
+from pumpcast.plans.daily import summarize_tables
 from pumpcast.plans.star import checks, models
-from pumpcast.tables import LOCATIONS, WEATHER, WEATHER_STAGING
+from pumpcast.plans.star.staleness import compare_published
+from pumpcast.plans.upserts import upsert_batch
+from pumpcast.session import fresh_session
+from pumpcast.tables import LOCATIONS, PRICES, WEATHER, WEATHER_STAGING
 from tests.sites import place
 from tests.support import day, files_by_folder, frame, tuples, write_table
 
@@ -57,6 +63,55 @@ def test_a_refresh_adds_days_and_leaves_other_months_unwritten(spark, data_dir,
     assert files_by_folder(target, models.FCT_WEATHER)["part_month=202312"] == december
 
 
+def add_day(warehouse, text):
+    batch = frame(warehouse.spark, WEATHER, [{"date": day(text), "location_key": "a"}])
+    upsert_batch(warehouse, WEATHER, batch)
+
+
+@pytest.mark.usefixtures("clean")
+def test_gold_is_rebuilt_from_what_the_target_has_loaded(spark, data_dir, target, warehouse):
+    add_day(warehouse, "2024-03-01")
+    price = {"date": day("2024-03-02"), "location_key": "a", "product": "etanol", "price": 4.0}
+    upsert_batch(warehouse, PRICES, frame(spark, PRICES, [price]))
+    warehouse.rewrite(LOCATIONS, frame(spark, LOCATIONS, list(map(place, "abcd"))))
+    for rebuild, rows in [
+        (models.gold_fct_weather_daily, 3),
+        (models.gold_dim_date, 3),
+        (models.gold_dim_location, 4),
+        (models.gold_fct_prices_weekly, 1),
+    ]:
+        assert rebuild(spark, data_dir, target=target).count() == rows
+
+
+@pytest.mark.usefixtures("clean")
+def test_silver_is_live_in_any_session_while_gold_falls_behind(spark, target, warehouse):
+    warehouse.take_over(WEATHER)
+    models.build_star(warehouse)
+    later = fresh_session(spark)
+    assert not later.catalog.tableExists("silver_weather_daily")
+    models.attach_star(later, target)
+    add_day(warehouse, "2024-02-28")
+
+    for session in (spark, later):
+        assert session.sql("SELECT * FROM silver_weather_daily").count() == 3
+    assert later.table("gold_fct_weather_daily").count() == 2
+    sizes = dict(tuples(summarize_tables(warehouse), "table_name", "row_count"))
+    assert (sizes["silver_weather_daily"], sizes["gold_fct_weather_daily"]) == (3, 2)
+
+    files = {path: path.stat().st_mtime_ns for path in Path(target).rglob("*")}
+    stale = compare_published(later, target)
+    assert tuples(stale, "date", "problem") == [(day("2024-02-28"), "missing")]
+    assert files == {path: path.stat().st_mtime_ns for path in Path(target).rglob("*")}
+    models.build_star(warehouse)
+    assert compare_published(later, target).isEmpty()
+
+
+def test_the_stored_view_gives_the_rows_of_silver(spark, small_dir):
+    silver = models.silver_weather_daily(spark, small_dir)
+    assert spark.table("silver_weather_daily").dtypes == silver.dtypes
+    assert tuples(spark.table("silver_weather_daily")) == tuples(silver)
+
+
 def test_silver_fails_on_a_source_of_the_wrong_type(spark, data_dir):
     pq.write_table(pa.table({"temp_max": ["warm"]}), f"{data_dir}/{WEATHER.name}.parquet")
     with pytest.raises(Exception, match="temp_max"):

@@ -11,7 +11,7 @@ from pumpcast.plans.prices import archive, bookmarks, feeds, restore
 from pumpcast.plans.prices import load as price_load
 from pumpcast.plans.reports import by_area, by_location
 from pumpcast.plans.reports import prices as price_reports
-from pumpcast.plans.star import checks, models
+from pumpcast.plans.star import checks, models, staleness
 from pumpcast.plans.weather import backfill, requests, responses, staged, text
 from pumpcast.plans.weather import load as weather_load
 from pumpcast.statements import statement
@@ -64,7 +64,9 @@ STATEMENTS = {
     sheets.unmatched_municipalities: "unmatched_municipalities",
     staged.merge_weather: "merged_weather",
     staged.weather_merge_changes: "weather_merge_changes",
+    staleness.stale_gold_rows: "gold_behind_merged_silver",
     text.cast_weather_text: "typed_weather_text",
+    text.ingest_weather_text: "silver_after_text_load",
     weather.implausible_weather: "implausible_weather",
     weather.weather_coverage_gaps: "weather_coverage_gaps",
     weather.weather_freshness: "weather_freshness",

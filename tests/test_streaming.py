@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from pumpcast.plans.prices.downloads import SKIPPED_FILES
 from pumpcast.plans.weather.responses import REJECTED_RESPONSES
-from pumpcast.sources.parquet import read_table
+from pumpcast.sources.warehouse import read_table
 from pumpcast.statements import statement
 from pumpcast.streaming import health, prices, runner, weather
 from pumpcast.tables import LISTING_PAGES, PRICE_FEEDS, PRICE_FILES, WEATHER, WEATHER_RESPONSES

@@ -5,11 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pumpcast import RejectedInput, Warehouse
-from pumpcast.plans.upserts import ambiguous_rows_log, stage_and_merge
+from pumpcast.plans.star.facts import read_weather_facts
+from pumpcast.plans.upserts import ambiguous_rows_log, keep_best, stage_and_merge
 from pumpcast.plans.weather.staged import merge_weather
 from pumpcast.sources.scratch import Scratch, checkpoint_dir
+from pumpcast.sources.warehouse import DEFAULT_BUCKETS, read_table
 from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, WEATHER, WEATHER_STAGING
 from tests.support import Stop, day, files_by_folder, frame, tuples, write_table
 
@@ -77,6 +80,30 @@ def test_a_stop_during_the_write_loses_nothing(spark, stocked, target, monkeypat
     assert highs(restarted) == [(None, 0.0), (None, 40.0), *MERGED[1:]]
 
 
+def test_reports_read_a_stopped_write_as_complete(spark, stocked, target, monkeypatch):
+    february = Path(target, f"{WEATHER.name}.parquet", "part_month=202402")
+    stop_while_publishing(monkeypatch, lambda: merge(stocked, BATCH), february)
+    assert tuples(read_table(spark, target, WEATHER), "date", "temp_max") == MERGED
+    assert tuples(read_weather_facts(spark, target), "date", "temp_max") == MERGED[2:]
+    assert highs(Warehouse(spark, upstream=target)) == MERGED
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_one_location_rewrites_one_bucket_of_its_month(spark, target, as_stream):
+    warehouse = Warehouse(spark, target)
+    stored = [{"date": MARCH, "location_key": str(key), "temp_max": 1.0} for key in range(100)]
+    warehouse.replace(WEATHER, frame(spark, WEATHER, stored))
+    before, batch = files_by_folder(target, WEATHER), [stored[7] | {"temp_max": 2.0}]
+    reopened = Warehouse(spark, target, buckets=3)
+    if as_stream:
+        keep_best(reopened, WEATHER, frame(spark, WEATHER, batch), [F.desc("temp_max")])
+    else:
+        merge(reopened, batch)
+    (old,), (new,) = before.values(), files_by_folder(target, WEATHER).values()
+    assert (len(old), len(old & new)) == (DEFAULT_BUCKETS, DEFAULT_BUCKETS - 1)
+    assert highs(warehouse) == [(MARCH, 1.0)] * 99 + [(MARCH, 2.0)]
+
+
 def test_another_batch_first_completes_the_stopped_one(spark, stocked, target, monkeypatch):
     february = Path(target, f"{WEATHER.name}.parquet", "part_month=202402")
     stop_while_publishing(monkeypatch, lambda: merge(stocked, BATCH), february)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from pumpcast import RejectedInput, RunRefused
+from pumpcast.plans.star.models import publish_silver
 from pumpcast.plans.weather import backfill, load, responses, text
 from pumpcast.tables import LOCATIONS, WEATHER, WEATHER_RESPONSES, WEATHER_STAGING, WEATHER_TEXT
 from tests.sites import place, response, weather_body
@@ -175,3 +176,27 @@ def test_text_rows_with_a_bad_value_are_kept_out(spark, data_dir, target, wareho
     assert typed == [(day("2024-02-29"), " a ", -47.0)]
     rejected = tuples(warehouse.read(text.REJECTED_TEXT), "temp_min", "precip_sum", "bad_columns")
     assert rejected == [(".5", "12,5", "date,precip_sum")]
+
+
+def test_text_rows_are_added_once_and_only_newer_ones_reach_silver(spark, data_dir, warehouse):
+    stored = {"date": RUN_DAY, "temp_max": 1.0, "ingested_at": at("2024-03-01 12:00")}
+    write_table(data_dir, WEATHER, [stored | {"location_key": key} for key in "ab"])
+    arrivals = [
+        ("a", "2", "2024-03-01T13:00:00+02:00"),
+        ("b", "3", "2024-03-01T13:00:00Z"),
+        ("b", "3", "2024-03-01T13:00:00Z"),
+        (None, "4", None),
+        ("b", "warm", "2024-03-02T00:00:00Z"),
+    ]
+    names = ("location_key", "temp_max", "ingested_at")
+    rows = [{"date": str(RUN_DAY), **dict(zip(names, each))} for each in arrivals]
+    rows = frame(spark, WEATHER_TEXT, rows)
+    with pytest.raises(RejectedInput):
+        text.load_weather_text(warehouse, rows, strict=True)
+    assert not warehouse.holds(WEATHER)
+
+    assert text.load_weather_text(warehouse, rows) == (5, 1, 3)
+    assert text.load_weather_text(warehouse, rows) == (5, 1, 0)
+    assert warehouse.read(WEATHER).count() == 5
+    silver = tuples(publish_silver(warehouse), "location_key", "temp_max")
+    assert silver == [(None, 4.0), ("a", 1.0), ("b", 3.0)]

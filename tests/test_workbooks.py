@@ -1,13 +1,18 @@
 """Decoding XLSX files. The XML is written by hand, and the damage in it is made up for the test."""
 
+import tracemalloc
 from pathlib import Path
 
 import pytest
 
+from pumpcast import Warehouse
+from pumpcast.functions.headers import header_test, is_header_like
+from pumpcast.plans.prices.downloads import UNREADABLE_FILES, parse_downloads, workbook_rows
 from pumpcast.sources import xlsx
-from pumpcast.sources.workbooks import read_sheet_blocks, sheet_rows, workbook_folder
-from tests.support import tuples
-from tests.workbooks import MAIN, workbook, workbook_parts, zipped
+from pumpcast.sources.workbooks import workbook_folder
+from pumpcast.tables import ARCHIVE_SHEET_ROWS, PRICE_FILES
+from tests.support import day, frame, read_rows, tuples
+from tests.workbooks import HEADER, MAIN, weekly_workbook, workbook, workbook_parts, zipped
 
 STYLES = r"""
     <numFmts>
@@ -19,8 +24,16 @@ STYLES = r"""
 """
 
 
+def grids(content: bytes) -> list:
+    def dense(cells):
+        return list(map(dict(cells).get, range(cells[-1][0] + 1)))
+
+    sheets = xlsx.read_sheets(content)
+    return [(name, [(row, dense(cells)) for row, cells in rows]) for name, rows in sheets]
+
+
 def first_sheet(rows: str, **parts) -> list:
-    return xlsx.read_sheets(zipped(workbook_parts(rows, **parts)), 8)[0][1]
+    return grids(zipped(workbook_parts(rows, **parts)))[0][1]
 
 
 @pytest.mark.parametrize("stream_from_bytes", [0, xlsx.STREAM_FROM_BYTES])
@@ -71,7 +84,7 @@ def test_the_strict_namespace_is_read_too():
     parts = workbook_parts("<row><c><v>1</v></c></row>")
     strict = "http://purl.oclc.org/ooxml/spreadsheetml/main"
     content = zipped({name: xml.replace(MAIN, strict) for name, xml in parts.items()})
-    assert xlsx.read_sheets(content, 8) == [("Tab 0", [(0, ["1"])])]
+    assert grids(content) == [("Tab 0", [(0, ["1"])])]
 
 
 def test_a_folder_is_read_in_tab_order_and_damaged_files_are_reported(spark, tmp_path):
@@ -88,9 +101,43 @@ def test_a_folder_is_read_in_tab_order_and_damaged_files_are_reported(spark, tmp
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
 
-    blocks = read_sheet_blocks(workbook_folder(spark, str(tmp_path)))
-    assert tuples(sheet_rows(blocks), "sheet_idx", "sheet_name", "row_idx", "cells") == [
-        (tab, f"Tab {tab}", 0, [f"sheet {tab}"]) for tab in range(1, 8)
+    warehouse = Warehouse(spark)
+    rows = workbook_rows(warehouse, workbook_folder(spark, str(tmp_path)))
+    assert tuples(rows, "sheet_idx", "sheet_name", "row_idx", "cells") == [
+        (tab, f"Tab {tab}", 0, [f"sheet {tab}"]) for tab in range(1, 9)
     ]
-    unreadable = tuples(blocks.where("read_error IS NOT NULL"), "url")
+    unreadable = tuples(warehouse.read(UNREADABLE_FILES), "url")
     assert {Path(url).name for (url,) in unreadable} == files.keys() - {"good.XLSX"}
+
+
+def test_a_value_in_the_last_column_of_every_row_takes_little_memory(spark):
+    far = '<c r="XFD1" t="inlineStr"><is><t>note</t></is></c>'
+
+    def row(values):
+        cells = "".join(f'<c t="inlineStr"><is><t>{value}</t></is></c>' for value in values)
+        return f"<row>{cells}{far}</row>"
+
+    quote = ["2024-01-13", "RJ", "RIO DE JANEIRO", "ETANOL", "4"]
+    wide = zipped(workbook_parts(row(HEADER) + row(quote) * 20_000))
+    tracemalloc.start()
+    sizes = [len(cells) for _, rows in xlsx.read_sheets(wide) for _, cells in rows]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [6] * 20_001
+    assert peak_bytes < 20_000_000
+
+    contents = [wide, weekly_workbook("2024-01-13", 5.0), zipped(workbook_parts(row(quote)))]
+    files = [dict(file_id=n, status=200, content=each) for n, each in enumerate(contents)]
+    files = frame(spark, PRICE_FILES, files)
+    parsed = tuples(parse_downloads(files, day("2024-01-22")), "file_id", "outcome", "price")
+    assert parsed == [(0, "ok", 4.0), (1, "ok", 5.0), (2, "no_header", None)]
+    ((cells,),) = tuples(workbook_rows(Warehouse(spark), files.where("file_id = 2")), "cells")
+    assert cells == [*quote, *[None] * (xlsx.MAX_COLUMNS - 6), "note"]
+
+
+def test_the_decoder_and_spark_agree_on_what_a_header_is(spark, small_dir):
+    samples = [row["cells"] for row in read_rows(small_dir, ARCHIVE_SHEET_ROWS)]
+    samples += [["ＵＦ", "Munici\u0301pio", "PRODUTO"], ["estado", "muni", "cip produto"]]
+    rows = frame(spark, ARCHIVE_SHEET_ROWS, [{"cells": cells} for cells in samples])
+    for cells, is_header in rows.select("cells", is_header_like(rows.cells)).collect():
+        assert header_test()(cell for cell in cells if cell is not None) == is_header
