@@ -101,7 +101,7 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame, max_passages: int = MAX_PASSAGES, passage_chars: int = PASSAGE_CHARS
 ) -> LanguageModel:
-    """Learn from rows of `text` and `lang`, of which a bounded sample reaches the driver.
+    """Learn from rows of `text` and `lang`, of which a bounded sample is collected.
 
     Documents have one label each, so the switches that the transitions are learned from are made
     by splicing their passages. Rows with a null are left out. If no row is left, the only language

@@ -4,7 +4,7 @@ The index has a row per shard of the distinct line hashes. In it, a perfect hash
 each line a slot in arrays of fingerprints and document counts, at under six bytes for a line that
 does not repeat. Documents send their line hashes to the shards, where probing is an array lookup,
 and get back the numbers of the lines to drop. No line's text is shuffled or joined, and the index
-never passes through the driver.
+is never collected or broadcast.
 """
 
 from collections.abc import Iterator

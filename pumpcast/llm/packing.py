@@ -1,6 +1,6 @@
 """Packing pieces of documents into training sequences of a fixed length, with little padding.
 
-Only the histogram of piece lengths reaches the driver. Shortest-pack-first turns it into packing
+Only the histogram of piece lengths is collected. Shortest-pack-first turns it into packing
 patterns, and every piece finds its place in them by its rank among the pieces of its length.
 """
 

@@ -39,7 +39,7 @@ class Encoder:
     """
 
     def __init__(self, path: str | None = None):
-        """Read the vocabulary on the driver. By default it is looked for in `TOKENIZER_DIR`."""
+        """Read the vocabulary, by default from `TOKENIZER_DIR`. Executors need not have it."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         definition = file.read_text(encoding="utf-8")
         self._tokenizer = Tokenizer.from_str(definition)
