@@ -210,6 +210,7 @@ def find_leaks(
     `end` in code points. Of several matches the whole, then the closest, then the first is given.
     A null or empty text holds nothing, as does any text if the benchmark is empty. Null and empty
     items match nothing, items with one id count as one, and repeated documents are each searched.
+    An empty table of documents gives no rows.
     """
     rows = spread(docs)
     for number, block in enumerate(_blocks(benchmark, rules.block_chars)):

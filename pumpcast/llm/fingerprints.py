@@ -77,7 +77,11 @@ def likeness(first: str, second: str) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Add the `fingerprint` of each row's `text`, in place of a column of that name."""
+    """Add the `fingerprint` of each row's `text`, in place of a column of that name.
+
+    Equal texts, such as those of repeated rows, get equal fingerprints, and null gets that of the
+    empty text. No other column is read. An empty table gives no rows.
+    """
     return spread(docs).withColumn("fingerprint", fingerprint("text"))
 
 

@@ -134,7 +134,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the expected share of the words that are in the predicted language. `lang_spans`
     has the stretches of one language as `(lang, start, end)`, in code points. A text that is null
     or has no letter is `und` with score 0, and a tie goes to the language that sorts first. Only
-    `text` is read, all of it, and repeated rows are each given their own result.
+    `text` is read, all of it, and repeated rows are each given their own result. An empty table
+    gives no rows.
     """
     found = spare_name(docs, "found")
     added = {field.name: F.col(found)[field.name] for field in PREDICTION}

@@ -70,6 +70,7 @@ def drop_repeated_lines(
     `doc_id`, which keeps all its copies. Rows with one id count as one document, and a null id is
     the greatest. A null text stays null and, like an empty one, has one line. Texts of any length
     are read whole. The two counts replace columns of their names; other columns are carried along.
+    An empty table gives no rows.
     """
     spark = docs.sparkSession
     rows = keyed(spread(docs))

@@ -30,7 +30,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     Pieces are rows of `doc_id`, `start` and `length`, as from `token_pieces`; whatever else they
     have is carried along. Sequences count from 0, and each is filled from 0 without gaps. Pieces
     of one length are ranked by `doc_id`, null first, and `start`; repeated ones are all placed. A
-    length that is null or does not fit is an error.
+    length that is null or does not fit is an error. No pieces give no sequences.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(
         F.raise_error(f"a piece must have from 1 to {capacity} tokens")

@@ -134,7 +134,7 @@ def find_personal_data(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
     A span has `kind`, `start` and `end` in code points, and whether it was found `by_pattern`.
     Spans come by kind and then by start. All pattern matches stay. The tagger adds those of its
     own that overlap none of them and whose numbers are possible. A null or empty text has no
-    spans, and repeated rows each get theirs.
+    spans, and repeated rows each get theirs. An empty table gives no rows.
     """
     return spread(docs).withColumn("spans", personal_spans("text", tagger))
 

@@ -49,7 +49,7 @@ def assign_shards(
 
     Slots count from 0 without gaps in the order of the key, null first, and then of `ties`. Rows
     that repeat a key share a shard and get a slot each. No other column is looked at, and no shard
-    has to fit one task.
+    has to fit one task. An empty table gives no rows.
     """
     numbered = number_rows(rows.withColumn("shard", shard_of(key, shards)), "shard", [key, *ties])
     slotted = F.col("row").withField("slot", F.col("number"))

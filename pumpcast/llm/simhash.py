@@ -59,7 +59,8 @@ def near_duplicate_groups(
 
     Fingerprints link if at most `max_distance` bits differ, and `component_id` is the smallest
     `doc_id` that a row reaches. It is null only if all those ids are. Null and empty texts are
-    linked by their fingerprint 0 like any other. Other columns are not read.
+    linked by their fingerprint 0 like any other, and long ones are read whole. Other columns are
+    not read, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, max_distance, cell_size)
     return members.select(
@@ -74,7 +75,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each of the `near_duplicate_groups`: that with the smallest `doc_id`.
 
-    If several rows of a group have that id, a hash of their texts picks one.
+    If several rows of a group have that id, a hash of their texts picks one. Of repeated rows one
+    stays. All columns are kept, whatever their names.
     """
     members = _members(docs, shingle_words, max_distance, CELL_SIZE)
     firsts = members.where("row_key.id = first_id").groupBy("root", "first_id")
