@@ -1,8 +1,10 @@
 """From raw documents to the layout of packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before has kept, and the folder of tables.
-All but the last return rows with the columns that they were given. A null text counts as an empty
-one, a null `doc_id` as the greatest, and no documents give no rows.
+All but the last return rows with the columns that they were given, whatever their names. In every
+stage texts are read whole, a null text counts as an empty one, and no documents give no rows. Where
+rows compete the smallest `doc_id` wins, and null is the greatest. Repeated rows are each handled on
+their own, until the third stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,11 @@ from pumpcast.sources.scratch import Scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that have no letter, or no language that covers 40% of their words."""
+    """Reject documents that have no letter, or no language that covers 40% of their words.
+
+    The model learns from the documents whose `lang` is not null. If there are none, only documents
+    without a letter go.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
