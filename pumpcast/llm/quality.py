@@ -86,10 +86,10 @@ def fit_quality_model(
 ) -> LinearClassifier:
     """Learn from a corpus, and from a table of the `doc_id`s in it that are known to be good.
 
-    Only the features of two bounded samples reach the driver. Null ids, and trusted ids that the
+    Only the features of two bounded samples are collected. Null ids, and trusted ids that the
     corpus lacks, are not sampled. If no document is trusted, all that has a letter scores one half.
     """
-    ids = docs.select("doc_id").dropna().distinct()
+    ids = docs.select("doc_id").dropna()
     samples = {"is_trusted": ids.join(trusted, "doc_id", "left_semi"), "is_drawn": ids}
     flagged = [
         hash_sample(rows, max_examples, "doc_id").withColumn(flag, F.lit(True))

@@ -34,8 +34,13 @@ def keyed(rows: DataFrame, id_column: str = "doc_id", content: str = "text") ->
 
 
 def hash_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most `size` rows, chosen evenly and alike on every run by a hash of their keys."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(size)
+    """At most `size` distinct rows, chosen evenly and alike on every run by a hash of their keys.
+
+    Rows are thinned out where they lie. Otherwise every partition would send `size` of its own.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+    thinned = rows.where(draw * rows.count() < 2 * size + 100)
+    return thinned.distinct().orderBy(draw, *keys).limit(size)
 
 
 def spread(rows: DataFrame) -> DataFrame:
