@@ -97,15 +97,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, which, and with how few edits."""
+    """One row for each document and benchmark item that it holds: where, and with how many edits.
+
+    Clean documents have no row.
+    """
     found = find_leaks(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    return found.select(
-        "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
-        F.size("leaks").cast("long").alias("n_items"),
-        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
-        F.array_min("leaks.edits").alias("fewest_edits"),
-    )
+    # Before a plain `inline`, Spark would search every text a second time to filter out clean ones.
+    return found.select("doc_id", F.inline_outer("leaks")).where("edits IS NOT NULL")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

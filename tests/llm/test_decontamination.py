@@ -81,11 +81,10 @@ def test_the_sample_has_exactly_the_leaks_that_a_plain_search_finds(spark, sampl
         rows = pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()
         return {row[key]: " ".join(re.findall(r"\w+", row["text"].lower())) for row in rows}
 
-    items, expected = plain("benchmark", "item_id"), []
-    for doc_id, text in sorted(plain("documents", "doc_id").items()):
-        held = [str(item_id) for item_id in sorted(items) if items[item_id] in text]
-        expected.append((doc_id, bool(held), ",".join(held)))
-    assert tuples(benchmark_leaks(spark, sample_dir), "doc_id", "contaminated", "items") == expected
+    items, texts = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    expected = [(doc, item, 0) for doc in texts for item in items if items[item] in texts[doc]]
+    found = tuples(benchmark_leaks(spark, sample_dir), "doc_id", "item_id", "edits")
+    assert found and found == sorted(expected)
 
 
 @pytest.mark.parametrize("block_chars", [10**6, 400])
