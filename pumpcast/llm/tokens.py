@@ -46,7 +46,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_into_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and their offsets."""
@@ -55,25 +55,23 @@ class Encoder:
             ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
             return np.concatenate(ids), offsets_of([len(each) for each in ids])
 
-        words, by_text = _cut_into_words(texts)
-        numbered = words.dictionary_encode()
-        spellings = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in spellings if word not in self._known]
-        self._known.update(zip(new, self._encode_words(new), strict=True))
-        encoded = pa.array([self._known[word] for word in spellings], pa.large_binary())
-        data, offsets = _buffers(encoded.take(numbered.indices))
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        (words, by_text), known = _cut_into_words(texts), len(self._words)
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, *self._encode_words(self._words[known:])])
+        data, offsets = _buffers(self._ids.take(numbered.indices[known:]))
         return data.view(ID_TYPE), offsets[by_text] // ID_TYPE.itemsize
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
         for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
+            some = words[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, ID_TYPE).tobytes()
             sizes = np.bincount(encoding.word_ids, minlength=len(some)) * ID_TYPE.itemsize
-            ends = offsets_of(sizes).tolist()
-            yield from (data[first:last] for first, last in zip(ends, ends[1:]))
+            ids = np.array(encoding.ids, ID_TYPE)
+            yield _from_buffers(pa.large_binary(), ids, offsets_of(sizes))
 
 
 def token_pieces(
@@ -96,7 +94,7 @@ def token_pieces(
         stored = _from_buffers(pa.large_binary(), ids, offsets_of(lengths) * ID_TYPE.itemsize)
         return lists(offsets_of(counts), records(PIECE, starts, lengths, doc_tokens, stored))
 
-    pieces = map_texts("text", cut, pa.list_(PIECE), chunk_bytes=2 << 20)
+    pieces = map_texts("text", cut, pa.list_(PIECE), chunk_bytes=4 << 20)
     return spread(docs.select("doc_id", "text")).select("doc_id", F.inline(pieces))
 
 

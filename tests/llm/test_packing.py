@@ -32,12 +32,14 @@ def ids_of(texts, name: str = DEFAULT_VOCABULARY) -> list[list[int]]:
 
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name):
-    chance = random.Random(1)
+def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, monkeypatch):
+    monkeypatch.setattr("pumpcast.llm.tokens.REMEMBERED_WORDS", 2_000)
+    chance, encoder = random.Random(1), Encoder(vocabulary(name))
     parts = [*"  \n\n\t\r.,.'sdx7é! \u0085 　漢😀\0\x1c", "'ll", "<|endoftext|>", "The"]
-    texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(3_000)]
-    ids, offsets = Encoder(vocabulary(name)).encode(pa.array(["skipped", *texts])[1:])
-    assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == ids_of(texts, name)
+    for _ in range(6):
+        texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(500)]
+        ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
+        assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == ids_of(texts, name)
 
 
 @pytest.mark.parametrize("seed", range(20))
