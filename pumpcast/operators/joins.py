@@ -41,8 +41,11 @@ def salted_join(
     """A `hot_key_join` that first counts the keys of `rows`, and salts the heavy ones itself.
 
     Adaptive execution goes by compressed bytes, and so overlooks millions of near copies. This
-    goes by rows, for one more scan of the keys. Salting at most about doubles the lookup.
+    goes by rows, for one more scan of the keys. Salting at most about doubles the lookup. Nothing
+    is counted if Spark will broadcast the lookup, since `rows` are then not shuffled.
     """
+    if _fits_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > min_piece_rows).collect())
     piece_rows = max(min_piece_rows, sum(sizes.values()) // KEY_BUCKETS)
@@ -58,6 +61,11 @@ def salted_join(
     return hot_key_join(rows.withColumn("salt", salt), copies, [*keys, "salt"], how).drop("salt")
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def as_of_join(rows: DataFrame, updates: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
     """Give each row the latest non-null value, up to its own date, of every column of `updates`.
 

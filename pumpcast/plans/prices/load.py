@@ -21,6 +21,7 @@ from pumpcast.plans.prices.sheets import RIO_DE_JANEIRO
 from pumpcast.plans.prices.staging import FEED_LOADS, LOADED, stage_prices
 from pumpcast.plans.upserts import BatchSummary, stage_and_merge, upsert_batch
 from pumpcast.settings import DEFAULT_RUN_DAY, LOOKBACK_WEEKS
+from pumpcast.sources.parquet import literal_table
 from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, PRICE_FEEDS, PRICES, PRICES_STAGING
 
@@ -37,15 +38,15 @@ def stage_main_feed(warehouse: Warehouse, run: PriceRun) -> None:
     Raises:
         RunRefused: The feed is not set up, or its page failed or has no links.
     """
-    fixed = {"source": MAIN_SOURCE, **asdict(RIO_DE_JANEIRO)}
-    feed = warehouse.read(PRICE_FEEDS).where(F.col("entity") == MAIN_ENTITY)
-    settings = feed.first()
+    is_main = F.col("entity") == MAIN_ENTITY
+    settings = warehouse.read(PRICE_FEEDS).where(is_main).first()
     if settings is None:
         raise RunRefused(f"{PRICE_FEEDS.name} has no feed {MAIN_ENTITY}")
-    feed = feed.withColumns({name: F.lit(value) for name, value in fixed.items()})
-    feed = with_cutoff(feed, warehouse.read(INGESTION_STATE), run)
+    values = settings.asDict() | {"source": MAIN_SOURCE, **asdict(RIO_DE_JANEIRO)}
+    feed = literal_table(warehouse.spark, PRICE_FEEDS, [tuple(values.values())])
+    feed = with_cutoff(feed, warehouse.read(INGESTION_STATE).where(is_main), run)
     pages = warehouse.read_log(LISTING_PAGES).where(F.col("url") == settings.page_url)
-    stage_prices(warehouse, feed, pages, run, require_links=True)
+    stage_prices(warehouse, feed, pages, run, require_links=True, only_town=RIO_DE_JANEIRO)
     report = "%(link_count)d links, cutoff %(cutoff)s, %(rows_loaded)d rows, %(outcome)s"
     # One feed has at most a row for each link of one page.
     for load in warehouse.read(FEED_LOADS).collect():

@@ -31,7 +31,7 @@ from pumpcast.plans.prices.limits import (
     record_cuts,
 )
 from pumpcast.plans.prices.policies import IN_PAGE_ORDER, Policy
-from pumpcast.plans.prices.sheets import TOWN
+from pumpcast.plans.prices.sheets import TOWN, Town
 from pumpcast.session import run_together
 from pumpcast.sources.scratch import Scratch
 from pumpcast.sources.warehouse import Warehouse
@@ -69,11 +69,13 @@ LINK = ["entity", "link_pos"]
 LOADED = "loaded"
 
 
-def linked_sheets(warehouse: Warehouse, links: DataFrame, run: PriceRun) -> DataFrame:
+def linked_sheets(
+    warehouse: Warehouse, links: DataFrame, run: PriceRun, town: Town | None = None
+) -> DataFrame:
     """The `sheet_means` of the last download of each url that is linked within the run's limit."""
     wanted = links.where(~beyond("link_pos", run.limits.links))
     downloads = last_answers(warehouse.read_log(PRICE_FILES), "file_id", wanted)
-    return sheet_means(downloads, run.run_day, day_first=run.day_first)
+    return sheet_means(downloads, run.run_day, town, run.day_first)
 
 
 def try_links(links: DataFrame, parsed: DataFrame, limits: Limits) -> DataFrame:
@@ -143,11 +145,13 @@ def stage_prices(
     run: PriceRun,
     policy: Policy = IN_PAGE_ORDER,
     require_links: bool = False,
+    only_town: Town | None = None,
 ) -> DataFrame:
     """Replace the staged batch and the record of which feed loads what. Bronze is not touched.
 
     `feeds` have their `cutoff`. The links whose download failed, or gives no prices, are recorded
-    and returned. The links and sheets that the run's limits leave out are recorded too.
+    and returned. The links and sheets that the run's limits leave out are recorded too. For a
+    single feed, name its `only_town`: its few links and prices are then joined without shuffles.
 
     Raises:
         RunRefused: No feed's page has a link, and `require_links` is on. Nothing is written.
@@ -161,18 +165,26 @@ def stage_prices(
             cuts = cut_links(links, tried, chosen, limits), priced_sheets_cut(sheets, limits)
             record_cuts(warehouse, day, *cuts)
 
+    def save(rows: DataFrame) -> DataFrame:
+        saved = scratch.save(rows)
+        return saved.coalesce(1) if only_town else saved
+
+    def save_for_joins(rows: DataFrame) -> DataFrame:
+        """Merging single partitions needs no job of its own, as a broadcast would."""
+        return save(rows).hint("merge") if only_town else save(rows)
+
     with Scratch(warehouse.spark) as scratch:
-        feeds = scratch.save(feeds)
+        feeds = save(feeds)
         if require_links:
             require_rows(feeds.where("link_count > 0"), "the listing page has no workbook link")
 
         links = feeds.select("entity", *TOWN, "location_key", "cutoff", F.inline("links"))
-        sheets = scratch.save(linked_sheets(warehouse, links, run))
-        parsed = scratch.save(best_sheets(sheets, limits))
+        sheets = save(linked_sheets(warehouse, links, run, only_town))
+        parsed = save_for_joins(best_sheets(sheets, limits))
         tried = try_links(links, parsed, limits)
         chosen, skipped = run_together(
             warehouse.spark,
-            lambda: scratch.save(policy.choose(tried.where("rows_loaded > 0"), limits)),
+            lambda: save_for_joins(policy.choose(tried.where("rows_loaded > 0"), limits)),
             lambda: warehouse.record(SKIPPED_LINKS, skipped_links(tried, parsed), day),
         )
         run_together(
