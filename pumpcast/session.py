@@ -42,7 +42,6 @@ def fresh_session(spark: SparkSession) -> SparkSession:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, wait for all of them and return their results."""
-    inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inherit_job_group(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
