@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
+        # Tests run many small plans once each, so the JVM's quick compiler serves them best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "2g",
         # A zone that is not a whole hour from UTC shows up any dependence on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -52,11 +55,12 @@ def data_dir(tmp_path):
 
 
 @pytest.fixture
-def target(tmp_path):
-    """The root of a warehouse that does not exist yet."""
+def target(tmp_path, monkeypatch):
+    """The root of a warehouse that does not exist yet. Two buckets keep its files few."""
+    monkeypatch.setattr("pumpcast.sources.warehouse.DEFAULT_BUCKETS", 2)
     return str(tmp_path / "warehouse")
 
 
 @pytest.fixture
 def warehouse(spark, target, data_dir):
-    return Warehouse(spark, target, upstream=data_dir, buckets=2)
+    return Warehouse(spark, target, upstream=data_dir)

@@ -12,7 +12,7 @@ from pumpcast.plans.star.facts import read_weather_facts
 from pumpcast.plans.upserts import ambiguous_rows_log, keep_best, stage_and_merge
 from pumpcast.plans.weather.staged import merge_weather
 from pumpcast.sources.scratch import Scratch, checkpoint_dir
-from pumpcast.sources.warehouse import DEFAULT_BUCKETS, read_table
+from pumpcast.sources.warehouse import read_table
 from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, WEATHER, WEATHER_STAGING
 from tests.support import Stop, day, files_by_folder, frame, tuples, write_table
 
@@ -90,7 +90,7 @@ def test_reports_read_a_stopped_write_as_complete(spark, stocked, target, monkey
 
 @pytest.mark.parametrize("as_stream", [False, True])
 def test_one_location_rewrites_one_bucket_of_its_month(spark, target, as_stream):
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, buckets=8)
     stored = [{"date": MARCH, "location_key": str(key), "temp_max": 1.0} for key in range(100)]
     warehouse.replace(WEATHER, frame(spark, WEATHER, stored))
     before, batch = files_by_folder(target, WEATHER), [stored[7] | {"temp_max": 2.0}]
@@ -100,7 +100,7 @@ def test_one_location_rewrites_one_bucket_of_its_month(spark, target, as_stream)
     else:
         merge(reopened, batch)
     (old,), (new,) = before.values(), files_by_folder(target, WEATHER).values()
-    assert (len(old), len(old & new)) == (DEFAULT_BUCKETS, DEFAULT_BUCKETS - 1)
+    assert (len(old), len(old & new)) == (8, 7)
     assert highs(warehouse) == [(MARCH, 1.0)] * 99 + [(MARCH, 2.0)]
 
 
