@@ -5,7 +5,7 @@ Other skippable frames carry no records, and are passed over.
 """
 
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import zstandard
@@ -15,6 +15,8 @@ FRAME_MAGIC = 0xFD2FB528
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
 
+FRAME_START = struct.pack("<I", FRAME_MAGIC)
+
 VERSIONS = ("WARC/1.0", "WARC/1.1")
 REQUIRED_HEADERS = ("warc-record-id", "warc-date", "warc-type", "content-length")
 BLANK_LINE = b"\r\n\r\n"
@@ -65,63 +67,92 @@ def split_message(message: bytes) -> tuple[str, dict[str, str], bytes]:
     return first_line, {name.strip().lower(): value.strip() for name, _, value in fields}, rest
 
 
-def read_records(archive: memoryview, max_record_bytes: int) -> Iterator[Record]:
-    """Every record of an archive.
+def read_records(pieces: Iterable[bytes], max_record_bytes: int) -> Iterator[Record]:
+    """Every record of an archive that comes in pieces of any size. One frame is held at a time.
 
-    A frame with bad content gives an error, and the next is read. Where not even the end of a
-    frame can be found, the rest of the archive gives one error.
+    Damage gives an error, and reading goes on after it. A frame that does not decode may also be
+    wrong about its length, so the next one is then looked for by its magic number.
     """
-    decoder, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(archive):
+    unread, decoder = _Unread(pieces), zstandard.ZstdDecompressor()
+    while unread.has(1):
+        offset = unread.offset
         try:
-            magic, length = _measure_frame(archive[offset:])
-            frame = archive[offset : offset + length]
+            magic, length = _measure_frame(unread, max_record_bytes)
+            frame = unread.peek(0, length)
             if magic == DICTIONARY_MAGIC:
                 decoder = _decoder_for(frame[8:], max_record_bytes)
+            content = _inflate(decoder, frame, max_record_bytes) if magic == FRAME_MAGIC else None
+            unread.drop(length)
+            if content is not None:
+                yield Record(offset, length, *_parse(content))
         except (DamagedArchive, zstandard.ZstdError) as damage:
-            yield Record(offset, len(archive) - offset, error=str(damage))
-            return
-        if magic == FRAME_MAGIC:
-            try:
-                yield Record(offset, length, *_parse(_inflate(decoder, frame, max_record_bytes)))
-            except (DamagedArchive, zstandard.ZstdError) as damage:
-                yield Record(offset, length, error=str(damage))
-        offset += length
+            if unread.offset == offset:
+                unread.drop_to_next_frame()
+            yield Record(offset, unread.offset - offset, error=str(damage))
+
+
+class _Unread:
+    """The rest of an archive, from `offset` on. Its pieces are fetched only as they are needed."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self.offset = 0
+        self._pieces, self._held = iter(pieces), bytearray()
+
+    def has(self, size: int) -> bool:
+        while len(self._held) < size and (piece := next(self._pieces, None)) is not None:
+            self._held += piece
+        return len(self._held) >= size
+
+    def peek(self, start: int, size: int) -> bytearray:
+        if not self.has(start + size):
+            raise DamagedArchive("the archive is cut short")
+        return self._held[start : start + size]
+
+    def number(self, start: int, size: int) -> int:
+        return int.from_bytes(self.peek(start, size), "little")
 
+    def drop(self, size: int) -> None:
+        del self._held[:size]
+        self.offset += size
 
-def _number(data: memoryview, start: int, size: int) -> int:
-    if start + size > len(data):
-        raise DamagedArchive("the archive is cut short")
-    return int.from_bytes(data[start : start + size], "little")
+    def drop_to_next_frame(self) -> None:
+        self.drop(1)
+        while self.has(len(FRAME_START)):
+            if (found := self._held.find(FRAME_START)) >= 0:
+                self.drop(found)
+                return
+            self.drop(len(self._held) - len(FRAME_START) + 1)
+        self.drop(len(self._held))
 
 
-def _measure_frame(data: memoryview) -> tuple[int, int]:
-    """The magic number and length of the first frame, found by walking its block headers."""
-    magic = _number(data, 0, 4)
+def _measure_frame(unread: _Unread, max_bytes: int) -> tuple[int, int]:
+    """The magic number and length of the next frame, found by walking its block headers."""
+    magic = unread.number(0, 4)
     if magic in SKIPPABLE_MAGICS:
-        length = 8 + _number(data, 4, 4)
+        length = 8 + unread.number(4, 4)
     elif magic == FRAME_MAGIC:
-        length, is_last = zstandard.frame_header_size(data), False
-        while not is_last:
-            header = _number(data, length, 3)
+        length, is_last = zstandard.frame_header_size(unread.peek(0, 5)), False
+        has_checksum = zstandard.get_frame_parameters(unread.peek(0, length)).has_checksum
+        while not is_last and length <= max_bytes:
+            header = unread.number(length, 3)
             is_last, is_one_byte_run = header & 1, header >> 1 & 3 == 1
             length += 3 + (1 if is_one_byte_run else header >> 3)
-        length += 4 * zstandard.get_frame_parameters(data).has_checksum
+        length += 4 * has_checksum
     else:
         raise DamagedArchive("no Zstandard frame starts here")
-    if length > len(data):
-        raise DamagedArchive("the archive is cut short")
+    if length > max_bytes:
+        raise DamagedArchive(f"a frame takes more than {max_bytes} bytes")
     return magic, length
 
 
-def _inflate(decoder: zstandard.ZstdDecompressor, frame: memoryview, max_bytes: int) -> bytes:
+def _inflate(decoder: zstandard.ZstdDecompressor, frame: bytearray, max_bytes: int) -> bytes:
     if zstandard.frame_content_size(frame) > max_bytes:
         raise DamagedArchive(f"a frame holds more than {max_bytes} bytes")
     return decoder.decompress(frame, max_output_size=max_bytes)
 
 
-def _decoder_for(content: memoryview, max_bytes: int) -> zstandard.ZstdDecompressor:
-    if _number(content, 0, 4) == FRAME_MAGIC:
+def _decoder_for(content: bytearray, max_bytes: int) -> zstandard.ZstdDecompressor:
+    if content.startswith(FRAME_START):
         content = _inflate(zstandard.ZstdDecompressor(), content, max_bytes)
     dictionary = zstandard.ZstdCompressionDict(bytes(content), zstandard.DICT_TYPE_FULLDICT)
     return zstandard.ZstdDecompressor(dict_data=dictionary)

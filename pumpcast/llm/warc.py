@@ -2,13 +2,14 @@
 
 Tasks compress and decode, while Spark's own file writer and reader move the bytes. So archives
 can lie on any file system that Spark reaches, and a task that is run again leaves no second copy.
+Archives stream through their tasks in both directions, so they may be larger than a task's memory.
 """
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import chain, islice
+from itertools import chain, cycle, groupby, islice
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pumpcast.llm.methods.warc_zstd import (
+    FRAME_START,
     SKIPPABLE_MAGICS,
     DamagedArchive,
     Record,
@@ -38,8 +40,8 @@ SUFFIX = ".warc.zst"
 # A smaller payload is stored again, since the headers of a revisit would save nothing.
 MIN_REVISIT_BYTES = 100
 
-# An archive is closed once it has this many bytes. A task holds one whole while it works on it.
-ARCHIVE_BYTES = 16 << 20
+# An archive is closed at about this many bytes. One task reads it from end to end.
+ARCHIVE_BYTES = 256 << 20
 
 MAX_RECORD_BYTES = 1 << 30
 BATCH_BYTES = 4 << 20
@@ -53,6 +55,17 @@ NO_URL = "about:blank"
 URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# With these options Spark's text reader leaves an archive compressed, and gives it as one row for
+# each stretch between the magic numbers of frames. The encoding applies to the separator alone.
+RAW_STRETCHES = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": SUFFIX,
+    # The same option, as it is spelled in the shaded Hadoop client that Spark ships.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": SUFFIX,
+    "encoding": "ISO-8859-1",
+    "lineSep": FRAME_START.decode("ISO-8859-1"),
+}
+
 RECORD = pa.schema(
     [
         ("archive", pa.string()),
@@ -88,19 +101,22 @@ def write_archives(
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
     rows = keyed(spread(pages).select("page_id", url, payload), "page_id", "payload")
+    part_bytes = min(archive_bytes, BATCH_BYTES)
+    archive_parts = archive_bytes // part_bytes
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each_page = (page.as_py() for batch in batches for page in batch.to_struct_array())
-        for content in _archives((_page_record(page, date) for page in each_page), archive_bytes):
+        records = (_page_record(page, date) for page in each_page)
+        for content in _compressed_parts(records, part_bytes, archive_parts):
             yield pa.record_batch({"content": [content]})
 
     with Scratch(spark) as scratch:
         revisits = scratch.save(_revisits(rows, min_revisit_bytes, scratch))
         marked = hot_key_join(rows, revisits, ["row_key"], "left").select("row.*", "original")
-        contents = marked.mapInArrow(archive, "content binary")
-        # The text writer passes bytes through and ends each row, here a whole file, with its line
-        # separator. An empty skippable frame is the one separator that the format allows.
-        contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(
+        parts = marked.mapInArrow(archive, "content binary").select(F.col("content").cast("string"))
+        # The text writer passes bytes through and ends each row, here a part of a file, with its
+        # line separator. An empty skippable frame is the one separator that the format allows.
+        parts.write.option("maxRecordsPerFile", archive_parts).text(
             folder, compression="none", lineSep=skippable_frame(SKIPPABLE_MAGICS[0]).decode()
         )
     for file in SharedPath(spark, folder).children():
@@ -114,30 +130,32 @@ def read_archives(
     """A row of `RECORD` for each record of the archives under a folder, with the page ids.
 
     Frames, required headers, lengths and payload digests are checked. Damage fails the query, or
-    unless `strict` gives a row with only its place and `error`. `payload_digest` is the SHA-256 in
-    hex. A revisit has no `payload`, but the size and digest of the one that it stands for.
-    `page_id` and `refers_to` are null in archives of other writers. A task holds a whole archive.
+    unless `strict` gives a row with only its place and `error`, and the records after it are still
+    read. `payload_digest` is the SHA-256 in hex. A revisit has no `payload`, but the size and
+    digest of the one that it stands for. `page_id` and `refers_to` are null in archives of other
+    writers. An archive may have any size, and an empty file or folder gives no rows.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in read_records(memoryview(content.as_buffer()), max_record_bytes):
-                    place = {"frame_offset": record.offset, "frame_length": record.length}
-                    rows.append({"archive": path, **place, **_describe(record)})
-                    if strict and "error" in rows[-1]:
-                        raise DamagedArchive(f"{path}, byte {record.offset}: {rows[-1]['error']}")
-                    held += record.length + len(record.block)
-                    if held >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, RECORD)
-                        rows, held = [], 0
+        for path, pieces in _archives_in(batches):
+            for record in read_records(pieces, max_record_bytes):
+                place = {"frame_offset": record.offset, "frame_length": record.length}
+                rows.append({"archive": path, **place, **_describe(record)})
+                if strict and "error" in rows[-1]:
+                    raise DamagedArchive(f"{path}, byte {record.offset}: {rows[-1]['error']}")
+                held += record.length + len(record.block)
+                if held >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, RECORD)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
+    reader = spark.read.options(**RAW_STRETCHES)
+    found = (
+        reader.text(folder, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+        .select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+        .mapInArrow(decode, from_arrow_schema(RECORD))
     )
-    found = files.select("path", "content").mapInArrow(decode, from_arrow_schema(RECORD))
     ids = {"page_id": "warc-page-id", "refers_to": "warc-refers-to-page-id"}
     return found.withColumns(
         {name: F.col("headers")[header].try_cast("long") for name, header in ids.items()}
@@ -191,20 +209,23 @@ def _page_record(page: dict, date: str) -> bytes:
     return format_record(headers, answer if original else answer + payload)
 
 
-def _archives(records: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]:
-    """Compress records one by one into archives that each open with the task's dictionary."""
+def _compressed_parts(
+    records: Iterator[bytes], part_bytes: int, archive_parts: int
+) -> Iterator[bytes]:
+    """Compress records one by one. The first part of each archive opens with the dictionary."""
     first = list(islice(records, TRAINING_RECORDS))
     dictionary = _train_dictionary([record[:TRAINING_RECORD_BYTES] for record in first])
     opening = dictionary_frame(dictionary) if dictionary else b""
+    openings = cycle([opening] + [b""] * (archive_parts - 1))
     encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
     frames = bytearray()
     for record in chain(first, records):
         frames += encoder.compress(record)
-        if len(frames) >= archive_bytes:
-            yield opening + frames
+        if len(frames) >= part_bytes:
+            yield next(openings) + frames
             frames.clear()
     if frames:
-        yield opening + frames
+        yield next(openings) + frames
 
 
 def _train_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
@@ -215,6 +236,23 @@ def _train_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | N
         return None
 
 
+def _archives_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """The path and the bytes of each archive whose stretches a task is given, one after another."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (path, size), own in groupby(rows, lambda row: row[:2]):
+        yield path, _rejoined((stretch for _, _, stretch in own), size)
+
+
+def _rejoined(stretches: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Put back the separators, even those that stood inside a frame or at the very end."""
+    separator = b""
+    for stretch in stretches:
+        yield separator + stretch
+        size -= len(separator) + len(stretch)
+        separator = FRAME_START
+    yield FRAME_START[:size]
+
+
 def _describe(record: Record) -> dict:
     """The columns that follow from a record's content, or its `error`."""
     if record.error:

@@ -3,7 +3,10 @@
 import base64
 import hashlib
 import io
+import random
 import struct
+import tracemalloc
+from itertools import repeat
 from pathlib import Path
 
 import pytest
@@ -12,6 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pumpcast.llm.jobs import archived_pages
+from pumpcast.llm.methods.warc_zstd import FRAME_START, read_records
 from pumpcast.llm.warc import read_archives, write_archives
 from pumpcast.statements import statement
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
@@ -87,3 +91,46 @@ def test_damage_is_reported_and_later_records_are_still_read(spark, data_dir):
         assert complaint in error if complaint else payload == b"hello"
     with pytest.raises(PySparkException, match="Content-Length is not"):
         read_archives(spark, data_dir).count()
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 3, 1_000])
+def test_the_next_frame_is_found_after_stray_bytes_or_half_a_frame(piece_bytes):
+    good = zstandard.ZstdCompressor(write_checksum=True).compress(record(b"hello"))
+    parts = [good, b"stray" + FRAME_START[:3], good, good[:-20], good, FRAME_START]
+    data = b"".join(parts)
+    pieces = (data[start : start + piece_bytes] for start in range(0, len(data), piece_bytes))
+    found = [(each.length, each.error is None) for each in read_records(pieces, 10_000)]
+    assert found == [(len(part), part == good) for part in parts]
+
+
+def test_reading_holds_a_few_records_and_not_the_archive():
+    frame = zstandard.compress(record(random.Random(1).randbytes(100_000)))
+    tracemalloc.start()
+    count = sum(each.error is None for each in read_records(repeat(frame, 1_000), 10**6))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 1_000 and peak < 20 * len(frame)
+
+
+def test_magic_numbers_inside_a_frame_or_at_the_end_of_a_file_are_kept(spark, data_dir):
+    chance = random.Random(2)
+    payload = b"".join(chance.randbytes(3_000) + FRAME_START[: 1 + n % 4] for n in range(200))
+    frame = zstandard.compress(record(payload))
+    assert frame.count(FRAME_START) > 1
+    for name, content in {"whole": frame * 2, "cut": frame + FRAME_START, "empty": b""}.items():
+        Path(data_dir, f"{name}.warc.zst").write_bytes(content)
+    found = tuples(read_archives(spark, data_dir, strict=False), "frame_offset", "payload")
+    assert found == [(0, payload), (0, payload), (len(frame), None), (len(frame), payload)]
+
+
+def test_archives_that_are_written_in_parts_each_have_one_dictionary(spark, target, monkeypatch):
+    monkeypatch.setattr("pumpcast.llm.warc.BATCH_BYTES", 5_000)
+    rows = [(number, prose(number)) for number in range(400)]
+    pages = documents(spark, rows).selectExpr("doc_id AS page_id", "NULL AS url", "text AS html")
+    write_archives(pages.coalesce(1), target, at("2024-03-04"), archive_bytes=20_000)
+
+    archives = [file.read_bytes() for file in Path(target).glob("*.warc.zst")]
+    assert len(archives) > 2
+    assert {archive.rfind(struct.pack("<I", 0x184D2A5D)) for archive in archives} == {0}
+    found = tuples(read_archives(spark, target), "page_id", "payload")
+    assert found == [(number, text.encode()) for number, text in rows]
