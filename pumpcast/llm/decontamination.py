@@ -6,23 +6,26 @@ recall. Where a window shares a key with an item, the exact edit distance to the
 decides. So every reported leak is real, and an unchanged copy is never missed.
 
 Documents are searched where they lie, without a shuffle. The benchmark goes to the tasks in blocks
-of bounded size, and a benchmark of several blocks costs a pass over the documents for each.
+of bounded size. A benchmark of several blocks costs a pass over the documents for each; those
+passes store only what they find, and that is joined back once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.llm.methods.cgk import WalkHashes, best_match
 from pumpcast.llm.support.arrays import GOLDEN, SpanHashes, offsets_of, owners_of, ranges, top_bits
 from pumpcast.llm.support.characters import DIGIT, Characters, Words
 from pumpcast.llm.support.columns import map_texts, text_or_empty
-from pumpcast.llm.support.rows import spare_name, spread
+from pumpcast.llm.support.rows import keyed, spare_name, spread
+from pumpcast.operators.joins import hot_key_join, union_all
 from pumpcast.sources.scratch import Scratch
 
 # An item uses the largest of these windows that it fills. One longer than the last is hashed in
@@ -31,6 +34,8 @@ WINDOW_SIZES = np.array([1, 2, 3, 4, 6, 8, 10, 12, 15, 20, 25, 32, 40, 50, 64])
 
 WINDOWS_AT_ONCE = 512
 
+ITEM = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
+
 LEAK = pa.struct(
     [
         ("item_id", pa.int64()),
@@ -54,7 +59,7 @@ class LeakRules:
     min_item_words: int = 4
     # A shorter item must match exactly. A line of this length counts without the rest of its item.
     min_passage_words: int = 10
-    # About this many characters of the benchmark are indexed at a time.
+    # At most this many characters of the benchmark, or one longer item, are indexed at a time.
     block_chars: int = 8_000_000
 
     def __post_init__(self):
@@ -101,7 +106,7 @@ class BenchmarkIndex:
         kept = np.where(is_whole, words.counts >= max(rules.min_item_words, 1), is_line)
 
         self._symbols = words.hashes
-        self._item_ids = items["item_id"].take(owners[kept]).to_pylist()
+        self._item_ids, self._item_of = items["item_id"].to_pylist(), owners[kept].tolist()
         self._is_whole = is_whole[kept].tolist()
         self._starts, self._lengths = words.offsets[:-1][kept], words.counts[kept]
         self._allowed = rules.allowed_edits(self._lengths)
@@ -140,9 +145,12 @@ class BenchmarkIndex:
             last = words.offsets[text] + low + end - 1 - origins[text]
             span = np.array([words.starts[last - length + 1], words.ends[last]])
             span -= words.characters.offsets[text]
-            rank, item = (not self._is_whole[passage], edits, *span), self._item_ids[passage]
+            rank, item = (not self._is_whole[passage], edits, *span), self._item_of[passage]
             leaks[text][item] = min(rank, leaks[text].get(item, rank))
-        rows = [[(item, not part, *rest) for item, (part, *rest) in each.items()] for each in leaks]
+        rows = [
+            [(self._item_ids[item], not is_line, *rest) for item, (is_line, *rest) in each.items()]
+            for each in leaks
+        ]
         return pa.array(rows, pa.list_(LEAK))
 
     def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:
@@ -209,18 +217,15 @@ def find_leaks(
     `is_whole` (else only one of the item's lines was found), the `edits` in words, and `start` and
     `end` in code points. Of several matches the whole, then the closest, then the first is given.
     A null or empty text holds nothing, as does any text if the benchmark is empty. Null and empty
-    items match nothing, items with one id count as one, and repeated documents are each searched.
-    An empty table of documents gives no rows.
+    items match nothing. Repeated items count once, and different ones with one id are each looked
+    for. Repeated documents are each searched, and an empty table of documents gives no rows.
     """
-    rows = spread(docs)
-    for number, block in enumerate(_blocks(benchmark, rules.block_chars)):
-        search = BenchmarkIndex(block, rules).search
-        leaks = map_texts("text", search, pa.list_(LEAK), chunk_bytes=1 << 20)
-        if number:
-            rows = Scratch(docs.sparkSession).save(rows)
-            leaks = F.concat(column, leaks)
-        rows = rows.withColumn(column, F.sort_array(leaks))
-    return rows
+    blocks = benchmark_blocks(benchmark, rules.block_chars)
+    first = list(islice(blocks, 2))
+    if len(first) > 1:
+        return _find_block_by_block(spread(docs), chain(first, blocks), rules, column)
+    leaks = _leaks("text", first[0], rules)
+    return spread(docs).withColumn(column, F.sort_array(F.array_distinct(leaks)))
 
 
 def drop_contaminated(
@@ -231,14 +236,39 @@ def drop_contaminated(
     return find_leaks(docs, benchmark, rules, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
+def benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
+    """All distinct items in order, fetched block by block. No items make one empty block."""
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text"))
+    block, chars = [], 0
+    for item in items.distinct().orderBy(*ITEM.names).toLocalIterator():
+        if block and chars + len(item.text) > block_chars:
+            yield pa.Table.from_pylist(block, ITEM)
+            block, chars = [], 0
+        block.append(item.asDict())
+        chars += len(item.text) + 1
+    yield pa.Table.from_pylist(block, ITEM)
+
+
 def _words(texts: pa.Array) -> Words:
     return Words(Characters(texts, lower_case=True), DIGIT)
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """All distinct items, dealt by hash into blocks that are fetched one at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text"))
-    (chars,) = items.agg(F.coalesce(F.sum(F.length("text") + 1), F.lit(1))).first()
-    count = -(-chars // block_chars)
-    block = F.pmod(F.xxhash64("item_id"), F.lit(count))
-    return (items.where(block == number).distinct().toArrow() for number in range(count))
+def _leaks(text: str, block: pa.Table, rules: LeakRules) -> Column:
+    return map_texts(text, BenchmarkIndex(block, rules).search, pa.list_(LEAK), chunk_bytes=1 << 20)
+
+
+def _find_block_by_block(
+    docs: DataFrame, blocks: Iterable[pa.Table], rules: LeakRules, column: str
+) -> DataFrame:
+    rows = keyed(docs)
+
+    def found_in(block: pa.Table) -> DataFrame:
+        leak = F.explode_outer(_leaks("row.text", block, rules)).alias("leak")
+        return rows.select("row_key", leak).where("leak IS NOT NULL")
+
+    with Scratch(docs.sparkSession) as passing:
+        found = union_all(passing.save(found_in(block)) for block in blocks)
+        by_row = found.groupBy("row_key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+        leaking = Scratch(docs.sparkSession).save(by_row)
+    row = F.col("row").withField(column, F.coalesce("leaks", F.array()))
+    return hot_key_join(rows, leaking, ["row_key"], "left").select(row.alias("row")).select("row.*")

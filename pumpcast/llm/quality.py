@@ -125,7 +125,7 @@ def score_quality(
     """Add `score` and `predicted` (1 from `threshold` up), in place of columns of those names.
 
     Only `text` is read, all of it. A text that is null, empty or without a letter scores 0, and
-    repeated rows each get the same score.
+    repeated rows each get the same score. An empty table gives no rows.
     """
     scored = spread(docs).withColumn("score", F.round(quality_of("text", model), 9))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

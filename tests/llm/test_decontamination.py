@@ -7,7 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pumpcast.llm.decontamination import BenchmarkIndex, LeakRules, drop_contaminated, find_leaks
+from pumpcast.llm.decontamination import (
+    BenchmarkIndex,
+    LeakRules,
+    benchmark_blocks,
+    drop_contaminated,
+    find_leaks,
+)
 from pumpcast.llm.jobs import benchmark_leaks
 from pumpcast.llm.methods.cgk import best_match
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_extras_untouched, documents, prose
@@ -100,3 +106,20 @@ def test_odd_rows_and_items(spark, block_chars):
     kept = drop_contaminated(docs, benchmark, rules)
     assert (kept.columns, kept.count()) == (docs.columns, len(ODD_ROWS) - 3)
     assert_extras_untouched(kept)
+
+
+def test_items_that_share_an_id_are_split_over_blocks_and_all_found(spark):
+    items = [prose(seed, 20) for seed in range(6)]
+    benchmark = documents(spark, [(7, item) for item in items * 2])
+    benchmark = benchmark.withColumnRenamed("doc_id", "item_id")
+    blocks = [block["text"].to_pylist() for block in benchmark_blocks(benchmark, 400)]
+    assert sum(blocks, []) == sorted(items)
+    assert max(len("".join(block)) for block in blocks) <= 400
+
+    docs = documents(spark, [(1, " ".join(items)), (2, items[3]), (3, prose("clean"))])
+    at_once, by_block = (
+        tuples(find_leaks(docs, benchmark, rules), "doc_id", "leaks.start", "leaks.end")
+        for rules in (LeakRules(), LeakRules(block_chars=400))
+    )
+    assert at_once == by_block
+    assert [len(starts) for _, starts, _ in by_block] == [6, 1, 0]
