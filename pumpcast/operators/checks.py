@@ -1,5 +1,6 @@
 """Data checks. Each gives the rows that violate it, so no rows means that it passed."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -12,17 +13,23 @@ from pumpcast.operators.joins import union_all
 
 
 class Check(NamedTuple):
-    """A named check on a model, with its violations."""
+    """A named check on a model. It is violated by its `suspects`, or by those that `fail`."""
 
     model: str
     check_name: str
     column_name: str
-    violations: DataFrame
+    suspects: DataFrame
+    fail: Column | bool = True
 
+    @property
+    def violations(self) -> DataFrame:
+        """The rows that violate the check."""
+        return self.suspects.where(F.lit(self.fail))
 
-def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in which a column is null."""
-    return rows.where(F.isnull(column))
+
+def null_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which any of the columns is null."""
+    return rows.where(~present(*columns))
 
 
 def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
@@ -48,17 +55,22 @@ def broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def check_report(checks: Iterable[Check]) -> DataFrame:
-    """One row per check, with its number of `failures` and whether it `passed`."""
-    counts = union_all(
-        check.violations.agg(
-            F.lit(check.model).alias("model"),
-            F.lit(check.check_name).alias("check_name"),
-            F.lit(check.column_name).alias("column_name"),
-            F.count("*").alias("failures"),
+    """One row per check, with its number of `failures` and whether it `passed`.
+
+    Checks that share their suspects are counted in one pass.
+    """
+    counts = defaultdict(list)
+    for check in checks:
+        counts[check.suspects].append(
+            F.struct(
+                F.lit(check.model).alias("model"),
+                F.lit(check.check_name).alias("check_name"),
+                F.lit(check.column_name).alias("column_name"),
+                F.count_if(F.lit(check.fail)).alias("failures"),
+            )
         )
-        for check in checks
-    )
-    return counts.withColumn("passed", F.col("failures") == 0)
+    passes = union_all(rows.agg(F.array(*each).alias("checks")) for rows, each in counts.items())
+    return passes.select(F.inline("checks")).withColumn("passed", F.col("failures") == 0)
 
 
 def require_rows(rows: DataFrame, complaint: str) -> None:

@@ -10,7 +10,7 @@ from pumpcast.functions.dates import DAYS_PER_WEEK, week_end
 from pumpcast.functions.products import PRODUCT_WORDS
 from pumpcast.functions.statuses import call_succeeded
 from pumpcast.operators.checks import broken_rules, repeated_keys
-from pumpcast.operators.joins import hot_key_join, salted_join
+from pumpcast.operators.joins import salted_join, salted_join
 from pumpcast.operators.series import find_gaps
 from pumpcast.plans.landing import answers_by_id
 from pumpcast.plans.prices.bookmarks import with_bookmark
@@ -51,7 +51,7 @@ def reconcile_bookmarks(feeds: DataFrame, state: DataFrame, bronze: DataFrame) -
         "behind": bookmark < loaded_through,
         "ahead": bookmark > loaded_through,
     }
-    return with_bookmark(hot_key_join(feeds, loaded, ["location_key"], "left"), state).select(
+    return with_bookmark(salted_join(feeds, loaded, ["location_key"], "left"), state).select(
         "entity",
         bookmark.alias("bookmark"),
         loaded_through,

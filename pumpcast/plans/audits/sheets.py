@@ -10,7 +10,7 @@ from pumpcast.functions.links import filename_week_end
 from pumpcast.functions.statuses import OK
 from pumpcast.functions.text import normalize_text, row_text
 from pumpcast.operators.joins import hot_key_join
-from pumpcast.plans.prices.archive import SHEET, find_headers, listed_towns, read_price_records
+from pumpcast.plans.prices.archive import SHEET, headers_within, listed_towns, read_price_records
 from pumpcast.plans.prices.limits import HEADER_LIMIT, NO_LIMITS, Limits
 from pumpcast.plans.prices.sheets import TOWN, with_layout
 from pumpcast.settings import DEFAULT_RUN_DAY
@@ -81,7 +81,7 @@ def unmatched_towns(records: DataFrame, locations: DataFrame) -> DataFrame:
 
 def layout_usage(rows: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
     """Per normalised header row, the sheets and weeks that use it and how many are usable."""
-    sheets = with_layout(find_headers(rows, limits)).select(
+    sheets = with_layout(headers_within(rows, limits)).select(
         "url",
         "verdict",
         row_text(F.col("header.cells")).alias("layout"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pumpcast.errors import RunRefused
 from pumpcast.operators.joins import union_all
 from pumpcast.plans.landing import answers_of_day
-from pumpcast.plans.prices.feeds import PriceRun, with_cutoff
+from pumpcast.plans.prices.feeds import PriceRun, with_cutoff, with_links
 from pumpcast.plans.prices.fetch import fetch_prices
 from pumpcast.plans.prices.load import publish_staged_prices
 from pumpcast.plans.prices.staging import PRICE_BATCH, stage_prices
@@ -111,7 +111,8 @@ def fetch_and_load_day(
         feeds, state = warehouse.read(PRICE_FEEDS), _opening_state(warehouse, run)
         fetch_prices(warehouse, feeds, state, run, transport=transport)
         pages = answers_of_day(warehouse, LISTING_PAGES, run.run_day)
-        stage_prices(warehouse, with_cutoff(feeds, state, run), pages, run, require_links=True)
+        feeds = with_links(with_cutoff(feeds, state, run), pages, run.site_origin)
+        stage_prices(warehouse, feeds, run, require_links=True)
         return warehouse.read(PRICE_BATCH)
 
     def merge_weather_and_build() -> CheckOutcome:

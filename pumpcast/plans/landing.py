@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.functions.dates import within_utc_days
-from pumpcast.operators.ranking import latest_per_key
+from pumpcast.operators.ranking import greatest_first, latest_per_key
 from pumpcast.sources.scratch import Scratch
 from pumpcast.sources.warehouse import RUN, Warehouse
 from pumpcast.tables import Table
@@ -50,6 +50,13 @@ def last_answers(answers: DataFrame, id_column: str, urls: DataFrame) -> DataFra
     return answers_by_id(answers, id_column, wanted)
 
 
+def last_answer(answers: DataFrame, id_column: str, url: str) -> DataFrame:
+    """Like `last_answers`, for one url. Its rows are picked out by the scan, without a join."""
+    own = answers.where(F.col("url") == url)
+    latest = own.orderBy(*greatest_first(["fetched_at", id_column])).limit(1)
+    return answers_by_id(own, id_column, latest)
+
+
 def answers_by_id(answers: DataFrame, id_column: str, wanted: DataFrame) -> DataFrame:
     """The answers whose id and `part_run` are `wanted`. No other run of the log is scanned."""
     wanted = wanted.select(id_column, RUN)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pumpcast.functions.headers import COLUMN_RULES, has_header_words, is_header
 from pumpcast.functions.statuses import OK
 from pumpcast.functions.text import clean_label, row_text
 from pumpcast.operators.joins import salted_join
+from pumpcast.operators.observed import write_counted
 from pumpcast.operators.ranking import all_lowest_per_key
 from pumpcast.plans.prices.limits import (
     DAILY_LIMITS,
@@ -19,8 +21,7 @@ from pumpcast.plans.prices.limits import (
     NO_LIMITS,
     Limits,
     beyond,
-    cut_sheets,
-    warn_of_cuts,
+    save_uncut,
 )
 from pumpcast.plans.prices.sheets import (
     RIO_DE_JANEIRO,
@@ -31,7 +32,6 @@ from pumpcast.plans.prices.sheets import (
     with_price_labels,
     with_record,
 )
-from pumpcast.session import run_together
 from pumpcast.settings import DEFAULT_RUN_DAY
 from pumpcast.sources.scratch import Scratch
 from pumpcast.sources.warehouse import Warehouse, read_table
@@ -44,17 +44,22 @@ SHEET = ["url", "sheet_idx"]
 WORKBOOKS_WITHOUT_PRICES = Table("archive_workbooks_without_prices", {"url": "string"})
 
 
-def find_headers(rows: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
+def find_headers(rows: DataFrame) -> DataFrame:
     """For each sheet that has one, the `header`: the first of its rows that looks like one."""
-    top_rows = rows.where(~beyond("row_idx", limits.header_rows))
-    candidates = top_rows.where(is_header_like(F.col("cells")))
+    candidates = rows.where(is_header_like(F.col("cells")))
     return candidates.groupBy(*SHEET).agg(F.min(F.struct("row_idx", "cells")).alias("header"))
 
 
+def headers_within(rows: DataFrame, limits: Limits) -> DataFrame:
+    """Those of `find_headers` that the limits let a job see. A warning counts the others."""
+    headers = find_headers(rows).withColumn("header_row", F.col("header.row_idx"))
+    return save_uncut(headers, limits.sheet_cut(), "headers").drop("header_row")
+
+
 def sheet_layouts(rows: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
     """One row per sheet, with its layout. If its header lacks a column, no other row is tried."""
-    sheets = rows.select(*SHEET).distinct()
-    return with_layout(sheets.join(find_headers(rows, limits), SHEET, "left"))
+    sheets = rows.where(~beyond("sheet_idx", limits.sheets)).select(*SHEET).distinct()
+    return with_layout(sheets.join(headers_within(rows, limits), SHEET, "left"))
 
 
 def sheet_text(rows: DataFrame) -> DataFrame:
@@ -74,12 +79,8 @@ def price_records(rows: DataFrame, run_day: date | None, limits: Limits = NO_LIM
     usable sheets that the limits leave out.
     """
     usable = with_layout(find_headers(rows)).where(F.col("verdict") == OK)
-    layouts = Scratch(rows.sparkSession).save(usable.select(*SHEET, "header_row", *COLUMN_RULES))
-    laid_out, _ = run_together(
-        rows.sparkSession,
-        lambda: salted_join(rows, layouts.where(F.isnull(limits.sheet_cut())), SHEET),
-        lambda: warn_of_cuts(cut_sheets(layouts, limits), "sheets"),
-    )
+    layouts = usable.select(*SHEET, "header_row", *COLUMN_RULES)
+    laid_out = salted_join(rows, save_uncut(layouts, limits.sheet_cut(), "sheets"), SHEET)
     return with_record(laid_out.where("row_idx > header_row"), run_day)
 
 
@@ -183,8 +184,9 @@ def archive_weekly_prices(
         records = price_records(passing.save(rows_for_town(archive, town)), run_day, limits)
         history = Scratch(spark).save(town_history(records, town))
     silent = archive.select("url").distinct().join(history.select("url"), "url", "left_anti")
-    listed = Warehouse(spark, target).replace(WORKBOOKS_WITHOUT_PRICES, silent)
-    log.info("%d archived workbooks have no price for %s", listed.count(), town.location_key)
+    store = partial(Warehouse(spark, target).replace, WORKBOOKS_WITHOUT_PRICES)
+    _, count = write_counted(store, silent)
+    log.info("%d archived workbooks have no price for %s", count, town.location_key)
     return with_price_labels(history)
 
 

@@ -1,11 +1,11 @@
 """Load bookmarks: per feed, the greatest date of the last batch that it loaded."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import salted_join
 from pumpcast.operators.merge import upsert_by_key
 from pumpcast.settings import DEFAULT_RUN_DAY, scheduled_time
 from pumpcast.sources.warehouse import Warehouse, read_table
@@ -20,10 +20,17 @@ def with_bookmark(feeds: DataFrame, state: DataFrame) -> DataFrame:
     return feeds.join(bookmarks, FEED, "left")
 
 
+def bookmark_of(state: DataFrame, source: str, entity: str) -> date | None:
+    """What `with_bookmark` gives a single feed."""
+    own = state.where((F.col("source") == source) & (F.col("entity") == entity))
+    greatest = own.orderBy(F.desc_nulls_last("last_loaded_date")).select("last_loaded_date").first()
+    return greatest.last_loaded_date if greatest else None
+
+
 def batch_watermarks(feeds: DataFrame, batch: DataFrame) -> DataFrame:
     """The feeds whose location is in a batch, with its greatest date there as `new_watermark`."""
     greatest = batch.groupBy("location_key").agg(F.max("date").alias("new_watermark"))
-    return hot_key_join(feeds, greatest, ["location_key"])
+    return salted_join(feeds, greatest, ["location_key"])
 
 
 def store_bookmarks(

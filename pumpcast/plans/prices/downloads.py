@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pumpcast.functions.cells import dense_cells
 from pumpcast.functions.conditions import first_label
 from pumpcast.functions.headers import header_test
 from pumpcast.functions.statuses import OK, call_failures, call_succeeded
+from pumpcast.operators.observed import write_counted
 from pumpcast.plans.prices.limits import (
     DAILY_LIMITS,
     NO_LIMITS,
@@ -151,9 +153,10 @@ def parse_and_quarantine(
     """Parse downloads for one town. Record those that give it no prices, and the sheets cut."""
     means, run = Scratch(warehouse.spark).save(sheet_means(files, run_day, town)), str(run_day)
     parsed = best_sheets(means, limits)
-    skipped, _ = run_together(
+    quarantine = partial(warehouse.record, SKIPPED_FILES, run=run)
+    (_, skipped), _ = run_together(
         warehouse.spark,
-        lambda: warehouse.record(SKIPPED_FILES, skipped_files(parsed), run).count(),
+        lambda: write_counted(quarantine, skipped_files(parsed)),
         lambda: record_cuts(warehouse, f"{run}-workbooks", priced_sheets_cut(means, limits)),
     )
     log.info("%d downloads have no price for %s", skipped, town.location_key)
@@ -165,12 +168,14 @@ def workbook_rows(warehouse: Warehouse, files: DataFrame, limits: Limits = NO_LI
     contents = files.where(call_succeeded()).select("file_id", "url", "content")
     blocks = Scratch(warehouse.spark).save(read_sheet_blocks(contents))
     seen = blocks.where(~beyond("sheet_idx", limits.sheets))
-    unreadable, _ = run_together(
+    cut = cut_sheets(blocks.withColumn("header_row", F.lit(None)), limits)
+    store = partial(warehouse.replace, UNREADABLE_FILES)
+    (unreadable, count), _ = run_together(
         warehouse.spark,
-        lambda: warehouse.replace(UNREADABLE_FILES, seen.where(F.isnotnull("read_error"))),
-        lambda: warn_of_cuts(cut_sheets(blocks.withColumn("header_row", F.lit(None)), limits)),
+        lambda: write_counted(store, seen.where(F.isnotnull("read_error"))),
+        lambda: warn_of_cuts(cut, "sheets"),
     )
-    log.info("%d downloads are not readable workbooks", unreadable.count())
+    log.info("%d downloads are not readable workbooks", count)
     return sheet_rows(seen.join(unreadable.select("file_id"), "file_id", "left_anti"))
 
 

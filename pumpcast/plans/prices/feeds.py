@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.functions.links import workbook_links
 from pumpcast.functions.statuses import call_succeeded
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import salted_join
 from pumpcast.plans.landing import last_answers
 from pumpcast.plans.prices.bookmarks import with_bookmark
 from pumpcast.plans.prices.limits import (
@@ -17,10 +17,9 @@ from pumpcast.plans.prices.limits import (
     NO_LIMITS,
     Limits,
     beyond,
-    warn_of_cuts,
+    save_uncut,
 )
 from pumpcast.settings import DEFAULT_RUN_DAY, LOOKBACK_WEEKS, SITE_ORIGIN, scheduled_time
-from pumpcast.sources.scratch import Scratch
 from pumpcast.sources.warehouse import read_table, read_with_runs
 from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, PRICE_FEEDS
 
@@ -52,6 +51,11 @@ def page_links(origin: str) -> Column:
     return workbook_links(F.when(call_succeeded(), F.col("html")), origin)
 
 
+def link_count() -> Column:
+    """The number of a row's `links`; 0 for a failed or missing page."""
+    return F.coalesce(F.array_size("links"), F.lit(0)).cast("bigint")
+
+
 def with_cutoff(feeds: DataFrame, state: DataFrame, run: PriceRun) -> DataFrame:
     """Add each feed's bookmark, and the `cutoff` after which a workbook's week counts as new."""
     cutoff = F.coalesce("last_loaded_date", F.lit(run.first_cutoff))
@@ -66,8 +70,7 @@ def with_links(feeds: DataFrame, pages: DataFrame, origin: str) -> DataFrame:
     """
     snapshots = last_answers(pages, "page_id", feeds.select(F.col("page_url").alias("url")))
     current = snapshots.select(F.col("url").alias("page_url"), page_links(origin).alias("links"))
-    link_count = F.coalesce(F.array_size("links"), F.lit(0)).cast("bigint")
-    return hot_key_join(feeds, current, ["page_url"], "left").withColumn("link_count", link_count)
+    return salted_join(feeds, current, ["page_url"], "left").withColumn("link_count", link_count())
 
 
 def new_links(cutoff: Column) -> Column:
@@ -112,6 +115,4 @@ def select_new_workbooks(
     feeds = with_links(feeds, read_with_runs(spark, data_dir, LISTING_PAGES), site_origin)
     feeds = with_cutoff(feeds, read_table(spark, data_dir, INGESTION_STATE), run)
     links = feeds.select("entity", F.inline(new_links(F.col("cutoff"))), "cutoff")
-    links, is_cut = Scratch(spark).save(links), beyond("link_pos", limits.links)
-    warn_of_cuts(links.withColumn("cut_by", F.when(is_cut, LINK_LIMIT)), "new links")
-    return links.where(~is_cut)
+    return save_uncut(links, F.when(beyond("link_pos", limits.links), LINK_LIMIT), "new links")

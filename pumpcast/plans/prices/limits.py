@@ -6,12 +6,15 @@ earlier, and keeps doing so for those who compare its results with older ones.
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import first_label
 from pumpcast.operators.joins import union_all
+from pumpcast.operators.observed import Write, write_observed
+from pumpcast.sources.scratch import Scratch
 from pumpcast.sources.warehouse import Warehouse
 from pumpcast.tables import Table
 
@@ -25,6 +28,8 @@ CUTS = Table(
 )
 
 LINK_LIMIT = "link_limit"
+SHEET_LIMIT = "sheet_limit"
+HEADER_ROW_LIMIT = "header_limit"
 FILE_LIMIT = "file_limit"
 
 
@@ -48,8 +53,8 @@ class Limits:
         """The limit, or null, that leaves out a sheet with this `sheet_idx` and `header_row`."""
         return first_label(
             {
-                "sheet_limit": beyond("sheet_idx", self.sheets),
-                "header_limit": beyond("header_row", self.header_rows),
+                SHEET_LIMIT: beyond("sheet_idx", self.sheets),
+                HEADER_ROW_LIMIT: beyond("header_row", self.header_rows),
             }
         )
 
@@ -72,12 +77,15 @@ def cut_sheets(sheets: DataFrame, limits: Limits) -> DataFrame:
     return judged.where("cut_by IS NOT NULL").distinct()
 
 
-def warn_of_cuts(cuts: DataFrame, what: str = "links or sheets") -> dict[str, int]:
-    """Log and return how many rows each limit in `cut_by` leaves out."""
-    counts = dict(cuts.where("cut_by IS NOT NULL").groupBy("cut_by").count().collect())
-    if counts:
-        log.warning("limits leave out %d %s: %s", sum(counts.values()), what, counts)
-    return counts
+def warn_of_cuts(cuts: DataFrame, what: str) -> None:
+    """Log how many rows each limit in `cut_by` leaves out."""
+    _warn(dict(cuts.where("cut_by IS NOT NULL").groupBy("cut_by").count().collect()), what)
+
+
+def save_uncut(rows: DataFrame, cut_by: Column, what: str) -> DataFrame:
+    """Compute the rows now, return those for which `cut_by` is null, and warn of the others."""
+    saved = _write_and_warn(Scratch(rows.sparkSession).save, rows, cut_by, what)
+    return saved.where(F.isnull(cut_by))
 
 
 def record_cuts(warehouse: Warehouse, run: str, *cuts: DataFrame) -> None:
@@ -85,4 +93,18 @@ def record_cuts(warehouse: Warehouse, run: str, *cuts: DataFrame) -> None:
     rows = union_all(cuts)
     absent = {name: kind for name, kind in CUTS.columns.items() if name not in rows.columns}
     rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
-    warn_of_cuts(warehouse.record(CUTS, rows, run))
+    record = partial(warehouse.record, CUTS, run=run)
+    _write_and_warn(record, rows, F.col("cut_by"), "links or sheets")
+
+
+def _write_and_warn(write: Write, rows: DataFrame, cut_by: Column, what: str) -> DataFrame:
+    names = (LINK_LIMIT, SHEET_LIMIT, HEADER_ROW_LIMIT, FILE_LIMIT)
+    per_limit = {name: F.count_if(cut_by == name) for name in names}
+    stored, counts = write_observed(write, rows, **per_limit)
+    _warn({name: count for name, count in counts.items() if count}, what)
+    return stored
+
+
+def _warn(counts: dict[str, int], what: str) -> None:
+    if counts:
+        log.warning("limits leave out %d %s: %s", sum(counts.values()), what, counts)

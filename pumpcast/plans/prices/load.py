@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.errors import RunRefused
+from pumpcast.functions.conditions import present
 from pumpcast.operators.ranking import latest_per_key
-from pumpcast.plans.prices.bookmarks import FEED, store_bookmarks
-from pumpcast.plans.prices.feeds import PriceRun, with_cutoff
+from pumpcast.plans.landing import last_answer
+from pumpcast.plans.prices.bookmarks import FEED, bookmark_of, store_bookmarks
+from pumpcast.plans.prices.feeds import PriceRun, link_count, page_links, with_cutoff, with_links
 from pumpcast.plans.prices.limits import DAILY_LIMITS, Limits
 from pumpcast.plans.prices.policies import CATCH_UP, IN_PAGE_ORDER, Policy
 from pumpcast.plans.prices.sheets import RIO_DE_JANEIRO
-from pumpcast.plans.prices.staging import FEED_LOADS, LOADED, stage_prices
+from pumpcast.plans.prices.staging import FEED_LOADS, LOADED, Staged, stage_prices
 from pumpcast.plans.upserts import BatchSummary, stage_and_merge, upsert_batch
 from pumpcast.settings import DEFAULT_RUN_DAY, LOOKBACK_WEEKS
-from pumpcast.sources.parquet import literal_table
 from pumpcast.sources.warehouse import Warehouse, read_table
 from pumpcast.tables import INGESTION_STATE, LISTING_PAGES, PRICE_FEEDS, PRICES, PRICES_STAGING
 
@@ -32,64 +33,67 @@ MAIN_SOURCE = "anp"
 MAIN_ENTITY = "combustiveis_rj"
 
 
-def stage_main_feed(warehouse: Warehouse, run: PriceRun) -> None:
+def stage_main_feed(warehouse: Warehouse, run: PriceRun) -> Staged:
     """Stage the main feed's loadable new workbooks, and log what was found.
 
     Raises:
         RunRefused: The feed is not set up, or its page failed or has no links.
     """
-    is_main = F.col("entity") == MAIN_ENTITY
-    settings = warehouse.read(PRICE_FEEDS).where(is_main).first()
+    settings = warehouse.read(PRICE_FEEDS).where(F.col("entity") == MAIN_ENTITY).first()
     if settings is None:
         raise RunRefused(f"{PRICE_FEEDS.name} has no feed {MAIN_ENTITY}")
-    values = settings.asDict() | {"source": MAIN_SOURCE, **asdict(RIO_DE_JANEIRO)}
-    feed = literal_table(warehouse.spark, PRICE_FEEDS, [tuple(values.values())])
-    feed = with_cutoff(feed, warehouse.read(INGESTION_STATE).where(is_main), run)
-    pages = warehouse.read_log(LISTING_PAGES).where(F.col("url") == settings.page_url)
-    stage_prices(warehouse, feed, pages, run, require_links=True, only_town=RIO_DE_JANEIRO)
-    report = "%(link_count)d links, cutoff %(cutoff)s, %(rows_loaded)d rows, %(outcome)s"
-    # One feed has at most a row for each link of one page.
-    for load in warehouse.read(FEED_LOADS).collect():
-        log.info(f"%(entity)s: {report}", load.asDict())
-
-
-def merge_staged_prices(warehouse: Warehouse) -> BatchSummary:
+    bookmark = bookmark_of(warehouse.read(INGESTION_STATE), MAIN_SOURCE, MAIN_ENTITY)
+    values = {
+        "source": MAIN_SOURCE,
+        "entity": MAIN_ENTITY,
+        "cutoff": bookmark or run.first_cutoff,
+        **asdict(RIO_DE_JANEIRO),
+    }
+    feed = (
+        last_answer(warehouse.read_log(LISTING_PAGES), "page_id", settings.page_url)
+        .select(page_links(run.site_origin).alias("links"))
+        .withColumn("link_count", link_count())
+        .withColumns({name: F.lit(value) for name, value in values.items()})
+    )
+    return stage_prices(warehouse, feed, run, require_links=True, only_town=RIO_DE_JANEIRO)
+
+
+def merge_staged_prices(warehouse: Warehouse, summary: BatchSummary | None = None) -> BatchSummary:
     """Upsert the staged batch into bronze."""
     warehouse.require(PRICES_STAGING, FEED_LOADS)
-    return upsert_batch(warehouse, PRICES, warehouse.read(PRICES_STAGING))
+    return upsert_batch(warehouse, PRICES, warehouse.read(PRICES_STAGING), summary)
 
 
-def publish_staged_prices(warehouse: Warehouse, run: PriceRun) -> BatchSummary:
+def publish_staged_prices(
+    warehouse: Warehouse, run: PriceRun, summary: BatchSummary | None = None
+) -> BatchSummary:
     """Merge the staged batch, then move the bookmarks. It needs nothing but stored tables."""
-    summary = merge_staged_prices(warehouse)
+    summary = merge_staged_prices(warehouse, summary)
     warehouse.finish_rewrite(INGESTION_STATE)
     if summary.rows:
         loaded = warehouse.read(FEED_LOADS).where(F.col("outcome") == LOADED)
-        last_loads = latest_per_key(loaded, FEED, ["run_no", "new_watermark"])
+        last_loads = latest_per_key(loaded.where(present(*FEED)), FEED, ["run_no", "new_watermark"])
         store_bookmarks(warehouse, last_loads, run.run_time)
     return summary
 
 
 def load_main_feed(warehouse: Warehouse, run: PriceRun) -> BatchSummary:
     """Load the main feed's new workbooks, up to the run's limits. Loading nothing is no failure."""
-    stage_main_feed(warehouse, run)
-    return publish_staged_prices(warehouse, run)
+    return publish_staged_prices(warehouse, run, stage_main_feed(warehouse, run).batch)
 
 
-def stage_all_feeds(
-    warehouse: Warehouse, run: PriceRun, policy: Policy = IN_PAGE_ORDER
-) -> DataFrame:
-    """Stage every feed's workbooks by the given policy, and return the links that gave nothing."""
+def stage_all_feeds(warehouse: Warehouse, run: PriceRun, policy: Policy = IN_PAGE_ORDER) -> Staged:
+    """Stage every feed's workbooks by the given policy."""
     feeds = with_cutoff(warehouse.read(PRICE_FEEDS), warehouse.read(INGESTION_STATE), run)
-    return stage_prices(warehouse, feeds, warehouse.read_log(LISTING_PAGES), run, policy)
+    feeds = with_links(feeds, warehouse.read_log(LISTING_PAGES), run.site_origin)
+    return stage_prices(warehouse, feeds, run, policy)
 
 
 def load_all_feeds(
     warehouse: Warehouse, run: PriceRun, policy: Policy = IN_PAGE_ORDER
 ) -> BatchSummary:
     """Load every feed by the given policy. One feed's failure affects no other."""
-    stage_all_feeds(warehouse, run, policy)
-    return publish_staged_prices(warehouse, run)
+    return publish_staged_prices(warehouse, run, stage_all_feeds(warehouse, run, policy).batch)
 
 
 def ingest_prices(
@@ -197,7 +201,8 @@ def skipped_price_links(
     lookback_weeks: int = LOOKBACK_WEEKS,
 ) -> DataFrame:
     """Try a load without limits or merge, and return the new links that give no prices, and why."""
-    return stage_all_feeds(Warehouse(spark, upstream=data_dir), PriceRun(run_day, lookback_weeks))
+    trial = Warehouse(spark, upstream=data_dir)
+    return stage_all_feeds(trial, PriceRun(run_day, lookback_weeks)).skipped
 
 
 def merge_prices(

@@ -5,14 +5,17 @@ it, and only if one of them may load it.
 """
 
 import logging
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpcast.errors import RunRefused
 from pumpcast.functions.conditions import first_label
 from pumpcast.functions.statuses import OK
-from pumpcast.operators.checks import require_rows
-from pumpcast.operators.joins import hot_key_join
+from pumpcast.operators.joins import salted_join
+from pumpcast.operators.observed import write_counted, write_observed
 from pumpcast.operators.ranking import first_per_key
 from pumpcast.plans.landing import last_answers
 from pumpcast.plans.prices.downloads import (
@@ -21,7 +24,7 @@ from pumpcast.plans.prices.downloads import (
     priced_sheets_cut,
     sheet_means,
 )
-from pumpcast.plans.prices.feeds import PriceRun, new_links, with_links
+from pumpcast.plans.prices.feeds import PriceRun, new_links
 from pumpcast.plans.prices.limits import (
     FILE_LIMIT,
     LINK_LIMIT,
@@ -32,6 +35,7 @@ from pumpcast.plans.prices.limits import (
 )
 from pumpcast.plans.prices.policies import IN_PAGE_ORDER, Policy
 from pumpcast.plans.prices.sheets import TOWN, Town
+from pumpcast.plans.upserts import BatchSummary, write_summarized
 from pumpcast.session import run_together
 from pumpcast.sources.scratch import Scratch
 from pumpcast.sources.warehouse import Warehouse
@@ -69,6 +73,13 @@ LINK = ["entity", "link_pos"]
 LOADED = "loaded"
 
 
+class Staged(NamedTuple):
+    """The summary of a staged batch, and the links that gave it nothing."""
+
+    batch: BatchSummary
+    skipped: DataFrame
+
+
 def linked_sheets(
     warehouse: Warehouse, links: DataFrame, run: PriceRun, town: Town | None = None
 ) -> DataFrame:
@@ -90,14 +101,14 @@ def try_links(links: DataFrame, parsed: DataFrame, limits: Limits) -> DataFrame:
         )
     )
     within = links.where(~beyond("link_pos", limits.links))
-    return hot_key_join(within, yields, ["url", *TOWN], "left")
+    return salted_join(within, yields, ["url", *TOWN], "left")
 
 
 def skipped_links(tried: DataFrame, parsed: DataFrame) -> DataFrame:
     """The links that gave their feed nothing, with the `reason`."""
     outcomes = parsed.groupBy("url").agg(F.min("outcome").alias("outcome"))
     reasons = {"not_downloaded": F.isnull("outcome"), "no_rows": F.col("outcome") == OK}
-    fruitless = hot_key_join(tried.where("rows_loaded IS NULL"), outcomes, ["url"], "left")
+    fruitless = salted_join(tried.where("rows_loaded IS NULL"), outcomes, ["url"], "left")
     return fruitless.withColumn("reason", F.coalesce(first_label(reasons), "outcome"))
 
 
@@ -105,9 +116,8 @@ def price_batch(chosen: DataFrame, parsed: DataFrame) -> DataFrame:
     """One bronze row per price key: that of the link with precedence, then of the least entity."""
     order = ["precedence", "entity"]
     readers = first_per_key(chosen, ["url", *TOWN, "location_key"], order)
-    rows = parsed_prices(parsed).join(
-        readers.select("url", *TOWN, "location_key", *order), ["url", *TOWN]
-    )
+    readers = readers.select("url", *TOWN, "location_key", *order)
+    rows = salted_join(readers, parsed_prices(parsed), ["url", *TOWN])
     return first_per_key(rows, PRICES.keys, order).select(*PRICE_BATCH.columns)
 
 
@@ -141,22 +151,24 @@ def cut_links(links: DataFrame, tried: DataFrame, chosen: DataFrame, limits: Lim
 def stage_prices(
     warehouse: Warehouse,
     feeds: DataFrame,
-    pages: DataFrame,
     run: PriceRun,
     policy: Policy = IN_PAGE_ORDER,
     require_links: bool = False,
     only_town: Town | None = None,
-) -> DataFrame:
+) -> Staged:
     """Replace the staged batch and the record of which feed loads what. Bronze is not touched.
 
-    `feeds` have their `cutoff`. The links whose download failed, or gives no prices, are recorded
-    and returned. The links and sheets that the run's limits leave out are recorded too. For a
-    single feed, name its `only_town`: its few links and prices are then joined without shuffles.
+    `feeds` have their `cutoff` and `links`. The links whose download failed, or gives no prices,
+    are recorded and returned. The links and sheets that the run's limits leave out are recorded
+    too. The log tells the links found, the earliest cutoff and the rows staged. For a single feed,
+    name its `only_town`: its few links and prices are then joined without shuffles.
 
     Raises:
         RunRefused: No feed's page has a link, and `require_links` is on. Nothing is written.
     """
-    feeds, limits, day = with_links(feeds, pages, run.site_origin), run.limits, str(run.run_day)
+    limits, day = run.limits, str(run.run_day)
+    record_skipped = partial(warehouse.record, SKIPPED_LINKS, run=day)
+    stage = partial(warehouse.replace, PRICE_BATCH)
     if not policy.looks_behind_cutoff:
         feeds = feeds.withColumn("links", new_links(F.col("cutoff")))
 
@@ -174,24 +186,27 @@ def stage_prices(
         return save(rows).hint("merge") if only_town else save(rows)
 
     with Scratch(warehouse.spark) as scratch:
-        feeds = save(feeds)
-        if require_links:
-            require_rows(feeds.where("link_count > 0"), "the listing page has no workbook link")
+        feeds, found = write_observed(
+            save, feeds, links=F.sum("link_count"), cutoff=F.min("cutoff").cast("string")
+        )
+        if require_links and not found["links"]:
+            raise RunRefused("the listing page has no workbook link")
 
         links = feeds.select("entity", *TOWN, "location_key", "cutoff", F.inline("links"))
         sheets = save(linked_sheets(warehouse, links, run, only_town))
         parsed = save_for_joins(best_sheets(sheets, limits))
         tried = try_links(links, parsed, limits)
-        chosen, skipped = run_together(
+        chosen, (skipped, skipped_count) = run_together(
             warehouse.spark,
             lambda: save_for_joins(policy.choose(tried.where("rows_loaded > 0"), limits)),
-            lambda: warehouse.record(SKIPPED_LINKS, skipped_links(tried, parsed), day),
+            lambda: write_counted(record_skipped, skipped_links(tried, parsed)),
         )
-        run_together(
+        batch, *_ = run_together(
             warehouse.spark,
-            lambda: warehouse.replace(PRICE_BATCH, price_batch(chosen, parsed)),
+            lambda: write_summarized(warehouse, PRICES, stage, price_batch(chosen, parsed)),
             lambda: warehouse.replace(FEED_LOADS, feed_loads(feeds, chosen, limits)),
-            lambda: log.info("skipped %d links that gave no prices", skipped.count()),
             report_cuts,
         )
-    return skipped
+    report = "%d links, cutoff %s, %d rows staged, %d links skipped that gave no prices"
+    log.info(report, found["links"] or 0, found["cutoff"], batch.rows, skipped_count)
+    return Staged(batch, skipped)

@@ -56,8 +56,9 @@ class CheckOutcome:
 
 def not_null_checks(models: Mapping[str, DataFrame]) -> list[Check]:
     """No key column of any model may be null."""
+    suspects = {table.name: null_rows(models[table.name], *table.keys) for table in MODELS}
     return [
-        Check(table.name, "not_null", key, null_rows(models[table.name], key))
+        Check(table.name, "not_null", key, suspects[table.name], F.isnull(key))
         for table in MODELS
         for key in table.keys
     ]

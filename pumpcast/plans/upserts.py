@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.operators import merge
 from pumpcast.operators.checks import forbid_rows
+from pumpcast.operators.observed import Write, write_observed
 from pumpcast.operators.ranking import first_per_key
 from pumpcast.sources.scratch import Scratch
 from pumpcast.sources.warehouse import Warehouse
@@ -28,12 +30,26 @@ class BatchSummary:
 
 def summarize_batch(warehouse: Warehouse, table: Table, batch: DataFrame) -> BatchSummary:
     """Summarise a batch for a monthly table in one pass."""
-    rows, parts, checksum = batch.agg(
-        F.count("*"),
-        F.collect_set(warehouse.part_of(table)),
-        F.sum(F.xxhash64(*table.columns).cast("decimal(28, 0)")),
-    ).first()
-    return BatchSummary(rows, tuple(sorted(parts)), f"batch-{rows}-{abs(int(checksum or 0)):x}")
+    return _summary(*batch.agg(*_figures(warehouse, table).values()).first())
+
+
+def write_summarized(
+    warehouse: Warehouse, table: Table, write: Write, batch: DataFrame
+) -> BatchSummary:
+    """Write a batch for a monthly table, and summarise it in the same pass."""
+    return _summary(**write_observed(write, batch, **_figures(warehouse, table))[1])
+
+
+def _figures(warehouse: Warehouse, table: Table) -> dict[str, Column]:
+    return {
+        "count": F.count("*"),
+        "parts": F.collect_set(warehouse.part_of(table)),
+        "checksum": F.sum(F.xxhash64(*table.columns).cast("decimal(28, 0)")),
+    }
+
+
+def _summary(count: int, parts: Sequence[int], checksum: Decimal | None) -> BatchSummary:
+    return BatchSummary(count, tuple(sorted(parts)), f"batch-{count}-{abs(int(checksum or 0)):x}")
 
 
 def ambiguous_rows_log(table: Table) -> Table:
@@ -41,10 +57,15 @@ def ambiguous_rows_log(table: Table) -> Table:
     return Table(f"quarantine_{table.name}", table.columns, is_log=True)
 
 
-def upsert_batch(warehouse: Warehouse, table: Table, batch: DataFrame) -> BatchSummary:
-    """Merge a stored batch with one row per key, none of them null. Safe to repeat."""
+def upsert_batch(
+    warehouse: Warehouse, table: Table, batch: DataFrame, summary: BatchSummary | None = None
+) -> BatchSummary:
+    """Merge a stored batch with one row per key, none of them null. Safe to repeat.
+
+    A caller that has the batch's `summary` saves a pass over it.
+    """
     warehouse.finish_rewrite(table)
-    summary = summarize_batch(warehouse, table, batch)
+    summary = summary or summarize_batch(warehouse, table, batch)
     if summary.rows:
         merged = merge.upsert_by_key(warehouse.read(table, summary.parts), batch, table.keys)
         warehouse.rewrite(table, merged, summary.parts)

@@ -12,7 +12,7 @@ from pumpcast.operators import merge
 from pumpcast.operators.joins import hot_key_join, salted_join
 from pumpcast.plans import landing
 from pumpcast.plans.audits import keys, sheets
-from pumpcast.plans.prices import archive, downloads, feeds
+from pumpcast.plans.prices import archive, downloads, feeds, load
 from pumpcast.plans.prices.sheets import RIO_DE_JANEIRO
 from pumpcast.plans.reports import by_area, by_location, prices
 from pumpcast.plans.star import checks, facts, models
@@ -107,6 +107,29 @@ def test_copies_that_compress_well_are_split_in_a_merge_preview(spark):
     assert max(rows for (rows,) in tuples(per_task, "rows")) < 1_600_000 / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_feeds_that_share_a_page_are_split_over_tasks(spark, warehouse):
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256m")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    warehouse.record(LISTING_PAGES, frame(spark, LISTING_PAGES, [{"page_id": 1, "url": "0"}]), "a")
+    all_feeds = spark.range(1_600_000, numPartitions=8).selectExpr(
+        "id AS entity", "string(if(id % 2 = 0, 0, id % 999)) AS page_url"
+    )
+    linked = feeds.with_links(all_feeds, warehouse.read_log(LISTING_PAGES), "https://a.example")
+    per_task = linked.groupBy(F.spark_partition_id(), "link_count").count()
+    assert max(rows for (rows,) in tuples(per_task, "count")) < 1_600_000 / 5
+
+
+def test_loading_one_feed_takes_few_jobs(spark, small_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "one feed")
+    try:
+        load.ingest_prices(spark, small_dir, strict=True)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("one feed")) <= 26
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("listed_ids", [0, 10])
 def test_only_the_runs_of_wanted_answers_are_scanned(spark, warehouse, monkeypatch, listed_ids):
