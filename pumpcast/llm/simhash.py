@@ -62,8 +62,9 @@ def near_duplicate_groups(
     linked by their fingerprint 0 like any other, and long ones are read whole. Other columns are
     not read, and an empty table gives no rows.
     """
-    members = _members(docs, shingle_words, max_distance, cell_size)
-    return members.select(
+    rooted = _rooted(docs, shingle_words, max_distance, cell_size)
+    firsts = rooted.groupBy("root").agg(F.min("row_key.id").alias("first_id"))
+    return salted_join(rooted, firsts, ["root"]).select(
         F.nullif("row_key.id", F.lit(LAST_ID)).alias("doc_id"),
         "fingerprint",
         F.nullif("first_id", F.lit(LAST_ID)).alias("component_id"),
@@ -76,16 +77,21 @@ def drop_near_duplicates(
     """One whole row of each of the `near_duplicate_groups`: that with the smallest `doc_id`.
 
     If several rows of a group have that id, a hash of their texts picks one. Of repeated rows one
-    stays. All columns are kept, whatever their names.
+    stays. All columns are kept, whatever their names. An empty table gives no rows.
+
+    The texts meet only the keys of the rows that go, and only repeated rows are ever grouped.
     """
-    members = _members(docs, shingle_words, max_distance, CELL_SIZE)
-    firsts = members.where("row_key.id = first_id").groupBy("root", "first_id")
-    chosen = firsts.agg(F.min("row_key.content").alias("content"), F.count("*").alias("rivals"))
-    row_key = F.struct(F.col("first_id").alias("id"), "content").alias("row_key")
-    keepers = Scratch(docs.sparkSession).save(chosen.select(row_key, "rivals"))
-    kept = hot_key_join(keyed(docs), keepers, ["row_key"], "left_semi")
-    if not keepers.where("rivals > 1").isEmpty():
-        kept = kept.dropDuplicates(["row_key"])
+    rooted = _rooted(docs, shingle_words, max_distance, CELL_SIZE)
+    groups = rooted.groupBy("root").agg(F.min("row_key").alias("first"), F.count("*").alias("size"))
+    rivals = salted_join(rooted, groups.where("size > 1"), ["root"])
+    keys = rivals.groupBy("row_key", (F.col("row_key") == F.col("first")).alias("is_first")).count()
+    surplus = Scratch(docs.sparkSession).save(keys.where("count > 1 OR NOT is_first"))
+
+    rows, repeated = keyed(docs), surplus.where("is_first")
+    kept = hot_key_join(rows, surplus, ["row_key"], "left_anti")
+    if not repeated.isEmpty():
+        copies = hot_key_join(rows, repeated, ["row_key"], "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["row_key"]))
     return kept.select("row.*")
 
 
@@ -110,17 +116,15 @@ def fingerprint_components(
     return links.selectExpr("node AS fingerprint", "parent AS root")
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, cell_size: int) -> DataFrame:
-    """`row_key` and `fingerprint` of each row, with the `root` and `first_id` of its component."""
+def _rooted(docs: DataFrame, shingle_words: int, max_distance: int, cell_size: int) -> DataFrame:
+    """`row_key` and `fingerprint` of each row, with the `root` of its component."""
     lasting = Scratch(docs.sparkSession)
     fingerprint = simhash("row.text", shingle_words).alias("fingerprint")
     with Scratch(docs.sparkSession) as passing:
         rows = passing.save(keyed(spread(docs)).select("row_key", fingerprint))
         roots = fingerprint_components(rows, max_distance, cell_size, passing)
         rooted = salted_join(rows, roots, ["fingerprint"], "left")
-        rooted = lasting.save(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = rooted.groupBy("root").agg(F.min("row_key.id").alias("first_id"))
-    return salted_join(rooted, firsts, ["root"])
+        return lasting.save(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:

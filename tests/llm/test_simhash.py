@@ -90,3 +90,11 @@ def test_odd_rows(spark):
     found = tuples(kept, "doc_id", "text")
     assert [doc_id for doc_id, _ in found] == [None, -1, 5, 7, 8, 902, 903, 904, 904]
     assert {text for doc_id, text in found if doc_id == 904} == {prose("twice"), prose("same id")}
+
+
+def test_one_row_stays_of_a_group_whose_rows_repeat_or_share_their_id(spark):
+    text, other = prose("group"), prose("other")
+    tied = [(1, text), (1, text), (1, text.upper()), (1, text.upper()), (2, text), (2, text)]
+    rows = [*tied, (3, other), (None, other), (None, other), (4, prose("alone"))]
+    kept = tuples(drop_near_duplicates(documents(spark, rows)), "doc_id", "text")
+    assert [(n, each.lower()) for n, each in kept] == [(1, text), (3, other), (4, prose("alone"))]
