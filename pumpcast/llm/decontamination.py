@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.llm.methods.cgk import WalkHashes, best_match
-from pumpcast.llm.support.arrays import GOLDEN, SpanHashes, offsets_of, owners_of, ranges, top_bits
+from pumpcast.llm.support.arrays import (
+    GOLDEN,
+    SpanHashes,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    top_bits,
+)
 from pumpcast.llm.support.characters import DIGIT, Characters, Words
 from pumpcast.llm.support.columns import map_texts, text_or_empty
 from pumpcast.llm.support.rows import keyed, spare_name, spread
@@ -34,6 +42,10 @@ WINDOW_SIZES = np.array([1, 2, 3, 4, 6, 8, 10, 12, 15, 20, 25, 32, 40, 50, 64])
 
 WINDOWS_AT_ONCE = 512
 
+# Items made from one template share their keys, and all collide with each text that quotes it.
+# Collisions are therefore listed and verified about this many at a time. None is left out.
+PAIRS_AT_ONCE = 100_000
+
 ITEM = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
 
 LEAK = pa.struct(
@@ -80,17 +92,18 @@ class _WindowTable:
     keys: np.ndarray
     parts: np.ndarray
 
-    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct pairs of a window, by its place in `starts`, and a part with one of its keys."""
-        found = [np.zeros(0, np.int64)]
+    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of pairs: a window, by its place in `starts`, and a part with one of its keys."""
         for first in range(0, len(starts), WINDOWS_AT_ONCE):
-            keys = self.walks.keys(symbols, starts[first : first + WINDOWS_AT_ONCE])
+            keys = self.walks.keys(symbols, starts[first : first + WINDOWS_AT_ONCE]).T
             lows = np.searchsorted(self.keys, keys)
             hits = self.keys.take(lows, mode="clip") == keys
-            counts = np.searchsorted(self.keys, keys[hits], side="right") - lows[hits]
-            windows = np.repeat(first + np.nonzero(hits)[1], counts)
-            found.append(np.unique(windows << 32 | self.parts[ranges(lows[hits], counts)]))
-        return np.stack(np.divmod(np.concatenate(found), 1 << 32))
+            windows, lows = first + np.nonzero(hits)[0], lows[hits]
+            counts = np.searchsorted(self.keys, keys[hits], side="right") - lows
+            for some in portions(counts, PAIRS_AT_ONCE):
+                parts = self.parts[ranges(lows[some], counts[some])]
+                pairs = np.unique(np.repeat(windows[some], counts[some]) << 32 | parts)
+                yield np.stack(np.divmod(pairs, 1 << 32))
 
 
 class BenchmarkIndex:
@@ -136,7 +149,9 @@ class BenchmarkIndex:
         symbols[ranges(origins[:-1], words.counts)] = words.hashes
 
         leaks = [{} for _ in range(len(texts))]
-        for text, passage, low, high in self._regions(symbols, origins):
+        batches = _gathered(self._candidates(symbols))
+        regions = chain.from_iterable(self._regions(*pairs, origins) for pairs in batches)
+        for text, passage, low, high in regions:
             pattern = self._symbols[self._starts[passage] :][: self._lengths[passage]].tolist()
             edits, end = best_match(pattern, symbols[low:high].tolist())
             if edits > self._allowed[passage]:
@@ -167,15 +182,14 @@ class BenchmarkIndex:
         owners = parts[order % len(parts)].astype(np.int32)
         return _WindowTable(walks, most_edits, keys[order], owners)
 
-    def _candidates(self, symbols: np.ndarray) -> np.ndarray:
-        """Pairs of a window's start and a part that it collides with.
+    def _candidates(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of pairs of a window's start and a part that it collides with.
 
         An edit breaks at most two pairs of neighbouring words. A window with too few of the
         benchmark's pairs can match nothing and is not embedded; equal windows are embedded once.
         """
         known_pairs = offsets_of(self._has_pair[self._pair_slots(symbols)]).astype(np.int32)
         hash_of, room = SpanHashes(symbols), len(symbols) - WINDOW_SIZES[-1]
-        found = [np.zeros((2, 0), np.int64)]
         for table in self._tables:
             pairs = table.walks.size - 1
             known = known_pairs[pairs : room + pairs] - known_pairs[:room]
@@ -184,14 +198,16 @@ class BenchmarkIndex:
             hashes = hash_of(starts, starts + table.walks.size)
             starts = starts[np.argsort(hashes)]
             _, firsts, copies = np.unique(np.sort(hashes), return_index=True, return_counts=True)
-            windows, parts = table.collisions(symbols, starts[firsts])
-            everywhere = starts[ranges(firsts[windows], copies[windows])]
-            found.append(np.stack([everywhere, np.repeat(parts, copies[windows])]))
-        return np.hstack(found)
-
-    def _regions(self, symbols: np.ndarray, origins: np.ndarray) -> Iterator[list[int]]:
+            for windows, parts in table.collisions(symbols, starts[firsts]):
+                lows, counts = firsts[windows], copies[windows]
+                for some in portions(counts, PAIRS_AT_ONCE):
+                    everywhere = starts[ranges(lows[some], counts[some])]
+                    yield np.stack([everywhere, np.repeat(parts[some], counts[some])])
+
+    def _regions(
+        self, starts: np.ndarray, parts: np.ndarray, origins: np.ndarray
+    ) -> list[list[int]]:
         """`(text, passage, low, high)` for the stretches to verify, overlapping ones merged."""
-        starts, parts = self._candidates(symbols)
         passages = self._passage_of[parts]
         texts = np.searchsorted(origins, starts, side="right") - 1
         lengths = self._lengths[passages]
@@ -205,7 +221,7 @@ class BenchmarkIndex:
         opens = np.ones(len(order), bool)
         opens[1:] = (passages[1:] != passages[:-1]) | (lows[1:] > highs[:-1])
         merged = [texts[opens], passages[opens], lows[opens], highs[np.roll(opens, -1)]]
-        return iter(np.column_stack(merged).tolist())
+        return np.column_stack(merged).tolist()
 
 
 def find_leaks(
@@ -249,6 +265,19 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Tabl
     yield pa.Table.from_pylist(block, ITEM)
 
 
+def _gathered(batches: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join small batches of pairs, so that the windows of one stretch are verified together."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.shape[1]
+        if count >= PAIRS_AT_ONCE:
+            yield np.hstack(held)
+            held, count = [], 0
+    if held:
+        yield np.hstack(held)
+
+
 def _words(texts: pa.Array) -> Words:
     return Words(Characters(texts, lower_case=True), DIGIT)
 

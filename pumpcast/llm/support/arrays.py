@@ -3,6 +3,9 @@
 A ragged array is one flat array and its `offsets`: segment `i` is `offsets[i]:offsets[i + 1]`.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
+
 import numpy as np
 import pyarrow as pa
 
@@ -49,6 +52,11 @@ def run_offsets(values: np.ndarray, breaks: np.ndarray | bool = False) -> np.nda
     return np.flatnonzero(starts)
 
 
+def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive slices whose sizes, but for the first of each, add up to less than `budget`."""
+    return starmap(slice, pairwise(run_offsets(np.cumsum(sizes, dtype=np.int64) // budget)))
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values: gives each element's number, and one position per number."""
     encoded = pa.array(values).dictionary_encode()

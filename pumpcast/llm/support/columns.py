@@ -1,16 +1,14 @@
 """Column functions that hand texts to NumPy, a bounded amount at a time."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pumpcast.llm.support.arrays import run_offsets
+from pumpcast.llm.support.arrays import portions
 
 # The text that a kernel works on at once. Its arrays take some fifty times as much memory.
 CHUNK_BYTES = 1 << 19
@@ -24,8 +22,7 @@ def text_or_empty(text: Column | str) -> Column:
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `chunk_bytes`. No text is cut, however long it is."""
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
-    return (texts[start:end] for start, end in pairwise(run_offsets(numbers)))
+    return (texts[some] for some in portions(pc.binary_length(texts).to_numpy(), chunk_bytes))
 
 
 def map_texts(

@@ -82,6 +82,23 @@ def test_an_item_is_not_pieced_together_from_two_documents():
     assert search([" ".join(words)], [" ".join(words[:20]), " ".join(words[20:])]) == [[], []]
 
 
+def test_items_of_one_template_are_verified_in_bounded_batches_and_none_is_lost(monkeypatch):
+    template = prose("template", 15)
+    items = [f"{template} {' '.join(f'w{n}x{k}' for k in range(5))}" for n in range(60)]
+    texts = [f"{prose(n, 5)} {template} {prose(-n, 8)}" for n in range(1, 30)] + items[::20]
+    sizes, regions = [], BenchmarkIndex._regions
+
+    def measured(index, starts, *rest):
+        sizes.append(len(starts))
+        return regions(index, starts, *rest)
+
+    monkeypatch.setattr(BenchmarkIndex, "_regions", measured)
+    monkeypatch.setattr("pumpcast.llm.decontamination.PAIRS_AT_ONCE", 100)
+    found = [sorted(leak["item_id"] for leak in leaks) for leaks in search(items, texts)]
+    assert found == [[]] * 29 + [[0], [20], [40]]
+    assert max(sizes) < 300 and sum(sizes) > 1_000
+
+
 def test_the_sample_has_exactly_the_leaks_that_a_plain_search_finds(spark, sample_dir):
     def plain(table, key):
         rows = pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()
