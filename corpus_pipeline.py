@@ -5,8 +5,12 @@ All but the last return rows with the columns that they were given, whatever the
 stage texts are read whole, a null text counts as an empty one, and no documents give no rows. Where
 rows compete the smallest `doc_id` wins, and null is the greatest. Repeated rows are each handled on
 their own, until the third stage keeps one of them.
+
+As a script, this writes the sequences themselves: `spark-submit corpus_pipeline.py TABLES TARGET`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,11 @@ from pumpcast.llm.decontamination import drop_contaminated
 from pumpcast.llm.jobs import packing_layout, read_corpus_table
 from pumpcast.llm.language import fit_language_model, keep_identified
 from pumpcast.llm.lines import drop_repeated_lines
+from pumpcast.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_pieces
 from pumpcast.llm.simhash import drop_near_duplicates
+from pumpcast.llm.tokens import token_pieces
+from pumpcast.session import build_session
+from pumpcast.sources.paths import SharedPath
 from pumpcast.sources.scratch import Scratch
 
 
@@ -61,9 +69,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads the Parquet of the one before."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *cleaning, (_, last_stage) = STAGES
+    _, last_stage = STAGES[-1]
     with Scratch(spark) as between_stages:
-        for _, stage in cleaning:
-            docs = between_stages.save(stage(spark, docs, sf_dir))
+        docs = _cleaned(spark, sf_dir, between_stages)
         return Scratch(spark).save(last_stage(spark, docs, sf_dir))
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Write the padded token ids of the sequences that `run` lays out, as a new Parquet folder."""
+    if SharedPath(spark, target).exists():
+        raise FileExistsError(f"{target} exists already")
+    with Scratch(spark) as between_stages:
+        pieces = token_pieces(_cleaned(spark, sf_dir, between_stages), SEQUENCE_TOKENS)
+        assemble_sequences(pack_pieces(pieces)).write.parquet(target)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """`write_sequences` from the command line."""
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    write_sequences(build_session(), arguments.tables, arguments.target)
+
+
+def _cleaned(spark: SparkSession, sf_dir: str, between_stages: Scratch) -> DataFrame:
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for _, stage in STAGES[:-1]:
+        docs = between_stages.save(stage(spark, docs, sf_dir))
+    return docs
+
+
+if __name__ == "__main__":
+    main()

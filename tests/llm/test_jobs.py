@@ -1,5 +1,7 @@
 """What holds for all corpus jobs, and the pipeline that chains five of them."""
 
+import zlib
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pumpcast.llm import jobs
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import tuples
+from tests.support import dicts, tuples
 from tests.test_physical_plans import plan
 
 WITHOUT_SHUFFLE = [
@@ -63,3 +65,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
     assert list(lost.values()) == [{-1, 900, 901, 902}, set(), {21}, {22}, set()]
     first_two = tuples(before.where("doc_id < 2"), "doc_id", "text", "n_chars")
     assert first_two == [(*rows[0], len(rows[0][1])), (1, prose(1), len(prose(1)))]
+
+
+def test_the_written_sequences_hold_the_pieces_of_the_layout(spark, small_dir, tmp_path):
+    target = str(tmp_path / "sequences")
+    corpus_pipeline.write_sequences(spark, small_dir, target)
+    written = []
+    for sequence in dicts(spark.read.parquet(target)):
+        assert len(sequence["ids"]) == 4 * 2048
+        for piece in sequence["pieces"]:
+            checksum = zlib.crc32(sequence["ids"][4 * piece["offset"] :][: 4 * piece["length"]])
+            written.append((piece["doc_id"], piece["start"], sequence["sequence_id"], checksum))
+    layout = corpus_pipeline.run(spark, small_dir)
+    assert written
+    assert sorted(written) == tuples(layout, "doc_id", "start", "sequence_id", "ids_crc32")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_sequences(spark, small_dir, target)
