@@ -105,7 +105,8 @@ def fetch_and_load_day(
     def weather_batch() -> DataFrame:
         places = one_place_per_key(warehouse.read(LOCATIONS))
         fetch_weather(warehouse, places, run.run_time, days_back, transport=transport, strict=False)
-        return stage_weather(warehouse, [run.run_day], days_back, strict)
+        staged, _ = stage_weather(warehouse, [run.run_day], days_back, strict)
+        return staged
 
     def price_batch() -> DataFrame:
         feeds, state = warehouse.read(PRICE_FEEDS), _opening_state(warehouse, run)

@@ -201,7 +201,7 @@ def stage_prices(
             lambda: save_for_joins(policy.choose(tried.where("rows_loaded > 0"), limits)),
             lambda: write_counted(record_skipped, skipped_links(tried, parsed)),
         )
-        batch, *_ = run_together(
+        (_, batch), *_ = run_together(
             warehouse.spark,
             lambda: write_summarized(warehouse, PRICES, stage, price_batch(chosen, parsed)),
             lambda: warehouse.replace(FEED_LOADS, feed_loads(feeds, chosen, limits)),

@@ -35,9 +35,10 @@ def summarize_batch(warehouse: Warehouse, table: Table, batch: DataFrame) -> Bat
 
 def write_summarized(
     warehouse: Warehouse, table: Table, write: Write, batch: DataFrame
-) -> BatchSummary:
-    """Write a batch for a monthly table, and summarise it in the same pass."""
-    return _summary(**write_observed(write, batch, **_figures(warehouse, table))[1])
+) -> tuple[DataFrame, BatchSummary]:
+    """Write a batch for a monthly table. Return it as stored, with a summary from the same pass."""
+    stored, figures = write_observed(write, batch, **_figures(warehouse, table))
+    return stored, _summary(**figures)
 
 
 def _figures(warehouse: Warehouse, table: Table) -> dict[str, Column]:
@@ -82,10 +83,13 @@ def stage_and_merge(
     is written. Rows with a null in their key are added by every merge. So a job that finds its own
     batch half written only completes that write, and does not merge a second time.
     """
-    # The batch may be read from the staging table itself.
-    warehouse.rewrite(staging, batch)
-    staged = warehouse.read(staging)
-    summary = summarize_batch(warehouse, table, staged)
+
+    def stage(rows: DataFrame) -> DataFrame:
+        # The batch may be read from the staging table itself.
+        warehouse.rewrite(staging, rows)
+        return warehouse.read(staging)
+
+    staged, summary = write_summarized(warehouse, table, stage, batch)
     if warehouse.finish_rewrite(table) == summary.fingerprint or not summary.rows:
         return summary
 

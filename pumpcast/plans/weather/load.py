@@ -7,6 +7,7 @@ history before the window stays as it is.
 import logging
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from pumpcast.functions.conditions import present
 from pumpcast.functions.dates import utc_day, within_utc_days
 from pumpcast.operators.checks import forbid_rows
+from pumpcast.operators.observed import write_counted
 from pumpcast.operators.ranking import latest_per_key
 from pumpcast.plans.star.models import publish_silver
-from pumpcast.plans.upserts import BatchSummary, upsert_batch
+from pumpcast.plans.upserts import BatchSummary, upsert_batch, write_summarized
 from pumpcast.plans.weather.requests import geocoded_keys, require_geocoded
 from pumpcast.plans.weather.responses import daily_rows, judge_responses, rejected
 from pumpcast.session import run_together
@@ -68,8 +70,8 @@ def stage_weather(
     run_days: Collection[date],
     days_back: int = DAYS_BACK,
     strict: bool = False,
-) -> DataFrame:
-    """Replace the staged batch by the landed responses of one or more run days, and return it.
+) -> tuple[DataFrame, BatchSummary]:
+    """Stage the landed responses of one or more run days, and return the batch and its summary.
 
     A location without a usable response is quarantined and keeps the weather it has. With `strict`
     it fails the run before anything is written. Several days are folded into one batch, in which
@@ -95,10 +97,12 @@ def stage_weather(
         batch = trailing_window(daily_rows(judged), days_back)
         if first_day != last_day:
             batch = latest_per_key(batch, WEATHER.keys, ["ingested_at"])
-        staged, quarantined = run_together(
+        stage = partial(warehouse.replace, WEATHER_STAGING)
+        quarantine = partial(warehouse.record, SET_ASIDE_LOCATIONS, run=run)
+        staged, (_, quarantined) = run_together(
             warehouse.spark,
-            lambda: warehouse.replace(WEATHER_STAGING, batch),
-            lambda: warehouse.record(SET_ASIDE_LOCATIONS, set_aside, run).count(),
+            lambda: write_summarized(warehouse, WEATHER, stage, batch),
+            lambda: write_counted(quarantine, set_aside),
         )
     log.info("weather: %d locations set aside", quarantined)
     return staged
@@ -111,8 +115,8 @@ def load_weather(
     strict: bool = False,
 ) -> BatchSummary:
     """`stage_weather`, then merge the batch into bronze and report it."""
-    staged = stage_weather(warehouse, run_days, days_back, strict)
-    summary = upsert_batch(warehouse, WEATHER, staged)
+    staged, summary = stage_weather(warehouse, run_days, days_back, strict)
+    upsert_batch(warehouse, WEATHER, staged, summary)
     publish_silver(warehouse)
     log.info("weather: %d rows processed", summary.rows)
     return summary
