@@ -37,7 +37,7 @@ def offered_prices(links: DataFrame, sheets: DataFrame, limits: Limits) -> DataF
     )
     prices = parsed_prices(best_sheets(sheets, NO_LIMITS))
     return (
-        salted_join(links, prices, ["url", *TOWN])
+        salted_join(links, prices, ["url", *TOWN], packed=True)
         .join(loaded, LINK, "left")
         .withColumn("cut_by", cut_by)
         .select(*LINK, "url", "sheet_idx", "header_row", "date", "product", "price", "cut_by")
