@@ -9,24 +9,39 @@ DECLARED_CHARSET = r"""(?i);\s*charset\s*=\s*["']?\s*([^\s;"']+)"""
 # What HTTP has long taken text to be in when nothing is declared.
 UNDECLARED = "iso-8859-1"
 
+# Python turns this many answers at a time into objects of its own, however long a batch is.
+ANSWERS_AT_ONCE = 32
+
 
 def decode_text(content: Column, content_type: Column) -> Column:
     """The text of an answer. What the text says about its own encoding is ignored.
 
     An unknown charset is read as UTF-8. Each ill-formed stretch of bytes becomes one U+FFFD.
-    Spark's own `decode` knows only a few charsets, and fails on such bytes.
+    UTF-8 and ISO-8859-1 are decoded in the JVM. Only the bytes of other answers go to Python,
+    since Spark's own `decode` knows only a few charsets, and fails on ill-formed bytes.
     """
 
-    def decode(data: bytes | None, charset: str | None) -> bytes | None:
+    def decode(data: bytes | None, charset: str) -> bytes | None:
         if data is None:
             return None
         try:
-            return data.decode(charset or UNDECLARED, "replace").encode()
+            return data.decode(charset, "replace").encode()
         except (LookupError, ValueError):
             return data.decode("utf-8", "replace").encode()
 
     def decode_all(contents: pa.Array, charsets: pa.Array) -> pa.Array:
-        return pa.array(list(map(decode, contents.to_pylist(), charsets.to_pylist())), pa.string())
-
-    charset = F.regexp_extract(content_type, DECLARED_CHARSET, 1)
-    return F.arrow_udf(decode_all, "string")(content, charset)
+        texts = [pa.array([], pa.string())]
+        for start in range(0, len(contents), ANSWERS_AT_ONCE):
+            some = [column.slice(start, ANSWERS_AT_ONCE) for column in (contents, charsets)]
+            texts.append(pa.array(map(decode, *[each.to_pylist() for each in some]), pa.string()))
+        return pa.concat_arrays(texts)
+
+    declared = F.regexp_extract(content_type, DECLARED_CHARSET, 1)
+    charset = F.when(declared != "", declared).otherwise(UNDECLARED)
+    is_utf8, is_latin1 = (F.lower(charset) == name for name in ("utf-8", "iso-8859-1"))
+    other_content = F.when(~is_utf8 & ~is_latin1, content)
+    return (
+        F.when(is_utf8, F.make_valid_utf8(content.cast("string")))
+        .when(is_latin1, F.decode(content, "ISO-8859-1"))
+        .otherwise(F.arrow_udf(decode_all, "string")(other_content, charset))
+    )

@@ -1,8 +1,12 @@
 """How much the jobs broadcast, shuffle and hold at once."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from pumpcast.plans.prices.fetch import decoded_pages
 from pumpcast.plans.prices.load import catch_up_price_feeds
 from tests.support import tuples
 from tests.worlds import write_price_site
@@ -50,3 +54,38 @@ def test_a_price_load_broadcasts_nothing_that_is_small_only_when_packed(
     setting(BROADCAST_THRESHOLD, "8k")
     assert expected and tuples(catch_up_price_feeds(spark, data_dir)) == expected
     assert written_plans and not any("Broadcast" in text for text in written_plans)
+
+
+def measured(rows, metric: str) -> int:
+    """Compute the rows, and sum up a metric over the steps of their plan."""
+
+    def total(step) -> int:
+        metrics, children = step.metrics(), step.children()
+        own = metrics.apply(metric).value() if metrics.contains(metric) else 0
+        return own + sum(total(children.apply(each)) for each in range(children.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("declared", ["", "; charset=UTF-8", '; Charset="ISO-8859-1"'])
+def test_pages_in_the_usual_charsets_are_not_sent_to_python(spark, declared):
+    content = F.repeat(F.col("id").cast("string"), 100_000).cast("binary")
+    answers = spark.range(10, numPartitions=1).withColumns(
+        {"content": content, "content_type": F.lit(f"text/html{declared}")}
+    )
+    lengths = decoded_pages(answers).select(F.length("html"))
+    assert measured(lengths, "pythonDataSent") < 100_000
+    assert tuples(lengths) == [(100_000,)] * 10
+
+
+@pytest.mark.parametrize("charset", ["utf-8", "iso-8859-1", "windows-1252"])
+def test_any_bytes_are_decoded_as_the_standard_codecs_do(spark, charset):
+    # Made up for the test: short runs of the bytes at which the rules of UTF-8 change.
+    edges = b"\x00A\x80\x8f\x90\x9f\xa0\xbb\xbf\xc0\xc2\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5"
+    runs = [(bytes(run),) for size in range(5) for run in product(edges, repeat=size)]
+    answers = spark.createDataFrame(runs, "content binary")
+    pages = decoded_pages(answers.withColumn("content_type", F.lit(f"text/html;charset={charset}")))
+    texts = tuples(pages, "content", "html")
+    assert len(texts) == len(runs)
+    assert not [(data, html) for data, html in texts if html != data.decode(charset, "replace")]
