@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pumpcast.operators import ranges
 from pumpcast.plans.prices.fetch import decoded_pages
 from pumpcast.plans.prices.load import catch_up_price_feeds
-from tests.support import tuples
+from pumpcast.plans.star import checks, models
+from pumpcast.plans.star.facts import silver_weather
+from pumpcast.tables import WEATHER
+from tests.support import assert_same_rows, tuples
 from tests.worlds import write_price_site
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -89,3 +93,31 @@ def test_any_bytes_are_decoded_as_the_standard_codecs_do(spark, charset):
     texts = tuples(pages, "content", "html")
     assert len(texts) == len(runs)
     assert not [(data, html) for data, html in texts if html != data.decode(charset, "replace")]
+
+
+@pytest.fixture
+def bronze(spark, warehouse, monkeypatch):
+    """Stored weather of 10,000 keys, some with nulls and one very hot, for tasks of 1,000 rows."""
+    monkeypatch.setattr(ranges, "TASK_ROWS", 1_000)
+    monkeypatch.setattr(ranges, "MIN_TASK_ROWS", 1_000)
+    blanks = {name: F.lit(None).cast(kind) for name, kind in WEATHER.columns.items()}
+    values = {
+        "date": F.expr("date_add(DATE '2024-01-01', int(nullif(least(id, 9999) % 200, 0)))"),
+        "location_key": F.expr("string(nullif(least(id, 9999) DIV 200, 0))"),
+        "temp_max": F.col("id").cast("double"),
+    }
+    return warehouse.replace(WEATHER, spark.range(20_000).withColumns(blanks | values))
+
+
+def test_silver_is_checked_in_tasks_of_bounded_rows(warehouse, bronze):
+    silver = checks.published_models(warehouse)[models.SILVER_WEATHER.name]
+    assert_same_rows(silver, silver_weather(bronze))
+    assert max(tuples(silver.groupBy(F.spark_partition_id()).count(), "count")) < (2_000,)
+
+
+def test_the_fact_is_built_with_one_shuffle(warehouse, bronze, written_plans):
+    expected = tuples(models.weather_fact_table(silver_weather(bronze)))
+    assert tuples(models.store_weather_fact(warehouse)) == expected
+    warehouse.rewrite(WEATHER, silver_weather(bronze))
+    assert tuples(models.store_weather_fact(warehouse)) == expected
+    assert written_plans[-1].count("Exchange") == 1
