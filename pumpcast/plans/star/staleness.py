@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.functions.conditions import all_of, first_label, present
+from pumpcast.operators.joins import shuffled_unless_small
 from pumpcast.plans.star.models import (
     FCT_WEATHER,
     SILVER_WEATHER,
     attach_star,
     publish_silver,
-    weather_fact_table,
+    store_weather_fact,
 )
 from pumpcast.plans.upserts import stage_and_merge
 from pumpcast.session import fresh_session
@@ -22,7 +23,8 @@ def gold_behind_silver(silver: DataFrame, fact: DataFrame) -> DataFrame:
     """The silver rows that the fact lacks or has other measures for. A null key matches null."""
     gold_names = {name: f"gold_{name}" for name in MEASURES}
     gold = fact.select(
-        F.struct(F.col("date_day").alias("date"), "location_key").alias("key"),
+        F.col("date_day").alias("date"),
+        "location_key",
         F.lit(True).alias("is_in_gold"),
         *[F.col(name).alias(alias) for name, alias in gold_names.items()],
     )
@@ -31,14 +33,23 @@ def gold_behind_silver(silver: DataFrame, fact: DataFrame) -> DataFrame:
         "outdated": ~all_of(F.equal_null(*names) for names in gold_names.items()),
     }
     return (
-        silver.withColumn("key", F.struct(*WEATHER.keys))
-        .join(gold, "key", "left")
+        _with_gold(silver, gold)
         .withColumn("problem", first_label(problems))
         .where(present("problem"))
         .select(*WEATHER.keys, "problem", *MEASURES, "ingested_at", *gold_names.values())
     )
 
 
+def _with_gold(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """A null-safe join would shuffle silver again, so only the keys that have a null take one."""
+    keys = list(WEATHER.keys)
+    is_keyed, key = present(*keys), F.struct(*keys)
+    keyed = silver.where(is_keyed).join(shuffled_unless_small(gold), keys, "left")
+    unkeyed_gold = shuffled_unless_small(gold.where(~is_keyed).withColumn("key", key).drop(*keys))
+    unkeyed = silver.where(~is_keyed).withColumn("key", key).join(unkeyed_gold, "key", "left")
+    return keyed.unionByName(unkeyed.drop("key"))
+
+
 def compare_published(spark: SparkSession, root: str) -> DataFrame:
     """`gold_behind_silver` for the models that a warehouse has published. It is not changed."""
     Warehouse(spark, root).require(WEATHER, FCT_WEATHER)
@@ -54,7 +65,8 @@ def stale_gold_rows(spark: SparkSession, data_dir: str, *, target: str | None =
     """
     warehouse = Warehouse(spark, target, upstream=data_dir)
     warehouse.take_over(WEATHER)
-    warehouse.replace(FCT_WEATHER, weather_fact_table(publish_silver(warehouse)))
+    publish_silver(warehouse)
+    store_weather_fact(warehouse)
     batch = read_table(spark, data_dir, WEATHER_STAGING)
     stage_and_merge(warehouse, WEATHER, WEATHER_STAGING, batch)
     return Scratch(spark).save(compare_published(fresh_session(spark), str(warehouse.root)))

@@ -11,6 +11,7 @@ from pumpcast.plans.prices.fetch import decoded_pages
 from pumpcast.plans.prices.load import catch_up_price_feeds
 from pumpcast.plans.star import checks, models
 from pumpcast.plans.star.facts import silver_weather
+from pumpcast.plans.star.staleness import gold_behind_silver
 from pumpcast.tables import WEATHER
 from tests.support import assert_same_rows, tuples
 from tests.worlds import write_price_site
@@ -121,3 +122,16 @@ def test_the_fact_is_built_with_one_shuffle(warehouse, bronze, written_plans):
     warehouse.rewrite(WEATHER, silver_weather(bronze))
     assert tuples(models.store_weather_fact(warehouse)) == expected
     assert written_plans[-1].count("Exchange") == 1
+
+
+def test_a_comparison_shuffles_silver_and_gold_once_each(warehouse, bronze, setting):
+    fact = models.store_weather_fact(warehouse).where("temp_max NOT IN (0, 201)")
+    setting(BROADCAST_THRESHOLD, "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    stale = gold_behind_silver(silver_weather(bronze), fact.replace(200.0, -1.0, "temp_max"))
+    assert 20_000 <= measured(stale, "shuffleRecordsWritten") < 21_000
+    assert tuples(stale, "temp_max", "problem") == [
+        (0, "missing"),
+        (200, "outdated"),
+        (201, "missing"),
+    ]
