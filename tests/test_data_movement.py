@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pumpcast.operators import ranges
+from pumpcast.plans.daily import summarize_tables
 from pumpcast.plans.prices.fetch import decoded_pages
 from pumpcast.plans.prices.load import catch_up_price_feeds
 from pumpcast.plans.star import checks, models
@@ -135,3 +136,11 @@ def test_a_comparison_shuffles_silver_and_gold_once_each(warehouse, bronze, sett
         (200, "outdated"),
         (201, "missing"),
     ]
+
+
+@pytest.mark.usefixtures("bronze")
+def test_silver_is_summarised_in_as_many_tasks_as_its_rows_need(warehouse):
+    summary = summarize_tables(warehouse)
+    assert ", 20), REPARTITION_BY_NUM" in plan(summary)
+    sizes = tuples(summary, "table_name", "row_count", "location_count")
+    assert (models.SILVER_WEATHER.name, 10_000, 49) in sizes
