@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.errors import RunRefused
-from pumpcast.operators.joins import union_all
+from pumpcast.operators.joins import shuffled_unless_small, union_all
 from pumpcast.plans.landing import answers_of_day
 from pumpcast.plans.prices.feeds import PriceRun, with_cutoff, with_links
 from pumpcast.plans.prices.fetch import fetch_prices
@@ -157,7 +157,7 @@ def _calls(warehouse: Warehouse, run: PriceRun, weather: DataFrame, prices: Data
         stored = warehouse.read(bronze, warehouse.parts_of(bronze, batch))
         known = stored.select(*bronze.keys).distinct().withColumn("is_known", F.lit(True))
         return (
-            batch.join(known, list(bronze.keys), "left")
+            batch.join(shuffled_unless_small(known), list(bronze.keys), "left")
             .groupBy(F.col(CALLS[kind][1]).alias("target"))
             .agg(
                 F.count_if(F.isnull("is_known")).alias("rows_added"),
