@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from pumpcast.operators import ranges
 from pumpcast.plans.daily import summarize_tables
+from pumpcast.plans.prices.downloads import parse_downloads
 from pumpcast.plans.prices.fetch import decoded_pages
 from pumpcast.plans.prices.load import catch_up_price_feeds
 from pumpcast.plans.star import checks, models
 from pumpcast.plans.star.facts import silver_weather
 from pumpcast.plans.star.staleness import gold_behind_silver
-from pumpcast.tables import WEATHER
+from pumpcast.settings import DEFAULT_RUN_DAY
+from pumpcast.sources.scratch import Scratch
+from pumpcast.streaming.prices import files_of_no_feed, prices_for_feeds
+from pumpcast.tables import PRICE_FEEDS, PRICE_FILES, WEATHER
 from tests.support import assert_same_rows, tuples
 from tests.worlds import write_price_site
 
@@ -144,3 +148,14 @@ def test_silver_is_summarised_in_as_many_tasks_as_its_rows_need(warehouse):
     assert ", 20), REPARTITION_BY_NUM" in plan(summary)
     sizes = tuples(summary, "table_name", "row_count", "location_count")
     assert (models.SILVER_WEATHER.name, 10_000, 49) in sizes
+
+
+def test_parsed_prices_meet_their_feeds_without_a_broadcast(spark, data_dir, warehouse, setting):
+    write_price_site(data_dir)
+    parsed = Scratch(spark).save(parse_downloads(warehouse.read(PRICE_FILES), DEFAULT_RUN_DAY))
+    feeds = warehouse.read(PRICE_FEEDS)
+    expected = {join: tuples(join(parsed, feeds)) for join in (prices_for_feeds, files_of_no_feed)}
+    setting(BROADCAST_THRESHOLD, "8k")
+    for join, rows in expected.items():
+        assert "Broadcast" not in plan(join(parsed, feeds))
+        assert rows and tuples(join(parsed, feeds)) == rows
