@@ -14,6 +14,7 @@ from pumpcast.plans.prices.load import catch_up_price_feeds
 from pumpcast.plans.star import checks, models
 from pumpcast.plans.star.facts import silver_weather
 from pumpcast.plans.star.staleness import gold_behind_silver
+from pumpcast.plans.upserts import keep_best
 from pumpcast.settings import DEFAULT_RUN_DAY
 from pumpcast.sources.scratch import Scratch
 from pumpcast.streaming.prices import files_of_no_feed, prices_for_feeds
@@ -159,3 +160,12 @@ def test_parsed_prices_meet_their_feeds_without_a_broadcast(spark, data_dir, war
     for join, rows in expected.items():
         assert "Broadcast" not in plan(join(parsed, feeds))
         assert rows and tuples(join(parsed, feeds)) == rows
+
+
+def test_rivals_of_stored_rows_are_shuffled_once(warehouse, bronze, written_plans):
+    rows, order = bronze.where("temp_max < 10100"), [F.desc("temp_max")]
+    for half in range(2):
+        written_plans.clear()
+        keep_best(warehouse, models.SILVER_WEATHER, rows.where(f"temp_max % 2 = {half}"), order)
+        assert sum(text.count("Exchange") for text in written_plans) == 1
+    assert_same_rows(warehouse.read(models.SILVER_WEATHER), silver_weather(rows))
